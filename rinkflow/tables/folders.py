@@ -1,0 +1,119 @@
+"""Folders on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Write options for rows that hold whole documents. Small row groups bound a reader's memory and
+# let a highly compressed file be split between tasks.
+DOCUMENT_ROW_GROUPS = {"parquet.block.row.count.limit": "256"}
+
+
+class Folder:
+    """A folder that can hold Parquet files and small JSON notes.
+
+    A note appears whole or not at all and is never changed, so it can mark a finished step.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: object) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        file_system, path = self._locate()
+        return file_system.exists(path)
+
+    def create(self) -> None:
+        file_system, path = self._locate()
+        file_system.mkdirs(path)
+
+    def address(self) -> tuple[str, str]:
+        """The file system, as `scheme://host`, and the folder's absolute path on it."""
+        file_system, path = self._locate()
+        uri = file_system.makeQualified(path).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
+
+    def names(self) -> list[str]:
+        """The names directly inside the folder, without hidden and temporary ones."""
+        file_system, path = self._locate()
+        if not file_system.exists(path):
+            return []
+        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def last_note_number(self) -> int:
+        """The greatest number that names a note, or 0 if there is none."""
+        stems = (name.removesuffix(".json") for name in self.names() if name.endswith(".json"))
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+
+    def read_note(self, name: object) -> Any:
+        """The content of a note, or None if it has not been written."""
+        file_system, path = (self / f"{name}.json")._locate()
+        if not file_system.exists(path):
+            return None
+        stream = file_system.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_note(self, name: object, content: Any) -> None:
+        """Write a new note. Raises FileExistsError if another writer has taken the name."""
+        file_system, draft = (self / f"_{uuid.uuid4().hex}.json")._locate()
+        _, path = (self / f"{name}.json")._locate()
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if file_system.exists(path) or not file_system.rename(draft, path):
+            raise FileExistsError(f"{self.path}/{name}.json was written by another job")
+
+    def _locate(self) -> tuple[Any, Any]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
+    """An unused folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a local session may leave the setting unset; it is given a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rinkflow-"))
+        root = context.getCheckpointDir()
+    return Folder(spark, root) / f"rinkflow-{purpose}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """Intermediate results of one job, written to a shared folder of its own.
+
+    A written result has no lineage, outlives lost executors, and has a true size from which Spark
+    can choose a join strategy.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = new_shared_folder(spark, purpose)
+        self._saved: dict[str, Folder] = {}
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write `rows` and read them back. What this object last saved as `name` is removed."""
+        target = self._folder / f"{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(target.path)
+        if name in self._saved:
+            file_system, superseded = self._saved[name]._locate()
+            file_system.delete(superseded, True)
+        self._saved[name] = target
+        return rows.sparkSession.read.schema(rows.schema).parquet(target.path)

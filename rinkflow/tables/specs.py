@@ -1,0 +1,221 @@
+"""Definitions of the keyed tables: columns, constraints, merge rules and file layout."""
+
+from dataclasses import dataclass
+
+# A table has at most this many id blocks, which bounds the list of partitions that a load touches.
+# A prime keeps ids that differ by a power of ten, as seasons do, in different blocks.
+MAX_ID_BLOCKS = 1021
+
+
+@dataclass(frozen=True)
+class Field:
+    """A column and the constraints on its values. `default` is an SQL literal."""
+
+    name: str
+    type: str
+    required: bool = False
+    max_length: int | None = None
+    default: str | None = None
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are arranged in files.
+
+    There is one folder per value of the column `partition_by`. If `derived_from` is given, that
+    column is computed from this expression and hidden from readers. Rows in a file follow
+    `sort_by`, so that Parquet statistics let a lookup skip most of them.
+    """
+
+    partition_by: str | None = None
+    derived_from: str | None = None
+    sort_by: tuple[str, ...] = ()
+
+
+def id_blocks(column: str, width: int, sort_by: tuple[str, ...]) -> Layout:
+    """Partition by runs of `width` consecutive ids.
+
+    Ids are issued in order of time, so a load of recent games touches few blocks. A row's block
+    depends on its key alone, so an update never has to move a row between partitions.
+    """
+    return Layout("id_block", f"int(pmod({column} div {width}, {MAX_ID_BLOCKS}))", sort_by)
+
+
+AUDIT_FIELDS = (Field("created_at", "timestamp_ntz"), Field("updated_at", "timestamp_ntz"))
+
+
+def ddl(fields: tuple[Field, ...]) -> str:
+    """The schema text of some fields."""
+    return ", ".join(f"{field.name} {field.type}" for field in fields)
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A table with a primary key.
+
+    `write_order` names the columns of incoming rows that tell which of two versions of a row is
+    the later one; the first is always `fetched_at`. `insert_only` columns keep the values of a
+    row's first version, and all others follow its last.
+    """
+
+    name: str
+    fields: tuple[Field, ...]
+    key: tuple[str, ...]
+    write_order: tuple[Field, ...]
+    layout: Layout
+    insert_only: tuple[str, ...] = ()
+
+    @property
+    def data_columns(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    @property
+    def write_columns(self) -> list[str]:
+        return [field.name for field in self.write_order]
+
+    @property
+    def updatable(self) -> list[str]:
+        return [name for name in self.data_columns if name not in self.key + self.insert_only]
+
+    @property
+    def columns(self) -> list[str]:
+        """The data columns followed by the audit columns."""
+        return [field.name for field in self.fields + AUDIT_FIELDS]
+
+    @property
+    def schema(self) -> str:
+        return ddl(self.fields + AUDIT_FIELDS)
+
+
+_RUN = (Field("fetched_at", "timestamp_ntz"),)
+_RESPONSE = (*_RUN, Field("request_rank", "int"), Field("response_id", "bigint"))
+_ELEMENT = (*_RESPONSE, Field("element_index", "int"))
+
+GAMES = TableSpec(
+    name="games",
+    fields=(
+        Field("game_id", "bigint", required=True),
+        Field("season", "int", required=True),
+        Field("game_date", "date", required=True),
+        Field("start_time", "string"),
+        Field("venue", "string"),
+        Field("home_team", "string", required=True, max_length=3),
+        Field("home_score", "smallint"),
+        Field("away_team", "string", required=True, max_length=3),
+        Field("away_score", "smallint"),
+        Field("overtime", "boolean"),
+        Field("shootout", "boolean"),
+        Field("completed", "boolean", required=True, default="false"),
+    ),
+    key=("game_id",),
+    write_order=(*_RUN, Field("season", "int")),
+    layout=id_blocks("game_id", 1_000_000, sort_by=("game_date", "game_id")),
+    insert_only=("season", "game_date", "start_time", "venue", "home_team", "away_team"),
+)
+
+PLAYERS = TableSpec(
+    name="players",
+    fields=(
+        Field("player_id", "bigint", required=True),
+        Field("first_name", "string", required=True),
+        Field("last_name", "string", required=True),
+        Field("position_code", "string", max_length=10),
+        Field("team", "string", max_length=3),
+        Field("birth_date", "date"),
+        Field("jersey_number", "smallint"),
+        Field("shoots", "string", max_length=5),
+    ),
+    key=("player_id",),
+    write_order=_RUN,
+    layout=Layout(sort_by=("team", "position_code")),
+)
+
+PLAYS = TableSpec(
+    name="plays",
+    fields=(
+        Field("game_id", "bigint", required=True),
+        Field("event_id", "bigint", required=True),
+        Field("sort_order", "int"),
+        Field("period_number", "smallint", required=True),
+        Field("period_type", "string"),
+        Field("time_in_period", "string", required=True),
+        Field("time_remaining", "string"),
+        Field("event_type", "string", required=True),
+        Field("type_code", "smallint"),
+        Field("situation_code", "string", max_length=4),
+        Field("strength", "string"),
+        Field("home_team_defending_side", "string"),
+        Field("x_coord", "smallint"),
+        Field("y_coord", "smallint"),
+        Field("zone_code", "string", max_length=1),
+        Field("event_owner_team_id", "bigint"),
+        Field("distance", "smallint"),
+        Field("winning_player_id", "bigint"),
+        Field("losing_player_id", "bigint"),
+        Field("hitting_player_id", "bigint"),
+        Field("hittee_player_id", "bigint"),
+        Field("shooting_player_id", "bigint"),
+        Field("shot_type", "string"),
+        Field("goalie_in_net_id", "bigint"),
+        Field("away_sog", "smallint"),
+        Field("home_sog", "smallint"),
+        Field("scoring_player_id", "bigint"),
+        Field("scoring_player_total", "smallint"),
+        Field("assist1_player_id", "bigint"),
+        Field("assist1_player_total", "smallint"),
+        Field("assist2_player_id", "bigint"),
+        Field("assist2_player_total", "smallint"),
+        Field("away_score", "smallint"),
+        Field("home_score", "smallint"),
+        Field("blocking_player_id", "bigint"),
+        Field("block_reason", "string"),
+        Field("player_id", "bigint"),
+        Field("stoppage_reason", "string"),
+        Field("stoppage_secondary_reason", "string"),
+        Field("miss_reason", "string"),
+    ),
+    key=("game_id", "event_id"),
+    write_order=_ELEMENT,
+    layout=id_blocks("game_id", 1_000_000, sort_by=("game_id", "sort_order")),
+)
+
+SHIFTS = TableSpec(
+    name="shifts",
+    fields=(
+        Field("shift_id", "bigint", required=True),
+        Field("game_id", "bigint", required=True),
+        Field("player_id", "bigint", required=True),
+        Field("period_number", "smallint", required=True),
+        Field("shift_number", "smallint"),
+        Field("start_time", "string", required=True),
+        Field("end_time", "string", required=True),
+        Field("duration", "string"),
+        Field("team_id", "bigint"),
+        Field("team_abbrev", "string", max_length=3),
+        Field("type_code", "smallint"),
+        Field("detail_code", "smallint"),
+        Field("event_number", "int"),
+    ),
+    key=("shift_id",),
+    write_order=_ELEMENT,
+    layout=id_blocks("shift_id", 100_000_000, sort_by=("game_id", "period_number")),
+)
+
+BETTING_LINES = TableSpec(
+    name="betting_lines",
+    fields=(
+        Field("partner_id", "bigint", required=True),
+        Field("quoted_at", "timestamp_ntz", required=True),
+        Field("game_id", "bigint", required=True),
+        Field("side", "string", required=True),
+        Field("market", "string", required=True),
+        Field("qualifier", "string", required=True),
+        Field("team", "string"),
+        Field("starts_at", "timestamp_ntz"),
+        Field("price", "double"),
+        Field("line_value", "double"),
+    ),
+    key=("partner_id", "quoted_at", "game_id", "side", "market", "qualifier"),
+    write_order=(*_ELEMENT, Field("price_index", "int")),
+    layout=id_blocks("game_id", 1_000_000, sort_by=("game_id", "quoted_at")),
+)

@@ -1,0 +1,46 @@
+"""The output location of a job and the tables in it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rinkflow.sources.inputs import read_table, table_path
+from rinkflow.tables.folders import Folder, new_shared_folder
+from rinkflow.tables.keyed import KeyedTable
+from rinkflow.tables.ledger import Ledger
+from rinkflow.tables.specs import Layout, TableSpec
+from rinkflow.tables.versioned import VersionedTable
+
+
+class Warehouse:
+    """A folder with one subfolder per table.
+
+    Without a `path`, a new folder under `spark.checkpoint.dir` is used. If `initial_dir` holds a
+    table of the same name, a keyed table that has not been written yet starts as that one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, initial_dir: str | None = None):
+        self.spark = spark
+        self.folder = Folder(spark, path) if path else new_shared_folder(spark, "warehouse")
+        self.landing = self.folder / "landing"
+        self._initial_dir = initial_dir
+
+    def table(self, name: str, layout: Layout = Layout()) -> VersionedTable:
+        return VersionedTable(self.folder / name, layout)
+
+    def keyed(self, spec: TableSpec) -> KeyedTable:
+        return KeyedTable(self.folder / spec.name, spec, self._initial_rows(spec.name))
+
+    def ledger(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> Ledger:
+        return Ledger(self.folder / name, key, partition_by)
+
+    def publish(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        """Make `rows` the whole of a table and return them as read back."""
+        table = self.table(name, layout)
+        table.replace(rows)
+        return table.read()
+
+    def _initial_rows(self, name: str) -> DataFrame | None:
+        if self._initial_dir and Folder(self.spark, table_path(self._initial_dir, name)).exists():
+            return read_table(self.spark, self._initial_dir, name)
+        return None
