@@ -3,11 +3,13 @@
 import logging
 from datetime import date
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.defaults import CURRENT_SEASON, ODDS_PARTNER, REQUEST_DATE
+from rinkflow.plans.ingest.season import Refresh
 from rinkflow.plans.ingest.work_list import completed_games
 from rinkflow.sources.feeds import (
     FEEDS,
@@ -143,3 +145,33 @@ def fetch_live_feeds(
     """
     transport = service_transport(spark, base_url)
     return fetch_responses(spark, data_dir, output_dir, season, max_in_flight, transport)
+
+
+def fetch_and_load_season(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: int = CURRENT_SEASON,
+    max_in_flight: int = MAX_IN_FLIGHT,
+    base_url: str | None = None,
+) -> DataFrame:
+    """Fetch a season's four core feeds and load them, with the report of `load_season`.
+
+    Plays and shifts are requested for the games that the new schedules call completed. Requests go
+    to the web service at `base_url`; without one, the responses in `data_dir` are replayed.
+    """
+    warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
+    clubs = read_table(spark, data_dir, "clubs")
+    transport = service_transport(spark, base_url) if base_url else recorded_transport(spark, data_dir)
+    # Loads run side by side, but fetch in turn so that the limit holds for all of them together.
+    fetching = Lock()
+
+    def fetch_feed(feed: str, game_ids: DataFrame | None) -> DataFrame:
+        requests = team_requests(clubs, season) if game_ids is None else game_requests(game_ids)
+        wanted = requests.where(F.col("feed") == feed)
+        with fetching:
+            return fetch(wanted, transport, warehouse.landing.path, max_in_flight)
+
+    refresh = Refresh(warehouse, fetch_feed, season)
+    refresh.run()
+    return refresh.summary()

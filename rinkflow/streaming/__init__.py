@@ -1,0 +1 @@
+"""Keeping tables current with Structured Streaming as responses land."""

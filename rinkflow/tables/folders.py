@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Write options for rows that hold whole documents. Small row groups bound a reader's memory and
 # let a highly compressed file be split between tasks.
@@ -117,3 +118,11 @@ class Scratch:
             file_system.delete(superseded, True)
         self._saved[name] = target
         return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+
+    def save_and_measure(
+        self, name: str, rows: DataFrame, **figures: str
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `save`, and work out some aggregates of all rows in the tasks that write them."""
+        observation = Observation()
+        aggregates = (F.expr(f"{figure} AS {label}") for label, figure in figures.items())
+        return self.save(name, rows.observe(observation, *aggregates)), observation.get

@@ -41,6 +41,11 @@ def id_blocks(column: str, width: int, sort_by: tuple[str, ...]) -> Layout:
     return Layout("id_block", f"int(pmod({column} div {width}, {MAX_ID_BLOCKS}))", sort_by)
 
 
+def game_blocks(sort_by: tuple[str, ...]) -> Layout:
+    """The layout of tables keyed by game. A game has the same block in all of them."""
+    return id_blocks("game_id", 1_000_000, sort_by)
+
+
 AUDIT_FIELDS = (Field("created_at", "timestamp_ntz"), Field("updated_at", "timestamp_ntz"))
 
 
@@ -109,7 +114,7 @@ GAMES = TableSpec(
     ),
     key=("game_id",),
     write_order=(*_RUN, Field("season", "int")),
-    layout=id_blocks("game_id", 1_000_000, sort_by=("game_date", "game_id")),
+    layout=game_blocks(sort_by=("game_date", "game_id")),
     insert_only=("season", "game_date", "start_time", "venue", "home_team", "away_team"),
 )
 
@@ -176,7 +181,7 @@ PLAYS = TableSpec(
     ),
     key=("game_id", "event_id"),
     write_order=_ELEMENT,
-    layout=id_blocks("game_id", 1_000_000, sort_by=("game_id", "sort_order")),
+    layout=game_blocks(sort_by=("game_id", "sort_order")),
 )
 
 SHIFTS = TableSpec(
@@ -217,5 +222,5 @@ BETTING_LINES = TableSpec(
     ),
     key=("partner_id", "quoted_at", "game_id", "side", "market", "qualifier"),
     write_order=(*_ELEMENT, Field("price_index", "int")),
-    layout=id_blocks("game_id", 1_000_000, sort_by=("game_id", "quoted_at")),
+    layout=game_blocks(sort_by=("game_id", "quoted_at")),
 )
