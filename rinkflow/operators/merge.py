@@ -13,27 +13,24 @@ repeated change does nothing. Batch loads and streams share this one merge.
 from pyspark.sql import DataFrame
 
 from rinkflow.operators.reshape import aggregate, named
-from rinkflow.tables.specs import AUDIT_FIELDS, TableSpec, ddl
+from rinkflow.tables.specs import AUDIT_FIELDS, Field, TableSpec, ddl
 
 
 def adopt(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Make rows from elsewhere a merge target. Columns that they lack take their defaults."""
-    present = set(rows.columns)
-    values = {
-        field.name: field.name if field.name in present else field.default or "NULL"
-        for field in spec.fields + AUDIT_FIELDS
-    }
-    no_write = f"cast(NULL AS struct<{ddl(spec.write_order)}>)"
-    return rows.selectExpr(
-        *(
-            f"cast({values[field.name]} AS {field.type}) AS {field.name}"
-            for field in spec.fields + AUDIT_FIELDS
-        ),
-        f"{no_write} AS first_write",
-        f"{no_write} AS last_write",
-        "0 AS created_in",
-        "0 AS changed_in",
+    """Make `rows` a merge target. Columns that they lack, lineage included, take their defaults."""
+    write_type = f"struct<{ddl(spec.write_order)}>"
+    lineage = (
+        Field("first_write", write_type),
+        Field("last_write", write_type),
+        Field("created_in", "int", default="0"),
+        Field("changed_in", "int", default="0"),
     )
+    present = set(rows.columns)
+    columns = {}
+    for field in spec.fields + AUDIT_FIELDS + lineage:
+        value = field.name if field.name in present else field.default or "NULL"
+        columns[field.name] = f"cast({value} AS {field.type})"
+    return rows.selectExpr(*named(columns))
 
 
 def fold_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:

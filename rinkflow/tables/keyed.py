@@ -32,7 +32,7 @@ class KeyedTable:
         """The table with the columns that tell which responses and versions wrote each row."""
         version = self.version if version is None else version
         if version:
-            return self.files.read(version)
+            return adopt(self.files.read(version), self.spec)
         if self._initial is None:
             return adopt(self.files.spark.range(1).limit(0), self.spec)
         return adopt(self._initial, self.spec)
@@ -54,7 +54,7 @@ class KeyedTable:
             return
         touched = self.files.partitions_of(changes)
         if touched:
-            stored = self.files.read(version, touched)
+            stored = adopt(self.files.read(version, touched), self.spec)
             self.files.replace_partitions(upsert(stored, changes, self.spec, version + 1))
 
     def rebuild(self, base_version: int, changes: DataFrame) -> None:
