@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from rinkflow.jobs import JOBS
-from rinkflow.session import build_session
 
 
 def _int_or_all(text: str) -> int | None:
@@ -59,7 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rinkflow").setLevel(logging.INFO)
 
-    spark = build_session(f"rinkflow {name}")
+    builder = SparkSession.builder.appName(f"rinkflow {name}").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = JOBS[name](spark, **options)
     if save:
         result.write.parquet(save)

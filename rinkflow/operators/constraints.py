@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rinkflow.functions.times import real_date
+from rinkflow.operators.joins import join_summary
 from rinkflow.tables.specs import Field, TableSpec
 
 INTEGER_BITS = {"smallint": 16, "int": 32}
@@ -52,7 +53,7 @@ def accept_units(
 
     A unit is what loads wholly or not at all, such as one response or one run of requests.
     """
-    sound = staged.join(violations.select(*unit).distinct(), list(unit), "left_anti")
+    sound = join_summary(staged, violations.select(*unit).distinct(), unit, "left_anti")
     types = {field.name: field.type for field in spec.fields}
     return sound.selectExpr(
         *(

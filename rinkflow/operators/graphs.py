@@ -5,6 +5,7 @@ No step gathers a node's neighbours in one place: sums and minima are taken befo
 
 from pyspark.sql import DataFrame
 
+from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, fan_out
 from rinkflow.tables.folders import Scratch
 
@@ -37,7 +38,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
         links_in="sum(IF(inward, links, 0))",
         links_out="sum(IF(inward, 0, links))",
     )
-    shares = pairs.join(nodes.selectExpr("node AS source", "links_out"), "source").selectExpr(
+    sources = nodes.selectExpr("node AS source", "links_out")
+    shares = join_summary(pairs, sources, ["source"]).selectExpr(
         "source", "target", f"{damping}d * links / links_out AS share"
     )
     # A link from each node to itself carries its own figures through a step, which so refers to
@@ -49,7 +51,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     while True:
         for _ in range(STEPS_PER_PASS):
             scores = aggregate(
-                flows.join(scores.selectExpr("target AS source", "score"), "source"),
+                join_summary(flows, scores.selectExpr("target AS source", "score"), ["source"]),
                 ["target"],
                 score="1 + sum(share * score)",
                 score_before="max(IF(links_in IS NULL, NULL, score))",
@@ -85,12 +87,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes = renamings.pop()
     for names in reversed(renamings):
         final_names = nodes.selectExpr("node AS name", "name AS final_name")
-        nodes = names.join(final_names, "name", "left").selectExpr(
+        nodes = join_summary(names, final_names, ["name"], "left").selectExpr(
             "node", "degree", "coalesce(final_name, name) AS name"
         )
     nodes = scratch.save("nodes", nodes)
     components = aggregate(nodes, ["name"], component="min(node)", size="count(*)")
-    return nodes.join(components, "name").drop("name")
+    return join_summary(nodes, components, ["name"]).drop("name")
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:
@@ -103,7 +105,8 @@ def _new_names(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("source", "target"):
-        links = links.join(names.selectExpr(f"node AS {end}", f"name AS {end}_name"), end)
+        end_names = names.selectExpr(f"node AS {end}", f"name AS {end}_name")
+        links = join_summary(links, end_names, [end])
     between = links.where("source_name != target_name").selectExpr(
         "least(source_name, target_name) AS source", "greatest(source_name, target_name) AS target"
     )

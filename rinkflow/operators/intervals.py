@@ -1,27 +1,40 @@
 """Intervals on a game clock. One covers the seconds t with `start_second < t <= end_second`.
 
-A clock has at most 60,000 readings. Every window here runs over rows that were first aggregated
-to one per group and reading, so its size is bounded however many rows the group has.
+A clock has at most 60,000 readings. Every window here runs over at most one row per group and
+reading, so its size is bounded however many rows the group has. Joins are equi-joins on slots of
+the clock, so an interval is only ever compared with what lies near it in time.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rinkflow.operators.reshape import aggregate
+from rinkflow.operators.reshape import aggregate, unnest
 
 # About two shifts long: most intervals lie in one or two slots, and a slot holds few intervals.
-SLOT_SECONDS = 120
+SLOT_SECONDS = 90
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+def slot_of(second: str) -> str:
+    """The slot that a second of the clock belongs to."""
+    return f"(({second}) - 1) div {SLOT_SECONDS}"
 
-def _by_start(by: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(by)} ORDER BY start_second"
 
+def covering(members: str, second: str) -> str:
+    """Those of an array of intervals that cover a second."""
+    return f"filter({members}, each -> each.start_second < {second} AND {second} <= each.end_second)"
 
-def _earlier_end(by: Sequence[str]) -> str:
-    """The furthest that any interval with an earlier start reaches."""
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"max(end_second) OVER ({_by_start(by)} {earlier})"
+
+def _in_slots(intervals: DataFrame) -> DataFrame:
+    slots = f"sequence({slot_of('start_second + 1')}, {slot_of('end_second')})"
+    return intervals.selectExpr("*", f"explode({slots}) AS slot")
+
+
+def _by_start(by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(by)} ORDER BY start_second"
 
 
 def merge_intervals(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -29,43 +42,100 @@ def merge_intervals(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
     starts = aggregate(
         intervals, [*by, "start_second"], end_second="max(end_second)", merged="count(*)"
     )
-    numbered = starts.selectExpr(
-        "*", f"IF(start_second <= {_earlier_end(by)}, 0, 1) AS after_gap"
-    ).selectExpr("*", f"sum(after_gap) OVER ({_by_start(by)} ROWS UNBOUNDED PRECEDING) AS stretch")
-    return aggregate(
-        numbered,
-        [*by, "stretch"],
-        start_second="min(start_second)",
-        end_second="max(end_second)",
-        merged="sum(merged)",
-    ).drop("stretch")
-
-
-def overlapping_starts(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The starts at which an interval shares time with a different one of its group.
-
-    An interval with such a start does so exactly if it ends later than `overlaps_after`.
+    return _merge_distinct_starts(starts, by)
+
+
+def _merge_distinct_starts(starts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep the rows that follow a gap. What precedes the next such row belongs to this one."""
+    window = _by_start(by)
+    after_gaps = starts.selectExpr(
+        *by,
+        "start_second",
+        f"max(end_second) OVER ({window} {_EARLIER}) AS end_before",
+        f"max(end_second) OVER ({window} {_ALL}) AS last_end",
+        f"sum(merged) OVER ({window} {_EARLIER}) AS count_before",
+        f"sum(merged) OVER ({window} {_ALL}) AS total",
+    ).where("end_before IS NULL OR end_before < start_second")
+    return after_gaps.selectExpr(
+        *by,
+        "start_second",
+        f"coalesce(lead(end_before) OVER ({window}), last_end) AS end_second",
+        f"coalesce(lead(count_before) OVER ({window}), total) - coalesce(count_before, 0) AS merged",
+    )
+
+
+def crowded_starts(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The starts at which an interval may share time with another of its group.
+
+    An interval shares time with one that is not just a copy of it if, and only if, it ends later
+    than its start's `overlaps_after`.
     """
     starts = aggregate(
-        intervals, [*by, "start_second"], first_end="min(end_second)", end_second="max(end_second)"
+        intervals,
+        [*by, "start_second"],
+        first_end="min(end_second)",
+        last_end="max(end_second)",
+        intervals="count(*)",
     )
+    window = _by_start(by)
     limit = f"""IF(
-        first_end < end_second OR start_second < {_earlier_end(by)},
+        first_end < last_end OR start_second < max(last_end) OVER ({window} {_EARLIER}),
         start_second,
-        lead(start_second) OVER ({_by_start(by)}))"""
-    limits = starts.selectExpr("*", f"{limit} AS overlaps_after")
-    return limits.where("end_second > overlaps_after").select(*by, "start_second", "overlaps_after")
+        lead(start_second) OVER ({window}))"""
+    return (
+        starts.selectExpr("*", f"{limit} AS overlaps_after")
+        .where("intervals > 1 OR last_end > overlaps_after")
+        .select(*by, "start_second", "overlaps_after")
+    )
 
 
 def join_covering(moments: DataFrame, intervals: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Pair each row of `moments` with the intervals that agree in `on` and cover its `second`.
+    """Pair each row of `moments` with the intervals that agree in `on` and cover its `second`."""
+    slotted = moments.selectExpr("*", f"{slot_of('second')} AS slot")
+    # Both sides grow with the data, so neither may be broadcast on the strength of an estimate.
+    pairs = slotted.join(_in_slots(intervals).hint("merge"), [*on, "slot"])
+    return pairs.where("start_second < second AND second <= end_second").drop("slot")
+
+
+def overlaps(intervals: DataFrame, by: Sequence[str], member: str) -> DataFrame:
+    """The `seconds` for which an interval of a `first` member overlaps one of a greater `second`.
 
-    It is an equi-join on slots of the clock, so a moment is tested only against nearby intervals.
-    The pairs keep their `slot`; grouping by it and `on`, among others, needs no further shuffle.
+    Two intervals can meet in several slots; they count in the one where their overlap begins.
     """
-    slotted_moments = moments.selectExpr("*", f"(second - 1) div {SLOT_SECONDS} AS slot")
-    slots = f"sequence(start_second div {SLOT_SECONDS}, (end_second - 1) div {SLOT_SECONDS})"
-    slotted_intervals = intervals.selectExpr("*", f"explode({slots}) AS slot")
-    # Both sides grow with the data, so neither may be broadcast on the strength of an estimate.
-    pairs = slotted_moments.join(slotted_intervals.hint("merge"), [*on, "slot"])
-    return pairs.where("start_second < second AND second <= end_second")
+    slot = [*by, "slot"]
+    slotted = _in_slots(intervals).select(*slot, member, "start_second", "end_second")
+    firsts = slotted.toDF(*slot, "first", "first_start", "first_end")
+    seconds = slotted.toDF(*slot, "second", "second_start", "second_end")
+    start, end = "greatest(first_start, second_start)", "least(first_end, second_end)"
+    return (
+        firsts.join(seconds.hint("merge"), slot)
+        .where(f"first < second AND {start} < {end} AND slot = {slot_of(f'{start} + 1')}")
+        .selectExpr(*by, "first", "second", f"{end} - {start} AS seconds")
+    )
+
+
+def slot_members(intervals: DataFrame, by: Sequence[str], member: Sequence[str]) -> DataFrame:
+    """One row per group and `slot`, with the intervals in it as a sorted array of `members`.
+
+    Intervals are cut to the slot and copies are dropped before the shuffle, so a member has a
+    bounded number of entries however many rows name it.
+    """
+    entry = f"""struct({", ".join(member)},
+        greatest(start_second, slot * {SLOT_SECONDS}) AS start_second,
+        least(end_second, (slot + 1) * {SLOT_SECONDS}) AS end_second)"""
+    members = f"sort_array(collect_set({entry}))"
+    return aggregate(_in_slots(intervals), [*by, "slot"], members=members)
+
+
+def steady_stretches(intervals: DataFrame, by: Sequence[str], member: str) -> DataFrame:
+    """Each longest stretch for which the same members of a group, and some, are `present`."""
+    slots = slot_members(intervals, by, [member]).selectExpr(
+        "*", "sort_array(array_union(members.start_second, members.end_second)) AS changes"
+    )
+    between_changes = f"""transform(slice(changes, 2, array_size(changes)), (until, index) -> struct(
+        changes[index] AS start_second,
+        until AS end_second,
+        array_distinct({covering("members", "until")}.{member}) AS present))"""
+    pieces = unnest(slots, between_changes, "piece").selectExpr(*by, "piece.*", "1 AS merged")
+    occupied = pieces.where("array_size(present) > 0")
+    return _merge_distinct_starts(occupied, [*by, "present"]).drop("merged")

@@ -7,95 +7,89 @@ through each document is done in Python. Spark spreads the documents and aggrega
 import json
 import re
 import sys
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Ship this module's code with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROOT = "(root)"
 
-# Takes a document's values at one path and gives (kind, occurrences, size) for each kind of them.
-Describe = Callable[[list[Any]], Iterable[tuple[str, int, int]]]
-
-_JSON_SCALARS = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
-_OTHER_KINDS = {float: "double", bool: "boolean", type(None): "null", dict: "object", list: "array"}
-_TEXT_KINDS = {
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+_TEXT_FORMS = {
     "date": re.compile(r"\d{4}-\d\d-\d\d", re.ASCII),
     "timestamp": re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)", re.ASCII),
 }
+_FINDINGS = pa.list_(
+    pa.struct(
+        {"json_path": pa.string(), "occurrences": pa.int64(), "kind": pa.string(), "bits": pa.int64()}
+    )
+)
 
 
-def scalar_types(values: list[Any]) -> Iterable[tuple[str, int, int]]:
-    """Count the scalars by JSON type."""
-    counts: dict[str, int] = defaultdict(int)
-    for python_type, count in Counter(map(type, values)).items():
-        if python_type in _JSON_SCALARS:
-            counts[_JSON_SCALARS[python_type]] += count
-    return [(kind, count, 0) for kind, count in counts.items()]
-
-
-def column_types(values: list[Any]) -> Iterable[tuple[str, int, int]]:
-    """Count all values by the column type they need. The size is in bits or in characters."""
-    for python_type in set(map(type, values)):
-        alike = [value for value in values if type(value) is python_type]
-        if python_type is int:
-            yield "integer", len(alike), max(max(alike), ~min(alike)).bit_length() + 1
-        elif python_type is str:
-            fitting = (kind for kind, form in _TEXT_KINDS.items() if all(map(form.fullmatch, alike)))
-            yield next(fitting, "string"), len(alike), max(map(len, alike))
-        else:
-            yield _OTHER_KINDS[python_type], len(alike), 0
-
-
-def values_by_path(document: dict) -> dict[str, list[Any]]:
-    """All values below the root by path, such as `plays[].details.xCoord`."""
-    found: dict[str, list[Any]] = defaultdict(list)
+def values_by_path(document: dict) -> dict[tuple[str, str], list[Any]]:
+    """All values by path, such as `plays[].details.xCoord`, and JSON type."""
+    found = defaultdict(list, {(ROOT, "object"): [document]})
     pending = [(key, [value]) for key, value in document.items()]
     while pending:
         path, values = pending.pop()
-        found[path] += values
         types = set(map(type, values))
-        if dict in types:
-            objects = [value for value in values if type(value) is dict]
-            for key in set().union(*objects):
-                pending.append((f"{path}.{key}", [each[key] for each in objects if key in each]))
-        if list in types:
-            elements = [element for value in values if type(value) is list for element in value]
-            pending.append((f"{path}[]", elements))
+        for kind in types:
+            alike = values if len(types) == 1 else [each for each in values if type(each) is kind]
+            found[path, _JSON_TYPES[kind]] += alike
+            if kind is dict:
+                for key in set().union(*alike):
+                    pending.append((f"{path}.{key}", [each[key] for each in alike if key in each]))
+            elif kind is list:
+                pending.append((f"{path}[]", [element for each in alike for element in each]))
     return found
 
 
-def describe_paths(documents: DataFrame, describe: Describe) -> DataFrame:
-    """One row per document, `json_path` and `kind` of value, with `occurrences` and `size`.
+def narrowest_kind(json_type: str, values: list[Any]) -> tuple[str, int]:
+    """Tell integers, with the bits they need, from doubles, and dates and timestamps from text."""
+    if json_type == "number":
+        if float in map(type, values):
+            return "double", 0
+        return "integer", max(max(values), ~min(values)).bit_length() + 1
+    if json_type == "string":
+        for kind, form in _TEXT_FORMS.items():
+            if all(map(form.fullmatch, values)):
+                return kind, 0
+    return json_type, 0
+
 
-    Each `body` must be a JSON object, which itself is described under `ROOT`. Other columns stay.
+def describe_paths(documents: DataFrame, narrow: bool = False) -> DataFrame:
+    """One row per document, `json_path` and `kind` of value, with the number of `occurrences`.
+
+    Each `body` must be a JSON object, which itself is described under `ROOT`; other columns stay.
+    The kind is the JSON type or, with `narrow`, that of `narrowest_kind`, along with its `bits`.
     """
     kept = [name for name in documents.columns if name != "body"]
-    finding = pa.struct(
-        {"json_path": pa.string(), "kind": pa.string(), "occurrences": pa.int64(), "size": pa.int64()}
-    )
 
-    def findings(body: str) -> list[tuple]:
-        document = json.loads(body)
-        paths = [(ROOT, [document]), *values_by_path(document).items()]
-        # An escape in a key can name half a character, which has no UTF-8 form.
-        return [
-            (path.encode(errors="replace"), *description)
-            for path, values in paths
-            for description in describe(values)
-        ]
+    def findings(body: str) -> Iterator[tuple]:
+        for (path, json_type), values in values_by_path(json.loads(body)).items():
+            kind, bits = narrowest_kind(json_type, values) if narrow else (json_type, 0)
+            # An escape in a key can name half a character, which has no UTF-8 form.
+            yield path.encode(errors="replace"), len(values), kind, bits
 
     def describe_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([findings(body.as_py()) for body in batch["body"]], pa.list_(finding))
-            yield batch.select(kept).append_column("findings", found)
+            found = [list(findings(body.as_py())) for body in batch["body"]]
+            yield batch.select(kept).append_column("findings", pa.array(found, _FINDINGS))
 
-    fields = "json_path string, kind string, occurrences bigint, size bigint"
-    schema = documents.selectExpr(*kept, f"cast(NULL AS array<struct<{fields}>>) AS findings").schema
+    schema = documents.select(kept).schema.add("findings", from_arrow_type(_FINDINGS))
     return documents.mapInArrow(describe_batches, schema).selectExpr(*kept, "inline(findings)")

@@ -10,6 +10,7 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
+from rinkflow.operators.reshape import aggregate
 from rinkflow.tables.folders import Scratch
 
 MAX_STEPS = 1000
@@ -27,14 +28,15 @@ _DOT_PRODUCTS = {
 def solve(
     equations: DataFrame,
     key: Sequence[str],
-    multiply: Callable[[DataFrame], DataFrame],
+    terms: Callable[[DataFrame], DataFrame],
     is_close_enough: Callable[[float, float], bool],
     scratch: Scratch,
 ) -> DataFrame:
     """Add to `equations` the `solution` x of A x = b.
 
-    `equations` has one row per unknown, with b as `target` and the `diagonal` of A. `multiply`
-    takes a vector of `key` and `value`, and returns A times it as `key` and `product`.
+    `equations` has one row per unknown, with b as `target` and the `diagonal` of A. A times a
+    vector of `key` and `value` is each equation's `own_weight` times its value, plus its terms
+    among the rows of `key` and `term` that `terms` gives for the vector.
     `is_close_enough` is given the squared length of b - A x, and the dot product of x and b.
     """
     given = equations.columns
@@ -44,8 +46,11 @@ def solve(
     last_progress = last_step = None
     gain = 0.0
     for _ in range(MAX_STEPS):
-        products = multiply(state.selectExpr(*key, "residual / diagonal AS value"))
-        joined = state.join(products, list(key))
+        vector = state.selectExpr(*key, "residual / diagonal AS value")
+        sums = aggregate(terms(vector), key, total="sum(term)")
+        joined = state.join(sums, list(key)).selectExpr(
+            *state.columns, "total + own_weight * residual / diagonal AS product"
+        )
         state, dot = scratch.save_and_measure("solver", joined, **_DOT_PRODUCTS)
         progress, curvature = dot["progress"], dot["curvature"]
         if not progress:

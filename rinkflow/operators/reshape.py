@@ -25,3 +25,11 @@ def fan_out(rows: DataFrame, *variants: Mapping[str, str]) -> DataFrame:
     """One copy of each row per variant, with the variant's expressions as further columns."""
     structs = ", ".join(f"struct({', '.join(named(variant))})" for variant in variants)
     return rows.selectExpr("*", f"inline(array({structs}))")
+
+
+def evaluate_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns through a generator, which filters on them are not pushed through.
+
+    As a plain column, an expression would be repeated in every filter that mentions it.
+    """
+    return fan_out(rows, columns)

@@ -1,14 +1,15 @@
 """Time on the ice, from shift charts.
 
-Charts repeat shifts and let them overlap, so each player's shifts are first merged into spells:
-stretches of a period that the player spent on the ice without a break.
+Charts repeat shifts and let them overlap, but no second counts twice here. A spell is a stretch of
+a period that a player spent on the ice without a break, however many shifts record it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.functions.times import clock_seconds
-from rinkflow.operators.intervals import join_covering, merge_intervals
-from rinkflow.operators.reshape import aggregate, fan_out
+from rinkflow.operators.intervals import merge_intervals, overlaps, steady_stretches
+from rinkflow.operators.reshape import aggregate, evaluate_once
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table
 
 PERIOD = ("game_id", "period_number")
@@ -16,10 +17,16 @@ PLAYER_PERIOD = (*PERIOD, "player_id")
 TEAM_PERIOD = (*PERIOD, "team_id")
 
 
+def id_list(ids: str) -> str:
+    """An array of ids as comma-separated text, which is empty for no array."""
+    return f"concat_ws(',', cast({ids} AS array<string>))"
+
+
 def with_seconds(shifts: DataFrame) -> DataFrame:
     """Add `start_second` and `end_second`, which are null where a clock is unreadable."""
-    seconds = {"start_second": clock_seconds("start_time"), "end_second": clock_seconds("end_time")}
-    return fan_out(shifts, seconds)
+    return evaluate_once(
+        shifts, start_second=clock_seconds("start_time"), end_second=clock_seconds("end_time")
+    )
 
 
 def real_shifts(shifts: DataFrame) -> DataFrame:
@@ -27,10 +34,9 @@ def real_shifts(shifts: DataFrame) -> DataFrame:
     return with_seconds(shifts).where("start_second < end_second")
 
 
-def team_spells(shifts: DataFrame) -> DataFrame:
-    """Each player's spells for each team. Shifts without a team are left out."""
-    teamed = real_shifts(shifts.where("team_id IS NOT NULL"))
-    return merge_intervals(teamed, [*TEAM_PERIOD, "player_id"]).drop("merged")
+def team_shifts(shifts: DataFrame) -> DataFrame:
+    """The real shifts that name a team."""
+    return real_shifts(shifts.where("team_id IS NOT NULL"))
 
 
 def ice_time_per_game(shifts: DataFrame) -> DataFrame:
@@ -46,24 +52,10 @@ def ice_time_per_game(shifts: DataFrame) -> DataFrame:
 
 
 def shared_spells(shifts: DataFrame) -> DataFrame:
-    """One row per stretch that two teammates shared, with `player_a` less than `player_b`.
-
-    Two spells overlap exactly if one covers the other's first second. So each spell is matched
-    only with the teammates who are on the ice as it begins, not with every spell of the period.
-    """
-    spells = team_spells(shifts)
-    arrivals = spells.selectExpr(
-        *TEAM_PERIOD, "start_second + 1 AS second", "player_id AS arriving", "end_second AS leaves"
-    )
-    met = join_covering(arrivals, spells, TEAM_PERIOD)
-    # Two spells that begin together meet twice, once from each side.
-    return met.where("start_second + 1 < second OR player_id < arriving").selectExpr(
-        "game_id",
-        "team_id",
-        "least(player_id, arriving) AS player_a",
-        "greatest(player_id, arriving) AS player_b",
-        "least(end_second, leaves) - second + 1 AS seconds",
-    )
+    """The `seconds` of each stretch that two teammates shared; `player_a` has the lesser id."""
+    spells = merge_intervals(team_shifts(shifts), [*TEAM_PERIOD, "player_id"])
+    pairs = overlaps(spells, TEAM_PERIOD, "player_id")
+    return pairs.withColumnsRenamed({"first": "player_a", "second": "player_b"})
 
 
 def time_together(shifts: DataFrame) -> DataFrame:
@@ -78,39 +70,28 @@ def time_together(shifts: DataFrame) -> DataFrame:
 
 def stints(shifts: DataFrame) -> DataFrame:
     """Each stretch of a period in which a team had the same players, and some, on the ice."""
-    spells = team_spells(shifts)
-    changes = spells.selectExpr(*TEAM_PERIOD, "explode(array(start_second, end_second)) AS second")
-    in_order = f"PARTITION BY {', '.join(TEAM_PERIOD)} ORDER BY second"
-    stretches = changes.distinct().selectExpr("*", f"lag(second) OVER ({in_order}) AS since")
-    lineups = aggregate(
-        join_covering(stretches, spells, TEAM_PERIOD),
-        [*TEAM_PERIOD, "slot", "since", "second"],
-        players="sort_array(collect_list(player_id))",
-    )
-    return lineups.selectExpr(
+    return steady_stretches(team_shifts(shifts), TEAM_PERIOD, "player_id").selectExpr(
         *TEAM_PERIOD,
-        "since AS start_second",
-        "second AS end_second",
-        f"{id_list('players')} AS lineup",
-        "bigint(array_size(players)) AS player_count",
+        "start_second",
+        "end_second",
+        f"{id_list('present')} AS lineup",
+        "bigint(array_size(present)) AS player_count",
     )
 
 
-def id_list(ids: str) -> str:
-    """An array of ids as comma-separated text, which is empty for no array."""
-    return f"concat_ws(',', cast({ids} AS array<string>))"
-
-
+@job
 def player_ice_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each player's ice time per game, counting no second twice."""
     return ice_time_per_game(read_table(spark, data_dir, "shifts"))
 
 
+@job
 def shared_ice_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the time that each pair of teammates spent on the ice together."""
     return time_together(read_table(spark, data_dir, "shifts"))
 
 
+@job
 def lineup_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each period into stints during which a team's players on the ice do not change."""
     return stints(read_table(spark, data_dir, "shifts"))

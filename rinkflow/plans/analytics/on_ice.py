@@ -1,54 +1,62 @@
-"""Who was on the ice for each attempt. A player leaving at that second was; one entering was not.
-
-Attempts are reduced to the seconds at which they happen before they meet the spells, so the work
-for a spell is bounded by its length, however many plays a game has.
-"""
+"""Who was on the ice for each attempt. A player leaving at that second was; one entering was not."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.functions.documents import element_count
 from rinkflow.functions.hockey import ATTEMPT, FIVE_ON_FIVE
 from rinkflow.functions.times import clock_seconds
-from rinkflow.operators.intervals import join_covering
-from rinkflow.operators.reshape import aggregate, fan_out
-from rinkflow.plans.analytics.ice_time import PERIOD, id_list, team_spells
+from rinkflow.operators.intervals import covering, join_covering, slot_members, slot_of
+from rinkflow.operators.joins import join_summary
+from rinkflow.operators.reshape import aggregate, evaluate_once
+from rinkflow.plans.analytics.ice_time import PERIOD, id_list, team_shifts
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_tables
 
-MOMENT = (*PERIOD, "second", "event_owner_team_id")
-
 
 def timed_attempts(plays: DataFrame) -> DataFrame:
     """The attempts that have a shooting team and a readable clock, with their `second`."""
     owned = plays.where(f"{ATTEMPT} AND event_owner_team_id IS NOT NULL")
-    return fan_out(owned, {"second": clock_seconds("time_in_period")}).where("second IS NOT NULL")
+    return evaluate_once(owned, second=clock_seconds("time_in_period")).where("second IS NOT NULL")
 
 
 def attempt_lineups(plays: DataFrame, shifts: DataFrame) -> DataFrame:
     """Each attempt with sorted arrays of the shooting team's players and of all others on the ice.
 
-    Both arrays are null if no shift covers the attempt.
+    An array may be null instead of empty.
     """
-    attempts = timed_attempts(plays).select("event_id", *MOMENT)
-    on_ice = join_covering(attempts.select(*MOMENT).distinct(), team_spells(shifts), PERIOD)
-    shoots = "team_id = event_owner_team_id"
-    lineups = aggregate(
-        on_ice,
-        [*MOMENT, "slot"],
-        for_players=f"sort_array(collect_set(IF({shoots}, player_id, NULL)))",
-        against_players=f"sort_array(collect_set(IF({shoots}, NULL, player_id)))",
+    attempts = timed_attempts(plays).selectExpr("*", f"{slot_of('second')} AS slot")
+    nearby = slot_members(team_shifts(shifts), PERIOD, ["player_id", "team_id"])
+    # Both sides grow with the data, so neither may be broadcast on the strength of an estimate.
+    joined = join_summary(attempts.hint("merge"), nearby, [*PERIOD, "slot"], "left")
+
+    def players(relation: str) -> str:
+        side = f"filter(on_ice, each -> each.team_id {relation} event_owner_team_id)"
+        return f"array_distinct({side}.player_id)"
+
+    return joined.selectExpr("*", f"{covering('members', 'second')} AS on_ice").selectExpr(
+        "game_id",
+        "event_id",
+        f"{players('=')} AS for_players",
+        f"{players('!=')} AS against_players",
     )
-    attached = attempts.join(lineups.hint("merge"), list(MOMENT), "left")
-    return attached.select("game_id", "event_id", "for_players", "against_players")
 
 
 def on_ice_attempts(plays: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Per player and team, the attempts and goals for and against while on the ice."""
+    """Per player and team, the attempts and goals for and against while on the ice.
+
+    Attempts are counted per second and shooting team first, so the work for a shift does not grow
+    with the number of plays in its game.
+    """
     moments = aggregate(
-        timed_attempts(plays), MOMENT, attempts="count(*)", goals="count_if(event_type = 'goal')"
+        timed_attempts(plays),
+        [*PERIOD, "second", "event_owner_team_id"],
+        attempts="count(*)",
+        goals="count_if(event_type = 'goal')",
     )
+    covered = join_covering(moments, team_shifts(shifts), PERIOD)
     shoots = "team_id = event_owner_team_id"
     return aggregate(
-        join_covering(moments, team_spells(shifts), PERIOD),
+        covered.select(*moments.columns, "player_id", "team_id").distinct(),
         ["player_id", "team_id"],
         attempts_for=f"sum(IF({shoots}, attempts, 0))",
         attempts_against=f"sum(IF({shoots}, 0, attempts))",
@@ -58,6 +66,7 @@ def on_ice_attempts(plays: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
+@job
 def players_on_ice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every shot attempt the players of both teams who were on the ice."""
     return attempt_lineups(*read_tables(spark, data_dir, "plays", "shifts")).selectExpr(
@@ -70,6 +79,7 @@ def players_on_ice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def on_ice_shot_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure five-on-five attempts and goals for and against while each player is on the ice."""
     plays, shifts = read_tables(spark, data_dir, "plays", "shifts")

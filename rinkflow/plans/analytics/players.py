@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rinkflow.functions.hockey import IN_PLAY
 from rinkflow.operators.dedup import top_per_key
 from rinkflow.operators.reshape import aggregate
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_tables
 
 # Each statistic and what earns it: being named in a column of a type of event.
@@ -102,16 +103,19 @@ def save_rates(plays: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+@job
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each player's goals, assists, shots, hits, blocks, faceoffs and turnovers by season."""
     return season_totals(*read_tables(spark, data_dir, "plays", "games", "players"))
 
 
+@job
 def scoring_leaders(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Name each team's top scorers of each season. A traded player counts apart for each team."""
     return top_scorers(*read_tables(spark, data_dir, "plays", "games"), count)
 
 
+@job
 def goalie_save_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each goalie's save rate per season, overall and against the power play."""
     return save_rates(*read_tables(spark, data_dir, "plays", "games"))

@@ -6,6 +6,7 @@ from rinkflow.functions.hockey import ATTEMPT, IN_PLAY, UNBLOCKED_ATTEMPT
 from rinkflow.functions.times import clock_seconds
 from rinkflow.operators.reshape import aggregate
 from rinkflow.operators.sequences import CHUNK_ROWS, Sequences, previous_row, total_before
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table
 
 CELL_FEET = 5
@@ -87,6 +88,7 @@ def attempts_in_context(plays: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataF
     )
 
 
+@job
 def shot_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every shot attempt the play before it, a rebound flag and the shooting team's lead."""
     attempts = attempts_in_context(read_table(spark, data_dir, "plays"))
@@ -95,11 +97,13 @@ def shot_context(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def team_shot_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each team's share of shot attempts, and its special-teams goals, in every game."""
     return attempt_shares(read_table(spark, data_dir, "plays"))
 
 
+@job
 def shot_map(spark: SparkSession, data_dir: str, cell_feet: int = CELL_FEET) -> DataFrame:
     """Map where each type of shot is taken and how often it scores, on a five-foot grid."""
     return shot_grid(read_table(spark, data_dir, "plays"), cell_feet)

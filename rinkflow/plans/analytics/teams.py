@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.functions.hockey import DECIDED_GAME
+from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate
 from rinkflow.operators.sequences import (
     CHUNK_ROWS,
@@ -12,6 +13,7 @@ from rinkflow.operators.sequences import (
     total_before,
 )
 from rinkflow.plans.lookups.games import game_sides
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table, read_tables
 
 FORM_GAMES = 10
@@ -46,7 +48,7 @@ def league_tables(games: DataFrame, clubs: DataFrame) -> DataFrame:
     ranks = aggregate(teams, ["standing"], teams="count(*)").selectExpr(
         "standing", f"int(1 + coalesce({ahead}, 0)) AS league_rank"
     )
-    return teams.join(ranks, "standing").selectExpr(
+    return join_summary(teams, ranks, ["standing"]).selectExpr(
         "season",
         "team",
         "league_id",
@@ -95,6 +97,7 @@ def form_at_each_game(games: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     )
 
 
+@job
 def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each season's league tables.
 
@@ -104,6 +107,7 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return league_tables(*read_tables(spark, data_dir, "games", "clubs"))
 
 
+@job
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each team's days of rest, last-ten record and streak at every decided game."""
     return form_at_each_game(read_table(spark, data_dir, "games"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.operators.reshape import aggregate, fan_out
 from rinkflow.plans.analytics.ice_time import real_shifts
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_tables
 
 PERCENTILES = (50, 90, 99)
@@ -64,11 +65,13 @@ def active_players(shifts: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+@job
 def shift_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give typical and extreme shift lengths, in seconds, by position and period."""
     return length_quantiles(*read_tables(spark, data_dir, "shifts", "players"))
 
 
+@job
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different players took the ice per month, per season and overall."""
     return active_players(*read_tables(spark, data_dir, "shifts", "games"))

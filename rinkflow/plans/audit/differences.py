@@ -9,7 +9,8 @@ from rinkflow.plans.analytics.players import count_credits
 from rinkflow.plans.derived.boxscores import skater_lines
 from rinkflow.plans.ingest.games import stage_games
 from rinkflow.plans.ingest.plays import PLAY_BY_PLAY, listed_plays
-from rinkflow.plans.ingest.work_list import of_games
+from rinkflow.plans.ingest.work_list import of_games_in
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table, read_tables
 from rinkflow.sources.responses import FETCH_ORDER, usable_documents
 from rinkflow.tables.specs import PLAYS
@@ -26,8 +27,7 @@ PLAYER_COLUMNS = [
 
 def play_differences(plays: DataFrame, responses: DataFrame) -> DataFrame:
     """How each stored game's latest response with plays differs from its stored plays."""
-    stored_games = plays.select("game_id").distinct()
-    documents = usable_documents(of_games(responses, stored_games), PLAY_BY_PLAY)
+    documents = usable_documents(of_games_in(responses, plays), PLAY_BY_PLAY)
     with_plays = documents.where("doc.homeTeam.id IS NOT NULL AND array_size(doc.plays) > 0")
     latest = last_per_key(with_plays, ["game_id"], FETCH_ORDER)
 
@@ -35,7 +35,7 @@ def play_differences(plays: DataFrame, responses: DataFrame) -> DataFrame:
     values = f"struct({', '.join(compared)})"
     identified = listed_plays(latest).where("event_id IS NOT NULL")
     listed = last_per_key(identified, PLAYS.key, ["element_index"])
-    stored = of_games(plays, with_plays.select("game_id").distinct())
+    stored = of_games_in(plays, with_plays)
     pairs = stored.selectExpr(*PLAYS.key, f"{values} AS stored").join(
         listed.selectExpr(*PLAYS.key, f"{values} AS listed"), list(PLAYS.key), "full"
     )
@@ -74,7 +74,7 @@ def boxscore_differences(lines: DataFrame, plays: DataFrame) -> DataFrame:
     recounted = count_credits(plays, ["game_id"], stats).selectExpr(
         "game_id", "player_id", f"struct({', '.join(stats)}) AS recounted"
     )
-    checked = of_games(lines.where(is_finished("game_state")), plays.select("game_id").distinct())
+    checked = of_games_in(lines.where(is_finished("game_state")), plays)
     figures = (
         {
             "stat_name": f"'{name}'",
@@ -107,6 +107,7 @@ def unlisted_mentions(plays: DataFrame, shifts: DataFrame, players: DataFrame) -
     return per_player.join(players.select("player_id"), "player_id", "left_anti")
 
 
+@job
 def play_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stored plays the feed has since added, changed or withdrawn.
 
@@ -115,17 +116,20 @@ def play_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return play_differences(*read_tables(spark, data_dir, "plays", "raw_plays"))
 
 
+@job
 def stale_schedule_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored games whose date, time or venue has changed; a load never updates these."""
     return schedule_differences(read_table(spark, data_dir, "games"), stage_games(spark, data_dir))
 
 
+@job
 def reconcile_boxscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check skaters' goals, assists, shots and hits in final boxscores against the stored plays."""
     lines = skater_lines(read_table(spark, data_dir, "raw_boxscores"))
     return boxscore_differences(lines, read_table(spark, data_dir, "plays"))
 
 
+@job
 def unknown_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find players in plays or shifts whom the players table, fed by current rosters, lacks."""
     return unlisted_mentions(*read_tables(spark, data_dir, "plays", "shifts", "players"))

@@ -12,7 +12,8 @@ from rinkflow.operators.reshape import aggregate, fan_out
 from rinkflow.plans.ingest.loader import Loader
 from rinkflow.plans.ingest.plays import PLAY_LOADER
 from rinkflow.plans.ingest.shifts import SHIFT_LOADER
-from rinkflow.plans.ingest.work_list import completed_games, of_games
+from rinkflow.plans.ingest.work_list import completed_games, of_games, of_games_in
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_feed, read_tables
 from rinkflow.sources.responses import decode
 from rinkflow.tables.folders import Scratch
@@ -44,7 +45,7 @@ def missing_games(
     """The games without `stored` rows, and whether a response with rows in `array` is at hand."""
     missing = game_ids.join(stored.select("game_id").distinct(), "game_id", "left_anti")
     fetched = aggregate(
-        decode(of_games(responses, missing), f"{array} array<struct<>>"),
+        decode(of_games_in(responses, missing), f"{array} array<struct<>>"),
         ["game_id"],
         responses="count(DISTINCT response_id)",
         last_fetched_at="max(fetched_at)",
@@ -58,6 +59,7 @@ def missing_games(
     )
 
 
+@job
 def constraint_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,6 +81,7 @@ def constraint_violations(
     return Warehouse(spark, output_dir).publish("rejects/constraint_violations", report)
 
 
+@job
 def load_summary(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     """Count the plays and shifts that a load takes in, per completed game and in total.
 
@@ -103,6 +106,7 @@ def load_summary(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASO
     return games.join(F.broadcast(totals), "table_name")
 
 
+@job
 def pending_games(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     """List the completed games that lack plays or shifts, and whether to fetch or load next."""
     game_ids = completed_games(spark, data_dir, season)

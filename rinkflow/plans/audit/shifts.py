@@ -3,45 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.functions.times import clock_seconds
-from rinkflow.operators.intervals import overlapping_starts
+from rinkflow.operators.intervals import crowded_starts
+from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate
 from rinkflow.plans.analytics.ice_time import PLAYER_PERIOD, real_shifts, with_seconds
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table
+from rinkflow.tables.folders import Scratch
 
-REPORT = ("shift_id", "problem", "game_id", "player_id")
+CLOCK_PROBLEM = f"""CASE
+    WHEN start_second IS NULL OR end_second IS NULL THEN 'unreadable'
+    WHEN end_second < start_second THEN 'reversed'
+    WHEN {clock_seconds("duration")} != end_second - start_second THEN 'wrong_duration' END"""
 
 
-def clock_problems(shifts: DataFrame) -> DataFrame:
-    """Shifts whose own clocks are unreadable or reversed, or do not match their duration."""
-    problem = f"""CASE
-        WHEN start_second IS NULL OR end_second IS NULL THEN 'unreadable'
-        WHEN end_second < start_second THEN 'reversed'
-        WHEN {clock_seconds("duration")} != end_second - start_second THEN 'wrong_duration' END"""
-    judged = with_seconds(shifts).selectExpr("*", f"{problem} AS problem")
-    return judged.where("problem IS NOT NULL").select(*REPORT)
+def shift_problems(shifts: DataFrame) -> DataFrame:
+    """One row per shift and problem: of its own clocks, or a clash with the same player's shifts.
 
-
-def clashes(shifts: DataFrame) -> DataFrame:
-    """Shifts that repeat one with a smaller id, or overlap a different one, of the same player.
-
-    No two shifts are compared. Each is checked against a summary of the shifts with its start.
+    Of shifts with equal times, all but the least id are duplicates. No two shifts are compared;
+    each is checked against a summary of the shifts with its start.
     """
-    real = real_shifts(shifts)
+    scratch = Scratch(shifts.sparkSession, "shift-problems")
     start = [*PLAYER_PERIOD, "start_second"]
-    interval = [*start, "end_second"]
+    crowded = scratch.save("crowded", crowded_starts(real_shifts(shifts), PLAYER_PERIOD))
+    judged = with_seconds(shifts).join(crowded.selectExpr("*", "true AS crowded"), start, "left")
+    suspects = judged.selectExpr(
+        "shift_id",
+        *start,
+        "end_second",
+        f"{CLOCK_PROBLEM} AS clock_problem",
+        "crowded AND start_second < end_second AS crowded",
+        "end_second > overlaps_after AS overlapped",
+    )
+    suspects = scratch.save("suspects", suspects.where("crowded OR clock_problem IS NOT NULL"))
 
-    copies = aggregate(real, interval, first_id="min(shift_id)", copies="count(*)")
-    troubled = (
-        copies.join(overlapping_starts(real, PLAYER_PERIOD), start, "left")
-        .selectExpr(*interval, "first_id", "copies", "end_second > overlaps_after AS overlapped")
-        .where("copies > 1 OR overlapped")
+    interval = [*start, "end_second"]
+    originals = aggregate(suspects.where("crowded"), interval, original_id="min(shift_id)")
+    problems = """array_compact(array(
+        clock_problem,
+        IF(shift_id > original_id, 'duplicate', NULL),
+        IF(overlapped, 'overlap', NULL)))"""
+    return join_summary(suspects, originals, interval, "left").selectExpr(
+        "shift_id", f"explode({problems}) AS problem", "game_id", "player_id"
     )
-    problems = "array(IF(shift_id > first_id, 'duplicate', NULL), IF(overlapped, 'overlap', NULL))"
-    flagged = real.join(troubled, interval).selectExpr("*", f"explode({problems}) AS problem")
-    return flagged.where("problem IS NOT NULL").select(*REPORT)
 
 
+@job
 def shift_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag shifts with unreadable or reversed clocks, wrong durations, duplicates and overlaps."""
-    shifts = read_table(spark, data_dir, "shifts")
-    return clock_problems(shifts).unionByName(clashes(shifts))
+    return shift_problems(read_table(spark, data_dir, "shifts"))

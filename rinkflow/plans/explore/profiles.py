@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.functions.documents import json_members, json_type, json_value
 from rinkflow.operators.reshape import aggregate
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_responses
 from rinkflow.sources.responses import ANSWERED
 
@@ -60,11 +61,13 @@ def container_shapes(responses: DataFrame, shown_keys: int) -> DataFrame:
     )
 
 
+@job
 def profile_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each feed's top-level keys, their JSON types and how many documents have them."""
     return top_level_types(read_responses(spark, data_dir))
 
 
+@job
 def profile_nested_shapes(
     spark: SparkSession, data_dir: str, shown_keys: int = SHOWN_KEYS
 ) -> DataFrame:

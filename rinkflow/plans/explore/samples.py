@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.functions.documents import element_count
 from rinkflow.plans.ingest.players import roster_fields
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_feed
 from rinkflow.sources.responses import latest_documents, usable_documents
 
@@ -97,6 +98,7 @@ def first_roster_players(responses: DataFrame) -> DataFrame:
     )
 
 
+@job
 def count_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the plays, shifts or games in each response, to spot empty and short documents."""
     counts = (
@@ -106,6 +108,7 @@ def count_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+@job
 def sample_first_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the first shift, scored game or scheduled game of each response, as one to look at."""
     samples = (
@@ -115,11 +118,13 @@ def sample_first_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, samples)
 
 
+@job
 def distinct_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the set of event types in each game's play feed."""
     return event_type_sets(read_feed(spark, data_dir, "play_by_play"))
 
 
+@job
 def sample_plays_by_type(
     spark: SparkSession, data_dir: str, type_count: int = SAMPLED_EVENT_TYPES
 ) -> DataFrame:
@@ -127,6 +132,7 @@ def sample_plays_by_type(
     return first_plays_by_type(read_feed(spark, data_dir, "play_by_play"), type_count)
 
 
+@job
 def sample_roster_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick one skater and one goalie from each team's roster, as keys for tracking requests."""
     return first_roster_players(read_feed(spark, data_dir, "roster"))

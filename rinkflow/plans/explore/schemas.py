@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.functions.documents import json_object
-from rinkflow.operators.json_paths import ROOT, column_types, describe_paths, scalar_types
-from rinkflow.operators.reshape import aggregate
+from rinkflow.operators.json_paths import ROOT, describe_paths
+from rinkflow.operators.reshape import aggregate, evaluate_once
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_responses
-from rinkflow.sources.responses import ANSWERED, delivered_once, evaluate_once
+from rinkflow.sources.responses import ANSWERED, delivered_once
 
 # The narrowest type that holds all of a field's `kinds` of value.
 _COLUMN_TYPE = """CASE
     WHEN kinds = array('integer') THEN CASE
-        WHEN size <= 16 THEN 'SMALLINT' WHEN size <= 32 THEN 'INT' WHEN size <= 64 THEN 'BIGINT'
+        WHEN bits <= 16 THEN 'SMALLINT' WHEN bits <= 32 THEN 'INT' WHEN bits <= 64 THEN 'BIGINT'
         ELSE 'STRING' END
     WHEN kinds IN (array('double'), array('double', 'integer')) THEN 'DOUBLE'
     WHEN kinds IN (array('boolean'), array('date'), array('timestamp')) THEN upper(kinds[0])
@@ -21,7 +22,7 @@ _COLUMN_TYPE = """CASE
 
 def _distinct_objects(responses: DataFrame) -> DataFrame:
     once = delivered_once(responses.where(ANSWERED))
-    checked = evaluate_once(once, f"{json_object('body')} IS NOT NULL", "is_object")
+    checked = evaluate_once(once, is_object=f"{json_object('body')} IS NOT NULL")
     return checked.where("is_object").select("feed", "fetched_at", "body")
 
 
@@ -32,9 +33,9 @@ def _snake_case(path: str) -> str:
 
 def field_sightings(responses: DataFrame) -> DataFrame:
     """Per feed, path and JSON type of a scalar: how often it occurs, and from when to when."""
-    fields = describe_paths(_distinct_objects(responses), scalar_types)
+    scalars = describe_paths(_distinct_objects(responses)).where("kind NOT IN ('object', 'array')")
     return aggregate(
-        fields.withColumnRenamed("kind", "json_type"),
+        scalars.withColumnRenamed("kind", "json_type"),
         ["feed", "json_path", "json_type"],
         occurrences="sum(occurrences)",
         documents="count(*)",
@@ -46,12 +47,12 @@ def field_sightings(responses: DataFrame) -> DataFrame:
 def draft_columns(responses: DataFrame) -> DataFrame:
     """One proposed column per scalar field. A feed and each of its arrays make a table each."""
     fields = aggregate(
-        describe_paths(_distinct_objects(responses), column_types),
+        describe_paths(_distinct_objects(responses), narrow=True),
         ["feed", "json_path"],
         kinds="sort_array(collect_set(nullif(kind, 'null')))",
         occurrences="sum(occurrences)",
         filled="sum(IF(kind = 'null', 0, occurrences))",
-        size="max(size)",
+        bits="max(bits)",
     ).selectExpr("*", r"regexp_extract(json_path, r'(?s)^.*\[\]', 0) AS table_path")
 
     is_row = f"json_path IN (table_path, '{ROOT}')"
@@ -95,6 +96,7 @@ def draft_tables(columns: DataFrame) -> DataFrame:
     )
 
 
+@job
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field of every feed with its types and when it was first and last seen.
 
@@ -103,6 +105,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_sightings(read_responses(spark, data_dir))
 
 
+@job
 def draft_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose typed table definitions for each feed from all of its usable responses.
 

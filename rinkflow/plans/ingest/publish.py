@@ -9,7 +9,7 @@ from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.operators.reshape import aggregate
 from rinkflow.plans.ingest.games import SCHEDULE_LOADER
 from rinkflow.plans.ingest.loader import Loader
-from rinkflow.session import cached, run_together
+from rinkflow.session import cached, job, run_together
 from rinkflow.sources.inputs import read_table
 from rinkflow.tables.database import DatabaseTable, open_database
 from rinkflow.tables.specs import GAMES, Layout
@@ -48,6 +48,7 @@ def sync_responses(
         table.upsert(screened.accepted)
 
 
+@job
 def publish_season_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +75,7 @@ def publish_season_tables(
     )
 
 
+@job
 def sync_games_to_database(
     spark: SparkSession,
     data_dir: str,

@@ -1,9 +1,13 @@
 -- uses: usable_responses
-WITH listings AS (
-    SELECT response_id, place, game_id, play, play->'details' AS details,
-        (play->>'$.details.eventOwnerTeamId') = (doc->>'$.homeTeam.id') AS owner_is_home
-    FROM usable_responses, unnest(doc->'$.plays[*]') WITH ORDINALITY AS listed(play, place)
-    WHERE source_table = 'raw_plays' AND (doc->>'$.homeTeam.id') IS NOT NULL
+WITH responses AS (
+    SELECT response_id, game_id, doc->>'$.homeTeam.id' AS home_id, doc->'$.plays[*]' AS listed
+    FROM usable_responses
+    WHERE source_table = 'raw_plays' AND home_id IS NOT NULL
+),
+listings AS (
+    SELECT response_id, game_id, generate_subscripts(listed, 1) AS place, unnest(listed) AS play,
+        play->'details' AS details, (details->>'eventOwnerTeamId') = home_id AS owner_is_home
+    FROM responses
 )
 SELECT response_id, (place - 1)::INT AS play_index, game_id,
     (play->>'eventId')::BIGINT AS event_id,

@@ -1,6 +1,12 @@
 -- Every entry of every usable shift chart.
 -- uses: usable_responses
-SELECT response_id, (place - 1)::INT AS element_index, responses.game_id AS requested_game_id,
+WITH listings AS (
+    SELECT response_id, game_id AS requested_game_id,
+        generate_subscripts(doc->'$.data[*]', 1) AS place, unnest(doc->'$.data[*]') AS shift
+    FROM usable_responses
+    WHERE source_table = 'raw_shifts'
+)
+SELECT response_id, (place - 1)::INT AS element_index, requested_game_id,
     (shift->>'id')::BIGINT AS shift_id,
     (shift->>'gameId')::BIGINT AS game_id,
     (shift->>'playerId')::BIGINT AS player_id,
@@ -14,5 +20,4 @@ SELECT response_id, (place - 1)::INT AS element_index, responses.game_id AS requ
     (shift->>'typeCode')::BIGINT AS type_code,
     (shift->>'detailCode')::BIGINT AS detail_code,
     (shift->>'eventNumber')::BIGINT AS event_number
-FROM usable_responses AS responses, unnest(doc->'$.data[*]') WITH ORDINALITY AS listed(shift, place)
-WHERE source_table = 'raw_shifts'
+FROM listings

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.defaults import CURRENT_SEASON
+from rinkflow.operators.joins import join_summary
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table
 
 
@@ -19,9 +21,15 @@ def of_games(rows: DataFrame, game_ids: DataFrame) -> DataFrame:
 
     The list grows with the data, so Spark chooses from its size whether to broadcast it.
     """
-    return rows.join(game_ids.select("game_id"), "game_id", "left_semi").selectExpr(*rows.columns)
+    return rows.join(game_ids.select("game_id"), "game_id", "left_semi")
 
 
+def of_games_in(rows: DataFrame, other_rows: DataFrame) -> DataFrame:
+    """The rows whose game has some of `other_rows` too."""
+    return join_summary(rows, other_rows.select("game_id").distinct(), ["game_id"], "left_semi")
+
+
+@job
 def completed_games(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     """List the ids of a season's completed games."""
     return work_list(read_table(spark, data_dir, "games"), season)

@@ -4,9 +4,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, fan_out, unnest
 from rinkflow.plans.ingest.players import ROSTER_GROUPS, roster_fields
-from rinkflow.session import cached
+from rinkflow.session import cached, job
 from rinkflow.sources.inputs import read_responses, read_table
 from rinkflow.sources.responses import ANSWERED, FETCH_ORDER, decode, delivered_once
 from rinkflow.sources.saved_documents import read_documents, save_documents
@@ -68,7 +69,7 @@ def failed_responses(outcomes: DataFrame) -> DataFrame:
     usable = outcomes.where("failure IS NULL")
     successes = aggregate(usable, request, succeeded_at="max(fetched_at)")
     failures = delivered_once(outcomes.where("failure IS NOT NULL"))
-    return failures.join(successes, request, "left").selectExpr(
+    return join_summary(failures, successes, request, "left").selectExpr(
         *outcomes.columns, "coalesce(succeeded_at >= fetched_at, false) AS recovered"
     )
 
@@ -89,6 +90,7 @@ def biographies(documents: DataFrame) -> DataFrame:
     )
 
 
+@job
 def archive_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,6 +103,7 @@ def archive_responses(
     return archive_index(archive.add(archive_entries(read_responses(spark, data_dir))))
 
 
+@job
 def quarantine_failed_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -113,6 +116,7 @@ def quarantine_failed_responses(
     return quarantine.drop("fetch_error", "body")
 
 
+@job
 def read_saved_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

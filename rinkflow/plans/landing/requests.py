@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rinkflow.defaults import CURRENT_SEASON, ODDS_PARTNER, REQUEST_DATE
 from rinkflow.plans.ingest.season import Refresh
 from rinkflow.plans.ingest.work_list import completed_games
+from rinkflow.session import job
 from rinkflow.sources.feeds import (
     FEEDS,
     GAME_FEEDS,
@@ -82,6 +83,7 @@ def recorded_transport(spark: SparkSession, data_dir: str) -> ReplayTransport:
     return ReplayTransport(read_responses(spark, data_dir, tables))
 
 
+@job
 def build_requests(
     spark: SparkSession,
     data_dir: str,
@@ -100,6 +102,7 @@ def build_requests(
     return requests.select("feed", "request_key", "request_path")
 
 
+@job
 def fetch_responses(
     spark: SparkSession,
     data_dir: str,
@@ -130,6 +133,7 @@ def fetch_responses(
     )
 
 
+@job
 def fetch_live_feeds(
     spark: SparkSession,
     data_dir: str,
@@ -147,6 +151,7 @@ def fetch_live_feeds(
     return fetch_responses(spark, data_dir, output_dir, season, max_in_flight, transport)
 
 
+@job
 def fetch_and_load_season(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.operators.reshape import fan_out
 from rinkflow.plans.ingest.work_list import completed_games, of_games
 from rinkflow.plans.lookups.games import find_players
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table
 from rinkflow.tables.specs import SHIFTS
 
@@ -68,6 +69,7 @@ def find_player_shifts(shifts: DataFrame, player_ids: DataFrame) -> DataFrame:
     return wanted.selectExpr(*SHIFTS.data_columns)
 
 
+@job
 def plays_by_game_type(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +81,7 @@ def plays_by_game_type(
     return find_game_plays(read_table(spark, data_dir, "plays"), game_ids, event_types)
 
 
+@job
 def plays_by_player(
     spark: SparkSession, data_dir: str, positions: Sequence[str] = ("D",)
 ) -> DataFrame:
@@ -87,6 +90,7 @@ def plays_by_player(
     return find_player_shots(read_table(spark, data_dir, "plays"), players)
 
 
+@job
 def shifts_by_game_period(
     spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, period: int | None = 3
 ) -> DataFrame:
@@ -95,6 +99,7 @@ def shifts_by_game_period(
     return find_game_shifts(read_table(spark, data_dir, "shifts"), game_ids, period)
 
 
+@job
 def shifts_by_player(
     spark: SparkSession, data_dir: str, positions: Sequence[str] = ("C",)
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.operators.reshape import fan_out
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table, read_tables
 from rinkflow.tables.specs import GAMES, PLAYERS
 
@@ -60,6 +61,7 @@ def find_players(
     return players.selectExpr(*PLAYERS.data_columns)
 
 
+@job
 def games_by_date(
     spark: SparkSession,
     data_dir: str,
@@ -71,11 +73,13 @@ def games_by_date(
     return find_games_between(read_table(spark, data_dir, "games"), season, first_day, last_day)
 
 
+@job
 def games_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the home and away games of every club in the team list, from the club's own side."""
     return find_team_games(*read_tables(spark, data_dir, "games", "clubs"))
 
 
+@job
 def players_by_team_position(
     spark: SparkSession,
     data_dir: str,

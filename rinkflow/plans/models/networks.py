@@ -6,6 +6,7 @@ from rinkflow.functions.hockey import IN_PLAY
 from rinkflow.operators.graphs import connected_components, page_rank
 from rinkflow.operators.reshape import aggregate
 from rinkflow.plans.analytics.ice_time import shared_spells
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table, read_tables
 
 LINEMATE_SECONDS = 600
@@ -29,12 +30,14 @@ def linemate_links(shifts: DataFrame, players: DataFrame, min_seconds: int) -> D
     return regular.selectExpr("player_a AS source", "player_b AS target")
 
 
+@job
 def assist_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank playmakers by PageRank: it counts most to set up those who themselves set up others."""
     ranks = page_rank(assist_links(read_table(spark, data_dir, "plays")))
     return ranks.selectExpr("node AS player_id", "links_in AS assists", "rank AS influence")
 
 
+@job
 def linemate_groups(
     spark: SparkSession, data_dir: str, min_seconds: int = LINEMATE_SECONDS
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from rinkflow.operators.reshape import aggregate, named
 from rinkflow.plans.analytics.players import with_season
 from rinkflow.plans.analytics.shots import attempts_in_context
 from rinkflow.plans.lookups.games import game_sides
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_table, read_tables
 from rinkflow.tables.folders import Scratch
 from rinkflow.tables.models import ModelShelf
@@ -87,6 +88,7 @@ def game_features(games: DataFrame) -> DataFrame:
     )
 
 
+@job
 def expected_goals_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
 ) -> DataFrame:
@@ -105,6 +107,7 @@ def expected_goals_model(
     return scored.select("game_id", "event_id", "held_out", "is_goal", "goal_chance")
 
 
+@job
 def game_winner_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from rinkflow.operators.linear import solve
 from rinkflow.operators.reshape import aggregate, unnest
 from rinkflow.plans.analytics.on_ice import attempt_lineups
 from rinkflow.plans.analytics.teams import team_results
+from rinkflow.session import cached, job
 from rinkflow.sources.inputs import read_table, read_tables
 from rinkflow.tables.folders import Scratch
 
@@ -17,8 +18,9 @@ TEAM = ["season", "team"]
 # Every team is also given this many wins, and as many defeats, against an opponent rated 1.
 PRIOR_WINS = 5
 
-# How close ratings get to the most likely ones, and the impacts' loss to the least, as a fraction.
-TOLERANCE = 5e-4
+# How close ratings get to the most likely ones, and the impacts' loss to the least, as fractions.
+RATING_TOLERANCE = 5e-4
+LOSS_TOLERANCE = 9e-4
 
 MAX_NEWTON_STEPS = 200
 
@@ -46,12 +48,12 @@ def rate_teams(games: DataFrame) -> DataFrame:
             error="max(abs(target) / greatest(prior_curvature, 1e-3))",
             squared_target="sum(target * target)",
         )
-        if (found["error"] or 0) < TOLERANCE:
+        if (found["error"] or 0) < RATING_TOLERANCE:
             return teams.selectExpr(*TEAM, "games_played", "wins", "exp(strength) AS rating")
 
         limit = 1e-3 * found["squared_target"]
-        multiply = partial(_times_curvature, meetings, teams)
-        solved = solve(teams, TEAM, multiply, lambda residual, _: residual <= limit, scratch)
+        terms = partial(_opponent_terms, meetings)
+        solved = solve(teams, TEAM, terms, lambda residual, _: residual <= limit, scratch)
         # Far from the best values a whole step could overshoot, so none is longer than 1.
         longest = solved.selectExpr("greatest(max(abs(solution)), 1)").first()[0]
         strengths = solved.selectExpr(*TEAM, f"strength + solution / {longest!r}d AS strength")
@@ -83,14 +85,13 @@ def _newton_equations(meetings: DataFrame) -> DataFrame:
         f"wins - expected - {PRIOR_WINS} * tanh(strength / 2) AS target",
         f"{prior_curvature} AS prior_curvature",
         f"curvature + {prior_curvature} AS diagonal",
+        f"curvature + {prior_curvature} AS own_weight",
     )
 
 
-def _times_curvature(meetings: DataFrame, teams: DataFrame, vector: DataFrame) -> DataFrame:
-    own = teams.join(vector, TEAM).selectExpr(*TEAM, "diagonal * value AS term")
+def _opponent_terms(meetings: DataFrame, vector: DataFrame) -> DataFrame:
     opponents = meetings.join(vector.withColumnRenamed("team", "opponent"), ["season", "opponent"])
-    others = opponents.selectExpr(*TEAM, "-games * chance * (1 - chance) * value AS term")
-    return aggregate(own.unionByName(others), TEAM, product="sum(term)")
+    return opponents.selectExpr(*TEAM, "-games * chance * (1 - chance) * value AS term")
 
 
 def rate_players(lineups: DataFrame, penalty: float = IMPACT_PENALTY) -> DataFrame:
@@ -100,54 +101,53 @@ def rate_players(lineups: DataFrame, penalty: float = IMPACT_PENALTY) -> DataFra
     come to 1. The squared misses, plus `penalty` times the squared impacts, are minimised.
     """
     scratch = Scratch(lineups.sparkSession, "player-impact")
-    covered = lineups.where("for_players IS NOT NULL").selectExpr(
-        "game_id",
-        "event_id",
-        "concat(for_players, against_players) AS players",
-        "array_size(for_players) AS shooters",
+    alike = aggregate(lineups, ["for_players", "against_players"], attempts="count(*)")
+    matchups, found = scratch.save_and_measure(
+        "matchups",
+        alike.selectExpr("*", "monotonically_increasing_id() AS matchup"),
+        attempts="sum(attempts)",
     )
-    attempts, found = scratch.save_and_measure("attempts", covered, count="count(*)")
-    equations = aggregate(
-        _appearances(attempts),
-        ["player_id"],
-        attempts_for="count_if(sign > 0)",
-        attempts_against="count_if(sign < 0)",
-        target="sum(sign)",
-        diagonal=f"count(*) + {penalty}d",
-    )
-
-    def multiply(vector: DataFrame) -> DataFrame:
-        # Going through the attempts twice avoids ever forming pairs of players.
-        attempt = ["game_id", "event_id"]
-        valued = _appearances(attempts).join(vector, "player_id")
-        scores = aggregate(valued, attempt, score="sum(sign * value)")
-        shares = _appearances(attempts.join(scores, attempt))
-        terms = shares.selectExpr("player_id", "sign * score AS term").unionByName(
-            vector.selectExpr("player_id", f"{penalty}d * value AS term")
-        )
-        return aggregate(terms, ["player_id"], product="sum(term)")
 
     def is_close_enough(squared_residual: float, gain: float) -> bool:
         greatest_excess = squared_residual / penalty
-        return greatest_excess <= TOLERANCE * (found["count"] - gain - greatest_excess)
-
-    players = scratch.save("players", equations)
-    return solve(players, ["player_id"], multiply, is_close_enough, scratch).selectExpr(
-        "player_id", "attempts_for", "attempts_against", "solution AS impact"
-    )
+        return greatest_excess <= LOSS_TOLERANCE * (found["attempts"] - gain - greatest_excess)
+
+    with cached(matchups.repartition("matchup")) as placed:
+        appearances = unnest(placed, "concat(for_players, against_players)", "player_id").selectExpr(
+            "matchup",
+            "attempts",
+            "player_id",
+            "IF(element_index < array_size(for_players), 1, -1) AS sign",
+        )
+        equations = aggregate(
+            appearances,
+            ["player_id"],
+            attempts_for="sum(IF(sign > 0, attempts, 0))",
+            attempts_against="sum(IF(sign < 0, attempts, 0))",
+            target="sum(sign * attempts)",
+            diagonal=f"sum(attempts) + {penalty}d",
+            own_weight=f"{penalty}d",
+        )
+        players = scratch.save("players", equations)
+        terms = partial(_matchup_terms, appearances)
+        solved = solve(players, ["player_id"], terms, is_close_enough, scratch)
+    return solved.selectExpr("player_id", "attempts_for", "attempts_against", "solution AS impact")
 
 
-def _appearances(attempts: DataFrame) -> DataFrame:
-    """One row per attempt and player on the ice, with `sign` 1 for the shooting team, else -1."""
-    players = unnest(attempts, "players", "player_id")
-    return players.selectExpr("*", "IF(element_index < shooters, 1, -1) AS sign")
+def _matchup_terms(appearances: DataFrame, vector: DataFrame) -> DataFrame:
+    """Sum the values of each matchup and hand the sum back to its players, forming no pairs."""
+    total = "sum(sign * value) OVER (PARTITION BY matchup)"
+    valued = appearances.join(vector, "player_id")
+    return valued.selectExpr("player_id", f"sign * attempts * {total} AS term")
 
 
+@job
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate teams per season from wins and losses, allowing for the strength of their opponents."""
     return rate_teams(read_table(spark, data_dir, "games"))
 
 
+@job
 def adjusted_player_impact(
     spark: SparkSession, data_dir: str, penalty: float = IMPACT_PENALTY
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkflow.operators.clusters import Standardised, k_means, standardise
 from rinkflow.operators.neighbours import nearest_neighbours
 from rinkflow.operators.reshape import named
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_feed
 from rinkflow.sources.responses import latest_documents
 from rinkflow.tables.models import ModelShelf
@@ -29,6 +30,7 @@ def skater_profiles(responses: DataFrame) -> Standardised:
     return standardise(complete, "player_id", list(PROFILE_FEATURES))
 
 
+@job
 def similar_skaters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Find each skater's closest comparables by tracking profile."""
     profiles = skater_profiles(read_feed(spark, data_dir, "skater_detail"))
@@ -36,6 +38,7 @@ def similar_skaters(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
     return neighbours.toDF("player_id", "similar_rank", "similar_id", "distance")
 
 
+@job
 def skater_style_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, styles: int = 4
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,20 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# These affect speed and memory only; no result depends on them.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and the forty columns of a play generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A megabyte of Parquet holds some fifteen of JSON, which is well worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # A response body can exceed a megabyte, so the usual batch of 4096 rows is too large.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "rinkflow") -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+def tune_session(spark: SparkSession) -> None:
+    """Apply those recommended settings for which the session has no value of its own."""
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a function of `(spark, data_dir, ...)` as a job, which tunes the session it is given."""
+
+    @wraps(run)
+    def tuned(spark: SparkSession, *arguments, **options) -> DataFrame:
+        tune_session(spark)
+        return run(spark, *arguments, **options)
+
+    return tuned
 
 
 @contextmanager

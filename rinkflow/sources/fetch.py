@@ -7,10 +7,9 @@ import urllib.parse
 import urllib.request
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import Future
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from threading import Thread
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -117,23 +116,22 @@ def _replay(request: Mapping[str, Any], _timeout: float) -> Answer:
     return Answer(**recorded) if recorded else Answer(404, None, None)
 
 
-def ask(send: Send, request: Mapping[str, Any], timeout: float) -> Answer:
-    """Send one request. Any failure, or no answer within `timeout` seconds, becomes an answer."""
-    outcome: Future[Answer] = Future()
-
-    def attempt() -> None:
+def ask(send: Send, requests: Iterable[Mapping[str, Any]], timeout: float) -> list[Answer]:
+    """Send requests in turn. A failure, or silence for `timeout` seconds, becomes an answer too."""
+    answers = []
+    courier = ThreadPoolExecutor(max_workers=1)
+    for request in requests:
         try:
-            outcome.set_result(send(request, timeout))
+            answers.append(courier.submit(send, request, timeout).result(timeout))
+        except TimeoutError:
+            answers.append(Answer(None, f"timed out after {timeout:g} s", None))
+            # The thread may still be waiting, so the remaining requests get a new one.
+            courier.shutdown(wait=False)
+            courier = ThreadPoolExecutor(max_workers=1)
         except Exception as error:
-            outcome.set_exception(error)
-
-    Thread(target=attempt, daemon=True).start()
-    try:
-        return outcome.result(timeout)
-    except TimeoutError:
-        return Answer(None, f"timed out after {timeout:g} s", None)
-    except Exception as error:
-        return Answer(None, f"{type(error).__name__}: {error}", None)
+            answers.append(Answer(None, f"{type(error).__name__}: {error}", None))
+    courier.shutdown()
+    return answers
 
 
 def fetch(
@@ -176,9 +174,8 @@ def _answer_all(
         for batch in batches:
             for start in range(0, batch.num_rows, RESPONSES_PER_BATCH):
                 asked = batch.slice(start, RESPONSES_PER_BATCH)
-                answers = [tuple(ask(send, request, timeout)) for request in asked.to_pylist()]
-                column = pa.array(answers, answer_type)
-                yield asked.select(request_columns).append_column("answer", column)
+                answers = pa.array(ask(send, asked.to_pylist(), timeout), answer_type)
+                yield asked.select(request_columns).append_column("answer", answers)
 
     answer = "cast(NULL AS struct<http_status int, fetch_error string, body string>) AS answer"
     return (

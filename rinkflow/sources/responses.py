@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from rinkflow.functions.documents import json_object, json_value
 from rinkflow.operators.dedup import last_per_key
+from rinkflow.operators.reshape import evaluate_once
 
 # Responses of one run share `fetched_at`; within a run they follow the order of the requests.
 FETCH_ORDER = ("fetched_at", "request_rank", "response_id")
@@ -22,14 +23,6 @@ _FAILURE = rf"""CASE
     ELSE 'not_object' END"""
 
 
-def evaluate_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
-    """Add a costly column through a generator, which filters on it are not pushed through.
-
-    As a plain column, its expression would be repeated in every filter that mentions it.
-    """
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
-
-
 def decode(responses: DataFrame, fields: str = "") -> DataFrame:
     """Add `doc`, the body read with the declared `fields`, or else the `failure` that prevents it.
 
@@ -38,12 +31,12 @@ def decode(responses: DataFrame, fields: str = "") -> DataFrame:
     another type of value). Unknown keys are ignored and absent ones are null.
     """
     document = json_object(f"IF({ANSWERED}, body, NULL)", fields)
-    return evaluate_once(responses, document, "doc").selectExpr("*", f"{_FAILURE} AS failure")
+    return evaluate_once(responses, doc=document).selectExpr("*", f"{_FAILURE} AS failure")
 
 
 def usable_documents(responses: DataFrame, fields: str = "") -> DataFrame:
     """The responses that can be decoded, with `doc` in place of the body."""
-    decoded = evaluate_once(responses.where(ANSWERED), json_object("body", fields), "doc")
+    decoded = evaluate_once(responses.where(ANSWERED), doc=json_object("body", fields))
     return decoded.where("doc IS NOT NULL").drop("body")
 
 

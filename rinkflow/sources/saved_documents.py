@@ -41,6 +41,7 @@ def read_documents(folder: Folder, fields: str) -> DataFrame:
     as_responses = files.selectExpr(
         "_metadata.file_name", "value AS body", "200 AS http_status", "string(NULL) AS fetch_error"
     )
-    return decode(as_responses, fields).selectExpr(
+    # Rebalancing turns very many small files into a few partitions of a useful size.
+    return decode(as_responses.hint("rebalance"), fields).selectExpr(
         "file_name", "doc", "failure", "IF(doc IS NULL, body, NULL) AS body"
     )

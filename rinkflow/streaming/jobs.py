@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.plans.ingest.work_list import work_list
+from rinkflow.session import job
 from rinkflow.sources.inputs import read_responses, stream_table
 from rinkflow.streaming.incremental import IncrementalTable
 from rinkflow.streaming.loads import games_stream, players_stream, plays_stream, shifts_stream
@@ -17,12 +18,14 @@ def _caught_up(stream: IncrementalTable) -> DataFrame:
     return stream.read()
 
 
+@job
 def catch_up_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly landed schedule responses into the games table and return the table."""
     warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
     return _caught_up(games_stream(stream_table(spark, data_dir, "raw_schedules"), warehouse))
 
 
+@job
 def catch_up_players(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -31,6 +34,7 @@ def catch_up_players(
     return _caught_up(players_stream(stream_table(spark, data_dir, "raw_rosters"), warehouse))
 
 
+@job
 def catch_up_plays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
 ) -> DataFrame:
@@ -40,6 +44,7 @@ def catch_up_plays(
     return _caught_up(plays_stream(stream_table(spark, data_dir, "raw_plays"), games, warehouse))
 
 
+@job
 def catch_up_shifts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
 ) -> DataFrame:
@@ -49,6 +54,7 @@ def catch_up_shifts(
     return _caught_up(shifts_stream(stream_table(spark, data_dir, "raw_shifts"), games, warehouse))
 
 
+@job
 def catch_up_line_moves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,6 +63,7 @@ def catch_up_line_moves(
     return _caught_up(LineMoves(responses, Warehouse(spark, output_dir)))
 
 
+@job
 def stream_feed_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,6 +72,7 @@ def stream_feed_health(
     return _caught_up(FeedHealth(responses, Warehouse(spark, output_dir)))
 
 
+@job
 def stream_game_readiness(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

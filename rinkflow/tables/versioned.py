@@ -10,6 +10,9 @@ from pyspark.sql.types import DataType, StructType
 from rinkflow.tables.folders import Folder
 from rinkflow.tables.specs import Field, Layout
 
+# A partition is shuffled in this many parts, so that several tasks can write even a single one.
+WRITE_LANES = 32
+
 
 class VersionedTable:
     """A Parquet table that is never written in place.
@@ -101,11 +104,13 @@ class VersionedTable:
         layout = self.layout
         if layout.derived_from:
             rows = rows.withColumn(layout.partition_by, F.expr(layout.derived_from))
-        if layout.partition_by:
-            # Adaptive execution splits a large partition between tasks and joins up small ones.
-            rows = rows.hint("rebalance", layout.partition_by)
-            return rows.sortWithinPartitions(layout.partition_by, *layout.sort_by)
-        return rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
+        if not layout.partition_by:
+            return rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
+        # Adaptive execution splits a large lane between tasks and joins up small ones.
+        lane = f"pmod(hash({layout.sort_by[0]}), {WRITE_LANES})" if layout.sort_by else "0"
+        laned = rows.selectExpr("*", f"{lane} AS _lane")
+        balanced = laned.hint("rebalance", layout.partition_by, "_lane").drop("_lane")
+        return balanced.sortWithinPartitions(layout.partition_by, *layout.sort_by)
 
     def _commit(self, version: int, schema: StructType, folders: list[str]) -> None:
         self._versions.write_note(version, {"schema": schema.jsonValue(), "folders": folders})

@@ -1,5 +1,7 @@
 """Every job against its plain SQL definition, on ordinary, damaged and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rinkflow.definitions import defined_names, sql_definition
@@ -12,29 +14,40 @@ DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
 REFRESH_JOBS = ("load_season", "fetch_and_load_season")
 
 
-@pytest.fixture(scope="module")
-def mangled_dir(tiny_dir, tmp_path_factory):
-    return write_mangled_copy(tiny_dir, tmp_path_factory.mktemp("mangled"), seed=1)
+def run_selected(request, names, action):
+    """Futures of `action` for the selected tests' jobs. Small jobs mostly wait, so they overlap."""
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = {item.callspec.params["name"] for item in items}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(action, name) for name in names if name in selected}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="module", params=["ordinary", "damaged"])
+def comparisons(request, spark, small_dir, tiny_dir, tmp_path_factory):
+    data_dir = small_dir
+    if request.param == "damaged":
+        data_dir = write_mangled_copy(tiny_dir, tmp_path_factory.mktemp("damaged"), seed=1)
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(name), data_dir)
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), sql_definition(name), small_dir)
+    return run_selected(request, DEFINED_JOBS, compare)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return run_selected(request, JOBS, lambda name: JOBS[name](spark, data_dir).collect())
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition_on_damaged_tables(spark, mangled_dir, name):
-    assert_matches_sql(JOBS[name](spark, mangled_dir), sql_definition(name), mangled_dir)
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, empty_dir, name):
-    rows = JOBS[name](spark, empty_dir).collect()
+def test_job_accepts_empty_tables(empty_results, name):
+    rows = empty_results[name].result()
     if name in REFRESH_JOBS:
         assert [row.rows_after for row in rows] == [0, 0, 0, 0]
     else:

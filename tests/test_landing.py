@@ -38,10 +38,14 @@ def write_mirror(folder: Path, bodies: dict) -> str:
     return folder.as_uri()
 
 
-def test_slow_request_is_given_up():
+def test_slow_request_is_given_up_and_the_next_is_sent():
+    def send(request, timeout):
+        time.sleep(request["seconds"])
+        return Answer(200, None, "{}")
+
     started = time.monotonic()
-    answer = ask(lambda request, timeout: time.sleep(5), REQUEST, timeout=0.05)
-    assert answer == Answer(None, "timed out after 0.05 s", None)
+    answers = ask(send, [{"seconds": 5}, {"seconds": 0}], timeout=0.5)
+    assert answers == [Answer(None, "timed out after 0.5 s", None), Answer(200, None, "{}")]
     assert time.monotonic() - started < 2
 
 
@@ -56,8 +60,8 @@ def test_error_status_is_an_answer_with_its_body(monkeypatch):
         raise urllib.error.HTTPError(request.full_url, 429, "busy", {}, io.BytesIO(b"slow down"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    answer = ask(HttpTransport("https://a.invalid").sender(), REQUEST, timeout=1)
-    assert answer == Answer(429, None, "slow down")
+    answers = ask(HttpTransport("https://a.invalid").sender(), [REQUEST], timeout=1)
+    assert answers == [Answer(429, None, "slow down")]
 
 
 def test_requests_are_sent_once_within_the_limit_despite_failures(spark, output_dir):

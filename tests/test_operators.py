@@ -81,18 +81,19 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 def test_solve_agrees_with_a_direct_solver(spark):
     generator = np.random.default_rng(1)
     factor, target = generator.normal(size=(5, 5)), generator.normal(size=5)
-    matrix = factor @ factor.T + np.eye(5)
-    cells = [(row, column, float(value)) for (row, column), value in np.ndenumerate(matrix)]
+    shared = factor @ factor.T
+    matrix = shared + np.eye(5)
+    cells = [(row, column, float(value)) for (row, column), value in np.ndenumerate(shared)]
     entries = spark.createDataFrame(cells, "row int, id int, entry double")
     rows = zip(range(5), target.tolist(), matrix.diagonal().tolist())
     equations = spark.createDataFrame(rows, "id int, target double, diagonal double")
+    equations = equations.selectExpr("*", "1 AS own_weight")
 
-    def multiply(vector):
-        sums = aggregate(entries.join(vector, "id"), ["row"], product="sum(entry * value)")
-        return sums.withColumnRenamed("row", "id")
+    def terms(vector):
+        return entries.join(vector, "id").selectExpr("row AS id", "entry * value AS term")
 
     scratch = Scratch(spark, "test")
-    solved = solve(equations, ["id"], multiply, lambda residual, _: residual < 1e-12, scratch)
+    solved = solve(equations, ["id"], terms, lambda residual, _: residual < 1e-12, scratch)
     solution = [value for _, value in values(solved, "id", "solution")]
     assert solution == pytest.approx(np.linalg.solve(matrix, target), abs=1e-5)
 
@@ -138,5 +139,5 @@ def test_k_means_with_fewer_places_than_clusters(spark):
 
 def test_paths_reach_any_depth_and_merge_when_spelled_alike():
     found = values_by_path({"a": {"b": 1}, "a.b": 2, "c": [[{"d": None}], 3]})
-    assert sorted(found["a.b"]) == [1, 2]
-    assert found["c[][].d"] == [None] and 3 in found["c[]"]
+    assert sorted(found["a.b", "number"]) == [1, 2]
+    assert found["c[][].d", "null"] == [None] and found["c[]", "number"] == [3]
