@@ -31,14 +31,14 @@ OPTION_TYPES: dict[Any, dict[str, Any]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rinkflow", description="Run one job and show its result.")
+    parser = argparse.ArgumentParser(prog="rinkflow", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of input tables")
         _add_job_options(command, job)
-        command.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="DIR", help="a new Parquet folder for the result")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     return parser
 

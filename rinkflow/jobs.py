@@ -41,12 +41,13 @@ from rinkflow.plans.explore.samples import (
     sample_roster_players,
 )
 from rinkflow.plans.explore.schemas import draft_table_schemas, feed_schema_drift
+from rinkflow.plans.ingest.database import sync_games_to_database, sync_season_to_database
 from rinkflow.plans.ingest.games import load_games, load_games_from_daily_scores, stage_games
-from rinkflow.plans.ingest.players import load_players, roster_history
+from rinkflow.plans.ingest.players import load_players, roster_history, stage_players
 from rinkflow.plans.ingest.plays import load_plays, stage_plays
-from rinkflow.plans.ingest.publish import publish_season_tables, sync_games_to_database
+from rinkflow.plans.ingest.publish import publish_season_tables
 from rinkflow.plans.ingest.season import backfill_all_seasons, load_season
-from rinkflow.plans.ingest.shifts import load_shifts
+from rinkflow.plans.ingest.shifts import load_shifts, stage_shifts
 from rinkflow.plans.ingest.work_list import completed_games
 from rinkflow.plans.landing.archive import (
     archive_responses,
@@ -55,6 +56,7 @@ from rinkflow.plans.landing.archive import (
 )
 from rinkflow.plans.landing.requests import (
     build_requests,
+    build_sample_requests,
     fetch_and_load_season,
     fetch_live_feeds,
     fetch_responses,
@@ -88,6 +90,7 @@ JOB_GROUPS = {
         archive_responses,
         read_saved_documents,
         quarantine_failed_responses,
+        build_sample_requests,
         fetch_and_load_season,
     ),
     "Loading the core tables": (
@@ -104,6 +107,9 @@ JOB_GROUPS = {
         completed_games,
         load_games_from_daily_scores,
         roster_history,
+        stage_players,
+        stage_shifts,
+        sync_season_to_database,
     ),
     "Streams": (
         stream_feed_health,

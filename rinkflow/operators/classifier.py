@@ -9,7 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REGULARISATION = 1e-3
+# The pull of the coefficients towards 0, in examples. It matters only while there are few.
+PENALTY = 100
 
 # Chances stay this far from 0 and 1, so that their logarithms are finite.
 LEAST_CHANCE = 1e-6
@@ -25,14 +26,14 @@ class ChanceModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], outcome: str) -> "ChanceModel":
         """Learn the chance of a boolean `outcome`. Reweighted least squares takes few passes."""
-        examples = _with_vector(rows, features).selectExpr("features", f"double({outcome}) AS label")
+        examples = rows.selectExpr(*(f"double({name}) AS {name}" for name in (*features, outcome)))
         # One example of each outcome is added, which keeps the fit defined if either is missing.
         blank = (f"0 AS {name}" for name in features)
-        prior = rows.sparkSession.range(0, 2, 1, 1).selectExpr(*blank, "double(id) AS label")
+        prior = rows.sparkSession.range(0, 2, 1, 1).selectExpr(*blank, f"id AS {outcome}")
+        training = _with_vector(examples.unionByName(prior), features)
         regression = GeneralizedLinearRegression(
-            family="binomial", regParam=REGULARISATION, tol=1e-2
+            family="binomial", labelCol=outcome, regParam=PENALTY / training.count(), tol=1e-2
         )
-        training = examples.unionByName(_with_vector(prior, features).select("features", "label"))
         return cls(regression.fit(training), features)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from rinkflow.folders import Scratch
 from rinkflow.operators.reshape import aggregate
-from rinkflow.tables.folders import Scratch
 
 SAMPLE_POINTS = 2000
 STARTS = 32

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from rinkflow.functions.times import real_date
 from rinkflow.operators.joins import join_summary
-from rinkflow.tables.specs import Field, TableSpec
+from rinkflow.specs import Field, TableSpec
 
 INTEGER_BITS = {"smallint": 16, "int": 32}
 

@@ -5,16 +5,16 @@ No step gathers a node's neighbours in one place: sums and minima are taken befo
 
 from pyspark.sql import DataFrame
 
+from rinkflow.folders import Scratch
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, fan_out
-from rinkflow.tables.folders import Scratch
 
 # Steps that are planned as one query before the lineage is cut.
 STEPS_PER_PASS = 8
 
 
 def both_ways(links: DataFrame) -> DataFrame:
-    """Each link as seen from both its ends: a `node`, the `other` end, and whether it is `inward`."""
+    """Each link as seen from both ends: a `node`, the `other` end, and whether it is `inward`."""
     return fan_out(
         links,
         {"node": "source", "other": "target", "inward": "false"},
@@ -96,9 +96,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:
-    nodes = aggregate(
-        both_ways(links), ["node"], degree="count(*)", best=f"min_by(other, xxhash64({seed}, other))"
-    )
+    best = f"min_by(other, xxhash64({seed}, other))"
+    nodes = aggregate(both_ways(links), ["node"], degree="count(*)", best=best)
     name = f"IF(xxhash64({seed}, best) < xxhash64({seed}, node), best, node) AS name"
     return nodes.selectExpr("node", "degree", name)
 

@@ -9,14 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rinkflow.functions.frames import ALL_ROWS, EARLIER_ROWS
 from rinkflow.operators.reshape import aggregate, unnest
 
 # About two shifts long: most intervals lie in one or two slots, and a slot holds few intervals.
 SLOT_SECONDS = 90
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 
 def slot_of(second: str) -> str:
     """The slot that a second of the clock belongs to."""
@@ -25,7 +23,8 @@ def slot_of(second: str) -> str:
 
 def covering(members: str, second: str) -> str:
     """Those of an array of intervals that cover a second."""
-    return f"filter({members}, each -> each.start_second < {second} AND {second} <= each.end_second)"
+    covers = f"each.start_second < {second} AND {second} <= each.end_second"
+    return f"filter({members}, each -> {covers})"
 
 
 def _in_slots(intervals: DataFrame) -> DataFrame:
@@ -51,16 +50,16 @@ def _merge_distinct_starts(starts: DataFrame, by: Sequence[str]) -> DataFrame:
     after_gaps = starts.selectExpr(
         *by,
         "start_second",
-        f"max(end_second) OVER ({window} {_EARLIER}) AS end_before",
-        f"max(end_second) OVER ({window} {_ALL}) AS last_end",
-        f"sum(merged) OVER ({window} {_EARLIER}) AS count_before",
-        f"sum(merged) OVER ({window} {_ALL}) AS total",
+        f"max(end_second) OVER ({window} {EARLIER_ROWS}) AS end_before",
+        f"max(end_second) OVER ({window} {ALL_ROWS}) AS last_end",
+        f"coalesce(sum(merged) OVER ({window} {EARLIER_ROWS}), 0) AS count_before",
+        f"sum(merged) OVER ({window} {ALL_ROWS}) AS total",
     ).where("end_before IS NULL OR end_before < start_second")
     return after_gaps.selectExpr(
         *by,
         "start_second",
         f"coalesce(lead(end_before) OVER ({window}), last_end) AS end_second",
-        f"coalesce(lead(count_before) OVER ({window}), total) - coalesce(count_before, 0) AS merged",
+        f"coalesce(lead(count_before) OVER ({window}), total) - count_before AS merged",
     )
 
 
@@ -79,7 +78,7 @@ def crowded_starts(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     window = _by_start(by)
     limit = f"""IF(
-        first_end < last_end OR start_second < max(last_end) OVER ({window} {_EARLIER}),
+        first_end < last_end OR start_second < max(last_end) OVER ({window} {EARLIER_ROWS}),
         start_second,
         lead(start_second) OVER ({window}))"""
     return (
@@ -132,7 +131,8 @@ def steady_stretches(intervals: DataFrame, by: Sequence[str], member: str) -> Da
     slots = slot_members(intervals, by, [member]).selectExpr(
         "*", "sort_array(array_union(members.start_second, members.end_second)) AS changes"
     )
-    between_changes = f"""transform(slice(changes, 2, array_size(changes)), (until, index) -> struct(
+    later_changes = "slice(changes, 2, array_size(changes))"
+    between_changes = f"""transform({later_changes}, (until, index) -> struct(
         changes[index] AS start_second,
         until AS end_second,
         array_distinct({covering("members", "until")}.{member}) AS present))"""

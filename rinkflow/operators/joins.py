@@ -14,5 +14,6 @@ def join_summary(
     and Spark skips the shuffle of a side that is already partitioned by the key. So the summary's
     key is passed through an expression that leaves it unchanged but hides its partitioning.
     """
-    columns = (f"greatest({name}, {name}) AS {name}" if name in on else name for name in summary.columns)
-    return rows.join(summary.selectExpr(*columns), list(on), how)
+    key = [f"greatest({name}, {name}) AS {name}" for name in on]
+    figures = [name for name in summary.columns if name not in on]
+    return rows.join(summary.selectExpr(*key, *figures), list(on), how)

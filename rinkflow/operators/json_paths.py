@@ -36,7 +36,12 @@ _TEXT_FORMS = {
 }
 _FINDINGS = pa.list_(
     pa.struct(
-        {"json_path": pa.string(), "occurrences": pa.int64(), "kind": pa.string(), "bits": pa.int64()}
+        {
+            "json_path": pa.string(),
+            "occurrences": pa.int64(),
+            "kind": pa.string(),
+            "bits": pa.int64(),
+        }
     )
 )
 

@@ -10,8 +10,8 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
+from rinkflow.folders import Scratch
 from rinkflow.operators.reshape import aggregate
-from rinkflow.tables.folders import Scratch
 
 MAX_STEPS = 1000
 

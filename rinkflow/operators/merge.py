@@ -13,11 +13,11 @@ repeated change does nothing. Batch loads and streams share this one merge.
 from pyspark.sql import DataFrame
 
 from rinkflow.operators.reshape import aggregate, named
-from rinkflow.tables.specs import AUDIT_FIELDS, Field, TableSpec, ddl
+from rinkflow.specs import AUDIT_FIELDS, Field, TableSpec, ddl
 
 
 def adopt(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Make `rows` a merge target. Columns that they lack, lineage included, take their defaults."""
+    """Make `rows` a merge target. What they lack, lineage included, takes its default."""
     write_type = f"struct<{ddl(spec.write_order)}>"
     lineage = (
         Field("first_write", write_type),
@@ -28,8 +28,8 @@ def adopt(rows: DataFrame, spec: TableSpec) -> DataFrame:
     present = set(rows.columns)
     columns = {}
     for field in spec.fields + AUDIT_FIELDS + lineage:
-        value = field.name if field.name in present else field.default or "NULL"
-        columns[field.name] = f"cast({value} AS {field.type})"
+        value = field.name if field.name in present else "NULL"
+        columns[field.name] = f"cast(coalesce({value}, {field.default or 'NULL'}) AS {field.type})"
     return rows.selectExpr(*named(columns))
 
 

@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkflow.folders import Scratch
 from rinkflow.operators.dedup import top_per_key
-from rinkflow.tables.folders import Scratch
 
 # Ship this module's code with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,7 +57,7 @@ class Cells:
         return cls(depth, normals, offsets)
 
     def within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell in reach of it. Radius 0 reaches its own cell only."""
+        """Pairs of a point's index and a cell in its reach. Radius 0 reaches its own cell only."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         for _ in range(self.depth):
             heights = np.einsum("ij,ij->i", points[rows], self.normals[nodes]) - self.offsets[nodes]
@@ -68,7 +68,7 @@ class Cells:
 
 
 def _closest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the indexes of the closest `others`, earlier ones first, and the distances."""
+    """Each point's closest `others`, as indexes and distances. The earlier one wins a tie."""
     indexes, distances = [], []
     for block in np.array_split(points, math.ceil(len(points) * len(others) / BLOCK_DISTANCES)):
         squares = sum((block[:, [axis]] - others[:, axis]) ** 2 for axis in range(others.shape[1]))

@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rinkflow.functions.frames import EARLIER_ROWS
 from rinkflow.operators.reshape import aggregate, named
 
 CHUNK_ROWS = 250_000
 MAX_CHUNKS = 4096
 SAMPLES_PER_CHUNK = 32
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 @dataclass(frozen=True)
 class LookBack:
@@ -37,13 +36,13 @@ class LookBack:
 
 def total_before(value: str) -> LookBack:
     """The sum of `value` over earlier rows; 0 if there are none."""
-    fold = f"coalesce(sum({{value}}) OVER ({{window}} {_EARLIER}), 0)"
+    fold = f"coalesce(sum({{value}}) OVER ({{window}} {EARLIER_ROWS}), 0)"
     return LookBack(value, fold, "coalesce({earlier}, 0) + coalesce({later}, 0)")
 
 
 def greatest_before(value: str) -> LookBack:
     """The greatest non-null `value` of earlier rows."""
-    fold = f"max({{value}}) OVER ({{window}} {_EARLIER})"
+    fold = f"max({{value}}) OVER ({{window}} {EARLIER_ROWS})"
     return LookBack(value, fold, "greatest({earlier}, {later})")
 
 
@@ -135,8 +134,8 @@ class Sequences:
             return F.when(is_past, passed + stride).otherwise(passed)
 
         def cuts_own_group(index: Column) -> Column:
-            cut = F.get(cuts, index)
-            return F.struct(*(cut[name].alias(name) for name in self.group)) == F.struct(*self.group)
+            cut_group = (F.get(cuts, index)[name].alias(name) for name in self.group)
+            return F.struct(*cut_group) == F.struct(*self.group)
 
         passed = F.col("chunk")
         is_cut = cuts_own_group(passed - 1) | cuts_own_group(passed)

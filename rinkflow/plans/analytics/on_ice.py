@@ -1,4 +1,4 @@
-"""Who was on the ice for each attempt. A player leaving at that second was; one entering was not."""
+"""Who was on the ice for each attempt: a player leaving at that second, but not one entering."""
 
 from pyspark.sql import DataFrame, SparkSession
 

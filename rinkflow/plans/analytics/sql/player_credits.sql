@@ -2,7 +2,8 @@
 SELECT game_id, event_owner_team_id AS team_id, earned.key AS credit, earned.value AS player_id
 FROM plays, unnest(map_entries(CASE event_type
     WHEN 'goal' THEN MAP {
-        'goals': scoring_player_id, 'shots_on_goal': scoring_player_id, 'assists': assist1_player_id}
+        'goals': scoring_player_id, 'shots_on_goal': scoring_player_id,
+        'assists': assist1_player_id}
     WHEN 'shot-on-goal' THEN MAP {'shots_on_goal': shooting_player_id}
     WHEN 'hit' THEN MAP {'hits': hitting_player_id}
     WHEN 'blocked-shot' THEN MAP {'blocks': blocking_player_id}

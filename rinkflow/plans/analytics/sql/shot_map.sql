@@ -5,5 +5,6 @@ SELECT coalesce(shot_type, 'unknown') AS shot_type,
     count(*) AS shots, count(*) FILTER (event_type = 'goal') AS goals,
     goals / shots AS goal_rate, avg(distance) AS mean_distance
 FROM shot_attempts
-WHERE event_type != 'blocked-shot' AND zone_code = 'O' AND x_coord IS NOT NULL AND y_coord IS NOT NULL
+WHERE event_type != 'blocked-shot' AND zone_code = 'O'
+    AND x_coord IS NOT NULL AND y_coord IS NOT NULL
 GROUP BY 1, 2, 3

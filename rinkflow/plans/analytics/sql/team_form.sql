@@ -1,6 +1,7 @@
 -- uses: team_results
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY season, team ORDER BY game_date, game_id) AS game_number,
+    SELECT *,
+        row_number() OVER (PARTITION BY season, team ORDER BY game_date, game_id) AS game_number,
         row_number() OVER (PARTITION BY season, team, won ORDER BY game_date, game_id) AS alike
     FROM team_results
 )

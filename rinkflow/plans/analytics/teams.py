@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkflow.functions.frames import EARLIER_ROWS
 from rinkflow.functions.hockey import DECIDED_GAME
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate
@@ -43,8 +44,8 @@ def league_tables(games: DataFrame, clubs: DataFrame) -> DataFrame:
             goals_for - goals_against AS margin) AS standing""",
     )
     # Ranking the distinct standings keeps the window small, however many teams a league has.
-    ahead = """sum(teams) OVER (PARTITION BY standing.season, standing.league_id
-        ORDER BY standing DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    ahead = f"""sum(teams) OVER (
+        PARTITION BY standing.season, standing.league_id ORDER BY standing DESC {EARLIER_ROWS})"""
     ranks = aggregate(teams, ["standing"], teams="count(*)").selectExpr(
         "standing", f"int(1 + coalesce({ahead}, 0)) AS league_rank"
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkflow.functions.frames import ALL_ROWS, ROWS_SO_FAR
 from rinkflow.operators.reshape import aggregate, fan_out
 from rinkflow.plans.analytics.ice_time import real_shifts
 from rinkflow.session import job
@@ -26,11 +27,11 @@ def length_quantiles(shifts: DataFrame, players: DataFrame) -> DataFrame:
         "end_second - start_second AS seconds",
     )
     group = ["position_code", "period_number"]
-    by_length = f"PARTITION BY {', '.join(group)} ORDER BY seconds ROWS BETWEEN UNBOUNDED PRECEDING"
+    by_length = f"PARTITION BY {', '.join(group)} ORDER BY seconds"
     histogram = aggregate(lengths, [*group, "seconds"], shifts="count(*)").selectExpr(
         "*",
-        f"sum(shifts) OVER ({by_length} AND CURRENT ROW) AS no_longer",
-        f"sum(shifts) OVER ({by_length} AND UNBOUNDED FOLLOWING) AS total",
+        f"sum(shifts) OVER ({by_length} {ROWS_SO_FAR}) AS no_longer",
+        f"sum(shifts) OVER ({by_length} {ALL_ROWS}) AS total",
     )
     quantiles = {
         f"p{percent}": f"min(IF(100 * no_longer >= {percent} * total, seconds, NULL))"

@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkflow.folders import Scratch
 from rinkflow.functions.hockey import is_finished
 from rinkflow.operators.dedup import last_per_key
 from rinkflow.operators.reshape import aggregate, fan_out
 from rinkflow.plans.analytics.players import count_credits
 from rinkflow.plans.derived.boxscores import skater_lines
 from rinkflow.plans.ingest.games import stage_games
-from rinkflow.plans.ingest.plays import PLAY_BY_PLAY, listed_plays
-from rinkflow.plans.ingest.work_list import of_games_in
+from rinkflow.plans.ingest.plays import PLAY_LOADER
+from rinkflow.plans.ingest.work_list import of_games, of_games_in
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_table, read_tables
 from rinkflow.sources.responses import FETCH_ORDER, usable_documents
-from rinkflow.tables.specs import PLAYS
+from rinkflow.specs import PLAYS
 
 SCHEDULE_COLUMNS = ("game_date", "start_time", "venue")
 
@@ -25,17 +26,23 @@ PLAYER_COLUMNS = [
 ]
 
 
+def latest_with_plays(responses: DataFrame) -> DataFrame:
+    """Per game, the id of the latest response that gives plays. No play's fields are decoded."""
+    outlines = usable_documents(responses, "homeTeam struct<id bigint>, plays array<struct<>>")
+    with_plays = outlines.where("doc.homeTeam.id IS NOT NULL AND array_size(doc.plays) > 0")
+    return last_per_key(with_plays, ["game_id"], FETCH_ORDER).select("game_id", "response_id")
+
+
 def play_differences(plays: DataFrame, responses: DataFrame) -> DataFrame:
     """How each stored game's latest response with plays differs from its stored plays."""
-    documents = usable_documents(of_games_in(responses, plays), PLAY_BY_PLAY)
-    with_plays = documents.where("doc.homeTeam.id IS NOT NULL AND array_size(doc.plays) > 0")
-    latest = last_per_key(with_plays, ["game_id"], FETCH_ORDER)
+    scratch = Scratch(plays.sparkSession, "play-corrections")
+    latest = scratch.save("latest", of_games_in(latest_with_plays(responses), plays))
+    staged = PLAY_LOADER.preview(responses.join(latest, "response_id", "left_semi"))
+    listed = last_per_key(staged.where("event_id IS NOT NULL"), PLAYS.key, ["element_index"])
+    stored = of_games(plays, latest)
 
     compared = sorted(PLAYS.updatable)
     values = f"struct({', '.join(compared)})"
-    identified = listed_plays(latest).where("event_id IS NOT NULL")
-    listed = last_per_key(identified, PLAYS.key, ["element_index"])
-    stored = of_games_in(plays, with_plays)
     pairs = stored.selectExpr(*PLAYS.key, f"{values} AS stored").join(
         listed.selectExpr(*PLAYS.key, f"{values} AS listed"), list(PLAYS.key), "full"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.defaults import CURRENT_SEASON
+from rinkflow.folders import Scratch
 from rinkflow.functions.documents import element_count
 from rinkflow.operators.constraints import breaks_constraints, find_violations
 from rinkflow.operators.reshape import aggregate, fan_out
@@ -16,7 +17,6 @@ from rinkflow.plans.ingest.work_list import completed_games, of_games, of_games_
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_feed, read_tables
 from rinkflow.sources.responses import decode
-from rinkflow.tables.folders import Scratch
 from rinkflow.tables.warehouse import Warehouse
 
 GAME_LOADERS = (PLAY_LOADER, SHIFT_LOADER)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkflow.folders import Scratch
 from rinkflow.functions.times import clock_seconds
 from rinkflow.operators.intervals import crowded_starts
 from rinkflow.operators.joins import join_summary
@@ -9,7 +10,6 @@ from rinkflow.operators.reshape import aggregate
 from rinkflow.plans.analytics.ice_time import PLAYER_PERIOD, real_shifts, with_seconds
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_table
-from rinkflow.tables.folders import Scratch
 
 CLOCK_PROBLEM = f"""CASE
     WHEN start_second IS NULL OR end_second IS NULL THEN 'unreadable'

@@ -1,4 +1,4 @@
--- uses: stage_plays, staged_shifts
+-- uses: stage_plays, stage_shifts
 WITH play_values AS (
     FROM (SELECT game_id AS requested, response_id AS response, play_index AS element,
         COLUMNS(*)::TEXT FROM stage_plays)
@@ -6,7 +6,7 @@ WITH play_values AS (
 ),
 shift_values AS (
     FROM (SELECT requested_game_id AS requested, response_id AS response, element_index AS element,
-        COLUMNS(*)::TEXT FROM staged_shifts)
+        COLUMNS(*)::TEXT FROM stage_shifts)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (requested, response, element)))
 ),
 typed AS (
@@ -21,7 +21,8 @@ SELECT table_name, response AS response_id, element AS element_index, column_nam
             ['event_id', 'period_number', 'time_in_period', 'event_type'],
             ['shift_id', 'game_id', 'player_id', 'period_number', 'start_time', 'end_time'])
             THEN 'missing'
-        WHEN length(value) > MAP {'situation_code': 4, 'zone_code': 1, 'team_abbrev': 3}[column_name]
+        WHEN length(value)
+            > MAP {'situation_code': 4, 'zone_code': 1, 'team_abbrev': 3}[column_name]
             THEN 'too_long'
         WHEN value IS NOT NULL AND (
             column_type = 'SMALLINT' AND try_cast(value AS SMALLINT) IS NULL

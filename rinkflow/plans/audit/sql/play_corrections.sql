@@ -12,7 +12,8 @@ listed AS (
 ),
 kept AS (
     SELECT game_id, event_id, to_json(play) AS old_row
-    FROM (SELECT * EXCLUDE (created_at, updated_at) FROM plays) AS play SEMI JOIN latest USING (game_id)
+    FROM (SELECT * EXCLUDE (created_at, updated_at) FROM plays) AS play
+    SEMI JOIN latest USING (game_id)
 )
 SELECT game_id, event_id,
     CASE WHEN old_row IS NULL THEN 'added' WHEN new_row IS NULL THEN 'withdrawn' ELSE 'changed' END

@@ -19,6 +19,7 @@ WITH entries AS (
     WHERE source_table = 'raw_daily' AND feed = 'odds'
 )
 SELECT * EXCLUDE (listing_order) FROM entries
-WHERE partner_id IS NOT NULL AND quoted_at IS NOT NULL AND game_id IS NOT NULL AND market IS NOT NULL
+WHERE partner_id IS NOT NULL AND quoted_at IS NOT NULL
+    AND game_id IS NOT NULL AND market IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY partner_id, quoted_at, game_id, side, market, qualifier
     ORDER BY listing_order DESC) = 1

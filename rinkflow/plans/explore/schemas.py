@@ -77,7 +77,7 @@ def draft_columns(responses: DataFrame) -> DataFrame:
 
 def draft_tables(columns: DataFrame) -> DataFrame:
     """One row per proposed table, with a `CREATE TABLE` statement for Spark SQL."""
-    definition = "format_string('  `%s` %s%s', column_name, column_type, IF(required, ' NOT NULL', ''))"
+    definition = "concat('  `', column_name, '` ', column_type, IF(required, ' NOT NULL', ''))"
     tables = aggregate(
         columns,
         ["feed", "table_path"],

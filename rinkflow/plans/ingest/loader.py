@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rinkflow.operators.constraints import accept_units, find_violations
 from rinkflow.session import cached
 from rinkflow.sources.responses import decode, usable_documents
+from rinkflow.specs import TableSpec
 from rinkflow.tables.ledger import Ledger
-from rinkflow.tables.specs import TableSpec
 from rinkflow.tables.warehouse import Warehouse
 
 

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 
-from rinkflow.tables.specs import AUDIT_FIELDS, TableSpec
+from rinkflow.specs import AUDIT_FIELDS, TableSpec
 from rinkflow.tables.versioned import VersionedTable
 
 

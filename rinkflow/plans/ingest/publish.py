@@ -1,18 +1,13 @@
-"""Copies of the core tables for readers: laid out by season, or in a relational database."""
+"""Copies of the core tables that are laid out for readers, by season and game."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.operators.reshape import aggregate
-from rinkflow.plans.ingest.games import SCHEDULE_LOADER
-from rinkflow.plans.ingest.loader import Loader
-from rinkflow.session import cached, job, run_together
+from rinkflow.session import job, run_together
 from rinkflow.sources.inputs import read_table
-from rinkflow.tables.database import DatabaseTable, open_database
-from rinkflow.tables.specs import GAMES, Layout
+from rinkflow.specs import Layout
 from rinkflow.tables.warehouse import Warehouse
 
 UNKNOWN_SEASON = 0
@@ -40,14 +35,6 @@ def publish_by_season(
     return warehouse.publish(f"by_season/{name}", rows, SEASON_LAYOUTS[name])
 
 
-def sync_responses(
-    loader: Loader, responses: DataFrame, table: DatabaseTable, warehouse: Warehouse
-) -> None:
-    """Load responses into a relational table. The rejects are kept in the warehouse."""
-    with cached(loader.decode(responses)) as decoded, loader.screen(decoded, warehouse) as screened:
-        table.upsert(screened.accepted)
-
-
 @job
 def publish_season_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -73,28 +60,3 @@ def publish_season_tables(
         first_game_id="min(game_id)",
         last_game_id="max(game_id)",
     )
-
-
-@job
-def sync_games_to_database(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    season: int = CURRENT_SEASON,
-    jdbc_url: str | None = None,
-) -> DataFrame:
-    """Apply schedule runs to a relational games table and read a season's completed games back.
-
-    The rules are those of `load_games`. Stored games that the database lacks are copied in first.
-    Without a `jdbc_url` the database is an embedded one that lasts as long as the job, which only
-    a local session can use.
-    """
-    warehouse = Warehouse(spark, output_dir)
-    with open_database(spark, jdbc_url) as database:
-        table = DatabaseTable(database, GAMES)
-        table.create_if_absent()
-        table.insert_missing(read_table(spark, data_dir, "games"))
-        responses = read_table(spark, data_dir, "raw_schedules")
-        sync_responses(SCHEDULE_LOADER, responses, table, warehouse)
-        completed = table.read().where(F.col("season") == season).where("completed")
-        return warehouse.publish("games_in_database", completed)

@@ -1,27 +1,12 @@
--- The first complete listing of each player in each roster run that breaks no constraint.
--- uses: usable_responses
-WITH first_listings AS (
-    SELECT fetched_at,
-        (player->>'id')::BIGINT AS id,
-        player->>'$.firstName.default' AS first_name,
-        player->>'$.lastName.default' AS last_name,
-        player->>'positionCode' AS position_code,
-        team,
-        player->>'birthDate' AS born,
-        (player->>'sweaterNumber')::BIGINT AS sweater,
-        player->>'shootsCatches' AS shoots
-    FROM usable_responses,
-        unnest((doc->'$.forwards[*]') || (doc->'$.defensemen[*]') || (doc->'$.goalies[*]'))
-            WITH ORDINALITY AS listed(player, place)
-    WHERE source_table = 'raw_rosters'
-        AND id != 0 AND first_name != '' AND last_name != '' AND position_code != ''
-    QUALIFY row_number() OVER (PARTITION BY fetched_at, id ORDER BY fetch_order, place) = 1
+-- The staged players of the roster runs that break no constraint.
+-- uses: stage_players
+SELECT * REPLACE (
+    try_cast(birth_date AS DATE) AS birth_date,
+    try_cast(jersey_number AS SMALLINT) AS jersey_number)
+FROM stage_players
+WHERE fetched_at NOT IN (
+    SELECT fetched_at FROM stage_players
+    WHERE try_cast(birth_date AS DATE)::TEXT IS DISTINCT FROM birth_date
+        OR jersey_number NOT BETWEEN -32768 AND 32767
+        OR length(position_code) > 10 OR length(team) > 3 OR length(shoots) > 5
 )
-SELECT id AS player_id, first_name, last_name, position_code, team,
-    try_cast(born AS DATE) AS birth_date, try_cast(sweater AS SMALLINT) AS jersey_number, shoots,
-    fetched_at
-FROM first_listings
-QUALIFY NOT bool_or(
-    birth_date::TEXT IS DISTINCT FROM born OR jersey_number IS DISTINCT FROM sweater
-    OR length(position_code) > 10 OR length(team) > 3 OR coalesce(length(shoots), 0) > 5
-) OVER (PARTITION BY fetched_at)

@@ -2,7 +2,8 @@
 WITH stretches AS (
     SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY fetched_at)
         - row_number() OVER (
-            PARTITION BY player_id, team, position_code, jersey_number ORDER BY fetched_at) AS stretch
+            PARTITION BY player_id, team, position_code, jersey_number ORDER BY fetched_at
+        ) AS stretch
     FROM accepted_players
 )
 SELECT player_id, min(fetched_at) AS valid_from,

@@ -20,7 +20,8 @@ SELECT response_id, (place - 1)::INT AS play_index, game_id,
     (play->>'typeCode')::BIGINT AS type_code,
     play->>'situationCode' AS situation_code,
     CASE WHEN regexp_full_match(situation_code, '(?s).[0-9][0-9].') THEN
-        CASE sign(ascii(situation_code[3]) - ascii(situation_code[2])) * (2 * owner_is_home::INT - 1)
+        CASE sign(ascii(situation_code[3]) - ascii(situation_code[2]))
+            * (2 * owner_is_home::INT - 1)
             WHEN 0 THEN 'EV' WHEN 1 THEN 'PP' WHEN -1 THEN 'SH' END
     END AS strength,
     play->>'homeTeamDefendingSide' AS home_team_defending_side,

@@ -31,4 +31,5 @@ FROM listings
 WHERE (game->>'gameType') = '2' AND game_id != 0 AND game_season IS NOT NULL
     AND game_date != '' AND home_team != '' AND away_team != ''
 QUALIFY row_number() OVER (
-    PARTITION BY source_table, fetched_at, requested_season, game_id ORDER BY fetch_order, place) = 1
+    PARTITION BY source_table, fetched_at, requested_season, game_id
+    ORDER BY fetch_order, place) = 1

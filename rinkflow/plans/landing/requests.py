@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.defaults import CURRENT_SEASON, ODDS_PARTNER, REQUEST_DATE
+from rinkflow.operators.reshape import fan_out
+from rinkflow.plans.explore.samples import sample_first_elements, sample_roster_players
 from rinkflow.plans.ingest.season import Refresh
 from rinkflow.plans.ingest.work_list import completed_games
 from rinkflow.session import job
@@ -102,6 +104,27 @@ def build_requests(
     return requests.select("feed", "request_key", "request_path")
 
 
+@job
+def build_sample_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the requests for a first look at the per-game and tracking feeds, at a small cost.
+
+    They ask for the first game of each weekly schedule, and for a skater and a goalie of each team.
+    """
+    first_games = sample_first_elements(spark, data_dir).where(
+        "source_table = 'raw_daily' AND feed = 'week_schedule'"
+    )
+    picks = fan_out(
+        sample_roster_players(spark, data_dir),
+        {"player_id": "skater_id", "position_code": "NULL"},
+        {"player_id": "goalie_id", "position_code": "'G'"},
+    )
+    requests = _combined(
+        game_requests(first_games.withColumnRenamed("sample_id", "game_id")),
+        player_requests(picks.where("player_id IS NOT NULL")),
+    )
+    return requests.select("feed", "request_key", "request_path").distinct()
+
+
 @job
 def fetch_responses(
     spark: SparkSession,
@@ -163,11 +186,15 @@ def fetch_and_load_season(
     """Fetch a season's four core feeds and load them, with the report of `load_season`.
 
     Plays and shifts are requested for the games that the new schedules call completed. Requests go
-    to the web service at `base_url`; without one, the responses in `data_dir` are replayed.
+    to the web service at `base_url` or `spark.rinkflow.service.url`; if neither is given, the
+    responses in `data_dir` are replayed.
     """
     warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
     clubs = read_table(spark, data_dir, "clubs")
-    transport = service_transport(spark, base_url) if base_url else recorded_transport(spark, data_dir)
+    if base_url or spark.conf.get(SERVICE_URL_SETTING, None):
+        transport = service_transport(spark, base_url)
+    else:
+        transport = recorded_transport(spark, data_dir)
     # Loads run side by side, but fetch in turn so that the limit holds for all of them together.
     fetching = Lock()
 

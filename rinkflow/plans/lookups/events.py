@@ -11,7 +11,7 @@ from rinkflow.plans.ingest.work_list import completed_games, of_games
 from rinkflow.plans.lookups.games import find_players
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_table
-from rinkflow.tables.specs import SHIFTS
+from rinkflow.specs import SHIFTS
 
 
 def find_game_plays(plays: DataFrame, game_ids: DataFrame, event_types: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.operators.reshape import fan_out
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_table, read_tables
-from rinkflow.tables.specs import GAMES, PLAYERS
+from rinkflow.specs import GAMES, PLAYERS
 
 
 def game_sides(games: DataFrame) -> DataFrame:

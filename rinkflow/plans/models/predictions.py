@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.defaults import CURRENT_SEASON
+from rinkflow.folders import Scratch
+from rinkflow.functions.frames import EARLIER_ROWS
 from rinkflow.functions.hockey import DECIDED_GAME, NET_X, UNBLOCKED_SHOT
 from rinkflow.operators.classifier import ChanceModel, judge_chances
 from rinkflow.operators.reshape import aggregate, named
@@ -11,7 +13,6 @@ from rinkflow.plans.analytics.shots import attempts_in_context
 from rinkflow.plans.lookups.games import game_sides
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_table, read_tables
-from rinkflow.tables.folders import Scratch
 from rinkflow.tables.models import ModelShelf
 from rinkflow.tables.warehouse import Warehouse
 
@@ -70,7 +71,7 @@ def game_features(games: DataFrame) -> DataFrame:
         margin="sum(margin)",
         record="sum(sign(margin))",
     )
-    before = "OVER (PARTITION BY team ORDER BY game_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before = f"OVER (PARTITION BY team ORDER BY game_date {EARLIER_ROWS})"
     averages = ", ".join(
         f"coalesce(sum({name}) {before} / (sum(decided) {before} + {PRIOR_GAMES}), 0) AS {name}"
         for name in ("margin", "record")

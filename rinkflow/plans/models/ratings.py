@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkflow.folders import Scratch
 from rinkflow.functions.hockey import FIVE_ON_FIVE
 from rinkflow.operators.linear import solve
 from rinkflow.operators.reshape import aggregate, unnest
@@ -11,7 +12,6 @@ from rinkflow.plans.analytics.on_ice import attempt_lineups
 from rinkflow.plans.analytics.teams import team_results
 from rinkflow.session import cached, job
 from rinkflow.sources.inputs import read_table, read_tables
-from rinkflow.tables.folders import Scratch
 
 TEAM = ["season", "team"]
 
@@ -113,7 +113,8 @@ def rate_players(lineups: DataFrame, penalty: float = IMPACT_PENALTY) -> DataFra
         return greatest_excess <= LOSS_TOLERANCE * (found["attempts"] - gain - greatest_excess)
 
     with cached(matchups.repartition("matchup")) as placed:
-        appearances = unnest(placed, "concat(for_players, against_players)", "player_id").selectExpr(
+        everyone = unnest(placed, "concat(for_players, against_players)", "player_id")
+        appearances = everyone.selectExpr(
             "matchup",
             "attempts",
             "player_id",

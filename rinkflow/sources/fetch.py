@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from rinkflow.folders import DOCUMENT_ROW_GROUPS
 from rinkflow.operators.dedup import last_per_key
 from rinkflow.sources.responses import FETCH_ORDER
-from rinkflow.tables.folders import DOCUMENT_ROW_GROUPS
 
 # Ship this module's code with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.sources.feeds import FEEDS
-from rinkflow.tables.specs import GAMES, PLAYERS, PLAYS, SHIFTS, Field, ddl
+from rinkflow.specs import CORE_TABLES, Field, ddl
 
 # What every landed response has, whatever its feed.
 ENVELOPE = (
@@ -36,7 +36,7 @@ RESPONSE_TABLES = tuple(REQUEST_KEYS)
 
 SCHEMAS = {
     "clubs": "team_id bigint, team string, request_rank int, club_name string, league_id bigint",
-    **{spec.name: spec.schema for spec in (GAMES, PLAYERS, PLAYS, SHIFTS)},
+    **{spec.name: spec.schema for spec in CORE_TABLES},
     **{name: ddl(ENVELOPE + keys) for name, keys in REQUEST_KEYS.items()},
 }
 
@@ -67,8 +67,10 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, read with its declared schema."""
+    # By default a stream skips a file that is a week older than the newest one that it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_responses(

@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from rinkflow.folders import Folder
 from rinkflow.sources.responses import decode, delivered_once
-from rinkflow.tables.folders import Folder
 
 
 def save_documents(responses: DataFrame, folder: Folder) -> int:

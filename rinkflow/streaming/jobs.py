@@ -6,10 +6,10 @@ from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.plans.ingest.work_list import work_list
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_responses, stream_table
+from rinkflow.specs import GAMES
 from rinkflow.streaming.incremental import IncrementalTable
 from rinkflow.streaming.loads import games_stream, players_stream, plays_stream, shifts_stream
 from rinkflow.streaming.monitors import FeedHealth, GameReadiness, LineMoves
-from rinkflow.tables.specs import GAMES
 from rinkflow.tables.warehouse import Warehouse
 
 

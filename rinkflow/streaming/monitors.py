@@ -10,8 +10,8 @@ from rinkflow.functions.times import hour_start
 from rinkflow.operators.reshape import aggregate
 from rinkflow.plans.derived.betting import listed_prices
 from rinkflow.sources.responses import ANSWERED, decode, usable_documents
+from rinkflow.specs import BETTING_LINES, Layout, game_blocks
 from rinkflow.streaming.incremental import IncrementalTable
-from rinkflow.tables.specs import BETTING_LINES, Layout, game_blocks
 from rinkflow.tables.warehouse import Warehouse
 
 LINE = ("partner_id", "game_id", "side", "market", "qualifier")
@@ -64,8 +64,9 @@ class GameReadiness(IncrementalTable):
         self, plays: DataFrame, shifts: DataFrame, boxscores: DataFrame, warehouse: Warehouse
     ):
         sightings = []
-        for responses, (part, (fields, has_part)) in zip((plays, shifts, boxscores), GAME_PARTS.items()):
-            times = (f"IF({name == part}, fetched_at, NULL) AS {name}" for name in GAME_PARTS)
+        for responses, part in zip((plays, shifts, boxscores), GAME_PARTS):
+            fields, has_part = GAME_PARTS[part]
+            times = (f"{'fetched_at' if name == part else 'NULL'} AS {name}" for name in GAME_PARTS)
             documents = usable_documents(responses, fields).where(has_part)
             sightings.append(documents.selectExpr("game_id", *times))
         super().__init__(warehouse, "game_readiness", reduce(DataFrame.unionByName, sightings))
@@ -76,7 +77,8 @@ class GameReadiness(IncrementalTable):
         if self.table.version:
             known = self.table.read(partitions=self.table.partitions_of(batch))
             sightings = sightings.unionByName(known.drop("ready_at"))
-        earliest = aggregate(sightings, ["game_id"], **{part: f"min({part})" for part in GAME_PARTS})
+        first_times = {part: f"min({part})" for part in GAME_PARTS}
+        earliest = aggregate(sightings, ["game_id"], **first_times)
         complete = " AND ".join(f"{part} IS NOT NULL" for part in GAME_PARTS)
         ready_at = f"IF({complete}, greatest({', '.join(GAME_PARTS)}), NULL) AS ready_at"
         self.table.replace_partitions(earliest.selectExpr("*", ready_at))

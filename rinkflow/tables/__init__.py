@@ -1 +1 @@
-"""Where results are kept: table definitions, Parquet tables and relational copies."""
+"""Where results are kept: Parquet tables, relational tables and fitted models."""

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from rinkflow.folders import Folder
 from rinkflow.operators.merge import adopt, upsert
-from rinkflow.tables.folders import Folder
-from rinkflow.tables.specs import TableSpec
+from rinkflow.specs import TableSpec
 from rinkflow.tables.versioned import VersionedTable
 
 
@@ -50,14 +50,15 @@ class KeyedTable:
         """Merge `changes` in. Partitions that hold none of their keys are not read or written."""
         version = self.version
         if not version or not self.spec.layout.partition_by:
-            self.rebuild(version, changes)
-            return
-        touched = self.files.partitions_of(changes)
-        if touched:
+            merged = upsert(self.with_lineage(version), changes, self.spec, version + 1)
+            self.files.replace(merged, after=version)
+        elif touched := self.files.partitions_of(changes):
             stored = adopt(self.files.read(version, touched), self.spec)
-            self.files.replace_partitions(upsert(stored, changes, self.spec, version + 1))
+            merged = upsert(stored, changes, self.spec, version + 1)
+            self.files.replace_partitions(merged, after=version)
 
     def rebuild(self, base_version: int, changes: DataFrame) -> None:
-        """Replace the whole table by one of its versions with `changes` merged in."""
-        stored = self.with_lineage(base_version)
-        self.files.replace(upsert(stored, changes, self.spec, self.version + 1))
+        """Replace the whole table by one of its earlier versions with `changes` merged in."""
+        version = self.version
+        merged = upsert(self.with_lineage(base_version), changes, self.spec, version + 1)
+        self.files.replace(merged, after=version)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rinkflow.tables.folders import DOCUMENT_ROW_GROUPS, Folder
+from rinkflow.folders import DOCUMENT_ROW_GROUPS, Folder
 
 
 class Ledger:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from rinkflow.tables.folders import Folder
-from rinkflow.tables.specs import Field, Layout
+from rinkflow.folders import Folder
+from rinkflow.specs import Field, Layout
 
 # A partition is shuffled in this many parts, so that several tasks can write even a single one.
 WRITE_LANES = 32
@@ -20,7 +20,8 @@ class VersionedTable:
     Each write goes to a new folder under `data/`. A numbered note under `versions/` then lists the
     folders that make up the table. A job that dies before that note leaves the table as it was,
     and a job can read the table that it is replacing. Nothing is ever removed;
-    `superseded_folders` tells a retention job what it may drop. One job writes at a time.
+    `superseded_folders` tells a retention job what it may drop. One job writes at a time: of two
+    that overlap, the one that finishes later fails.
     """
 
     def __init__(self, folder: Folder, layout: Layout = Layout()):
@@ -50,26 +51,28 @@ class VersionedTable:
         partition = self.layout.derived_from or self.layout.partition_by
         return [row[0] for row in rows.selectExpr(partition).distinct().collect()]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        version = self.version + 1
-        self._commit(version, *self._write(version, rows))
+    def replace(self, rows: DataFrame, after: int | None = None) -> None:
+        """Make `rows` the whole table. `after` is the version that they were worked out from."""
+        version = self.version if after is None else after
+        self._commit(version + 1, *self._write(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows`, which have the table's columns, without rewriting any others."""
+        """Add `rows` to a table that exists, without rewriting any others."""
         version = self.version
         schema, held = self._contents(version)
-        _, written = self._write(version + 1, rows)
-        self._commit(version + 1, schema, held + written)
+        written_schema, written = self._write(rows)
+        self._commit(version + 1, _widened(schema, written_schema), held + written)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable = (), after: int | None = None
+    ) -> None:
         """Replace the partitions that `rows` fall in, and empty any others of `partitions`."""
-        version = self.version
-        held = self._contents(version)[1] if version else []
-        schema, written = self._write(version + 1, rows)
+        version = self.version if after is None else after
+        schema, held = self._contents(version) if version else (StructType(), [])
+        written_schema, written = self._write(rows)
         replaced = self._partition_names(partitions) | set(map(_partition_name, written))
         kept = [folder for folder in held if _partition_name(folder) not in replaced]
-        self._commit(version + 1, schema, kept + written)
+        self._commit(version + 1, _widened(schema, written_schema), kept + written)
 
     def add_columns(self, fields: Iterable[Field]) -> list[str]:
         """Add those of `fields` that the table lacks, and return their names.
@@ -87,31 +90,22 @@ class VersionedTable:
         return [field.name for field in missing]
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """The data folders that none of the last `keep_versions` versions uses."""
+        """The data folders that none of the last `keep_versions` versions uses.
+
+        Those of a write that is still going on are among them, so ask while no job writes.
+        """
         kept = range(1, self.version + 1)[-keep_versions:]
         live = {folder for version in kept for folder in self._contents(version)[1]}
         written = (folder for write in self._data.names() for folder in self._folders_in(write))
         return [(self._data / folder).path for folder in written if folder not in live]
 
-    def _write(self, version: int, rows: DataFrame) -> tuple[StructType, list[str]]:
-        write = f"write=v{version}-{uuid4().hex}"
-        arranged = self._arrange(rows)
+    def _write(self, rows: DataFrame) -> tuple[StructType, list[str]]:
+        write = f"write=w{uuid4().hex}"
+        arranged = arrange(rows, self.layout)
         partition_by = [self.layout.partition_by] if self.layout.partition_by else []
         arranged.write.partitionBy(partition_by).parquet((self._data / write).path)
         return arranged.schema, self._folders_in(write)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        layout = self.layout
-        if layout.derived_from:
-            rows = rows.withColumn(layout.partition_by, F.expr(layout.derived_from))
-        if not layout.partition_by:
-            return rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
-        # Adaptive execution splits a large lane between tasks and joins up small ones.
-        lane = f"pmod(hash({layout.sort_by[0]}), {WRITE_LANES})" if layout.sort_by else "0"
-        laned = rows.selectExpr("*", f"{lane} AS _lane")
-        balanced = laned.hint("rebalance", layout.partition_by, "_lane").drop("_lane")
-        return balanced.sortWithinPartitions(layout.partition_by, *layout.sort_by)
-
     def _commit(self, version: int, schema: StructType, folders: list[str]) -> None:
         self._versions.write_note(version, {"schema": schema.jsonValue(), "folders": folders})
 
@@ -130,5 +124,23 @@ class VersionedTable:
         return {f"{self.layout.partition_by}={value}" for value in partitions}
 
 
+def arrange(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Spread and sort `rows` so that writing them gives the files that `layout` describes."""
+    if layout.derived_from:
+        rows = rows.withColumn(layout.partition_by, F.expr(layout.derived_from))
+    if not layout.partition_by:
+        return rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
+    # Adaptive execution splits a large lane between tasks and joins up small ones.
+    lane = f"pmod(hash({layout.sort_by[0]}), {WRITE_LANES})" if layout.sort_by else "0"
+    laned = rows.selectExpr("*", f"{lane} AS _lane")
+    balanced = laned.hint("rebalance", layout.partition_by, "_lane").drop("_lane")
+    return balanced.sortWithinPartitions(layout.partition_by, *layout.sort_by)
+
+
 def _partition_name(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def _widened(schema: StructType, newer: StructType) -> StructType:
+    """`schema` with any further columns of `newer`. Its own keep the defaults for older files."""
+    return StructType(schema.fields + [field for field in newer if field.name not in schema.names])

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkflow.folders import Folder, new_shared_folder
 from rinkflow.sources.inputs import read_table, table_path
-from rinkflow.tables.folders import Folder, new_shared_folder
+from rinkflow.specs import CORE_TABLES, Layout, TableSpec
 from rinkflow.tables.keyed import KeyedTable
 from rinkflow.tables.ledger import Ledger
-from rinkflow.tables.specs import Layout, TableSpec
 from rinkflow.tables.versioned import VersionedTable
 
 
@@ -19,7 +19,9 @@ class Warehouse:
     table of the same name, a keyed table that has not been written yet starts as that one.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, initial_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, initial_dir: str | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path) if path else new_shared_folder(spark, "warehouse")
         self.landing = self.folder / "landing"
@@ -29,7 +31,7 @@ class Warehouse:
         return VersionedTable(self.folder / name, layout)
 
     def keyed(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(self.folder / spec.name, spec, self._initial_rows(spec.name))
+        return KeyedTable(self.folder / spec.name, spec, self.initial_rows(spec.name))
 
     def ledger(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> Ledger:
         return Ledger(self.folder / name, key, partition_by)
@@ -40,7 +42,13 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def _initial_rows(self, name: str) -> DataFrame | None:
+    def create_views(self) -> None:
+        """Make the four core tables, as they now stand, available to `spark.sql` by name."""
+        for spec in CORE_TABLES:
+            self.keyed(spec).read().createOrReplaceTempView(spec.name)
+
+    def initial_rows(self, name: str) -> DataFrame | None:
+        """The rows that a table starts from, if there are any."""
         if self._initial_dir and Folder(self.spark, table_path(self._initial_dir, name)).exists():
             return read_table(self.spark, self._initial_dir, name)
         return None

@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from rinkflow.sources.inputs import RESPONSE_TABLES, SCHEMAS
-from rinkflow.tables.specs import GAMES, PLAYERS, PLAYS, SHIFTS
+from rinkflow.specs import CORE_TABLES
 from tests.support.tables import write_tables
 
 ODD_CLOCKS = ["", "5:5", "05:60", "1:00 ", "01:00\n", "１:00", "0:07", "25:00", "-1:00"]
@@ -26,7 +26,7 @@ def write_mangled_copy(source: str, target: Path, seed: int) -> str:
     tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in SCHEMAS}
     for name in RESPONSE_TABLES:
         tables[name] = _mangle_responses(tables[name], chance)
-    for spec in (GAMES, PLAYERS, PLAYS, SHIFTS):
+    for spec in CORE_TABLES:
         _mangle_rows(tables[spec.name], spec, chance)
     tables["clubs"] = [club for club in tables["clubs"] if chance.random() < 0.8]
     for half in (0, 1):
@@ -95,5 +95,6 @@ def _odd_value(key, value, chance):
     if isinstance(value, str) and "UTC" in key:
         return chance.choice([None, "", "soon"])
     if isinstance(value, str):
-        return chance.choice([None, "", value.swapcase(), f"{value} ", f"{value}\n", f"𝔁{value[1:]}"])
+        near_misses = [value.swapcase(), f"{value} ", f"{value}\n", f"𝔁{value[1:]}"]
+        return chance.choice([None, "", *near_misses])
     return None

@@ -152,7 +152,7 @@ def shift_chart(*shifts, **columns):
 
 
 def odds_update(quoted_at, home_odds, away_odds=(), **columns):
-    """An odds response for game 1, which starts on 10 March. Odds are (market, qualifier, price)."""
+    """Odds, as (market, qualifier, price), for game 1, which starts on 10 March."""
 
     def side(odds):
         return {"odds": [present(description=m, qualifier=q, value=price) for m, q, price in odds]}

@@ -17,12 +17,13 @@ def test_every_option_of_a_job_can_be_given(name):
 
 def test_result_is_shown(spark, tables, capsys):
     players = [player(71, team="AAA", position_code="C"), player(72, team="BBB", position_code="C")]
-    main(["players_by_team_position", tables(players=players), "--teams", "BBB", "--positions", "C"])
+    data_dir = tables(players=players)
+    main(["players_by_team_position", data_dir, "--teams", "BBB", "--positions", "C"])
     shown = capsys.readouterr().out
     assert "|72 " in shown and "|71 " not in shown
 
 
 def test_result_is_saved(spark, tables, output_dir):
     data_dir = tables(games=[game()], shifts=[shift(period_number=number) for number in (1, 3)])
-    main(["shifts_by_game_period", data_dir, "--period", "all", "--save", output_dir, "--show", "0"])
+    main(["shifts_by_game_period", data_dir, "--period", "all", "--save", output_dir])
     assert values(spark.read.parquet(output_dir), "period_number") == [1, 3]

@@ -11,7 +11,13 @@ from tests.support.mangling import write_mangled_copy
 from tests.support.tables import write_tables
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
-REFRESH_JOBS = ("load_season", "fetch_and_load_season")
+
+# The jobs that report on the four core tables, and their column with each table's size.
+TABLE_SIZES = {
+    "load_season": "rows_after",
+    "fetch_and_load_season": "rows_after",
+    "sync_season_to_database": "row_count",
+}
 
 
 def run_selected(request, names, action):
@@ -48,7 +54,7 @@ def test_job_matches_its_definition(comparisons, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_accepts_empty_tables(empty_results, name):
     rows = empty_results[name].result()
-    if name in REFRESH_JOBS:
-        assert [row.rows_after for row in rows] == [0, 0, 0, 0]
+    if name in TABLE_SIZES:
+        assert [row[TABLE_SIZES[name]] for row in rows] == [0, 0, 0, 0]
     else:
         assert rows == []

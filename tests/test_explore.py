@@ -22,7 +22,11 @@ def test_shapes_keep_key_order_and_ignore_text_that_looks_nested(spark, tables):
 
 
 def test_drift_shows_when_a_field_changed_type(spark, tables):
-    bodies = {2: {"a": [{"b": 1}, {"b": 2.5}]}, 3: {"a": [{"b": 3}], "c": {}}, 4: {"a": [{"b": "3"}]}}
+    bodies = {
+        2: {"a": [{"b": 1}, {"b": 2.5}]},
+        3: {"a": [{"b": 3}], "c": {}},
+        4: {"a": [{"b": "3"}]},
+    }
     data_dir = tables(raw_daily=[response(body, at=day(number)) for number, body in bodies.items()])
     columns = ("json_path", "json_type", "occurrences", "documents", "first_seen", "last_seen")
     assert values(feed_schema_drift(spark, data_dir), *columns) == [
@@ -34,7 +38,10 @@ def test_drift_shows_when_a_field_changed_type(spark, tables):
 def test_drafted_columns_hold_every_value_seen(spark, tables):
     first = {"id": 1, "rate": 1, "on": "2026-01-02", "homeTeam": {"code": "A"}, "mixed": 1}
     second = {"id": 2**31, "rate": 0.5, "on": None, "home_team": {"code": True}, "mixed": "x"}
-    bodies = [{"games": [first], "tags": [-32768]}, {"games": [second], "at": "2026-01-02T03:04:05Z"}]
+    bodies = [
+        {"games": [first], "tags": [-32768]},
+        {"games": [second], "at": "2026-01-02T03:04:05Z"},
+    ]
     data_dir = tables(raw_daily=list(map(response, bodies)))
     columns = draft_columns(read_responses(spark, data_dir))
     assert values(columns, "table_path", "column_name", "column_type", "required") == [

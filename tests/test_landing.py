@@ -14,7 +14,7 @@ from rinkflow.plans.landing.archive import (
 )
 from rinkflow.plans.landing.requests import fetch_and_load_season, fetch_live_feeds, game_requests
 from rinkflow.sources.fetch import Answer, HttpTransport, Transport, ask, fetch
-from rinkflow.tables.specs import PLAYS
+from rinkflow.specs import PLAYS
 from tests.support.tables import (
     day,
     listed_game,
@@ -50,7 +50,8 @@ def test_slow_request_is_given_up_and_the_next_is_sent():
 
 
 def test_addresses_are_escaped_and_can_differ_per_feed():
-    transport = HttpTransport("https://a.invalid/v1/", {"shift_chart": "https://b.invalid?g={game_id}"})
+    elsewhere = {"shift_chart": "https://b.invalid?g={game_id}"}
+    transport = HttpTransport("https://a.invalid/v1/", elsewhere)
     assert transport.url_of(REQUEST) == "https://a.invalid/v1/roster/%C3%85%20A/current"
     assert transport.url_of(REQUEST | {"feed": "shift_chart"}) == "https://b.invalid?g=5"
 
@@ -99,9 +100,10 @@ def test_requests_fail_visibly_without_an_address(spark, tables):
     assert len(errors) == 2 and all("no address" in error for error in errors)
 
 
-def test_season_is_fetched_and_loaded_from_a_team_list(spark, tables, tmp_path, output_dir, warehouse):
+def test_season_is_fetched_and_loaded(spark, tables, tmp_path, output_dir, warehouse):
+    games = [listed_game(1), listed_game(2, gameState="FUT")]
     service = {
-        "club-schedule-season/ÅAA/20252026": {"games": [listed_game(1), listed_game(2, gameState="FUT")]},
+        "club-schedule-season/ÅAA/20252026": {"games": games},
         "roster/ÅAA/current": {"forwards": [listed_player()]},
         "gamecenter/1/play-by-play": {"homeTeam": {"id": 7}, "plays": [listed_play(1, "goal")]},
         "gamecenter/2/play-by-play": {"homeTeam": {"id": 7}, "plays": [listed_play()]},
@@ -126,7 +128,8 @@ def test_archive_keeps_whole_bodies_once(spark, tables, output_dir):
     )
     for _ in range(2):
         index = archive_responses(spark, data_dir, output_dir)
-        assert values(index, "archive_name", "response_id", "versions") == [("roster_žς_a_b.json", 5, 2)]
+        latest = values(index, "archive_name", "response_id", "versions")
+        assert latest == [("roster_žς_a_b.json", 5, 2)]
     archived = spark.read.parquet(f"{output_dir}/archive/feed=roster")
     assert values(archived, "body") == ["[]", '{"a": 1}\n']
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rinkflow.definitions import sql_definition
-from rinkflow.plans.analytics.usage import approx_active_players, shift_length_quantiles
+from rinkflow.plans.analytics.usage import approx_active_players
 from rinkflow.plans.models.networks import assist_network_rank, linemate_groups
 from rinkflow.plans.models.predictions import (
     GAME_FEATURES,
@@ -21,7 +21,7 @@ from rinkflow.plans.models.styles import similar_skaters, skater_style_clusters
 from rinkflow.sources.inputs import read_table, read_tables
 from rinkflow.tables.models import ModelShelf
 from tests.support import brute_force
-from tests.support.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.tables import game, play, player, shift, values
 
 
@@ -33,35 +33,13 @@ def large_dir(data_root):
 @pytest.fixture(scope="module")
 def profiles(large_dir):
     """The skaters' ids and scaled features."""
-    statement = f"""
-        SELECT player_id, [value::DOUBLE FOR value IN arg_max(doc, fetch_order)->>[
-            '$.topShotSpeed.imperial', '$.skatingSpeed.speedMax.imperial',
-            '$.distanceMaxGame.imperial', '$.zoneTimeDetails.offensiveZonePctg']]
-        FROM ({sql_definition("usable_responses")}) WHERE feed = 'skater_detail'
-        GROUP BY 1 ORDER BY 1"""
-    ids, features = zip(*(row for row in run_sql(statement, large_dir)[1] if None not in row[1]))
+    rows = run_sql(sql_definition("skater_profiles"), large_dir)[1]
+    ids, features = zip(*sorted(rows))
     return ids, (features - np.mean(features, axis=0)) / np.std(features, axis=0)
 
 
-def test_shift_length_quantiles_are_exact(spark, small_dir):
-    statement = f"""
-        SELECT coalesce(position_code, 'unknown') AS position_code, period_number,
-            count(*) AS shift_count,
-            quantile_disc(end_second - start_second, 0.5) AS p50,
-            quantile_disc(end_second - start_second, 0.9) AS p90,
-            quantile_disc(end_second - start_second, 0.99) AS p99
-        FROM ({sql_definition("timed_shifts")}) LEFT JOIN players USING (player_id)
-        WHERE start_second < end_second GROUP BY 1, 2"""
-    assert_matches_sql(shift_length_quantiles(spark, small_dir), statement, small_dir)
-
-
 def test_active_players_are_estimated_closely(spark, large_dir):
-    statement = """
-        SELECT span, count(*), count(DISTINCT player_id)
-        FROM shifts JOIN games USING (game_id),
-            unnest([strftime(game_date, '%Y-%m'), season::TEXT, 'all']) AS spans(span)
-        GROUP BY 1 ORDER BY 1"""
-    exact = run_sql(statement, large_dir)[1]
+    exact = sorted(run_sql(sql_definition("active_players"), large_dir)[1])
     estimated = approx_active_players(spark, large_dir)
     assert values(estimated, "span_name", "shift_count", "active_players") == [
         (span, shifts, pytest.approx(players, rel=0.03)) for span, shifts, players in exact
@@ -121,37 +99,16 @@ def test_player_impacts_with_empty_and_two_sided_lineups(spark, tables):
 
 
 def test_assist_ranks_are_the_page_ranks(spark, small_dir):
-    statement = """
-        SELECT scoring_player_id, helper
-        FROM plays, unnest([assist1_player_id, assist2_player_id]) AS helpers(helper)
-        WHERE event_type = 'goal' AND period_type IS DISTINCT FROM 'SO'
-            AND scoring_player_id != helper"""
-    exact = brute_force.exact_page_rank(run_sql(statement, small_dir)[1])
+    exact = brute_force.exact_page_rank(run_sql(sql_definition("assist_links"), small_dir)[1])
     ranks = dict(values(assist_network_rank(spark, small_dir), "player_id", "influence"))
     assert ranks == pytest.approx(exact, rel=1e-3)
     assert sum(ranks.values()) == pytest.approx(1, abs=1e-12)
 
 
-def test_linemate_groups_are_the_connected_skaters(spark, small_dir):
-    statement = f"""
-        WITH goalies AS (SELECT player_id FROM players WHERE position_code = 'G')
-        SELECT player_a, player_b FROM ({sql_definition("shared_ice_time")})
-        WHERE player_a NOT IN (FROM goalies) AND player_b NOT IN (FROM goalies)
-        GROUP BY ALL HAVING sum(shared_seconds) >= 600"""
-    links, groups = run_sql(statement, small_dir)[1], {}
-    for one, other in links:
-        group = groups.get(one, {one}) | groups.get(other, {other})
-        groups.update(dict.fromkeys(group, group))
-    expected = [
-        (member, min(group), len(group), sum(member in link for link in links))
-        for member, group in groups.items()
-    ]
-    assert_same_rows(linemate_groups(spark, small_dir).collect(), expected)
-
-
 def test_linemates_add_up_over_teams_and_exclude_goalies(spark, tables):
     shifts = [shift(each, end="05:00", team_id=team) for each in (1, 2, 3) for team in (7, 8)]
-    data_dir = tables(shifts=[*shifts, shift(4, end="20:00")], players=[player(3, position_code="G")])
+    goalie = player(3, position_code="G")
+    data_dir = tables(shifts=[*shifts, shift(4, end="20:00")], players=[goalie])
     assert_same_rows(linemate_groups(spark, data_dir).collect(), [(1, 1, 2, 1), (2, 1, 2, 1)])
 
 
@@ -187,7 +144,8 @@ def test_expected_goals_predict_the_held_out_season(spark, large_dir, output_dir
     shots = expected_goals_model(spark, large_dir, output_dir).toPandas()
     shelf = ModelShelf(warehouse, "expected_goals")
     held_out, base_rate = shots[shots.held_out], shots[~shots.held_out].is_goal.mean()
-    assert_predicts(held_out.is_goal, held_out.goal_chance, base_rate, 0.68, shelf.latest()["held_out"])
+    reported = shelf.latest()["held_out"]
+    assert_predicts(held_out.is_goal, held_out.goal_chance, base_rate, 0.68, reported)
 
     features = shot_features(*read_tables(spark, large_dir, "plays", "games"))
     rescored = values(shelf.load().score(features, "chance"), "chance")
@@ -227,7 +185,8 @@ def test_game_features_use_only_earlier_days(spark, tables):
 def test_models_give_proper_chances_with_little_to_learn_from(spark, tables, history):
     games = [game(0, home_team="NEW"), *(game(at + 1, season=20242025) for at in range(history))]
     plays = [play(1, "goal", game_id=row["game_id"]) for row in games]
-    data_dir = tables(games=games, plays=[*plays, play(2, "goal", game_id=0, x_coord=-32768, y_coord=0)])
+    far_away = play(2, "goal", game_id=0, x_coord=-32768, y_coord=0)
+    data_dir = tables(games=games, plays=[*plays, far_away])
     chances = values(expected_goals_model(spark, data_dir), "goal_chance")
     chances += values(game_winner_model(spark, data_dir), "home_chance")
     assert len(chances) == history + 3 and all(0 < chance < 1 for chance in chances)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from rinkflow.definitions import sql_definition
+from rinkflow.folders import Scratch
 from rinkflow.operators.clusters import k_means, standardise
 from rinkflow.operators.graphs import connected_components, page_rank
 from rinkflow.operators.json_paths import values_by_path
@@ -22,7 +23,6 @@ from rinkflow.operators.sequences import (
 from rinkflow.plans.analytics.shots import attempts_in_context
 from rinkflow.plans.analytics.teams import form_at_each_game
 from rinkflow.sources.inputs import read_table
-from rinkflow.tables.folders import Scratch
 from tests.support.brute_force import best_cluster_cost, exact_page_rank
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.tables import values
@@ -43,8 +43,8 @@ def test_look_back_does_not_depend_on_where_groups_are_cut(spark, chunk_rows):
     expected = []
     for name, at, n in rows:
         earlier = [row[2] for row in rows[:at] if row[0] == name][::-1]
-        previous = tuple(earlier[:1]) or None
-        expected.append((name, at, n, sum(earlier), max(earlier, default=None), previous, earlier[:3]))
+        best, previous = max(earlier, default=None), tuple(earlier[:1]) or None
+        expected.append((name, at, n, sum(earlier), best, previous, earlier[:3]))
     assert_same_rows(result.collect(), expected)
 
 
@@ -60,7 +60,8 @@ def test_shot_context_is_the_same_when_long_games_are_cut(spark, small_dir):
 
 
 def test_page_rank_with_a_hub_a_cycle_and_dead_ends(spark):
-    links = [(node, 0) for node in range(1, 300)] + [(0, 1), (0, 1), (0, -5), (400, 401), (401, 400)]
+    links = [(node, 0) for node in range(1, 300)]
+    links += [(0, 1), (0, 1), (0, -5), (400, 401), (401, 400)]
     ranks = page_rank(spark.createDataFrame(links, "source bigint, target bigint"))
     assert dict(values(ranks, "node", "rank")) == pytest.approx(exact_page_rank(links), rel=1e-3)
     assert values(ranks.where("links_in > 1"), "node", "links_in") == [(0, 299), (1, 2)]
@@ -98,7 +99,9 @@ def test_solve_agrees_with_a_direct_solver(spark):
     assert solution == pytest.approx(np.linalg.solve(matrix, target), abs=1e-5)
 
 
-@pytest.mark.parametrize(("size", "cell_points"), [(1, 16), (4, 16), (300, 2), (300, 32), (300, 512)])
+@pytest.mark.parametrize(
+    ("size", "cell_points"), [(1, 16), (4, 16), (300, 2), (300, 32), (300, 512)]
+)
 def test_neighbours_are_exact_with_crowds_ties_and_outliers(spark, size, cell_points):
     points = np.random.default_rng(1).normal(size=(size, 3)).round(1)
     points[::3] = points[0]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rinkflow.jobs import JOB_GROUPS, JOBS
+from rinkflow.jobs import JOBS, JOB_GROUPS
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate
 
@@ -28,7 +28,9 @@ def test_no_step_pairs_all_rows_or_runs_in_one_task(spark, tiny_dir, job):
     assert [step for step in UNSCALABLE if step in plan] == []
 
 
-@pytest.mark.parametrize("name", ["stage_games", "stage_plays", "closing_lines", "week_schedule_games"])
+@pytest.mark.parametrize(
+    "name", ["stage_games", "stage_plays", "closing_lines", "week_schedule_games"]
+)
 def test_each_body_is_parsed_once(spark, tiny_dir, name):
     assert plan_of(JOBS[name](spark, tiny_dir)).count("from_json(") == 1
 

@@ -1,6 +1,8 @@
 """Streams across batches and restarts. Each call of a job is a new start from its checkpoint."""
 
+import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,9 +10,9 @@ import pytest
 from rinkflow.definitions import sql_definition
 from rinkflow.plans.ingest.shifts import SHIFT_LOADER
 from rinkflow.sources.inputs import RESPONSE_TABLES, SCHEMAS, stream_table
+from rinkflow.specs import PLAYERS
 from rinkflow.streaming import jobs
 from rinkflow.streaming.loads import RunStream, players_stream
-from rinkflow.tables.specs import PLAYERS
 from tests.support.comparison import assert_matches_sql
 from tests.support.mangling import write_mangled_copy
 from tests.support.tables import (
@@ -46,10 +48,14 @@ def source_rows(tiny_dir, tmp_path_factory):
         (jobs.stream_game_readiness, "stream_game_readiness"),
     ],
 )
-def test_table_is_right_after_each_shuffled_batch(spark, tables, output_dir, source_rows, job, definition):
+def test_table_is_right_after_each_shuffled_batch(
+    spark, tables, output_dir, source_rows, job, definition
+):
     chance = random.Random(3)
     tables(**{name: rows for name, rows in source_rows.items() if name not in RESPONSE_TABLES})
-    shuffled = {name: chance.sample(source_rows[name], len(source_rows[name])) for name in RESPONSE_TABLES}
+    shuffled = {
+        name: chance.sample(source_rows[name], len(source_rows[name])) for name in RESPONSE_TABLES
+    }
     for batch in range(3):
         data_dir = tables(**{name: rows[batch::3] for name, rows in shuffled.items()})
         assert_matches_sql(job(spark, data_dir, output_dir), sql_definition(definition), data_dir)
@@ -88,8 +94,20 @@ def test_restart_takes_in_only_new_files(spark, tables, warehouse):
     assert values(log, "batch", "fetched_at") == [(1, day(2)), (2, day(3))]
 
 
+def test_file_that_lands_with_an_old_date_is_taken_in(spark, tables, output_dir):
+    data_dir = tables(raw_rosters=[roster(listed_player(1))])
+    jobs.catch_up_players(spark, data_dir, output_dir)
+    seen = set(Path(data_dir).glob("raw_rosters.parquet/*"))
+    tables(raw_rosters=[roster(listed_player(2))])
+    (late,) = set(Path(data_dir).glob("raw_rosters.parquet/*")) - seen
+    os.utime(late, (1_000_000, 1_000_000))
+    assert values(jobs.catch_up_players(spark, data_dir, output_dir), "player_id") == [1, 2]
+
+
 @pytest.mark.parametrize("merged", [False, True], ids=["before-merge", "after-merge"])
-def test_stop_within_a_batch_loses_and_doubles_nothing(spark, tables, output_dir, monkeypatch, merged):
+def test_stop_within_a_batch_loses_and_doubles_nothing(
+    spark, tables, output_dir, monkeypatch, merged
+):
     merge = RunStream.merge
 
     def stop(*arguments):

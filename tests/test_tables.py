@@ -6,13 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from rinkflow.folders import Folder, Scratch, new_shared_folder
 from rinkflow.plans.derived.skater_tracking import load_skater_stats
 from rinkflow.plans.ingest.migrate import migrate_table
 from rinkflow.plans.ingest.publish import publish_season_tables, read_published
 from rinkflow.sources.inputs import read_table
-from rinkflow.tables.folders import Folder, Scratch, new_shared_folder
+from rinkflow.specs import GAMES, Layout
 from rinkflow.tables.keyed import KeyedTable
-from rinkflow.tables.specs import GAMES, Layout
 from tests.support.comparison import assert_same_rows
 from tests.support.tables import day, game, nulls_first, response, values
 
@@ -53,6 +53,14 @@ def test_partitions_are_replaced_emptied_or_kept(spark, warehouse):
     assert table.superseded_folders(keep_versions=2) == []
 
 
+def test_write_that_another_has_overtaken_fails(spark, warehouse):
+    table = warehouse.table("numbers", BY_PART)
+    table.replace(numbers(spark, 1), after=0)
+    with pytest.raises(FileExistsError):
+        table.replace(numbers(spark, 2), after=0)
+    assert values(table.read(), "id") == [1]
+
+
 def test_unwritten_table_cannot_be_read(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.table("nothing").read()
@@ -116,13 +124,16 @@ def test_filters_see_the_default_of_a_migrated_column(spark, tables, warehouse):
     assert table.read().where("completed IS NULL").count() == 0
 
 
-def test_migrated_table_takes_upserts(spark, tables, warehouse):
-    changes = game_changes(spark, tables, game(1), game(2, updated_at=day(3)))
+def test_migrated_table_takes_upserts_block_by_block(spark, tables, warehouse):
+    new_game, correction = game(2025020001, updated_at=day(3)), game(1, updated_at=day(4))
+    changes = game_changes(spark, tables, game(1), new_game, correction)
     table = warehouse.keyed(GAMES)
-    table.files.replace(changes.where("game_id = 1").drop("fetched_at"))
+    table.files.replace(changes.where("day(fetched_at) = 1").drop("fetched_at"))
     migrate_table(table.files, GAMES, day(2))
-    table.upsert(changes.where("game_id = 2"))
-    assert values(table.read(), "game_id", "updated_at") == [(1, day(2)), (2, day(3))]
+    table.upsert(changes.where("day(fetched_at) = 3"))
+    assert values(table.read(), "created_at", "updated_at") == [(day(1), day(2)), (day(3), day(3))]
+    table.upsert(changes.where("day(fetched_at) = 4"))
+    assert values(table.read(), "created_at", "updated_at") == [(day(1), day(4)), (day(3), day(3))]
 
 
 def test_ledger_holds_each_key_once(spark, warehouse):
@@ -135,7 +146,8 @@ def test_published_season_is_read_alone_and_in_order(spark, small_dir, output_di
     for _ in range(2):
         publish_season_tables(spark, small_dir, output_dir)
     plays = read_published(warehouse, "plays")
-    assert_same_rows(plays.drop("season").collect(), read_table(spark, small_dir, "plays").collect())
+    original = read_table(spark, small_dir, "plays")
+    assert_same_rows(plays.drop("season").collect(), original.collect())
 
     files = plays.where("season = 20252026").selectExpr("input_file_name() AS file").distinct()
     for file in values(files, "file"):
