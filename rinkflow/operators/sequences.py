@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType
 from rinkflow.functions.frames import EARLIER_ROWS
 from rinkflow.operators.reshape import aggregate, named
 
-CHUNK_ROWS = 250_000
+# A chunk has about this many rows, or more if there would otherwise be over `MAX_CHUNKS`.
+CHUNK_ROWS = 20_000
 MAX_CHUNKS = 4096
 SAMPLES_PER_CHUNK = 32
 

@@ -44,25 +44,40 @@ def attempt_lineups(plays: DataFrame, shifts: DataFrame) -> DataFrame:
 def on_ice_attempts(plays: DataFrame, shifts: DataFrame) -> DataFrame:
     """Per player and team, the attempts and goals for and against while on the ice.
 
-    Attempts are counted per second and shooting team first, so the work for a shift does not grow
-    with the number of plays in its game.
+    Attempts are tallied per second first, so a shift meets at most as many rows as it has seconds,
+    however many plays its game has.
     """
-    moments = aggregate(
+    moment = [*PERIOD, "second"]
+    tallies = aggregate(
         timed_attempts(plays),
-        [*PERIOD, "second", "event_owner_team_id"],
+        [*moment, "event_owner_team_id"],
         attempts="count(*)",
         goals="count_if(event_type = 'goal')",
     )
-    covered = join_covering(moments, team_shifts(shifts), PERIOD)
-    shoots = "team_id = event_owner_team_id"
+    moments = aggregate(
+        tallies,
+        moment,
+        attempts="sum(attempts)",
+        goals="sum(goals)",
+        by_team="map_from_entries(collect_list((event_owner_team_id, struct(attempts, goals))))",
+    )
+    witnessed = join_covering(moments, team_shifts(shifts), PERIOD).selectExpr(
+        *moment,
+        "player_id",
+        "team_id",
+        "attempts",
+        "goals",
+        "coalesce(by_team[team_id].attempts, 0) AS own_attempts",
+        "coalesce(by_team[team_id].goals, 0) AS own_goals",
+    )
     return aggregate(
-        covered.select(*moments.columns, "player_id", "team_id").distinct(),
+        witnessed.distinct(),
         ["player_id", "team_id"],
-        attempts_for=f"sum(IF({shoots}, attempts, 0))",
-        attempts_against=f"sum(IF({shoots}, 0, attempts))",
-        goals_for=f"sum(IF({shoots}, goals, 0))",
-        goals_against=f"sum(IF({shoots}, 0, goals))",
-        attempt_share=f"sum(IF({shoots}, attempts, 0)) / sum(attempts)",
+        attempts_for="sum(own_attempts)",
+        attempts_against="sum(attempts - own_attempts)",
+        goals_for="sum(own_goals)",
+        goals_against="sum(goals - own_goals)",
+        attempt_share="sum(own_attempts) / sum(attempts)",
     )
 
 

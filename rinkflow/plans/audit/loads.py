@@ -17,7 +17,7 @@ from rinkflow.plans.ingest.work_list import completed_games, of_games, of_games_
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_feed, read_tables
 from rinkflow.sources.responses import decode
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 
 GAME_LOADERS = (PLAY_LOADER, SHIFT_LOADER)
 

@@ -12,7 +12,7 @@ from rinkflow.session import cached
 from rinkflow.sources.responses import decode, usable_documents
 from rinkflow.specs import TableSpec
 from rinkflow.tables.ledger import Ledger
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

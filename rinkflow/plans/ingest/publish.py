@@ -8,7 +8,7 @@ from rinkflow.operators.reshape import aggregate
 from rinkflow.session import job, run_together
 from rinkflow.sources.inputs import read_table
 from rinkflow.specs import Layout
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 
 UNKNOWN_SEASON = 0
 

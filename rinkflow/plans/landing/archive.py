@@ -11,7 +11,7 @@ from rinkflow.session import cached, job
 from rinkflow.sources.inputs import read_responses, read_table
 from rinkflow.sources.responses import ANSWERED, FETCH_ORDER, decode, delivered_once
 from rinkflow.sources.saved_documents import read_documents, save_documents
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 
 RESPONSE_KEY = ("source_table", "response_id")
 

@@ -26,7 +26,7 @@ from rinkflow.sources.feeds import (
 from rinkflow.sources.fetch import MAX_IN_FLIGHT, HttpTransport, ReplayTransport, Transport, fetch
 from rinkflow.sources.inputs import read_responses, read_table
 from rinkflow.sources.responses import decode
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

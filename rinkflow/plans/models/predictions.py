@@ -13,8 +13,7 @@ from rinkflow.plans.analytics.shots import attempts_in_context
 from rinkflow.plans.lookups.games import game_sides
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_table, read_tables
-from rinkflow.tables.models import ModelShelf
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 
 RINK_FEET = 200
 
@@ -104,7 +103,7 @@ def expected_goals_model(
     model = ChanceModel.fit(shots.where("NOT held_out"), list(SHOT_FEATURES), "is_goal")
     scored = model.score(shots, "goal_chance")
     held_out = judge_chances(scored.where("held_out"), "goal_chance", "is_goal")
-    ModelShelf(Warehouse(spark, output_dir), "expected_goals").save(model, held_out)
+    Warehouse(spark, output_dir).models("expected_goals").save(model, held_out)
     return scored.select("game_id", "event_id", "held_out", "is_goal", "goal_chance")
 
 
@@ -123,5 +122,5 @@ def game_winner_model(
     model = ChanceModel.fit(history, GAME_FEATURES, "home_won")
     scored = model.score(games.where(f"season = {season:d}"), "home_chance")
     held_out = judge_chances(scored, "home_chance", "home_won")
-    ModelShelf(Warehouse(spark, output_dir), "game_winner").save(model, held_out)
+    Warehouse(spark, output_dir).models("game_winner").save(model, held_out)
     return scored.select("game_id", "home_won", "home_chance")

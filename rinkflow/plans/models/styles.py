@@ -8,8 +8,7 @@ from rinkflow.operators.reshape import named
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_feed
 from rinkflow.sources.responses import latest_documents
-from rinkflow.tables.models import ModelShelf
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 
 PROFILE = """
     topShotSpeed struct<imperial double>, skatingSpeed struct<speedMax struct<imperial double>>,
@@ -48,7 +47,7 @@ def skater_style_clusters(
     """
     profiles = skater_profiles(read_feed(spark, data_dir, "skater_detail"))
     assigned, centres = k_means(profiles, styles)
-    ModelShelf(Warehouse(spark, output_dir), "skater_styles").record(
+    Warehouse(spark, output_dir).models("skater_styles").record(
         {
             "features": list(PROFILE_FEATURES),
             "means": profiles.means,

@@ -1,12 +1,18 @@
-"""The input folder: one Parquet file or folder, `<name>.parquet`, per table."""
+"""The input folder: one Parquet file or folder, `<name>.parquet`, per table.
+
+The folder can be the output folder of other jobs too. A core table that they have written there
+takes the place of its file, and responses that they have landed there are read along with theirs.
+"""
 
 from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkflow.folders import Folder
 from rinkflow.sources.feeds import FEEDS
 from rinkflow.specs import CORE_TABLES, Field, ddl
+from rinkflow.tables.keyed import KeyedTable
 
 # What every landed response has, whatever its feed.
 ENVELOPE = (
@@ -40,6 +46,8 @@ SCHEMAS = {
     **{name: ddl(ENVELOPE + keys) for name, keys in REQUEST_KEYS.items()},
 }
 
+LANDING = "landing"
+
 Reader = Callable[[SparkSession, str, str], DataFrame]
 
 
@@ -47,9 +55,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """The Parquet files at `path`, with the declared schema of a table; None if there are none."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path) if Folder(spark, path).exists() else None
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """An input table as it now stands, or None if the folder does not have it."""
+    folder = Folder(spark, data_dir)
+    given = read_files(spark, table_path(data_dir, name), name)
+    if name in RESPONSE_TABLES:
+        landed = read_files(spark, (folder / LANDING / f"source_table={name}").path, name)
+        if landed is not None:
+            return landed.drop("run") if given is None else given.unionByName(landed.drop("run"))
+    for spec in CORE_TABLES:
+        if spec.name == name and (written := KeyedTable(folder / name, spec)).version:
+            return written.read()
+    return given
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table as it now stands."""
+    table = find_table(spark, data_dir, name)
+    if table is None:
+        raise FileNotFoundError(f"There is no {name} table in {data_dir}")
+    return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -69,8 +99,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, read with its declared schema."""
     # By default a stream skips a file that is a week older than the newest one that it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    given_or_landed = f"{{{name}.parquet,{LANDING}/source_table={name}/run=*}}"
+    return reader.parquet((Folder(spark, data_dir) / given_or_landed).path)
 
 
 def read_responses(

@@ -10,7 +10,7 @@ from rinkflow.specs import GAMES
 from rinkflow.streaming.incremental import IncrementalTable
 from rinkflow.streaming.loads import games_stream, players_stream, plays_stream, shifts_stream
 from rinkflow.streaming.monitors import FeedHealth, GameReadiness, LineMoves
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 
 
 def _caught_up(stream: IncrementalTable) -> DataFrame:

@@ -12,7 +12,7 @@ from rinkflow.plans.derived.betting import listed_prices
 from rinkflow.sources.responses import ANSWERED, decode, usable_documents
 from rinkflow.specs import BETTING_LINES, Layout, game_blocks
 from rinkflow.streaming.incremental import IncrementalTable
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 
 LINE = ("partner_id", "game_id", "side", "market", "qualifier")
 

@@ -6,18 +6,17 @@ from uuid import uuid4
 
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
+from rinkflow.folders import Folder
 from rinkflow.operators.classifier import ChanceModel
-from rinkflow.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 class ModelShelf:
-    """The numbered fits of one model, under `models/<name>` in a warehouse."""
+    """The numbered fits of one model."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.name = name
-        self.folder = warehouse.folder / "models" / name
+    def __init__(self, folder: Folder):
+        self.folder = folder
 
     def record(self, description: dict[str, Any]) -> None:
         """Make `description` that of the latest fit."""
@@ -31,7 +30,7 @@ class ModelShelf:
         files = f"fit-{uuid4().hex}"
         fitted.model.save((self.folder / files).path)
         self.record({"files": files, "features": list(fitted.features), "held_out": held_out})
-        logger.info("The %s model on held-out rows: %s", self.name, held_out)
+        logger.info("Saved a model in %s. On held-out rows: %s", self.folder.path, held_out)
 
     def load(self) -> ChanceModel:
         """The model that was saved last."""

@@ -47,7 +47,7 @@ class VersionedTable:
         return rows.selectExpr(*(name for name in schema.names if name != hidden))
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that `rows` belong to."""
+        """The partitions that `rows` belong to. Layouts keep their number small."""
         partition = self.layout.derived_from or self.layout.partition_by
         return [row[0] for row in rows.selectExpr(partition).distinct().collect()]
 

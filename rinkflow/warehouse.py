@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.folders import Folder, new_shared_folder
-from rinkflow.sources.inputs import read_table, table_path
+from rinkflow.sources.inputs import LANDING, find_table, read_files, table_path
 from rinkflow.specs import CORE_TABLES, Layout, TableSpec
 from rinkflow.tables.keyed import KeyedTable
 from rinkflow.tables.ledger import Ledger
+from rinkflow.tables.models import ModelShelf
 from rinkflow.tables.versioned import VersionedTable
 
 
@@ -24,7 +25,7 @@ class Warehouse:
     ):
         self.spark = spark
         self.folder = Folder(spark, path) if path else new_shared_folder(spark, "warehouse")
-        self.landing = self.folder / "landing"
+        self.landing = self.folder / LANDING
         self._initial_dir = initial_dir
 
     def table(self, name: str, layout: Layout = Layout()) -> VersionedTable:
@@ -36,6 +37,9 @@ class Warehouse:
     def ledger(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> Ledger:
         return Ledger(self.folder / name, key, partition_by)
 
+    def models(self, name: str) -> ModelShelf:
+        return ModelShelf(self.folder / "models" / name)
+
     def publish(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Make `rows` the whole of a table and return them as read back."""
         table = self.table(name, layout)
@@ -49,6 +53,8 @@ class Warehouse:
 
     def initial_rows(self, name: str) -> DataFrame | None:
         """The rows that a table starts from, if there are any."""
-        if self._initial_dir and Folder(self.spark, table_path(self._initial_dir, name)).exists():
-            return read_table(self.spark, self._initial_dir, name)
-        return None
+        if self._initial_dir is None:
+            return None
+        if Folder(self.spark, self._initial_dir).address() == self.folder.address():
+            return read_files(self.spark, table_path(self._initial_dir, name), name)
+        return find_table(self.spark, self._initial_dir, name)

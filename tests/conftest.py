@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rinkflow.tables.warehouse import Warehouse
+from rinkflow.warehouse import Warehouse
 from tests.support.tables import write_tables
 
 

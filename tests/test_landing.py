@@ -7,14 +7,17 @@ import urllib.error
 import urllib.request
 from pathlib import Path
 
+from rinkflow.plans.ingest.players import stage_players
 from rinkflow.plans.landing.archive import (
     archive_responses,
     quarantine_failed_responses,
     read_saved_documents,
 )
 from rinkflow.plans.landing.requests import fetch_and_load_season, fetch_live_feeds, game_requests
+from rinkflow.plans.lookups.games import players_by_team_position
 from rinkflow.sources.fetch import Answer, HttpTransport, Transport, ask, fetch
 from rinkflow.specs import PLAYS
+from rinkflow.streaming.jobs import catch_up_players
 from tests.support.tables import (
     day,
     listed_game,
@@ -116,6 +119,21 @@ def test_season_is_fetched_and_loaded(spark, tables, tmp_path, output_dir, wareh
     assert values(warehouse.keyed(PLAYS).read(), "game_id", "event_type") == [(1, "goal")]
 
 
+def test_jobs_build_on_each_other_in_one_folder(spark, tables, tmp_path):
+    def fetch_roster(*players):
+        address = write_mirror(tmp_path / "mirror", {"roster/ÅAA/current": {"forwards": players}})
+        fetch_live_feeds(spark, folder, folder, base_url=address)
+
+    folder = tables(clubs=[CLUB], raw_rosters=[roster(listed_player(1), team="ÅAA")])
+    fetch_roster(listed_player(2))
+    assert values(stage_players(spark, folder), "player_id") == [1, 2]
+    catch_up_players(spark, folder, folder)
+    fetch_roster(listed_player(3))
+    catch_up_players(spark, folder, folder)
+    centres = players_by_team_position(spark, folder, positions=["C"])
+    assert values(centres, "player_id") == [1, 2, 3]
+
+
 def test_archive_keeps_whole_bodies_once(spark, tables, output_dir):
     label = {"request_label": "Roster: ŽΣ/A b", "feed": "roster"}
     data_dir = tables(

@@ -19,7 +19,6 @@ from rinkflow.plans.models.predictions import (
 from rinkflow.plans.models.ratings import adjusted_player_impact, team_strength_ratings
 from rinkflow.plans.models.styles import similar_skaters, skater_style_clusters
 from rinkflow.sources.inputs import read_table, read_tables
-from rinkflow.tables.models import ModelShelf
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.tables import game, play, player, shift, values
@@ -129,7 +128,7 @@ def test_style_clusters_are_tight_and_saved(spark, large_dir, profiles, output_d
     assert tuple(result.player_id) == ids
     assert result.distance.to_numpy() == pytest.approx(distances)
     assert (distances**2).sum() <= 1.05 * brute_force.best_cluster_cost(points, 4)
-    assert ModelShelf(warehouse, "skater_styles").latest()["centres"] == pytest.approx(means)
+    assert warehouse.models("skater_styles").latest()["centres"] == pytest.approx(means)
 
 
 def assert_predicts(outcomes, chances, base_rate, least_area, reported):
@@ -142,7 +141,7 @@ def assert_predicts(outcomes, chances, base_rate, least_area, reported):
 
 def test_expected_goals_predict_the_held_out_season(spark, large_dir, output_dir, warehouse):
     shots = expected_goals_model(spark, large_dir, output_dir).toPandas()
-    shelf = ModelShelf(warehouse, "expected_goals")
+    shelf = warehouse.models("expected_goals")
     held_out, base_rate = shots[shots.held_out], shots[~shots.held_out].is_goal.mean()
     reported = shelf.latest()["held_out"]
     assert_predicts(held_out.is_goal, held_out.goal_chance, base_rate, 0.68, reported)
@@ -157,7 +156,7 @@ def test_game_winners_predict_the_held_out_season(spark, large_dir, output_dir,
     statement = f"""SELECT avg(won::INT) FROM ({sql_definition("team_results")})
         WHERE side = 'home' AND season < 20252026"""
     base_rate = run_sql(statement, large_dir)[1][0][0]
-    reported = ModelShelf(warehouse, "game_winner").latest()["held_out"]
+    reported = warehouse.models("game_winner").latest()["held_out"]
     assert_predicts(games.home_won.astype(bool), games.home_chance, base_rate, 0.62, reported)
 
 
