@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.operators.constraints import accept_units, find_violations
+from rinkflow.operators.joins import join_summary
 from rinkflow.session import cached
 from rinkflow.sources.responses import decode, usable_documents
 from rinkflow.specs import TableSpec
@@ -17,10 +18,11 @@ from rinkflow.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Screened:
-    """The outcome of validation: the rows that may load, and the values that stopped the rest."""
+    """The outcome of validation: the rows that may load, and the units that may not, if any."""
 
     accepted: DataFrame
-    violations: DataFrame
+    rejected_units: DataFrame
+    violation_count: int
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Loader:
         """
         table = warehouse.keyed(self.spec)
         with cached(self.decode(responses)) as decoded, self.screen(decoded, warehouse) as screened:
-            if strict and not screened.violations.isEmpty():
+            if strict and screened.violation_count:
                 rejects = self.rejects(warehouse).folder.path
                 raise ValueError(f"Some {self.feed} values break constraints; see {rejects}")
             table.upsert(screened.accepted)
@@ -66,25 +68,35 @@ class Loader:
         """Validate decoded responses, and record in the rejects whatever cannot load."""
         staged = self.stage(decoded)
         with cached(find_violations(staged, self.spec)) as violations:
-            self.rejects(warehouse).add(self._reject_rows(decoded, violations))
-            # The violations are now cached, so Spark knows their size when it plans this join.
-            yield Screened(accept_units(staged, violations, self.spec, self.unit), violations)
+            # Counting fills the cache, so Spark knows its size when it plans the joins with it.
+            count = violations.count()
+            units = violations.select(*self.unit).distinct()
+            rejected = join_summary(decoded.where("doc IS NOT NULL"), units, self.unit, "left_semi")
+            self.rejects(warehouse).add(self._reject_rows(decoded, rejected, violations))
+            yield Screened(accept_units(staged, violations, self.spec, self.unit), units, count)
 
     def rejects(self, warehouse: Warehouse) -> Ledger:
-        """Unusable responses with their bodies, and the rows for which a unit was rejected."""
+        """What could not load, each with a `reason` and its `content`.
+
+        An unusable response has its failure and its body. Each response of a rejected unit has the
+        reason `rejected` and its declared fields, and each offending value its violation and row.
+        """
         key = ("response_id", "element_index", "column_name")
         return warehouse.ledger(f"rejects/{self.feed}", key)
 
-    def _reject_rows(self, decoded: DataFrame, violations: DataFrame) -> DataFrame:
-        unusable = decoded.where("failure IS NOT NULL").selectExpr(
-            "response_id", "fetched_at", "failure AS reason", "body AS content"
+    def _reject_rows(
+        self, decoded: DataFrame, rejected: DataFrame, violations: DataFrame
+    ) -> DataFrame:
+        response = ("response_id", "fetched_at")
+        unusable = decoded.where("failure IS NOT NULL")
+        responses = unusable.selectExpr(*response, "failure AS reason", "body AS content").union(
+            rejected.selectExpr(*response, "'rejected'", "to_json(doc)")
         )
-        offending = violations.selectExpr(
-            "response_id",
-            "fetched_at",
+        values = violations.selectExpr(
+            *response,
             "element_index",
             "column_name",
             "violation AS reason",
             f"to_json(struct({', '.join(self.spec.data_columns)})) AS content",
         )
-        return offending.unionByName(unusable, allowMissingColumns=True)
+        return values.unionByName(responses, allowMissingColumns=True)

@@ -12,10 +12,11 @@ from rinkflow.warehouse import Warehouse
 
 UNKNOWN_SEASON = 0
 
+# Each order ends with the table's key, so that even one very large game is split between files.
 SEASON_LAYOUTS = {
-    "games": Layout("season", sort_by=("game_date", "game_id")),
-    "plays": Layout("season", sort_by=("game_id", "sort_order")),
-    "shifts": Layout("season", sort_by=("game_id", "period_number")),
+    "games": Layout("season", sort_by=("game_date", "game_id"), ranged=True),
+    "plays": Layout("season", sort_by=("game_id", "sort_order", "event_id"), ranged=True),
+    "shifts": Layout("season", sort_by=("game_id", "period_number", "shift_id"), ranged=True),
 }
 
 

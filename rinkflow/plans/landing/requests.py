@@ -145,7 +145,7 @@ def fetch_responses(
     ).where(F.col("feed").isin(*CORE_FEEDS))
     landing = Warehouse(spark, output_dir).landing
     transport = transport or recorded_transport(spark, data_dir)
-    return decode(fetch(requests, transport, landing.path, max_in_flight)).selectExpr(
+    return decode(fetch(requests, transport, landing, max_in_flight)).selectExpr(
         "feed",
         "request_key",
         "request_path",
@@ -202,7 +202,7 @@ def fetch_and_load_season(
         requests = team_requests(clubs, season) if game_ids is None else game_requests(game_ids)
         wanted = requests.where(F.col("feed") == feed)
         with fetching:
-            return fetch(wanted, transport, warehouse.landing.path, max_in_flight)
+            return fetch(wanted, transport, warehouse.landing, max_in_flight)
 
     refresh = Refresh(warehouse, fetch_feed, season)
     refresh.run()

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from rinkflow.folders import DOCUMENT_ROW_GROUPS
+from rinkflow.folders import DOCUMENT_ROW_GROUPS, Folder
 from rinkflow.operators.dedup import last_per_key
 from rinkflow.sources.responses import FETCH_ORDER
 
@@ -137,7 +137,7 @@ def ask(send: Send, requests: Iterable[Mapping[str, Any]], timeout: float) -> li
 def fetch(
     requests: DataFrame,
     transport: Transport,
-    landing_dir: str,
+    landing: Folder,
     max_in_flight: int = MAX_IN_FLIGHT,
     timeout: float = TIMEOUT_SECONDS,
     fetched_at: datetime | None = None,
@@ -158,9 +158,11 @@ def fetch(
         f"'{run}' AS run",
     )
     writer = responses.write.options(**DOCUMENT_ROW_GROUPS).partitionBy("source_table", "run")
-    writer.mode("append").parquet(landing_dir)
-    landed = requests.sparkSession.read.schema(responses.schema).parquet(landing_dir)
-    return landed.where(f"run = '{run}'").drop("run")
+    writer.mode("append").parquet(landing.path)
+
+    folders = (landing / table / f"run={run}" for table in landing.names())
+    reader = landing.spark.read.schema(responses.schema).option("basePath", landing.path)
+    return reader.parquet(*(folder.path for folder in folders if folder.exists())).drop("run")
 
 
 def _answer_all(

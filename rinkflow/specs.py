@@ -24,12 +24,14 @@ class Layout:
 
     There is one folder per value of the column `partition_by`. If `derived_from` is given, that
     column is computed from this expression and hidden from readers. Rows in a file follow
-    `sort_by`, so that Parquet statistics let a lookup skip most of them.
+    `sort_by`, so that Parquet statistics let a lookup skip most of them. With `ranged`, files
+    cover separate ranges of that order too, which takes one more pass over the rows to write.
     """
 
     partition_by: str | None = None
     derived_from: str | None = None
     sort_by: tuple[str, ...] = ()
+    ranged: bool = False
 
 
 def id_blocks(column: str, width: int, sort_by: tuple[str, ...]) -> Layout:

@@ -11,7 +11,7 @@ from rinkflow.operators.reshape import aggregate
 from rinkflow.plans.derived.betting import listed_prices
 from rinkflow.sources.responses import ANSWERED, decode, usable_documents
 from rinkflow.specs import BETTING_LINES, Layout, game_blocks
-from rinkflow.streaming.incremental import IncrementalTable
+from rinkflow.streaming.incremental import IncrementalTable, touched_groups
 from rinkflow.warehouse import Warehouse
 
 LINE = ("partner_id", "game_id", "side", "market", "qualifier")
@@ -42,15 +42,20 @@ class FeedHealth(IncrementalTable):
         self.table = warehouse.table("feed_health", Layout("month", sort_by=("window_start",)))
 
     def merge(self, batch: DataFrame, log: DataFrame) -> None:
-        touched = log.where(F.col("month").isin(self.table.partitions_of(batch)))
+        hour = ["month", "feed", "window_start"]
+        months = self.table.partitions_of(batch)
+        responses = touched_groups(log.where(F.col("month").isin(months)), batch, hour)
         hours = aggregate(
-            touched.drop("batch").distinct(),
-            ["month", "feed", "window_start"],
+            responses.drop("batch").distinct(),
+            hour,
             responses="count(*)",
             failed="count_if(NOT answered)",
             undecodable="count_if(answered AND NOT decoded)",
             body_bytes="sum(body_bytes)",
         )
+        if self.table.version:
+            known = self.table.read(partitions=months)
+            hours = hours.unionByName(known.join(batch.select(hour).distinct(), hour, "left_anti"))
         self.table.replace_partitions(hours)
 
     def read(self) -> DataFrame:

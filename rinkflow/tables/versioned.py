@@ -130,11 +130,13 @@ def arrange(rows: DataFrame, layout: Layout) -> DataFrame:
         rows = rows.withColumn(layout.partition_by, F.expr(layout.derived_from))
     if not layout.partition_by:
         return rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
+    order = (layout.partition_by, *layout.sort_by)
+    if layout.ranged:
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Adaptive execution splits a large lane between tasks and joins up small ones.
     lane = f"pmod(hash({layout.sort_by[0]}), {WRITE_LANES})" if layout.sort_by else "0"
-    laned = rows.selectExpr("*", f"{lane} AS _lane")
-    balanced = laned.hint("rebalance", layout.partition_by, "_lane").drop("_lane")
-    return balanced.sortWithinPartitions(layout.partition_by, *layout.sort_by)
+    laned = rows.selectExpr("*", f"{lane} AS _lane").hint("rebalance", layout.partition_by, "_lane")
+    return laned.drop("_lane").sortWithinPartitions(*order)
 
 
 def _partition_name(folder: str) -> str:

@@ -68,7 +68,7 @@ def test_error_status_is_an_answer_with_its_body(monkeypatch):
     assert answers == [Answer(429, None, "slow down")]
 
 
-def test_requests_are_sent_once_within_the_limit_despite_failures(spark, output_dir):
+def test_requests_are_sent_once_within_the_limit_despite_failures(spark, warehouse):
     class Stopwatch(Transport):
         def sender(self):
             def send(request, timeout):
@@ -81,7 +81,7 @@ def test_requests_are_sent_once_within_the_limit_despite_failures(spark, output_
             return send
 
     requests = game_requests(spark.range(0, 10, 1, 8).toDF("game_id"))
-    landed = fetch(requests, Stopwatch(), output_dir, max_in_flight=2)
+    landed = fetch(requests, Stopwatch(), warehouse.landing, max_in_flight=2)
     assert values(landed.where("body IS NULL"), "fetch_error") == ["ConnectionResetError: lost"] * 3
     bodies = values(landed.where("body IS NOT NULL"), "body")
     assert len(bodies) == 27 and bodies == values(landed.where("body IS NOT NULL"), "body")

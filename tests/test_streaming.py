@@ -128,7 +128,8 @@ def test_stream_keeps_what_it_cannot_load(spark, tables, output_dir, warehouse):
     charts = [response("<html>"), shift_chart(listed_shift(1), listed_shift(2, period=None))]
     shifts = jobs.catch_up_shifts(spark, tables(games=[game()], raw_shifts=charts), output_dir)
     assert shifts.count() == 0
-    assert values(SHIFT_LOADER.rejects(warehouse).read(), "reason") == ["malformed", "missing"]
+    reasons = values(SHIFT_LOADER.rejects(warehouse).read(), "reason")
+    assert reasons == ["malformed", "missing", "rejected"]
 
 
 def test_late_and_revised_quotes_change_the_moves(spark, tables, output_dir):
