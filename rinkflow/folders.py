@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,9 +52,15 @@ class Folder:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def last_note_number(self) -> int:
-        """The greatest number that names a note, or 0 if there is none."""
-        stems = (name.removesuffix(".json") for name in self.names() if name.endswith(".json"))
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        """How many of the notes 1, 2, 3, ... exist. Bisection spares listing a long history."""
+
+        def is_missing(number: int) -> bool:
+            return not (self / f"{number}.json").exists()
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_missing) - 1
 
     def read_note(self, name: object) -> Any:
         """The content of a note, or None if it has not been written."""

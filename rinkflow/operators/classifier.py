@@ -1,4 +1,4 @@
-"""Fitting, applying and judging a logistic model with Spark ML."""
+"""Fitting, applying and scoring a logistic model with Spark ML."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -48,7 +48,7 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
-def judge_chances(rows: DataFrame, chance: str, outcome: str) -> dict[str, float | None]:
+def measure_chances(rows: DataFrame, chance: str, outcome: str) -> dict[str, float | None]:
     """The number of rows with an outcome, and their log loss and area under the ROC curve."""
     known = rows.where(f"{outcome} IS NOT NULL")
     count, positives, log_loss = known.selectExpr(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rinkflow.functions.times import real_date
-from rinkflow.operators.joins import join_summary
+from rinkflow.operators.reshape import evaluate_once
 from rinkflow.specs import Field, TableSpec
 
 INTEGER_BITS = {"smallint": 16, "int": 32}
@@ -35,6 +35,13 @@ def breaks_constraints(spec: TableSpec) -> str:
     return " OR ".join(condition for field in spec.fields for condition in _checks(field).values())
 
 
+def _offending_rows(staged: DataFrame, spec: TableSpec) -> DataFrame:
+    # As a plain filter, the optimiser would derive a copy of this condition for each combination
+    # of its columns' aliases, which for a wide table exhausts its memory.
+    checked = evaluate_once(staged, offends=breaks_constraints(spec))
+    return checked.where("offends").drop("offends")
+
+
 def find_violations(staged: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per offending value: the staged row with `column_name` and `violation`."""
     findings = ", ".join(
@@ -42,22 +49,21 @@ def find_violations(staged: DataFrame, spec: TableSpec) -> DataFrame:
         for field in spec.fields
         for violation, condition in _checks(field).items()
     )
-    offending = staged.where(breaks_constraints(spec))
+    offending = _offending_rows(staged, spec)
     return offending.selectExpr("*", f"inline(array_compact(array({findings})))")
 
 
-def accept_units(
-    staged: DataFrame, violations: DataFrame, spec: TableSpec, unit: Sequence[str]
-) -> DataFrame:
-    """The rows of every unit without a violation, cast to the table's types.
+def spoiled_units(staged: DataFrame, spec: TableSpec, unit: Sequence[str]) -> DataFrame:
+    """The units with a violation. A unit, a response or a run, loads whole or not at all."""
+    return _offending_rows(staged, spec).select(*unit).distinct()
+
 
-    A unit is what loads wholly or not at all, such as one response or one run of requests.
-    """
-    sound = join_summary(staged, violations.select(*unit).distinct(), unit, "left_anti")
+def cast_to_table(staged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give staged rows that have no violation the table's types."""
     types = {field.name: field.type for field in spec.fields}
-    return sound.selectExpr(
+    return staged.selectExpr(
         *(
-            f"try_cast({name} AS {types[name]}) AS {name}" if name in types else name
+            f"cast({name} AS {types[name]}) AS {name}" if name in types else name
             for name in staged.columns
         )
     )

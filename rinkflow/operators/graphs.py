@@ -79,7 +79,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         level = len(renamings)
         renamings.append(_new_names(links, seed=level))
         links, left = scratch.save_and_measure(
-            f"links-{level}", _contract(links, renamings[-1]), count="count(*)"
+            f"links-{level}", _links_between(links, renamings[-1]), count="count(*)"
         )
         if not left["count"]:
             break
@@ -102,7 +102,7 @@ def _new_names(links: DataFrame, seed: int) -> DataFrame:
     return nodes.selectExpr("node", "degree", name)
 
 
-def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
+def _links_between(links: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         end_names = names.selectExpr(f"node AS {end}", f"name AS {end}_name")
         links = join_summary(links, end_names, [end])

@@ -26,8 +26,8 @@ def shift_problems(shifts: DataFrame) -> DataFrame:
     scratch = Scratch(shifts.sparkSession, "shift-problems")
     start = [*PLAYER_PERIOD, "start_second"]
     crowded = scratch.save("crowded", crowded_starts(real_shifts(shifts), PLAYER_PERIOD))
-    judged = with_seconds(shifts).join(crowded.selectExpr("*", "true AS crowded"), start, "left")
-    suspects = judged.selectExpr(
+    marked = with_seconds(shifts).join(crowded.selectExpr("*", "true AS crowded"), start, "left")
+    suspects = marked.selectExpr(
         "shift_id",
         *start,
         "end_second",

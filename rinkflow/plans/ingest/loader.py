@@ -1,15 +1,14 @@
 """The steps that every load shares: decode, stage, validate, keep the rejects, upsert."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.operators.constraints import accept_units, find_violations
-from rinkflow.operators.joins import join_summary
-from rinkflow.session import cached
+from rinkflow.folders import Scratch
+from rinkflow.operators.constraints import cast_to_table, find_violations, spoiled_units
+from rinkflow.session import cached, run_together
 from rinkflow.sources.responses import decode, usable_documents
 from rinkflow.specs import TableSpec
 from rinkflow.tables.ledger import Ledger
@@ -18,11 +17,16 @@ from rinkflow.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Screened:
-    """The outcome of validation: the rows that may load, and the units that may not, if any."""
+    """The outcome of validation.
+
+    `accepted` holds the rows that may load, and `rejects` those for the ledger of rejects.
+    `rejected_units` lists the `rejected_count` units that broke a constraint.
+    """
 
     accepted: DataFrame
+    rejects: DataFrame
     rejected_units: DataFrame
-    violation_count: int
+    rejected_count: int
 
 
 @dataclass(frozen=True)
@@ -30,8 +34,8 @@ class Loader:
     """How one feed becomes rows of one keyed table.
 
     `fields` is the declared schema of a body. `stage` turns decoded responses into rows with the
-    table's columns, the fetch order columns and `element_index`. Rows that agree in `unit` load
-    wholly or not at all.
+    table's columns, the fetch order columns and `element_index`. Responses that agree in `unit`
+    load wholly or not at all.
     """
 
     feed: str
@@ -47,11 +51,13 @@ class Loader:
         its unit is left out. Loading the same responses again changes nothing.
         """
         table = warehouse.keyed(self.spec)
-        with cached(self.decode(responses)) as decoded, self.screen(decoded, warehouse) as screened:
-            if strict and screened.violation_count:
-                rejects = self.rejects(warehouse).folder.path
-                raise ValueError(f"Some {self.feed} values break constraints; see {rejects}")
-            table.upsert(screened.accepted)
+        with cached(self.decode(responses)) as decoded:
+            screened = self.screen(decoded)
+            if strict and screened.rejected_count:
+                ledger = self.rejects(warehouse)
+                ledger.add(screened.rejects)
+                raise ValueError(f"Some values break constraints; see {ledger.folder.path}")
+            self.store(screened, table.upsert, warehouse)
         return table.read()
 
     def preview(self, responses: DataFrame) -> DataFrame:
@@ -63,17 +69,30 @@ class Loader:
         decoded = decode(responses, self.fields)
         return decoded.withColumn("body", F.expr("IF(doc IS NULL, body, NULL)"))
 
-    @contextmanager
-    def screen(self, decoded: DataFrame, warehouse: Warehouse) -> Iterator[Screened]:
-        """Validate decoded responses, and record in the rejects whatever cannot load."""
-        staged = self.stage(decoded)
-        with cached(find_violations(staged, self.spec)) as violations:
-            # Counting fills the cache, so Spark knows its size when it plans the joins with it.
-            count = violations.count()
-            units = violations.select(*self.unit).distinct()
-            rejected = join_summary(decoded.where("doc IS NOT NULL"), units, self.unit, "left_semi")
-            self.rejects(warehouse).add(self._reject_rows(decoded, rejected, violations))
-            yield Screened(accept_units(staged, violations, self.spec, self.unit), units, count)
+    def screen(self, decoded: DataFrame) -> Screened:
+        """Validate decoded responses. They are read several times, so cache or write them first."""
+        units, found = Scratch(decoded.sparkSession, "validation").save_and_measure(
+            "units", spoiled_units(self.stage(decoded), self.spec, self.unit), count="count(*)"
+        )
+        documents = decoded.where("failure IS NULL")
+        sound = documents.join(units, list(self.unit), "left_anti")
+        rejected = documents.join(units, list(self.unit), "left_semi")
+        return Screened(
+            accepted=cast_to_table(self.stage(sound), self.spec),
+            rejects=self._reject_rows(decoded.where("failure IS NOT NULL"), rejected),
+            rejected_units=units,
+            rejected_count=found["count"],
+        )
+
+    def store(
+        self, screened: Screened, upsert: Callable[[DataFrame], None], warehouse: Warehouse
+    ) -> None:
+        """Upsert the accepted rows and record the rejects. Either is safe to repeat."""
+        run_together(
+            warehouse.spark,
+            lambda: upsert(screened.accepted),
+            lambda: self.rejects(warehouse).add(screened.rejects),
+        )
 
     def rejects(self, warehouse: Warehouse) -> Ledger:
         """What could not load, each with a `reason` and its `content`.
@@ -84,15 +103,12 @@ class Loader:
         key = ("response_id", "element_index", "column_name")
         return warehouse.ledger(f"rejects/{self.feed}", key)
 
-    def _reject_rows(
-        self, decoded: DataFrame, rejected: DataFrame, violations: DataFrame
-    ) -> DataFrame:
+    def _reject_rows(self, unusable: DataFrame, rejected: DataFrame) -> DataFrame:
         response = ("response_id", "fetched_at")
-        unusable = decoded.where("failure IS NOT NULL")
         responses = unusable.selectExpr(*response, "failure AS reason", "body AS content").union(
             rejected.selectExpr(*response, "'rejected'", "to_json(doc)")
         )
-        values = violations.selectExpr(
+        values = find_violations(self.stage(rejected), self.spec).selectExpr(
             *response,
             "element_index",
             "column_name",

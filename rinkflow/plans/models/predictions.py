@@ -6,7 +6,7 @@ from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.folders import Scratch
 from rinkflow.functions.frames import EARLIER_ROWS
 from rinkflow.functions.hockey import DECIDED_GAME, NET_X, UNBLOCKED_SHOT
-from rinkflow.operators.classifier import ChanceModel, judge_chances
+from rinkflow.operators.classifier import ChanceModel, measure_chances
 from rinkflow.operators.reshape import aggregate, named
 from rinkflow.plans.analytics.players import with_season
 from rinkflow.plans.analytics.shots import attempts_in_context
@@ -102,7 +102,7 @@ def expected_goals_model(
     shots = shots.selectExpr("*", f"season >= {season:d} AS held_out")
     model = ChanceModel.fit(shots.where("NOT held_out"), list(SHOT_FEATURES), "is_goal")
     scored = model.score(shots, "goal_chance")
-    held_out = judge_chances(scored.where("held_out"), "goal_chance", "is_goal")
+    held_out = measure_chances(scored.where("held_out"), "goal_chance", "is_goal")
     Warehouse(spark, output_dir).models("expected_goals").save(model, held_out)
     return scored.select("game_id", "event_id", "held_out", "is_goal", "goal_chance")
 
@@ -121,6 +121,6 @@ def game_winner_model(
     history = games.where(f"season < {season:d} AND home_won IS NOT NULL")
     model = ChanceModel.fit(history, GAME_FEATURES, "home_won")
     scored = model.score(games.where(f"season = {season:d}"), "home_chance")
-    held_out = judge_chances(scored, "home_chance", "home_won")
+    held_out = measure_chances(scored, "home_chance", "home_won")
     Warehouse(spark, output_dir).models("game_winner").save(model, held_out)
     return scored.select("game_id", "home_won", "home_chance")

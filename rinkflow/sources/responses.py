@@ -1,6 +1,7 @@
 """Turning landed responses into typed documents."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -49,3 +50,10 @@ def delivered_once(responses: DataFrame) -> DataFrame:
     """Drop repeated deliveries. Apply it where the rows are smallest, as it shuffles them."""
     identity = [name for name in ("source_table", "response_id") if name in responses.columns]
     return responses.dropDuplicates(identity)
+
+
+def fetched_since(responses: DataFrame, first_day: date | None) -> DataFrame:
+    """The responses of the days from `first_day` on, or all of them for None."""
+    if first_day is None:
+        return responses
+    return responses.where(f"fetched_at >= TIMESTAMP_NTZ '{first_day:%Y-%m-%d}'")

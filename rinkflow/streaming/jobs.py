@@ -1,4 +1,8 @@
-"""Jobs that each take in the files landed in `data_dir` since they last ran on `output_dir`."""
+"""Jobs that each take in the files landed in `data_dir` since they last ran on `output_dir`.
+
+A play or shift response is taken in only if its game counts as completed at that moment, so bring
+the games table up to date first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""Fitted models, kept with what is needed to use and to judge them."""
+"""Fitted models, kept with what is needed to use them and with how well they did."""
 
 import logging
 from typing import Any

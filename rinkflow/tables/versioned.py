@@ -11,7 +11,7 @@ from rinkflow.folders import Folder
 from rinkflow.specs import Field, Layout
 
 # A partition is shuffled in this many parts, so that several tasks can write even a single one.
-WRITE_LANES = 32
+WRITE_LANES = 64
 
 
 class VersionedTable:

@@ -21,7 +21,7 @@ from rinkflow.plans.models.styles import similar_skaters, skater_style_clusters
 from rinkflow.sources.inputs import read_table, read_tables
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows, run_sql
-from tests.support.tables import game, play, player, shift, values
+from tests.support.tables import day, game, play, player, response, shift, values
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +104,37 @@ def test_assist_ranks_are_the_page_ranks(spark, small_dir):
     assert sum(ranks.values()) == pytest.approx(1, abs=1e-12)
 
 
+def test_assist_ranks_leave_out_shootouts_and_broken_links(spark, tables):
+    def goal(event_id, scorer, first, second, **columns):
+        helpers = {"assist1_player_id": first, "assist2_player_id": second}
+        return play(event_id, "goal", scoring_player_id=scorer, **helpers, **columns)
+
+    shootout = goal(4, 6, 7, 8, period_type="SO")
+    goals = [goal(1, 1, 2, 2), goal(2, 1, 1, 3), goal(3, None, 4, 5), shootout]
+    ranks = assist_network_rank(spark, tables(plays=goals))
+    exact = brute_force.exact_page_rank([(1, 2), (1, 2), (1, 3)])
+    assert dict(values(ranks, "player_id", "influence")) == pytest.approx(exact, rel=1e-3)
+    assert values(ranks, "player_id", "assists") == [(1, 0), (2, 2), (3, 1)]
+
+
+def test_skaters_are_compared_by_their_latest_whole_profile(spark, tables):
+    def detail(player_id, shot_mph, **columns):
+        body = {
+            "topShotSpeed": {"imperial": shot_mph},
+            "skatingSpeed": {"speedMax": {"imperial": 22.1}},
+            "distanceMaxGame": {"imperial": 3},
+            "zoneTimeDetails": {"offensiveZonePctg": 0.4},
+        }
+        return response(body, feed="skater_detail", player_id=player_id, **columns)
+
+    whole = [detail(1, 80), detail(2, 70), detail(2, 90, at=day(3))]
+    left_out = [detail(1, 99, http_status=500), detail(3, 85), detail(3, None, at=day(3))]
+    data_dir = tables(raw_tracking=whole + left_out)
+    assert_same_rows(similar_skaters(spark, data_dir).collect(), [(1, 1, 2, 2.0), (2, 1, 1, 2.0)])
+    styles = skater_style_clusters(spark, data_dir)
+    assert values(styles, "style_id", "distance") == [(0, 0), (1, 0)]
+
+
 def test_linemates_add_up_over_teams_and_exclude_goalies(spark, tables):
     shifts = [shift(each, end="05:00", team_id=team) for each in (1, 2, 3) for team in (7, 8)]
     goalie = player(3, position_code="G")

@@ -5,8 +5,12 @@ import re
 import pytest
 
 from rinkflow.jobs import JOBS, JOB_GROUPS
+from rinkflow.operators.constraints import find_violations
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate
+from rinkflow.plans.ingest.plays import PLAY_LOADER
+from rinkflow.sources.inputs import read_table
+from rinkflow.specs import PLAYS
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
 
@@ -49,6 +53,12 @@ def test_lookups_push_filters_and_columns_into_the_scan(spark, tiny_dir, capsys)
     assert "hitting_player_id" not in by_type
 
 
+def test_constraint_checks_leave_the_optimiser_little_to_derive(spark, tiny_dir):
+    staged = PLAY_LOADER.preview(read_table(spark, tiny_dir, "raw_plays"))
+    optimised = find_violations(staged, PLAYS)._jdf.queryExecution().optimizedPlan()
+    assert optimised.constraints().size() < 50
+
+
 def test_archive_index_reads_no_bodies(spark, tiny_dir, capsys):
     assert "body:string" not in formatted_plan(JOBS["archive_responses"](spark, tiny_dir), capsys)
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rinkflow.folders import Folder, Scratch, new_shared_folder
+from rinkflow.plans.derived.boxscores import boxscore_goalies
 from rinkflow.plans.derived.skater_tracking import load_skater_stats
 from rinkflow.plans.ingest.migrate import migrate_table
 from rinkflow.plans.ingest.publish import publish_season_tables, read_published
@@ -66,6 +67,12 @@ def test_unwritten_table_cannot_be_read(warehouse):
         warehouse.table("nothing").read()
 
 
+def test_last_note_is_found(warehouse):
+    for number in range(10):
+        assert warehouse.folder.last_note_number() == number
+        warehouse.folder.write_note(number + 1, {})
+
+
 def test_note_is_never_overwritten(warehouse):
     warehouse.folder.write_note(1, {"by": "first"})
     with pytest.raises(FileExistsError):
@@ -168,6 +175,20 @@ def test_tracking_load_since_a_day_keeps_the_earlier_days(spark, tables, output_
     assert values(stats, "day(snapshot_date)", "goals") == [(2, 1), (3, 9)]
 
 
+def test_boxscore_load_since_a_day_redoes_only_the_games_fetched_since(spark, tables, output_dir):
+    def boxscore(game_id, player_ids, at):
+        home = {"goalies": [{"playerId": each} for each in player_ids]}
+        return response({"playerByGameStats": {"homeTeam": home}}, game_id=game_id, at=at)
+
+    first = [boxscore(game_id, [1, 2], day(2)) for game_id in (1, 2, 2025020001)]
+    data_dir = tables(raw_boxscores=first)
+    boxscore_goalies(spark, data_dir, output_dir)
+    later = [boxscore(1, [3], day(3)), boxscore(2, [4], day(5)), boxscore(2025020001, [], day(5))]
+    tables(raw_boxscores=later)
+    lines = boxscore_goalies(spark, data_dir, output_dir, since=date(2026, 3, 4))
+    assert values(lines, "game_id", "player_id") == [(1, 1), (1, 2), (2, 4)]
+
+
 def test_scratch_removes_only_what_it_has_superseded(spark):
     scratch = Scratch(spark, "test")
     kept = scratch.save("kept", spark.range(2))
