@@ -30,22 +30,22 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         return file_system.exists(path)
 
     def create(self) -> None:
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         file_system.mkdirs(path)
 
     def address(self) -> tuple[str, str]:
         """The file system, as `scheme://host`, and the folder's absolute path on it."""
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         uri = file_system.makeQualified(path).toUri()
         return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
 
     def names(self) -> list[str]:
         """The names directly inside the folder, without hidden and temporary ones."""
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -64,7 +64,7 @@ class Folder:
 
     def read_note(self, name: object) -> Any:
         """The content of a note, or None if it has not been written."""
-        file_system, path = (self / f"{name}.json")._locate()
+        file_system, path = (self / f"{name}.json").locate()
         if not file_system.exists(path):
             return None
         stream = file_system.open(path)
@@ -75,8 +75,8 @@ class Folder:
 
     def write_note(self, name: object, content: Any) -> None:
         """Write a new note. Raises FileExistsError if another writer has taken the name."""
-        file_system, draft = (self / f"_{uuid.uuid4().hex}.json")._locate()
-        _, path = (self / f"{name}.json")._locate()
+        file_system, draft = (self / f"_{uuid.uuid4().hex}.json").locate()
+        _, path = (self / f"{name}.json").locate()
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -85,7 +85,8 @@ class Folder:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name}.json was written by another job")
 
-    def _locate(self) -> tuple[Any, Any]:
+    def locate(self) -> tuple[Any, Any]:
+        """The folder's Hadoop `FileSystem` and `Path`."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -121,8 +122,7 @@ class Scratch:
         target = self._folder / f"{name}-{uuid.uuid4().hex}"
         rows.write.parquet(target.path)
         if name in self._saved:
-            file_system, superseded = self._saved[name]._locate()
-            file_system.delete(superseded, True)
+            self._discard(name)
         self._saved[name] = target
         return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
@@ -133,3 +133,12 @@ class Scratch:
         observation = Observation()
         aggregates = (F.expr(f"{figure} AS {label}") for label, figure in figures.items())
         return self.save(name, rows.observe(observation, *aggregates)), observation.get
+
+    def keep_only(self, name: str) -> None:
+        """Remove all that this object has saved, except what the job's result is read from."""
+        for other in set(self._saved) - {name}:
+            self._discard(other)
+
+    def _discard(self, name: str) -> None:
+        file_system, own_folder = self._saved.pop(name).locate()
+        file_system.delete(own_folder, True)

@@ -42,8 +42,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     shares = join_summary(pairs, sources, ["source"]).selectExpr(
         "source", "target", f"{damping}d * links / links_out AS share"
     )
-    # A link from each node to itself carries its own figures through a step, which so refers to
-    # the step before only once.
+    # A link from each node to itself carries the node's own figures along. A step then reads the
+    # step before only once, and a plan of several steps stays small.
     loops = nodes.selectExpr("node AS source", "node AS target", "0d AS share", "links_in")
     flows = scratch.save("flows", shares.unionByName(loops, allowMissingColumns=True))
 
@@ -61,6 +61,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
             "scores", scores, total="sum(score)", change="max(score - score_before)"
         )
         if (measured["change"] or 0) < tolerance:
+            scratch.keep_only("scores")
             rank = f"score / {measured['total'] or 1.0!r}d AS rank"
             return scores.selectExpr("target AS node", "links_in", rank)
 
@@ -91,6 +92,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", "degree", "coalesce(final_name, name) AS name"
         )
     nodes = scratch.save("nodes", nodes)
+    scratch.keep_only("nodes")
     components = aggregate(nodes, ["name"], component="min(node)", size="count(*)")
     return join_summary(nodes, components, ["name"]).drop("name")
 

@@ -3,6 +3,9 @@
 This is the conjugate gradient method with a diagonal preconditioner, in the form of Chronopoulos
 and Gear (1989), which needs one pass over the data per step. Vectors are DataFrames with one row
 per unknown; only a few dot products ever leave the executors.
+
+In the usual notation, the state's `solution`, `residual` and `direction` are x, r and p, `image` is
+A p, and `product` is A times the preconditioned residual. `step` is alpha and `carry` is beta.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +18,9 @@ from rinkflow.operators.reshape import aggregate
 
 MAX_STEPS = 1000
 
+# The name under which the state, and so in the end the solution, is saved.
+SOLVER_STATE = "solver"
+
 # The vectors that the next residual is a combination of, so that its length is known a pass early.
 _PARTS = ("residual", "product", "image")
 _PAIRS = list(combinations_with_replacement(_PARTS, 2))
@@ -51,7 +57,7 @@ def solve(
         joined = state.join(sums, list(key)).selectExpr(
             *state.columns, "total + own_weight * residual / diagonal AS product"
         )
-        state, dot = scratch.save_and_measure("solver", joined, **_DOT_PRODUCTS)
+        state, dot = scratch.save_and_measure(SOLVER_STATE, joined, **_DOT_PRODUCTS)
         progress, curvature = dot["progress"], dot["curvature"]
         if not progress:
             return state.selectExpr(*given, "solution")

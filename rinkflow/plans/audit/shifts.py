@@ -36,6 +36,7 @@ def shift_problems(shifts: DataFrame) -> DataFrame:
         "end_second > overlaps_after AS overlapped",
     )
     suspects = scratch.save("suspects", suspects.where("crowded OR clock_problem IS NOT NULL"))
+    scratch.keep_only("suspects")
 
     interval = [*start, "end_second"]
     originals = aggregate(suspects.where("crowded"), interval, original_id="min(shift_id)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.folders import Scratch
 from rinkflow.functions.hockey import FIVE_ON_FIVE
-from rinkflow.operators.linear import solve
+from rinkflow.operators.linear import SOLVER_STATE, solve
 from rinkflow.operators.reshape import aggregate, unnest
 from rinkflow.plans.analytics.on_ice import attempt_lineups
 from rinkflow.plans.analytics.teams import team_results
@@ -49,8 +49,10 @@ def rate_teams(games: DataFrame) -> DataFrame:
             squared_target="sum(target * target)",
         )
         if (found["error"] or 0) < RATING_TOLERANCE:
+            scratch.keep_only("teams")
             return teams.selectExpr(*TEAM, "games_played", "wins", "exp(strength) AS rating")
 
+        # The next step corrects this one, so a rough solution will do.
         limit = 1e-3 * found["squared_target"]
         terms = partial(_opponent_terms, meetings)
         solved = solve(teams, TEAM, terms, lambda residual, _: residual <= limit, scratch)
@@ -109,6 +111,7 @@ def rate_players(lineups: DataFrame, penalty: float = IMPACT_PENALTY) -> DataFra
     )
 
     def is_close_enough(squared_residual: float, gain: float) -> bool:
+        # The loss is now the number of attempts less `gain`, and at most this above the least.
         greatest_excess = squared_residual / penalty
         return greatest_excess <= LOSS_TOLERANCE * (found["attempts"] - gain - greatest_excess)
 
@@ -132,6 +135,7 @@ def rate_players(lineups: DataFrame, penalty: float = IMPACT_PENALTY) -> DataFra
         players = scratch.save("players", equations)
         terms = partial(_matchup_terms, appearances)
         solved = solve(players, ["player_id"], terms, is_close_enough, scratch)
+    scratch.keep_only(SOLVER_STATE)
     return solved.selectExpr("player_id", "attempts_for", "attempts_against", "solution AS impact")
 
 

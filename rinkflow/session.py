@@ -15,8 +15,8 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, and the forty columns of a play generate some.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Fusing the steps over a play's forty columns gives methods that the JVM is slow to compile.
+    "spark.sql.codegen.maxFields": "32",
     # A megabyte of Parquet holds some fifteen of JSON, which is well worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
     # A response body can exceed a megabyte, so the usual batch of 4096 rows is too large.

@@ -6,6 +6,12 @@ from dataclasses import dataclass
 # A prime keeps ids that differ by a power of ten, as seasons do, in different blocks.
 MAX_ID_BLOCKS = 1021
 
+# Narrower blocks make an upsert rewrite less, and a table have more files. A table that has been
+# written must be rebuilt if its width changes.
+GAME_IDS_PER_BLOCK = 1_000_000
+PLAYER_IDS_PER_BLOCK = 1_000_000
+SHIFT_IDS_PER_BLOCK = 100_000_000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -45,7 +51,7 @@ def id_blocks(column: str, width: int, sort_by: tuple[str, ...]) -> Layout:
 
 def game_blocks(sort_by: tuple[str, ...]) -> Layout:
     """The layout of tables keyed by game. A game has the same block in all of them."""
-    return id_blocks("game_id", 1_000_000, sort_by)
+    return id_blocks("game_id", GAME_IDS_PER_BLOCK, sort_by)
 
 
 AUDIT_FIELDS = (Field("created_at", "timestamp_ntz"), Field("updated_at", "timestamp_ntz"))
@@ -134,7 +140,7 @@ PLAYERS = TableSpec(
     ),
     key=("player_id",),
     write_order=_RUN,
-    layout=Layout(sort_by=("team", "position_code")),
+    layout=id_blocks("player_id", PLAYER_IDS_PER_BLOCK, sort_by=("team", "position_code")),
 )
 
 PLAYS = TableSpec(
@@ -205,7 +211,7 @@ SHIFTS = TableSpec(
     ),
     key=("shift_id",),
     write_order=_ELEMENT,
-    layout=id_blocks("shift_id", 100_000_000, sort_by=("game_id", "period_number")),
+    layout=id_blocks("shift_id", SHIFT_IDS_PER_BLOCK, sort_by=("game_id", "period_number")),
 )
 
 CORE_TABLES = (GAMES, PLAYERS, PLAYS, SHIFTS)

@@ -1,6 +1,7 @@
 """The row-level rules, case by case. Each case is its inputs followed by the expected value."""
 
 import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -192,6 +193,27 @@ def test_only_a_strict_json_object_is_a_document(check, parsed):
     check(f"{parsed} IS NOT NULL", "body string", cases)
 
 
+def is_strict_object(text):
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+@pytest.mark.parametrize("parsed", [documents.json_object, documents.json_members])
+def test_random_typing_errors_are_caught_as_by_a_strict_parser(check, parsed):
+    chance = random.Random(1)
+    sound = json.dumps({"a": [{"b": -1.5, "c": None}, {}], "d": {"e": [True, 'é"']}, "f": 10})
+    cases = []
+    for _ in range(3000):
+        text = sound
+        for _ in range(chance.randint(1, 3)):
+            at, typed = chance.randint(0, len(text)), chance.choice(["", *'{}[]",:\\ \n0e-'])
+            text = text[:at] + typed + text[at + chance.choice([0, 1, 1, 9]) :]
+        cases.append((text, is_strict_object(text)))
+    check(f"{parsed('body')} IS NOT NULL", "body string", cases)
+
+
 def test_json_type_follows_how_a_number_is_written(check):
     cases = [
         ("1", "integer"),

@@ -1,10 +1,13 @@
 """Worked examples of the reports, audits and derived tables, small enough to check by hand."""
 
+import random
 from datetime import date
 
 import pytest
 
 from rinkflow import jobs
+from rinkflow.definitions import sql_definition
+from tests.support.comparison import assert_matches_sql
 from tests.support.tables import (
     day,
     game,
@@ -82,6 +85,36 @@ def test_shift_anomalies(spark, line_change):
     ]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "player_ice_time",
+        "shared_ice_time",
+        "lineup_stints",
+        "players_on_ice",
+        "on_ice_shot_share",
+        "shift_anomalies",
+    ],
+)
+def test_tangled_shifts_agree_with_counting_every_second(spark, tables, name):
+    chance = random.Random(1)
+
+    def clock(earliest):
+        # Most readings fall on or next to the borders between slots.
+        second = max(0, earliest + 30 * chance.randint(0, 7) + chance.choice([-1, 0, 0, 1]))
+        return f"{second // 60}:{second % 60:02}"
+
+    shifts, shots = [], []
+    for number in range(400):
+        earliest, team = 90 * chance.randint(0, 60), chance.choice([7, 7, 8, 9, None])
+        shifts.append(shift(chance.randint(8, 12), clock(earliest), clock(earliest), team_id=team))
+        shot = {"time_in_period": clock(earliest), "event_owner_team_id": team}
+        outcome = chance.choice(["goal", "missed-shot"])
+        shots.append(play(number, outcome, situation_code="1551", **shot))
+    data_dir = tables(shifts=shifts, plays=shots)
+    assert_matches_sql(jobs.JOBS[name](spark, data_dir), sql_definition(name), data_dir)
+
+
 def test_tied_teams_share_a_rank(spark, tables):
     undecided = game(3, away_score=1)
     games = [game(1, overtime=True), game(2, home_team="CCC", away_team="DDD"), undecided]

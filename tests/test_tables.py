@@ -197,6 +197,10 @@ def test_scratch_removes_only_what_it_has_superseded(spark):
     assert (found, values(second, "id"), values(kept, "id")) == ({"total": 3}, [1, 2], [0, 1])
     assert not any(Folder(spark, file).exists() for file in first.inputFiles())
 
+    scratch.keep_only("kept")
+    assert not any(Folder(spark, file).exists() for file in second.inputFiles())
+    assert values(kept, "id") == [0, 1]
+
 
 def test_shared_folders_lie_under_the_checkpoint_folder(spark):
     folder = new_shared_folder(spark, "test")
