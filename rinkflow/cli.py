@@ -31,6 +31,7 @@ OPTION_TYPES: dict[Any, dict[str, Any]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with its docstring as help and its parameters as options."""
     parser = argparse.ArgumentParser(prog="rinkflow", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -55,6 +56,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")

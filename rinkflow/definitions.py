@@ -13,6 +13,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def defined_names() -> list[str]:
+    """The names of all definitions: jobs, and the steps that several of them share."""
     return sorted(_FILES)
 
 

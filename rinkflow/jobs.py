@@ -54,13 +54,8 @@ from rinkflow.plans.landing.archive import (
     quarantine_failed_responses,
     read_saved_documents,
 )
-from rinkflow.plans.landing.requests import (
-    build_requests,
-    build_sample_requests,
-    fetch_and_load_season,
-    fetch_live_feeds,
-    fetch_responses,
-)
+from rinkflow.plans.landing.fetching import fetch_and_load_season, fetch_live_feeds, fetch_responses
+from rinkflow.plans.landing.requests import build_requests, build_sample_requests
 from rinkflow.plans.lookups.events import (
     plays_by_game_type,
     plays_by_player,
@@ -90,8 +85,8 @@ JOB_GROUPS = {
         archive_responses,
         read_saved_documents,
         quarantine_failed_responses,
-        build_sample_requests,
         fetch_and_load_season,
+        build_sample_requests,
     ),
     "Loading the core tables": (
         load_games,

@@ -84,6 +84,7 @@ def _squares(centres: np.ndarray) -> str:
 
 
 def _starting_centres(scaled: Standardised, clusters: int) -> np.ndarray:
+    """The best centres for a sample of about twice `SAMPLE_POINTS`, however many points exist."""
     dimensions = len(scaled.means)
     if not scaled.count:
         return np.zeros((1, dimensions))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from rinkflow.folders import Scratch
 from rinkflow.operators.joins import join_summary
-from rinkflow.operators.reshape import aggregate, fan_out
+from rinkflow.operators.reshape import aggregate, fan_out, union_all
 
 # Steps that are planned as one query before the lineage is cut.
 STEPS_PER_PASS = 8
@@ -32,21 +32,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     """
     scratch = Scratch(links.sparkSession, "page-rank")
     pairs = scratch.save("pairs", aggregate(links, ["source", "target"], links="count(*)"))
-    nodes = aggregate(
-        both_ways(pairs),
-        ["node"],
-        links_in="sum(IF(inward, links, 0))",
-        links_out="sum(IF(inward, 0, links))",
-    )
-    sources = nodes.selectExpr("node AS source", "links_out")
-    shares = join_summary(pairs, sources, ["source"]).selectExpr(
-        "source", "target", f"{damping}d * links / links_out AS share"
-    )
-    # A link from each node to itself carries the node's own figures along. A step then reads the
-    # step before only once, and a plan of several steps stays small.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0d AS share", "links_in")
-    flows = scratch.save("flows", shares.unionByName(loops, allowMissingColumns=True))
-
+    flows = scratch.save("flows", _flows(pairs, damping))
     scores = flows.where("links_in IS NOT NULL").selectExpr("target", "1d AS score")
     while True:
         for _ in range(STEPS_PER_PASS):
@@ -66,6 +52,26 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
             return scores.selectExpr("target AS node", "links_in", rank)
 
 
+def _flows(pairs: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that each source passes to each target, and a loop for each node.
+
+    A loop passes on nothing, but carries the node's own figures along. A step then reads the step
+    before only once, and a plan of several steps stays small.
+    """
+    nodes = aggregate(
+        both_ways(pairs),
+        ["node"],
+        links_in="sum(IF(inward, links, 0))",
+        links_out="sum(IF(inward, 0, links))",
+    )
+    sources = nodes.selectExpr("node AS source", "links_out")
+    shares = join_summary(pairs, sources, ["source"]).selectExpr(
+        "source", "target", f"{damping}d * links / links_out AS share"
+    )
+    loops = nodes.selectExpr("node AS source", "node AS target", "0d AS share", "links_in")
+    return union_all([shares, loops])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with its `degree`, the least node of its `component`, and the component's `size`.
 

@@ -64,16 +64,7 @@ def solve(
 
         carry = progress / last_progress if last_progress else 0.0
         step = progress / (curvature - carry * progress / last_step if carry else curvature)
-        direction = f"(residual / diagonal + {carry!r}d * direction)"
-        image = f"(product + {carry!r}d * image)"
-        state = state.selectExpr(
-            *given,
-            f"solution + {step!r}d * {direction} AS solution",
-            f"residual - {step!r}d * {image} AS residual",
-            f"{direction} AS direction",
-            f"{image} AS image",
-        )
-
+        state = _advance(state, given, step, carry)
         gain += step * progress
         weights = dict(zip(_PARTS, (1.0, -step, -step * carry)))
         if is_close_enough(_squared_length(weights, dot), gain):
@@ -82,6 +73,19 @@ def solve(
     raise RuntimeError(f"The equations were not solved in {MAX_STEPS} steps")
 
 
+def _advance(state: DataFrame, given: list[str], step: float, carry: float) -> DataFrame:
+    """Turn the direction towards the residual, and move the solution along it."""
+    direction = f"(residual / diagonal + {carry!r}d * direction)"
+    image = f"(product + {carry!r}d * image)"
+    return state.selectExpr(
+        *given,
+        f"solution + {step!r}d * {direction} AS solution",
+        f"residual - {step!r}d * {image} AS residual",
+        f"{direction} AS direction",
+        f"{image} AS image",
+    )
+
+
 def _squared_length(weights: dict[str, float], dot: dict[str, float]) -> float:
     return sum(
         weights[left] * weights[right] * dot[f"{left}_{right}"] * (1 if left == right else 2)

@@ -78,37 +78,31 @@ def _closest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.nda
     return np.concatenate(indexes), np.concatenate(distances)
 
 
-def nearest_neighbours(points: DataFrame, count: int, cell_points: int = CELL_POINTS) -> DataFrame:
-    """The `count` closest others of each `id`, by Euclidean distance between arrays of `features`.
+@dataclass(frozen=True)
+class Search:
+    """What the tasks do with one cell's points to find the `wanted` closest to each place."""
 
-    The columns are `id`, `rank` from 1, `neighbour_id` and `distance`; the lesser id wins a tie.
-    Points that coincide search once for all, and only as many of them as could be in any result
-    are searched for, so a crowd in one place costs no more than a few points.
-    """
-    wanted = count + 1
-    candidates, measured = Scratch(points.sparkSession, "neighbours").save_and_measure(
-        "candidates",
-        top_per_key(points.select("id", "features"), ["features"], ["id"], wanted, "copy"),
-        places="count_if(copy = 1)",
-    )
-    cells = _fit_cells(candidates.where("copy = 1"), measured["places"], cell_points)
+    cells: Cells
+    wanted: int
 
-    @F.pandas_udf("bigint")
-    def own_cell(features: pd.Series) -> pd.Series:
-        return pd.Series(cells.within(np.stack(features), np.zeros(len(features)))[1])
+    def own_cell(self, features: pd.Series) -> pd.Series:
+        """The cell that each point lies in."""
+        return pd.Series(self.cells.within(np.stack(features), np.zeros(len(features)))[1])
 
-    def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
+    def plan_visits(self, cell: pd.DataFrame) -> pd.DataFrame:
+        """The cells that each place must visit, and the radius within which it has to look."""
         places = cell.loc[cell["copy"] == 1, "features"].to_numpy()
-        distances = _closest(np.stack(places), np.stack(cell["features"]), wanted)[1]
-        radii = distances[:, -1] + (SLACK if len(cell) >= wanted else np.inf)
-        rows, reached = cells.within(np.stack(places), radii)
+        distances = _closest(np.stack(places), np.stack(cell["features"]), self.wanted)[1]
+        radii = distances[:, -1] + (SLACK if len(cell) >= self.wanted else np.inf)
+        rows, reached = self.cells.within(np.stack(places), radii)
         return pd.DataFrame({"cell": reached, "features": places[rows], "radius": radii[rows]})
 
-    def search(visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+    def visit(self, visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        """The cell's closest points within the radius of each visitor."""
         if visitors.empty or cell.empty:
             return pd.DataFrame()
         cell, places = cell.sort_values("id"), visitors["features"].to_numpy()
-        indexes, distances = _closest(np.stack(places), np.stack(cell["features"]), wanted)
+        indexes, distances = _closest(np.stack(places), np.stack(cell["features"]), self.wanted)
         found = np.nonzero(distances <= visitors[["radius"]].to_numpy())
         return pd.DataFrame(
             {
@@ -118,12 +112,30 @@ def nearest_neighbours(points: DataFrame, count: int, cell_points: int = CELL_PO
             }
         )
 
+
+def nearest_neighbours(points: DataFrame, count: int, cell_points: int = CELL_POINTS) -> DataFrame:
+    """The `count` closest others of each `id`, by Euclidean distance between arrays of `features`.
+
+    The columns are `id`, `rank` from 1, `neighbour_id` and `distance`; the lesser id wins a tie.
+    Points that coincide search once for all, and only as many of them as could be in any result
+    are searched for, so a crowd in one place costs no more than a few points.
+    """
+    wanted = count + 1
+    candidates, measured = Scratch(points.sparkSession, "neighbours").save_and_measure(
+        "candidates",
+        top_per_key(points.select("id", "features"), ["features"], ["id"], wanted, "copy"),
+        places="count_if(copy = 1)",
+    )
+    cells = _fit_cells(candidates.where("copy = 1"), measured["places"], cell_points)
+    search = Search(cells, wanted)
+    own_cell = F.pandas_udf(lambda features: search.own_cell(features), "bigint")
     residents = candidates.withColumn("cell", own_cell("features")).groupBy("cell")
     visits = residents.applyInPandas(
-        plan_visits, "cell bigint, features array<double>, radius double"
+        lambda cell: search.plan_visits(cell), "cell bigint, features array<double>, radius double"
     ).groupBy("cell")
     nearby = visits.cogroup(residents).applyInPandas(
-        search, "features array<double>, neighbour_id bigint, distance double"
+        lambda visitors, cell: search.visit(visitors, cell),
+        "features array<double>, neighbour_id bigint, distance double",
     )
     others = points.join(nearby, "features").where("id != neighbour_id")
     ranked = top_per_key(others, ["id"], ["distance", "neighbour_id"], count, "rank")
@@ -131,6 +143,7 @@ def nearest_neighbours(points: DataFrame, count: int, cell_points: int = CELL_PO
 
 
 def _fit_cells(places: DataFrame, place_count: int, cell_points: int) -> Cells:
+    """Cells of about `cell_points` places each, from a sample whose size `MAX_DEPTH` bounds."""
     depth = min(math.ceil(math.log2(max(place_count / cell_points, 1))), MAX_DEPTH)
     if not depth:
         return Cells.fit(np.empty((0, 0)), depth)

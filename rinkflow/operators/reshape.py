@@ -1,6 +1,7 @@
 """Selecting, aggregating and unnesting with named SQL expressions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def aggregate(rows: DataFrame, by: Sequence[str], **figures: str) -> DataFrame:
     return rows.groupBy(*by).agg(*map(F.expr, named(figures)))
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name. A column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def unnest(rows: DataFrame, array: str, element: str, index: str = "element_index") -> DataFrame:
     """One row per array element, with its position from 0. An absent array gives no rows."""
     return rows.selectExpr("*", f"posexplode({array}) AS ({index}, {element})")

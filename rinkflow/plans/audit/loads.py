@@ -1,7 +1,5 @@
 """Reports on the play and shift loads."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.folders import Scratch
 from rinkflow.functions.documents import element_count
 from rinkflow.operators.constraints import breaks_constraints, find_violations
-from rinkflow.operators.reshape import aggregate, fan_out
+from rinkflow.operators.reshape import aggregate, fan_out, union_all
 from rinkflow.plans.ingest.loader import Loader
 from rinkflow.plans.ingest.plays import PLAY_LOADER
 from rinkflow.plans.ingest.shifts import SHIFT_LOADER
@@ -77,7 +75,7 @@ def constraint_violations(
                 "violation",
             )
         )
-    report = reduce(DataFrame.unionByName, reports).distinct()
+    report = union_all(reports).distinct()
     return Warehouse(spark, output_dir).publish("rejects/constraint_violations", report)
 
 
@@ -118,4 +116,4 @@ def pending_games(spark: SparkSession, data_dir: str, season: int = CURRENT_SEAS
                 "game_id", f"'{table}' AS table_name", "responses", "last_fetched_at", "next_step"
             )
         )
-    return reduce(DataFrame.unionByName, reports)
+    return union_all(reports)

@@ -1,10 +1,9 @@
 """Samples and counts of what the responses hold."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.functions.documents import element_count
+from rinkflow.operators.reshape import union_all
 from rinkflow.plans.ingest.players import roster_fields
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_feed
@@ -105,7 +104,7 @@ def count_elements(spark: SparkSession, data_dir: str) -> DataFrame:
         array_lengths(read_feed(spark, data_dir, feed), array)
         for feed, array in COUNTED_ARRAYS.items()
     )
-    return reduce(DataFrame.unionByName, counts)
+    return union_all(counts)
 
 
 @job
@@ -115,7 +114,7 @@ def sample_first_elements(spark: SparkSession, data_dir: str) -> DataFrame:
         first_ids(read_feed(spark, data_dir, feed), arrays, fallback)
         for feed, (arrays, fallback) in FIRST_ELEMENTS.items()
     )
-    return reduce(DataFrame.unionByName, samples)
+    return union_all(samples)
 
 
 @job

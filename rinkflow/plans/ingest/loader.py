@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkflow.folders import Scratch
 from rinkflow.operators.constraints import cast_to_table, find_violations, spoiled_units
+from rinkflow.operators.reshape import union_all
 from rinkflow.session import cached, run_together
 from rinkflow.sources.responses import decode, usable_documents
 from rinkflow.specs import TableSpec
@@ -115,4 +116,4 @@ class Loader:
             "violation AS reason",
             f"to_json(struct({', '.join(self.spec.data_columns)})) AS content",
         )
-        return values.unionByName(responses, allowMissingColumns=True)
+        return union_all([values, responses])

@@ -1,10 +1,10 @@
 """Copies of the core tables that are laid out for readers, by season and game."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkflow.operators.reshape import aggregate
+from rinkflow.operators.reshape import aggregate, union_all
 from rinkflow.session import job, run_together
 from rinkflow.sources.inputs import read_table
 from rinkflow.specs import Layout
@@ -54,7 +54,7 @@ def publish_season_tables(
 
     tables = run_together(spark, *(partial(publish, name) for name in SEASON_LAYOUTS))
     return aggregate(
-        reduce(DataFrame.unionByName, tables),
+        union_all(tables),
         ["table_name", "season"],
         row_count="count(*)",
         game_count="count(DISTINCT game_id)",

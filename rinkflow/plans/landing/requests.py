@@ -1,18 +1,16 @@
-"""Listing the requests of a refresh and fetching them."""
+"""Listing what to ask of the feeds."""
 
-import logging
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from threading import Lock
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.defaults import CURRENT_SEASON, ODDS_PARTNER, REQUEST_DATE
-from rinkflow.operators.reshape import fan_out
+from rinkflow.operators.reshape import fan_out, union_all
 from rinkflow.plans.explore.samples import sample_first_elements, sample_roster_players
-from rinkflow.plans.ingest.season import Refresh
-from rinkflow.plans.ingest.work_list import completed_games
+from rinkflow.plans.ingest.work_list import work_list
 from rinkflow.session import job
 from rinkflow.sources.feeds import (
     FEEDS,
@@ -23,18 +21,7 @@ from rinkflow.sources.feeds import (
     TEAM_FEEDS,
     requests_for,
 )
-from rinkflow.sources.fetch import MAX_IN_FLIGHT, HttpTransport, ReplayTransport, Transport, fetch
-from rinkflow.sources.inputs import read_responses, read_table
-from rinkflow.sources.responses import decode
-from rinkflow.warehouse import Warehouse
-
-logger = logging.getLogger(__name__)
-
-CORE_FEEDS = ("club_schedule", "roster", "play_by_play", "shift_chart")
-
-# The session setting with the address of the web service. With `.<feed>` appended, it holds the
-# address pattern of a feed that is served elsewhere.
-SERVICE_URL_SETTING = "spark.rinkflow.service.url"
+from rinkflow.sources.inputs import read_table
 
 
 def team_requests(clubs: DataFrame, season: int) -> DataFrame:
@@ -66,23 +53,28 @@ def _keyed_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.selectExpr(f"string({key}) AS request_key", "0 AS request_rank", key)
 
 
-def _combined(*requests: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), requests)
-
-
-def service_transport(spark: SparkSession, base_url: str | None = None) -> HttpTransport:
-    """The transport to the web service at `base_url`, or at the address that the session names."""
-    base_url = base_url or spark.conf.get(SERVICE_URL_SETTING, None)
-    if not base_url:
-        logger.warning("%s is not set; requests will be recorded as failed", SERVICE_URL_SETTING)
-    patterns = {feed: spark.conf.get(f"{SERVICE_URL_SETTING}.{feed}", None) for feed in FEEDS}
-    return HttpTransport(base_url, {feed: url for feed, url in patterns.items() if url})
-
-
-def recorded_transport(spark: SparkSession, data_dir: str) -> ReplayTransport:
-    """The transport that replays the core feeds' responses in `data_dir`."""
-    tables = [FEEDS[feed].table for feed in CORE_FEEDS]
-    return ReplayTransport(read_responses(spark, data_dir, tables))
+def refresh_requests(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[str],
+    season: int,
+    request_date: date,
+    partner: int,
+) -> DataFrame:
+    """The requests for some feeds. Only the tables that hold their keys are read."""
+    if not feeds or not set(feeds) <= set(FEEDS):
+        raise ValueError(f"Choose feeds from: {', '.join(FEEDS)}")
+    table = partial(read_table, spark, data_dir)
+    builders = {
+        TEAM_FEEDS: lambda: team_requests(table("clubs"), season),
+        GAME_FEEDS: lambda: game_requests(work_list(table("games"), season)),
+        SKATER_FEEDS + GOALIE_FEEDS: lambda: player_requests(table("players")),
+        LEAGUE_FEEDS: lambda: league_requests(table("clubs"), request_date, partner),
+    }
+    needed = [
+        build() for group, build in builders.items() if any(feed.name in feeds for feed in group)
+    ]
+    return union_all(needed).where(F.col("feed").isin(*feeds))
 
 
 @job
@@ -94,13 +86,7 @@ def build_requests(
     partner: int = ODDS_PARTNER,
 ) -> DataFrame:
     """List the requests of a full refresh, for all thirteen feeds."""
-    clubs = read_table(spark, data_dir, "clubs")
-    requests = _combined(
-        team_requests(clubs, season),
-        game_requests(completed_games(spark, data_dir, season)),
-        player_requests(read_table(spark, data_dir, "players")),
-        league_requests(clubs, request_date, partner),
-    )
+    requests = refresh_requests(spark, data_dir, list(FEEDS), season, request_date, partner)
     return requests.select("feed", "request_key", "request_path")
 
 
@@ -118,92 +104,6 @@ def build_sample_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         {"player_id": "skater_id", "position_code": "NULL"},
         {"player_id": "goalie_id", "position_code": "'G'"},
     )
-    requests = _combined(
-        game_requests(first_games.withColumnRenamed("sample_id", "game_id")),
-        player_requests(picks.where("player_id IS NOT NULL")),
-    )
+    for_games = game_requests(first_games.withColumnRenamed("sample_id", "game_id"))
+    requests = union_all([for_games, player_requests(picks.where("player_id IS NOT NULL"))])
     return requests.select("feed", "request_key", "request_path").distinct()
-
-
-@job
-def fetch_responses(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    season: int = CURRENT_SEASON,
-    max_in_flight: int = MAX_IN_FLIGHT,
-    transport: Transport | None = None,
-) -> DataFrame:
-    """Fetch and land a season's schedules, rosters, plays and shifts, and report on each request.
-
-    A request that fails or takes over 15 seconds is recorded as such, and the others go on. By
-    default the responses in `data_dir` are replayed, which rehearses a refresh without a network.
-    """
-    requests = _combined(
-        team_requests(read_table(spark, data_dir, "clubs"), season),
-        game_requests(completed_games(spark, data_dir, season)),
-    ).where(F.col("feed").isin(*CORE_FEEDS))
-    landing = Warehouse(spark, output_dir).landing
-    transport = transport or recorded_transport(spark, data_dir)
-    return decode(fetch(requests, transport, landing, max_in_flight)).selectExpr(
-        "feed",
-        "request_key",
-        "request_path",
-        "http_status",
-        "fetch_error",
-        "sha2(body, 256) AS body_sha256",
-        "doc IS NOT NULL AS usable",
-    )
-
-
-@job
-def fetch_live_feeds(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    season: int = CURRENT_SEASON,
-    max_in_flight: int = MAX_IN_FLIGHT,
-    base_url: str | None = None,
-) -> DataFrame:
-    """Fetch and land a season's schedules, rosters, plays and shifts from the league's web service.
-
-    The address is `base_url` or the session's `spark.rinkflow.service.url`; none is built in. The
-    report is that of `fetch_responses`.
-    """
-    transport = service_transport(spark, base_url)
-    return fetch_responses(spark, data_dir, output_dir, season, max_in_flight, transport)
-
-
-@job
-def fetch_and_load_season(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    season: int = CURRENT_SEASON,
-    max_in_flight: int = MAX_IN_FLIGHT,
-    base_url: str | None = None,
-) -> DataFrame:
-    """Fetch a season's four core feeds and load them, with the report of `load_season`.
-
-    Plays and shifts are requested for the games that the new schedules call completed. Requests go
-    to the web service at `base_url` or `spark.rinkflow.service.url`; if neither is given, the
-    responses in `data_dir` are replayed.
-    """
-    warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
-    clubs = read_table(spark, data_dir, "clubs")
-    if base_url or spark.conf.get(SERVICE_URL_SETTING, None):
-        transport = service_transport(spark, base_url)
-    else:
-        transport = recorded_transport(spark, data_dir)
-    # Loads run side by side, but fetch in turn so that the limit holds for all of them together.
-    fetching = Lock()
-
-    def fetch_feed(feed: str, game_ids: DataFrame | None) -> DataFrame:
-        requests = team_requests(clubs, season) if game_ids is None else game_requests(game_ids)
-        wanted = requests.where(F.col("feed") == feed)
-        with fetching:
-            return fetch(wanted, transport, warehouse.landing, max_in_flight)
-
-    refresh = Refresh(warehouse, fetch_feed, season)
-    refresh.run()
-    return refresh.summary()

@@ -66,6 +66,7 @@ class HttpTransport(Transport):
         return self._get
 
     def url_of(self, request: Mapping[str, Any]) -> str:
+        """A request's address, with any characters that a URL cannot hold escaped."""
         if request["feed"] in self.feed_urls:
             url = self.feed_urls[request["feed"]].format_map(request)
         elif self.base_url:

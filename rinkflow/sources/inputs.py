@@ -5,11 +5,11 @@ takes the place of its file, and responses that they have landed there are read
 """
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.folders import Folder
+from rinkflow.operators.reshape import union_all
 from rinkflow.sources.feeds import FEEDS
 from rinkflow.specs import CORE_TABLES, Field, ddl
 from rinkflow.tables.keyed import KeyedTable
@@ -52,6 +52,7 @@ Reader = Callable[[SparkSession, str, str], DataFrame]
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table's Parquet file or folder lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -115,4 +116,4 @@ def read_responses(
         reader(spark, data_dir, name).selectExpr(f"'{name}' AS source_table", *envelope)
         for name in tables
     )
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)

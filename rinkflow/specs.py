@@ -88,6 +88,7 @@ class TableSpec:
 
     @property
     def updatable(self) -> list[str]:
+        """The data columns that a later version of a row overwrites."""
         return [name for name in self.data_columns if name not in self.key + self.insert_only]
 
     @property

@@ -1,13 +1,11 @@
 """Running figures on landing responses. A batch recomputes only the groups that it touches."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.functions.hockey import is_finished
 from rinkflow.functions.times import hour_start
-from rinkflow.operators.reshape import aggregate
+from rinkflow.operators.reshape import aggregate, union_all
 from rinkflow.plans.derived.betting import listed_prices
 from rinkflow.sources.responses import ANSWERED, decode, usable_documents
 from rinkflow.specs import BETTING_LINES, Layout, game_blocks
@@ -74,7 +72,7 @@ class GameReadiness(IncrementalTable):
             times = (f"{'fetched_at' if name == part else 'NULL'} AS {name}" for name in GAME_PARTS)
             documents = usable_documents(responses, fields).where(has_part)
             sightings.append(documents.selectExpr("game_id", *times))
-        super().__init__(warehouse, "game_readiness", reduce(DataFrame.unionByName, sightings))
+        super().__init__(warehouse, "game_readiness", union_all(sightings))
         self.table = warehouse.table("game_readiness", game_blocks(sort_by=("game_id",)))
 
     def merge(self, batch: DataFrame, log: DataFrame) -> None:

@@ -23,6 +23,7 @@ class ModelShelf:
         self.folder.write_note(self.folder.last_note_number() + 1, description)
 
     def latest(self) -> dict[str, Any] | None:
+        """The description of the latest fit, or None if there is none."""
         return self.folder.read_note(self.folder.last_note_number())
 
     def save(self, fitted: ChanceModel, held_out: dict[str, Any]) -> None:

@@ -29,15 +29,19 @@ class Warehouse:
         self._initial_dir = initial_dir
 
     def table(self, name: str, layout: Layout = Layout()) -> VersionedTable:
+        """A table that is written whole or partition by partition."""
         return VersionedTable(self.folder / name, layout)
 
     def keyed(self, spec: TableSpec) -> KeyedTable:
+        """A table that is kept current by upserts."""
         return KeyedTable(self.folder / spec.name, spec, self.initial_rows(spec.name))
 
     def ledger(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> Ledger:
+        """A table that only grows."""
         return Ledger(self.folder / name, key, partition_by)
 
     def models(self, name: str) -> ModelShelf:
+        """The saved fits of a model."""
         return ModelShelf(self.folder / "models" / name)
 
     def publish(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:

@@ -7,13 +7,17 @@ import urllib.error
 import urllib.request
 from pathlib import Path
 
+import pytest
+
+from rinkflow.plans.derived.goalie_tracking import load_goalie_stats
 from rinkflow.plans.ingest.players import stage_players
 from rinkflow.plans.landing.archive import (
     archive_responses,
     quarantine_failed_responses,
     read_saved_documents,
 )
-from rinkflow.plans.landing.requests import fetch_and_load_season, fetch_live_feeds, game_requests
+from rinkflow.plans.landing.fetching import fetch_and_load_season, fetch_live_feeds, fetch_responses
+from rinkflow.plans.landing.requests import game_requests
 from rinkflow.plans.lookups.games import players_by_team_position
 from rinkflow.sources.fetch import Answer, HttpTransport, Transport, ask, fetch
 from rinkflow.specs import PLAYS
@@ -24,6 +28,7 @@ from tests.support.tables import (
     listed_play,
     listed_player,
     listed_shift,
+    player,
     response,
     roster,
     values,
@@ -98,6 +103,20 @@ def test_each_run_lands_beside_the_earlier_ones(spark, tables, tmp_path, output_
     assert len(set(values(spark.read.parquet(warehouse.landing.path), "response_id"))) == 4
 
 
+def test_any_feed_can_be_fetched_and_then_loaded(spark, tables, tmp_path):
+    service = {"tracking/goalie-detail/31/now": {"player": {"wins": 12}}}
+    address = write_mirror(tmp_path / "mirror", service)
+    folder = tables(players=[player(31, position_code="G"), player(9)], clubs=[CLUB])
+    report = fetch_live_feeds(spark, folder, folder, feeds=["goalie_detail"], base_url=address)
+    assert values(report, "request_key", "usable") == [("31", True)]
+    assert values(load_goalie_stats(spark, folder), "player_id", "wins") == [(31, 12)]
+
+
+def test_unknown_feed_is_refused(spark, tables):
+    with pytest.raises(ValueError, match="Choose feeds"):
+        fetch_responses(spark, tables(), feeds=["weather"])
+
+
 def test_requests_fail_visibly_without_an_address(spark, tables):
     errors = values(fetch_live_feeds(spark, tables(clubs=[CLUB])), "fetch_error")
     assert len(errors) == 2 and all("no address" in error for error in errors)
