@@ -64,8 +64,8 @@ def recent_values(value: str, count: int) -> LookBack:
 class Sequences:
     """The groups of `rows`, each in ascending `order`.
 
-    The group and order columns must be whole numbers, text or dates, never null, and together
-    identify a row. Creating the object counts the rows and, if they are many, samples them.
+    The group and order columns must never be null, and together identify a row. Creating the
+    object counts the rows and, if they are many, samples them.
     """
 
     def __init__(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rinkflow.functions.hockey import is_finished
 from rinkflow.functions.times import hour_start
 from rinkflow.operators.reshape import aggregate, union_all
+from rinkflow.operators.sequences import CHUNK_ROWS, Sequences, previous_row
 from rinkflow.plans.derived.betting import listed_prices
 from rinkflow.sources.responses import ANSWERED, decode, usable_documents
 from rinkflow.specs import BETTING_LINES, Layout, game_blocks
@@ -51,10 +52,7 @@ class FeedHealth(IncrementalTable):
             undecodable="count_if(answered AND NOT decoded)",
             body_bytes="sum(body_bytes)",
         )
-        if self.table.version:
-            known = self.table.read(partitions=months)
-            hours = hours.unionByName(known.join(batch.select(hour).distinct(), hour, "left_anti"))
-        self.table.replace_partitions(hours)
+        self.table.replace_groups(batch.select(hour).distinct(), hours)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month")
@@ -104,22 +102,23 @@ class LineMoves(IncrementalTable):
 
     def merge(self, batch: DataFrame, log: DataFrame) -> None:
         self.quotes.upsert(batch)
-        touched = self.table.partitions_of(batch)
-        moves = line_moves(self.quotes.files.read(partitions=touched))
-        self.table.replace_partitions(moves, touched)
+        quotes = self.quotes.files.read(partitions=self.quotes.files.partitions_of(batch))
+        moves = line_moves(touched_groups(quotes, batch, ["game_id"]))
+        self.table.replace_groups(batch.select("game_id").distinct(), moves)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def line_moves(lines: DataFrame) -> DataFrame:
-    """Per line, a summary of its quotes that have a price. A line has one per second at most."""
-    before = f"lag(price) OVER (PARTITION BY {', '.join(LINE)} ORDER BY quoted_at)"
+def line_moves(lines: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Per line, a summary of its quotes that have a price."""
+    quotes = lines.where("price != 0").select(*LINE, "quoted_at", "price")
+    in_time = Sequences(quotes, LINE, ["quoted_at"], chunk_rows)
     return aggregate(
-        lines.where("price != 0").selectExpr("*", f"price != {before} AS moved"),
+        in_time.look_back(quotes, previous=previous_row("price")),
         LINE,
         quotes="count(*)",
-        moves="count_if(moved)",
+        moves="count_if(price != previous.price)",
         first_price="min_by(price, quoted_at)",
         last_price="max_by(price, quoted_at)",
         last_quoted_at="max(quoted_at)",

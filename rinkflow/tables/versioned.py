@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from rinkflow.folders import Folder
+from rinkflow.operators.joins import join_summary
 from rinkflow.specs import Field, Layout
 
 # A partition is shuffled in this many parts, so that several tasks can write even a single one.
@@ -43,8 +44,7 @@ class VersionedTable:
             folders = [folder for folder in folders if _partition_name(folder) in wanted]
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         rows = reader.parquet(*((self._data / folder).path for folder in folders))
-        hidden = self.layout.partition_by if self.layout.derived_from else None
-        return rows.selectExpr(*(name for name in schema.names if name != hidden))
+        return rows.selectExpr(*schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` belong to. Layouts keep their number small."""
@@ -74,6 +74,17 @@ class VersionedTable:
         kept = [folder for folder in held if _partition_name(folder) not in replaced]
         self._commit(version + 1, _widened(schema, written_schema), kept + written)
 
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the content of some distinct `groups`, and keep the rows of all others.
+
+        A group's columns must decide its partition. Only those partitions are rewritten.
+        """
+        version, partitions = self.version, self.partitions_of(groups)
+        if version:
+            held = self.read(version, partitions)
+            rows = rows.unionByName(join_summary(held, groups, groups.columns, "left_anti"))
+        self.replace_partitions(rows, partitions, after=version)
+
     def add_columns(self, fields: Iterable[Field]) -> list[str]:
         """Add those of `fields` that the table lacks, and return their names.
 
@@ -101,10 +112,10 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> tuple[StructType, list[str]]:
         write = f"write=w{uuid4().hex}"
-        arranged = arrange(rows, self.layout)
         partition_by = [self.layout.partition_by] if self.layout.partition_by else []
-        arranged.write.partitionBy(partition_by).parquet((self._data / write).path)
-        return arranged.schema, self._folders_in(write)
+        writer = arrange(rows, self.layout).write.partitionBy(partition_by)
+        writer.parquet((self._data / write).path)
+        return rows.schema, self._folders_in(write)
 
     def _commit(self, version: int, schema: StructType, folders: list[str]) -> None:
         self._versions.write_note(version, {"schema": schema.jsonValue(), "folders": folders})

@@ -22,7 +22,9 @@ from rinkflow.operators.sequences import (
 )
 from rinkflow.plans.analytics.shots import attempts_in_context
 from rinkflow.plans.analytics.teams import form_at_each_game
+from rinkflow.plans.derived.betting import load_betting_lines
 from rinkflow.sources.inputs import read_table
+from rinkflow.streaming.monitors import line_moves
 from tests.support.brute_force import best_cluster_cost, exact_page_rank
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.tables import values
@@ -59,6 +61,11 @@ def test_shot_context_is_the_same_when_long_games_are_cut(spark, small_dir):
     assert_matches_sql(attempts.select(*columns), sql_definition("shot_context"), small_dir)
 
 
+def test_line_moves_are_the_same_when_busy_lines_are_cut(spark, small_dir):
+    moves = line_moves(load_betting_lines(spark, small_dir), chunk_rows=2)
+    assert_matches_sql(moves, sql_definition("catch_up_line_moves"), small_dir)
+
+
 def test_page_rank_with_a_hub_a_cycle_and_dead_ends(spark):
     links = [(node, 0) for node in range(1, 300)]
     links += [(0, 1), (0, 1), (0, -5), (400, 401), (401, 400)]

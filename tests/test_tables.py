@@ -54,6 +54,14 @@ def test_partitions_are_replaced_emptied_or_kept(spark, warehouse):
     assert table.superseded_folders(keep_versions=2) == []
 
 
+def test_groups_are_replaced_emptied_or_kept(spark, warehouse):
+    table = warehouse.table("numbers", Layout("block", derived_from="part div 2"))
+    table.replace(numbers(spark, 1, 11, 21, 41))
+    table.replace_groups(numbers(spark, 0, 20).select("part"), numbers(spark, 2, 3))
+    assert values(table.read(), "id") == [2, 3, 11, 41]
+    assert warehouse.table("numbers").read().columns == ["id", "part"]
+
+
 def test_write_that_another_has_overtaken_fails(spark, warehouse):
     table = warehouse.table("numbers", BY_PART)
     table.replace(numbers(spark, 1), after=0)
