@@ -31,6 +31,7 @@ from tests.support.tables import (
     player,
     response,
     roster,
+    schedule,
     values,
 )
 
@@ -138,6 +139,20 @@ def test_season_is_fetched_and_loaded(spark, tables, tmp_path, output_dir, wareh
     assert values(warehouse.keyed(PLAYS).read(), "game_id", "event_type") == [(1, "goal")]
 
 
+def test_rehearsal_loads_the_latest_recorded_answer_even_if_it_failed(spark, tables):
+    games_path = {"request_path": "club-schedule-season/ÅAA/20252026"}
+    roster_path = {"request_path": "roster/ÅAA/current"}
+    latest_schedule = schedule(listed_game(2), listed_game(3), at=day(3), **games_path)
+    failed_roster = response(None, at=day(3), http_status=503, **roster_path)
+    data_dir = tables(
+        clubs=[CLUB],
+        raw_schedules=[schedule(listed_game(1), **games_path), latest_schedule, latest_schedule],
+        raw_rosters=[roster(listed_player(), **roster_path), failed_roster],
+    )
+    inserted = dict(values(fetch_and_load_season(spark, data_dir), "table_name", "rows_inserted"))
+    assert inserted == {"games": 2, "players": 0, "plays": 0, "shifts": 0}
+
+
 def test_jobs_build_on_each_other_in_one_folder(spark, tables, tmp_path):
     def fetch_roster(*players):
         address = write_mirror(tmp_path / "mirror", {"roster/ÅAA/current": {"forwards": players}})
