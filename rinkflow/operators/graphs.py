@@ -73,48 +73,42 @@ def _flows(pairs: DataFrame, damping: float) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` with its `degree`, the least node of its `component`, and the component's `size`.
+    """Each `node` with its `degree`, the least node of its `component`, and that one's `size`."""
+    links = Scratch(links.sparkSession, "links").save("links", links.select("source", "target"))
+    degrees = aggregate(both_ways(links), ["node"], degree="count(*)")
+    least = links_to_least(links).selectExpr("source AS node", "target")
+    nodes = degrees.join(least, "node", "left").selectExpr(
+        "node", "degree", "coalesce(target, node) AS component"
+    )
+    return join_summary(nodes, aggregate(nodes, ["component"], size="count(*)"), ["component"])
+
+
+def links_to_least(links: DataFrame) -> DataFrame:
+    """One link from each node to the least node of its component; the least node itself has none.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes
-    the name with the least hash among its own and its neighbours', and links between equal names
-    drop out. The graph shrinks by a constant factor per pass, so even a long chain needs few.
+    This is star contraction after Kiveris and others (2014). Every link points to its lesser end.
+    In each pass a node hands its other targets over to its least one, and then every link skips to
+    the least target of its target. A star takes one pass, and a chain is halved by each.
     """
     scratch = Scratch(links.sparkSession, "components")
-    links = scratch.save("links", links.select("source", "target"))
-    renamings = []
-    while True:
-        level = len(renamings)
-        renamings.append(_new_names(links, seed=level))
-        links, left = scratch.save_and_measure(
-            f"links-{level}", _links_between(links, renamings[-1]), count="count(*)"
+    downward = links.where("source != target").selectExpr(
+        "greatest(source, target) AS source", "least(source, target) AS target"
+    )
+    links, measured = scratch.save_and_measure("links", downward, moves="count(*)")
+    while measured["moves"]:
+        least = aggregate(links, ["source"], best="min(target)")
+        handed_over = join_summary(links, least, ["source"]).selectExpr(
+            "IF(target = best, source, target) AS source",
+            "best AS target",
+            "target != best AS moved",
         )
-        if not left["count"]:
-            break
-
-    nodes = renamings.pop()
-    for names in reversed(renamings):
-        final_names = nodes.selectExpr("node AS name", "name AS final_name")
-        nodes = join_summary(names, final_names, ["name"], "left").selectExpr(
-            "node", "degree", "coalesce(final_name, name) AS name"
+        onward = least.selectExpr("source AS target", "best")
+        skipped = join_summary(handed_over, onward, ["target"], "left").selectExpr(
+            "source", "coalesce(best, target) AS target", "moved OR best IS NOT NULL AS moved"
         )
-    nodes = scratch.save("nodes", nodes)
-    scratch.keep_only("nodes")
-    components = aggregate(nodes, ["name"], component="min(node)", size="count(*)")
-    return join_summary(nodes, components, ["name"]).drop("name")
-
-
-def _new_names(links: DataFrame, seed: int) -> DataFrame:
-    best = f"min_by(other, xxhash64({seed}, other))"
-    nodes = aggregate(both_ways(links), ["node"], degree="count(*)", best=best)
-    name = f"IF(xxhash64({seed}, best) < xxhash64({seed}, node), best, node) AS name"
-    return nodes.selectExpr("node", "degree", name)
-
-
-def _links_between(links: DataFrame, names: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        end_names = names.selectExpr(f"node AS {end}", f"name AS {end}_name")
-        links = join_summary(links, end_names, [end])
-    between = links.where("source_name != target_name").selectExpr(
-        "least(source_name, target_name) AS source", "greatest(source_name, target_name) AS target"
-    )
-    return between.distinct()
+        links, measured = scratch.save_and_measure(
+            "links",
+            aggregate(skipped, ["source", "target"], moved="max(moved)"),
+            moves="count_if(moved)",
+        )
+    return links.select("source", "target")
