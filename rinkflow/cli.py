@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -30,11 +30,11 @@ OPTION_TYPES: dict[Any, dict[str, Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One command per job, with its docstring as help and its parameters as options."""
     parser = argparse.ArgumentParser(prog="rinkflow", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -55,16 +55,16 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rinkflow").setLevel(logging.INFO)
 
     builder = SparkSession.builder.appName(f"rinkflow {name}").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

@@ -6,8 +6,10 @@ import json
 import tempfile
 import uuid
 from bisect import bisect_left
+from collections.abc import Callable
 from typing import Any
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,18 @@ class Folder:
         uri = file_system.makeQualified(path).toUri()
         return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
 
+    def for_tasks(self) -> Callable[[], tuple[FileSystem, str]]:
+        """A function that gives a task the folder's Arrow file system and its path there."""
+        scheme_and_host, path = self.address()
+        # Arrow knows Amazon S3 under another scheme than Hadoop does.
+        root = scheme_and_host.replace("s3a://", "s3://") + "/"
+
+        def connect() -> tuple[FileSystem, str]:
+            file_system, prefix = FileSystem.from_uri(root)
+            return file_system, prefix.rstrip("/") + path
+
+        return connect
+
     def names(self) -> list[str]:
         """The names directly inside the folder, without hidden and temporary ones."""
         file_system, path = self.locate()

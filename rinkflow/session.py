@@ -1,6 +1,6 @@
 """Spark session helpers: recommended settings, scoped caching and concurrent actions."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import wraps
@@ -24,19 +24,21 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def tune_session(spark: SparkSession) -> None:
-    """Apply those recommended settings for which the session has no value of its own."""
-    for name, value in RECOMMENDED_SETTINGS.items():
+def tune_session(spark: SparkSession, settings: Mapping[str, str] = RECOMMENDED_SETTINGS) -> None:
+    """Apply those settings for which the session has no value of its own."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
-def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def job(
+    run: Callable[..., DataFrame], settings: Mapping[str, str] = RECOMMENDED_SETTINGS
+) -> Callable[..., DataFrame]:
     """Mark a function of `(spark, data_dir, ...)` as a job, which tunes the session it is given."""
 
     @wraps(run)
     def tuned(spark: SparkSession, *arguments, **options) -> DataFrame:
-        tune_session(spark)
+        tune_session(spark, settings)
         return run(spark, *arguments, **options)
 
     return tuned

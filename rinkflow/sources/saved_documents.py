@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from rinkflow.folders import Folder
@@ -16,13 +15,10 @@ def save_documents(responses: DataFrame, folder: Folder) -> int:
     Spark's writers do not let a job name its files, so the tasks write them. A retried task writes
     the same bytes under the same names.
     """
-    scheme_and_host, path = folder.address()
-    # Arrow knows Amazon S3 under another scheme than Hadoop does.
-    root = scheme_and_host.replace("s3a://", "s3://") + "/"
+    connect = folder.for_tasks()
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, prefix = FileSystem.from_uri(root)
-        target = prefix.rstrip("/") + path
+        file_system, target = connect()
         for batch in batches:
             for response_id, body in zip(*batch.columns):
                 with file_system.open_output_stream(f"{target}/{response_id}.json") as file:
