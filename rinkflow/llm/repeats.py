@@ -17,7 +17,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +42,9 @@ BLOCK_WINDOWS = 1 << 16
 # The number of tokens in the column `spans`.
 SPANNED = "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)"
 
+_RUN = "doc_key long, variant long, start int, windows int, anchor long, weight byte"
+_ONWARD = {"anchor": pa.int64(), "weight": pa.int8(), "content": pa.binary()}
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -75,10 +77,6 @@ class Search:
         if not 1 <= self.anchor <= self.window:
             raise ValueError("A window must hold at least one token, and all of its anchor")
 
-    def tokens(self, content: pa.Array, level: int) -> Ragged:
-        """The first level reads texts, and the others what the level before has left."""
-        return Ragged.from_binary(content, self.token_type) if level else self.tokenize(content)
-
     def anchor_at(self, level: int) -> int:
         return self.anchor + (self.window - self.anchor) * min(level, 2) // 2
 
@@ -93,22 +91,21 @@ def mark_repeats(docs: DataFrame, search: Search) -> DataFrame:
     The spans are the maximal runs, as (start, stop) in ascending order.
     """
     spool = Spool(docs.sparkSession, "repeats")
-    pieces = keyed(docs).selectExpr(*KEY, "0 AS start", "text AS content")
-    key, repeated = KEY, []
-    for level in count():
-        wanted = spool.save("wanted", _wanted_runs(pieces, key, search, level))
-        distinct = pieces if level else each_once(pieces)
-        passages = _passages(distinct.join(wanted, key), search, level)
-        found, left = spool.save_and_measure(
-            f"found-{level}", _search_buckets(passages, search), pieces="count(content)"
-        )
+    texts = keyed(docs).select(*KEY, "text")
+    runs = _in_buckets(_runs(texts, search), search, level=0)
+    wanted = aggregate(runs, KEY, runs="collect_set(struct(bucket, salted, start, windows))")
+    passages = _passages(each_once(texts).join(spool.save("wanted", wanted), KEY), search)
+    repeated = []
+    for level in count(1):
+        found = _search_buckets(passages, search, search.anchor_at(level))
+        found, left = spool.save_and_measure(f"found-{level}", found, passages="count(content)")
         repeated.append(found.where("content IS NULL"))
-        if not left["pieces"]:
+        if not left["passages"]:
             break
-        pieces = found.where("content IS NOT NULL").select(*KEY, "start", "content")
-        key = [*KEY, "start"]
+        passages = _in_buckets(found.where("content IS NOT NULL"), search, level)
 
-    spans = spool.save("spans", _maximal_spans(union_all(repeated)))
+    stop = f"start + windows + {search.window - 1} AS stop"
+    spans = spool.save("spans", _maximal_spans(union_all(repeated).selectExpr("*", stop)))
     spool.keep_only("spans")
     marked = keyed(docs).drop("text").join(spans, KEY, "left")
     return marked.selectExpr(
@@ -136,25 +133,28 @@ def between(text: bytes, spans: Sequence[tuple[int, int]]) -> list[bytes]:
     return [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
 
 
-def _wanted_runs(pieces: DataFrame, key: list[str], search: Search, level: int) -> DataFrame:
-    """For each piece, the `runs` of windows whose anchor recurs, and the bucket of each."""
+def _runs(texts: DataFrame, search: Search) -> DataFrame:
+    """All windows of all texts, as runs that share an anchor."""
 
     def list_runs(batches: Batches) -> Batches:
-        for batch in small_slices(batches, "content"):
-            tokens = search.tokens(batch["content"], level)
+        for batch in small_slices(batches, "text"):
+            tokens = search.tokenize(batch["text"])
             if tokens.lengths.max() >= search.window:
-                row, runs = _anchor_runs(tokens, search.window, search.anchor_at(level))
-                yield extended(batch.select(key).take(row), **runs)
+                row, runs = _anchor_runs(tokens, search.window, search.anchor)
+                yield extended(batch.select(KEY).take(row), **runs)
+
+    return texts.mapInArrow(list_runs, _RUN)
+
 
-    columns = f"{pieces.select(key).schema.toDDL()}, anchor long, at int, windows int, weight byte"
-    runs = pieces.mapInArrow(list_runs, columns)
+def _in_buckets(runs: DataFrame, search: Search, level: int) -> DataFrame:
+    """The runs whose anchor recurs, each with its `bucket` and whether that one is `salted`."""
     recurring = aggregate(runs, ["anchor"], seen="sum(weight)").where("seen > 1")
-    salts = recurring.selectExpr(
-        "anchor", f"ceil(seen / {search.bucket_passages_at(level)}) AS salts"
+    salts = f"ceil(seen / {search.bucket_passages_at(level)})"
+    return join_summary(runs, recurring, ["anchor"]).selectExpr(
+        "* EXCEPT (anchor, weight, seen)",
+        f"anchor ^ pmod(xxhash64({level}, variant, start), {salts}) AS bucket",
+        f"{salts} > 1 AS salted",
     )
-    bucket = f"anchor ^ pmod(xxhash64({level}, {', '.join(key)}, at), salts)"
-    run = f"struct({bucket} AS bucket, salts > 1 AS salted, at, windows)"
-    return aggregate(join_summary(runs, salts, ["anchor"]), key, runs=f"collect_set({run})")
 
 
 def _anchor_runs(tokens: Ragged, window: int, gram: int) -> tuple[np.ndarray, dict]:
@@ -173,9 +173,9 @@ def _anchor_runs(tokens: Ragged, window: int, gram: int) -> tuple[np.ndarray, di
     starts, windows, row = starts[real], windows[real], row[real]
     run = np.searchsorted(firsts, starts, side="right") - 1
     return row, {
-        "anchor": anchors[run].view(np.int64),
-        "at": (starts - tokens.starts[row]).astype(np.int32),
+        "start": (starts - tokens.starts[row]).astype(np.int32),
         "windows": windows.astype(np.int32),
+        "anchor": anchors[run].view(np.int64),
         "weight": weights[run],
     }
 
@@ -199,31 +199,27 @@ def _block_runs(values: np.ndarray, start: int, window: int, gram: int) -> tuple
     return start + firsts[joined], anchors[joined], weights
 
 
-def _passages(pieces: DataFrame, search: Search, level: int) -> DataFrame:
-    """One row for each of the `runs` of each piece, with the tokens of its windows as `content`."""
+def _passages(texts: DataFrame, search: Search) -> DataFrame:
+    """One row for each of the `runs` of each text, with the tokens of its windows as `content`."""
 
     def cut(batches: Batches) -> Batches:
-        for batch in small_slices(batches, "content"):
-            tokens = search.tokens(batch["content"], level)
+        for batch in small_slices(batches, "text"):
             row = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
             runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
-            at, lengths = runs["at"].to_numpy(), runs["windows"].to_numpy() + search.window - 1
-            content = Ragged.from_slices(tokens.values, tokens.starts[row] + at, lengths)
-            yield extended(
-                batch.select(KEY).take(row),
-                start=batch["start"].to_numpy()[row] + at,
-                bucket=runs["bucket"],
-                salted=runs["salted"],
-                windows=runs["windows"],
-                content=content.to_binary(),
-            )
+            content = _content(search.tokenize(batch["text"]), row, runs, search.window)
+            yield extended(runs, **{name: batch[name].take(row) for name in KEY}, content=content)
+
+    columns = "bucket long, salted boolean, start int, windows int, doc_key long, variant long"
+    return texts.mapInArrow(cut, f"{columns}, content binary")
 
-    columns = "start int, bucket long, salted boolean, windows int, content binary"
-    return pieces.mapInArrow(cut, f"doc_key long, variant long, {columns}")
 
+def _content(tokens: Ragged, row: np.ndarray, runs: dict | pa.RecordBatch, window: int) -> pa.Array:
+    starts, lengths = tokens.starts[row] + runs["start"], np.add(runs["windows"], window - 1)
+    return Ragged.from_slices(tokens.values, starts, lengths).to_binary()
 
-def _search_buckets(passages: DataFrame, search: Search) -> DataFrame:
-    """Spans of repeated windows, and with their `content` the spans that need another level."""
+
+def _search_buckets(passages: DataFrame, search: Search, next_anchor: int) -> DataFrame:
+    """Runs of repeated windows, and with their `content` the runs that need another level."""
 
     def search_shards(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "bucket", "windows", SHARD_WINDOWS):
@@ -232,11 +228,17 @@ def _search_buckets(passages: DataFrame, search: Search) -> DataFrame:
             shard = Shard(tokens, buckets, _dense_ranks(*(batch[name].to_numpy() for name in KEY)))
             is_repeated = np.zeros(len(tokens.values), bool)
             is_repeated[search.find(shard, search.window)] = True
-            yield _spans(batch, tokens, is_repeated, search.window)
+            repeated, _ = _stretches(batch, tokens, np.flatnonzero(is_repeated))
+            blanks = {name: pa.nulls(len(repeated), kind) for name, kind in _ONWARD.items()}
+            yield extended(repeated, **blanks)
+
+            salted = batch["salted"].to_numpy(zero_copy_only=False)
+            unsure = ranges(tokens.starts[salted], batch["windows"].to_numpy()[salted])
+            if len(unsure := unsure[~is_repeated[unsure]]):
+                yield _anchored_anew(batch, tokens, unsure, search.window, next_anchor)
 
     in_order = passages.repartition("bucket").sortWithinPartitions("bucket", *KEY, "start")
-    columns = "doc_key long, variant long, start int, stop int, content binary"
-    return in_order.mapInArrow(search_shards, columns)
+    return in_order.mapInArrow(search_shards, f"{_RUN}, content binary")
 
 
 def _dense_ranks(*columns: np.ndarray) -> np.ndarray:
@@ -246,26 +248,31 @@ def _dense_ranks(*columns: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def _spans(
-    passages: pa.RecordBatch, tokens: Ragged, is_repeated: np.ndarray, window: int
-) -> pa.RecordBatch:
-    """Runs of repeated windows, and runs of the other windows of salted buckets."""
-    n_windows = passages["windows"].to_numpy()
-    windows = ranges(tokens.starts, n_windows)
-    row = np.repeat(np.arange(len(passages), dtype=np.int32), n_windows)
-    firsts = np.flatnonzero(changes(row, is_repeated[windows]))
-    lengths = np.diff(firsts, append=len(windows)) + window - 1
-    row, at = row[firsts], windows[firsts]
-    reported = is_repeated[at] | passages["salted"].to_numpy(zero_copy_only=False)[row]
-    row, at, lengths = row[reported], at[reported], lengths[reported]
-    start = passages["start"].to_numpy()[row] + at - tokens.starts[row]
-    content = Ragged.from_slices(tokens.values, at, np.where(is_repeated[at], 0, lengths))
-    return extended(
+def _stretches(
+    passages: pa.RecordBatch, tokens: Ragged, windows: np.ndarray
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Ascending places in `tokens` as runs within documents, and the first place of each run."""
+    row = np.repeat(np.arange(len(tokens)), np.diff(np.searchsorted(windows, tokens.bounds)))
+    firsts = np.flatnonzero(changes(row, windows - np.arange(len(windows))))
+    row, places = row[firsts], windows[firsts]
+    runs = extended(
         passages.select(KEY).take(row),
-        start=start.astype(np.int32),
-        stop=(start + lengths).astype(np.int32),
-        content=pc.if_else(is_repeated[at], None, content.to_binary()),
+        start=(passages["start"].to_numpy()[row] + places - tokens.starts[row]).astype(np.int32),
+        windows=np.diff(firsts, append=len(windows)).astype(np.int32),
     )
+    return runs, places
+
+
+def _anchored_anew(
+    passages: pa.RecordBatch, tokens: Ragged, windows: np.ndarray, window: int, anchor: int
+) -> pa.RecordBatch:
+    """Some windows of a shard as the passages of the next level."""
+    pieces, places = _stretches(passages, tokens, windows)
+    tokens = Ragged.from_slices(tokens.values, places, pieces["windows"].to_numpy() + window - 1)
+    row, runs = _anchor_runs(tokens, window, anchor)
+    content = _content(tokens, row, runs, window)
+    runs["start"] += pieces["start"].to_numpy()[row]
+    return extended(pieces.select(KEY).take(row), **runs, content=content)
 
 
 def _maximal_spans(repeated: DataFrame) -> DataFrame:
