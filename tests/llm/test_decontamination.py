@@ -31,7 +31,7 @@ def benchmark(spark, rows):
 def test_recall_at_the_most_edits_reaches_the_target(lengths):
     items = [prose(lengths[n % len(lengths)], n) for n in range(400)]
     copies = [edited(item, len(item.split()) * 15 // 100, n) for n, item in enumerate(items)]
-    texts = [f"{prose(n % 3 * 20, 'a')} {text} {prose(n % 2, 'b')}" for n, text in enumerate(copies)]
+    texts = [f"{prose(n % 3 * 20, 'a')} {one} {prose(n % 2, 'b')}" for n, one in enumerate(copies)]
     matches = ItemIndex(hashed(items), Tolerance(15, 0.95)).search(hashed(texts))
     assert all(text == item for text, item, *_ in matches)
     assert len(matches) >= 0.95 * len(items)
@@ -52,7 +52,7 @@ def test_only_copies_within_the_tolerance_are_reported_from_every_block(spark):
     words = item.split()
 
     def with_changes(count):
-        return " ".join("changed" if 10 <= at < 10 + count else word for at, word in enumerate(words))
+        return " ".join(words[:10] + ["changed"] * count + words[10 + count :])
 
     rows = [
         (1, f"{prose(7, 1)} {item.replace('the', 'THE,')} {item}"),

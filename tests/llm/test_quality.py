@@ -66,8 +66,9 @@ def test_report_agrees_with_the_labels(spark, small_dir):
     report = {row.doc_id: row for row in quality_report(spark, small_dir).collect()}
     for doc in read_rows(small_dir):
         assert tuple(report[doc["doc_id"]][name] for name in BASE) == counted(doc["text"])
-    labels = [row for row in read_rows(small_dir, "labels") if not report[row["doc_id"]].base_failed]
-    assert all(report[row["doc_id"]].kept == bool(row["quality"]) for row in labels)
+    for label in read_rows(small_dir, "labels"):
+        verdict = report[label["doc_id"]]
+        assert verdict.base_failed or verdict.kept == bool(label["quality"])
 
 
 def test_plan_has_no_shuffle_and_no_python(spark, small_dir):

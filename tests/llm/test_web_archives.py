@@ -66,7 +66,7 @@ def test_histories_are_ordered_across_archives_and_lead_to_the_records(archived,
     draw = random.Random(0)
     urls = ["http://www.hot.example/", "https://hot.example#top"] * 10
     urls += [f"http://site{n}.example/page" for n in range(20)]
-    times = [datetime(2026, 3, 8, n // 60, n % 60, tzinfo=UTC) for n in draw.sample(range(600), 200)]
+    times = [datetime(2026, 3, 8, *divmod(n, 60), tzinfo=UTC) for n in draw.sample(range(600), 200)]
     rows = [(n, draw.choice(urls), prose(30, n), at) for n, at in enumerate(times)]
     index = archived(rows, archive_bytes=8000).sort("index_position").collect()
 
