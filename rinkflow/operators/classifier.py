@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # The pull of the coefficients towards 0, in examples. It matters only while there are few.
 PENALTY = 100
 
+# A fit ends when no coefficient moves by more than this, and fails if that takes so many passes.
+TOLERANCE = 1e-3
+MAX_PASSES = 100
+
 # Chances stay this far from 0 and 1, so that their logarithms are finite.
 LEAST_CHANCE = 1e-6
 
@@ -32,9 +36,16 @@ class ChanceModel:
         prior = rows.sparkSession.range(0, 2, 1, 1).selectExpr(*blank, f"id AS {outcome}")
         training = _with_vector(examples.unionByName(prior), features)
         regression = GeneralizedLinearRegression(
-            family="binomial", labelCol=outcome, regParam=PENALTY / training.count(), tol=1e-2
+            family="binomial",
+            labelCol=outcome,
+            regParam=PENALTY / training.count(),
+            tol=TOLERANCE,
+            maxIter=MAX_PASSES,
         )
-        return cls(regression.fit(training), features)
+        model = regression.fit(training)
+        if model.summary.numIterations >= MAX_PASSES:
+            raise RuntimeError(f"The model of {outcome} did not settle in {MAX_PASSES} passes")
+        return cls(model, features)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the modelled chance, strictly between 0 and 1, as the column `name`."""
@@ -56,6 +67,6 @@ def measure_chances(rows: DataFrame, chance: str, outcome: str) -> dict[str, flo
     ).first()
     area = None
     if 0 < positives < count:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=chance)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=chance, numBins=0)
         area = evaluator.evaluate(known.selectExpr(chance, f"double({outcome}) AS label"))
     return {"rows": count, "log_loss": log_loss, "area_under_roc": area}

@@ -1,26 +1,28 @@
 """Scaling features, and k-means clustering that gives the same clusters however rows are split.
 
-Spark ML's k-means makes one random start that depends on the partitioning. Here many starts are
-tried on a small weighted sample, chosen by hash (Bachem, Lucic and Krause, 2018), and the best one
-is then refined on all points.
+Spark ML's k-means makes one random start that depends on the partitioning. Here many k-means++
+starts, drawn by hash, run side by side on all points, with one aggregation per step for them all.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rinkflow.folders import Scratch
 from rinkflow.operators.reshape import aggregate
 
-SAMPLE_POINTS = 2000
 STARTS = 32
-MAX_STEPS = 50
 
 # Refining stops when a step lowers the sum of squared distances by less than this fraction.
 TOLERANCE = 1e-3
 
+_CENTRES = "array<array<double>>"
+
 
 @dataclass(frozen=True)
 class Standardised:
@@ -50,78 +52,69 @@ def standardise(rows: DataFrame, id_column: str, features: Sequence[str]) -> Sta
 
 
 def k_means(scaled: Standardised, clusters: int) -> tuple[DataFrame, np.ndarray]:
-    """Each point with its `cluster` and its `distance` to the cluster's mean, and those means."""
-    centres = _starting_centres(scaled, clusters)
-    means = ", ".join(f"avg(features[{axis}])" for axis in range(centres.shape[1]))
-    for _ in range(MAX_STEPS):
-        assigned = scaled.points.selectExpr("*", f"{_squares(centres)} AS squares").selectExpr(
-            "*", "int(array_position(squares, array_min(squares))) - 1 AS cluster"
-        )
+    """Each point with its `cluster` and its `distance` to the cluster's mean, and those means.
+
+    Every start runs until it settles, and the one with the least cost over all points wins.
+    """
+    moving, settled = _starting_centres(scaled, clusters), []
+    mean = ", ".join(f"avg(features[{axis}])" for axis in range(len(scaled.means)))
+    while moving:
         summaries = aggregate(
-            assigned,
-            ["cluster"],
+            _assigned(scaled, moving),
+            ["start", "cluster"],
             size="count(*)",
-            mean=f"array({means})",
-            cost="sum(squares[cluster])",
-        ).collect()
-        saving = 0.0
-        for summary in summaries:
-            saving += summary.size * np.sum((centres[summary.cluster] - summary.mean) ** 2)
-            centres[summary.cluster] = summary.mean
-        if saving <= TOLERANCE * sum(summary.cost for summary in summaries) + 1e-12:
-            break
-    distance = f"sqrt({_squares(centres)}[cluster]) AS distance"
-    return assigned.selectExpr("id", "cluster", distance), centres
-
-
-def _squares(centres: np.ndarray) -> str:
-    """An array of the squared distances from a row's `features` to each centre."""
-    sums = (
-        " + ".join(f"pow(features[{axis}] - {value!r}d, 2)" for axis, value in enumerate(centre))
-        for centre in centres.tolist()
+            mean=f"array({mean})",
+            cost="sum(square)",
+        )
+        moved = {start: centres.copy() for start, centres in moving.items()}
+        costs, savings = defaultdict(float), defaultdict(float)
+        for start, cluster, size, centre, cost in summaries.collect():
+            moved[start][cluster] = centre
+            costs[start] += cost
+            savings[start] += size * np.sum((moving[start][cluster] - centre) ** 2)
+        for start, before in moving.items():
+            if savings[start] <= TOLERANCE * costs[start] + 1e-12:
+                # Rounding keeps the order in which sums were taken from deciding a tie.
+                cost = np.float32(costs[start] - savings[start])
+                settled.append((cost, start, before, moved.pop(start)))
+        moving = moved
+
+    _, start, before, centres = min(settled)
+    own = _assigned(scaled, {start: before}).selectExpr(
+        "*", f"from_json('{json.dumps(centres.tolist())}', '{_CENTRES}')[cluster] AS centre"
     )
-    return f"array({', '.join(sums)})"
-
-
-def _starting_centres(scaled: Standardised, clusters: int) -> np.ndarray:
-    """The best centres for a sample of about twice `SAMPLE_POINTS`, however many points exist."""
-    dimensions = len(scaled.means)
-    if not scaled.count:
-        return np.zeros((1, dimensions))
-    # Outlying points matter most to the result, so they are likelier to be drawn and weigh less.
-    importance = f"1 + {_squares(np.zeros((1, dimensions)))}[0] / {dimensions}"
-    chance = f"least(1d, {SAMPLE_POINTS / scaled.count!r}d * ({importance})) AS chance"
-    drawn = scaled.points.selectExpr("*", chance).where("xxhash64(id) / pow(2, 64) + 0.5 <= chance")
-    sample = sorted(drawn.collect())
-    points = np.array([row.features for row in sample])
-    weights = 1 / np.array([row.chance for row in sample])
-
-    random = np.random.default_rng(0)
-    starts = [_cluster_sample(points, weights, clusters, random) for _ in range(STARTS)]
-    return min(starts, key=lambda start: np.float32(start[0]))[1]
-
-
-def _cluster_sample(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres that Lloyd's algorithm reaches from one k-means++ start."""
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    chosen, odds = [], weights
-    while len(chosen) < clusters and odds.any():
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * squares(points[chosen]).min(axis=1)
-
-    centres, cost = points[chosen], np.inf
-    for _ in range(MAX_STEPS):
-        apart = squares(centres)
-        last_cost, cost = cost, weights @ apart.min(axis=1)
-        if cost >= last_cost * (1 - TOLERANCE):
-            break
-        nearest = apart.argmin(axis=1)
-        for cluster in np.unique(nearest):
-            members = nearest == cluster
-            centres[cluster] = np.average(points[members], axis=0, weights=weights[members])
-    return cost, centres
+    return own.selectExpr("id", "cluster", f"sqrt({_square(scaled)}) AS distance"), centres
+
+
+def _square(scaled: Standardised, centre: str = "centre") -> str:
+    """The squared distance from `features` to a centre."""
+    return " + ".join(f"pow(features[{n}] - {centre}[{n}], 2)" for n in range(len(scaled.means)))
+
+
+def _assigned(scaled: Standardised, starts: Mapping[int, np.ndarray]) -> DataFrame:
+    """Each point once per `start`, with its nearest `cluster` and the `square` of that distance."""
+    listed = json.dumps([{"start": n, "centres": own.tolist()} for n, own in starts.items()])
+    kind = f"array<struct<start int, centres {_CENTRES}>>"
+    most = max(map(len, starts.values()), default=1)
+    squares = ", ".join(_square(scaled, f"get(centres, {cluster})") for cluster in range(most))
+    return (
+        scaled.points.selectExpr("*", f"inline(from_json('{listed}', '{kind}'))")
+        .selectExpr("*", f"array({squares}) AS squares")
+        .selectExpr("*", "array_min(squares) AS square")
+        .selectExpr("*", "int(array_position(squares, square)) - 1 AS cluster")
+    )
+
+
+def _starting_centres(scaled: Standardised, clusters: int) -> dict[int, np.ndarray]:
+    """For each start, points drawn with odds in proportion to their squared distance from those
+    drawn before. Of exponential clocks that run at these rates, the first to ring is such a draw.
+    """
+    origins = dict.fromkeys(range(STARTS), np.zeros((1, len(scaled.means))))
+    candidates, starts = _assigned(scaled, origins).withColumn("square", F.lit(1.0)), {}
+    for draw in range(clusters):
+        uniform = f"(shiftrightunsigned(xxhash64({draw}, start, id), 11) + 1) / pow(2, 53)"
+        winner = f"min_by(features, -ln({uniform}) / square)"
+        for start, point in aggregate(candidates, ["start"], point=winner).collect():
+            starts[start] = np.array([*starts.get(start, []), point])
+        candidates = _assigned(scaled, starts).where("square > 0")
+    return starts or origins

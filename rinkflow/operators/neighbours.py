@@ -1,116 +1,38 @@
 """Exact nearest neighbours in a space of few dimensions.
 
-The space is cut into cells of similar population. A point's own cell gives an upper bound on the
-distance to its neighbours, and it then visits only the cells that lie within that distance.
+A cell with too many points is cut in four, again and again, until none has. The cells are a table
+like any other, so there can be any number of them. A point's own cell bounds the distance to its
+neighbours, and it then descends only into the cells that lie within that distance.
 """
 
-import math
-import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rinkflow.folders import Scratch
 from rinkflow.operators.dedup import top_per_key
+from rinkflow.operators.joins import join_summary
+from rinkflow.operators.reshape import aggregate, union_all
 
-# Ship this module's code with each task, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CELL_POINTS = 512
-SAMPLES_PER_CELL = 16
-
-# Bounds the sample, and the tree that each task receives, at 65,536 cells.
-MAX_DEPTH = 16
-
-# Distances that a task works out at a time.
-BLOCK_DISTANCES = 1 << 20
+CELL_POINTS = 128
 
 # Added to each search radius, so that floating-point error cannot lose a point on its edge.
 SLACK = 1e-9
 
 
 @dataclass(frozen=True)
-class Cells:
-    """A binary tree of planes. Node i has the children 2i and 2i + 1, and the leaves are cells."""
-
-    depth: int
-    normals: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> "Cells":
-        """Halve the sample again and again, across the direction in which it spreads most."""
-        normals, offsets = np.zeros((2**depth, sample.shape[1])), np.zeros(2**depth)
-        members = {1: sample}
-        for node in range(1, 2**depth):
-            points = members.pop(node)
-            if len(points):
-                centred = points - points.mean(axis=0)
-                normals[node] = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
-                offsets[node] = np.median(points @ normals[node])
-            beyond = points @ normals[node] >= offsets[node]
-            members[2 * node], members[2 * node + 1] = points[~beyond], points[beyond]
-        return cls(depth, normals, offsets)
-
-    def within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell in its reach. Radius 0 reaches its own cell only."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            heights = np.einsum("ij,ij->i", points[rows], self.normals[nodes]) - self.offsets[nodes]
-            sides = np.column_stack([heights - radii[rows] < 0, heights + radii[rows] >= 0])
-            kept, side = np.nonzero(sides)
-            rows, nodes = rows[kept], 2 * nodes[kept] + side
-        return rows, nodes
-
-
-def _closest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's closest `others`, as indexes and distances. The earlier one wins a tie."""
-    indexes, distances = [], []
-    for block in np.array_split(points, math.ceil(len(points) * len(others) / BLOCK_DISTANCES)):
-        squares = sum((block[:, [axis]] - others[:, axis]) ** 2 for axis in range(others.shape[1]))
-        apart = np.sqrt(squares)
-        indexes.append(np.argsort(apart, axis=1, kind="stable")[:, :count])
-        distances.append(np.take_along_axis(apart, indexes[-1], axis=1))
-    return np.concatenate(indexes), np.concatenate(distances)
+class _Space:
+    """Expressions over all axes of arrays of coordinates."""
 
+    dimensions: int
 
-@dataclass(frozen=True)
-class Search:
-    """What the tasks do with one cell's points to find the `wanted` closest to each place."""
-
-    cells: Cells
-    wanted: int
-
-    def own_cell(self, features: pd.Series) -> pd.Series:
-        """The cell that each point lies in."""
-        return pd.Series(self.cells.within(np.stack(features), np.zeros(len(features)))[1])
-
-    def plan_visits(self, cell: pd.DataFrame) -> pd.DataFrame:
-        """The cells that each place must visit, and the radius within which it has to look."""
-        places = cell.loc[cell["copy"] == 1, "features"].to_numpy()
-        distances = _closest(np.stack(places), np.stack(cell["features"]), self.wanted)[1]
-        radii = distances[:, -1] + (SLACK if len(cell) >= self.wanted else np.inf)
-        rows, reached = self.cells.within(np.stack(places), radii)
-        return pd.DataFrame({"cell": reached, "features": places[rows], "radius": radii[rows]})
-
-    def visit(self, visitors: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
-        """The cell's closest points within the radius of each visitor."""
-        if visitors.empty or cell.empty:
-            return pd.DataFrame()
-        cell, places = cell.sort_values("id"), visitors["features"].to_numpy()
-        indexes, distances = _closest(np.stack(places), np.stack(cell["features"]), self.wanted)
-        found = np.nonzero(distances <= visitors[["radius"]].to_numpy())
-        return pd.DataFrame(
-            {
-                "features": places[found[0]],
-                "neighbour_id": cell["id"].to_numpy()[indexes[found]],
-                "distance": distances[found],
-            }
-        )
+    def array(self, item: Callable[[int], str]) -> str:
+        return f"array({', '.join(map(item, range(self.dimensions)))})"
+
+    def length(self, side: Callable[[int], str]) -> str:
+        sides = map(side, range(self.dimensions))
+        return f"sqrt({' + '.join(f'({each}) * ({each})' for each in sides)})"
 
 
 def nearest_neighbours(points: DataFrame, count: int, cell_points: int = CELL_POINTS) -> DataFrame:
@@ -120,33 +42,92 @@ def nearest_neighbours(points: DataFrame, count: int, cell_points: int = CELL_PO
     Points that coincide search once for all, and only as many of them as could be in any result
     are searched for, so a crowd in one place costs no more than a few points.
     """
-    wanted = count + 1
-    candidates, measured = Scratch(points.sparkSession, "neighbours").save_and_measure(
+    wanted, scratch = count + 1, Scratch(points.sparkSession, "neighbours")
+    candidates, measured = scratch.save_and_measure(
         "candidates",
         top_per_key(points.select("id", "features"), ["features"], ["id"], wanted, "copy"),
-        places="count_if(copy = 1)",
+        dimensions="max(size(features))",
     )
-    cells = _fit_cells(candidates.where("copy = 1"), measured["places"], cell_points)
-    search = Search(cells, wanted)
-    own_cell = F.pandas_udf(lambda features: search.own_cell(features), "bigint")
-    residents = candidates.withColumn("cell", own_cell("features")).groupBy("cell")
-    visits = residents.applyInPandas(
-        lambda cell: search.plan_visits(cell), "cell bigint, features array<double>, radius double"
-    ).groupBy("cell")
-    nearby = visits.cogroup(residents).applyInPandas(
-        lambda visitors, cell: search.visit(visitors, cell),
-        "features array<double>, neighbour_id bigint, distance double",
+    space = _Space(measured["dimensions"] or 1)
+    levels, residents = _cut_cells(candidates, space, cell_points, wanted, scratch)
+
+    def closest(visits: DataFrame) -> DataFrame:
+        apart = space.length(lambda axis: f"place[{axis}] - features[{axis}]")
+        met = visits.join(residents, "cell").selectExpr(
+            "place", "radius", "id AS neighbour_id", f"{apart} AS distance"
+        )
+        near = met.where("distance <= radius")
+        return top_per_key(near, ["place"], ["distance", "neighbour_id"], wanted, "nearness")
+
+    at_home = residents.where("copy = 1").selectExpr(
+        "features AS place", "cell", f"reach + {SLACK} AS radius"
     )
-    others = points.join(nearby, "features").where("id != neighbour_id")
+    radius = f"IF(count(*) = {wanted}, max(distance) + {SLACK}, max(radius))"
+    searches = scratch.save("searches", aggregate(closest(at_home), ["place"], radius=radius))
+    nearby = scratch.save("nearby", closest(_cells_in_reach(searches, levels, space)))
+    scratch.keep_only("nearby")
+
+    others = points.join(nearby, points["features"] == nearby["place"]).where("id != neighbour_id")
     ranked = top_per_key(others, ["id"], ["distance", "neighbour_id"], count, "rank")
     return ranked.select("id", "rank", "neighbour_id", "distance")
 
 
-def _fit_cells(places: DataFrame, place_count: int, cell_points: int) -> Cells:
-    """Cells of about `cell_points` places each, from a sample whose size `MAX_DEPTH` bounds."""
-    depth = min(math.ceil(math.log2(max(place_count / cell_points, 1))), MAX_DEPTH)
-    if not depth:
-        return Cells.fit(np.empty((0, 0)), depth)
-    fraction = min(SAMPLES_PER_CELL * 2**depth / place_count, 1.0)
-    sample = places.sample(fraction, seed=0).select("features").collect()
-    return Cells.fit(np.array([row.features for row in sample]), depth)
+def _cut_cells(
+    points: DataFrame, space: _Space, cell_points: int, wanted: int, scratch: Scratch
+) -> tuple[list[DataFrame], DataFrame]:
+    """The cells of each level with their bounds, and each point with its final `cell`.
+
+    A cell's name is its parent's plus a digit. A point's `reach` is the diagonal of the smallest
+    cell around it that holds `wanted` points.
+    """
+    points = points.selectExpr("*", "'0' AS cell", "double('Infinity') AS reach")
+    diagonal = space.length(lambda axis: f"high[{axis}] - low[{axis}]")
+    # Cuts go through the mean of the two axes of most spread. The extremes always part.
+    beyond = """int(features[{0}] > low[{0}]
+        AND (features[{0}] >= mean[{0}] OR features[{0}] = high[{0}]))"""
+    axes = [f"spreads[{rank}].axis" for rank in (0, min(1, space.dimensions - 1))]
+    quarter = f"2 * {beyond.format(axes[0])} + {beyond.format(axes[1])}"
+    spreads = space.array(lambda n: f"struct(stddev_pop(features[{n}]) AS spread, {n} AS axis)")
+
+    levels, settled, crowded = [], [], True
+    while crowded:
+        cells = aggregate(
+            points,
+            ["cell"],
+            size="count(*)",
+            is_cut=f"count_if(copy = 1) > {cell_points}",
+            low=space.array(lambda axis: f"min(features[{axis}])"),
+            high=space.array(lambda axis: f"max(features[{axis}])"),
+            mean=space.array(lambda axis: f"avg(features[{axis}])"),
+            spreads=f"sort_array({spreads}, false)",
+        )
+        cells, measured = scratch.save_and_measure(
+            f"cells-{len(levels)}", cells, crowded="count_if(is_cut)"
+        )
+        moved = points.join(cells, "cell").selectExpr(
+            "id",
+            "features",
+            "copy",
+            f"IF(is_cut, cell || ({quarter}), cell) AS cell",
+            f"IF(size >= {wanted}, {diagonal}, reach) AS reach",
+            "is_cut AS goes_on",
+        )
+        moved = scratch.save(f"points-{len(levels)}", moved)
+        levels.append(cells)
+        settled.append(moved.where("NOT goes_on"))
+        points, crowded = moved.where("goes_on"), measured["crowded"]
+    return levels, union_all(settled)
+
+
+def _cells_in_reach(searches: DataFrame, levels: list[DataFrame], space: _Space) -> DataFrame:
+    """Each search with every final `cell` whose bounds come within its radius."""
+    gap = space.length(lambda n: f"greatest(low[{n}] - place[{n}], place[{n}] - high[{n}], 0)")
+    visits = searches.selectExpr("*", "'0' AS cell")
+    for cells in levels[1:]:
+        parts = cells.selectExpr("left(cell, len(cell) - 1) AS cell", "cell AS part", "low", "high")
+        visits = (
+            join_summary(visits, parts, ["cell"], "left")
+            .where(f"part IS NULL OR {gap} <= radius")
+            .selectExpr("place", "radius", "coalesce(part, cell) AS cell")
+        )
+    return visits
