@@ -2,10 +2,16 @@
 
 Spark's JSON functions stop reading after the first value, so `{"a": 1} <html>` would pass as a
 document. The text is therefore parsed as the first of two array items: it is exactly one JSON value
-only if the parser reaches the second item, an end marker, without an error.
+only if the parser reaches the second item, an end marker, without an error. The marker's value is
+drawn anew by every process, so no body can imitate it.
 """
 
-END_MARKER = "rinkflow_end_of_document"
+from uuid import uuid4
+
+# The key is declared as text, which accepts whatever value a body may have under the same name.
+_END_KEY = "end_of_document"
+_END_VALUE = uuid4().hex
+_END_OBJECT = f'{{"{_END_KEY}":"{_END_VALUE}"}}'
 
 _STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false',
@@ -21,7 +27,8 @@ def _parse_before_marker(text: str, item_type: str, marker: str) -> str:
         {_STRICT_OPTIONS}))"""
 
 
-def _first_item(parsed: str, marker_found: str) -> str:
+def _first_item(parsed: str, marker: str) -> str:
+    marker_found = f"try_cast({marker} AS string) = '{_END_VALUE}'"
     return f"""transform({parsed}, parsed -> IF(
         parsed.unreadable IS NULL AND array_size(parsed.items) = 2 AND {marker_found},
         get(parsed.items, 0),
@@ -30,21 +37,21 @@ def _first_item(parsed: str, marker_found: str) -> str:
 
 def json_object(text: str, fields: str = "") -> str:
     """A struct of the declared `fields`; null unless `text` is one JSON object that fits them."""
-    declared = ", ".join(filter(None, [" ".join(fields.split()), f"{END_MARKER} boolean"]))
-    parsed = _parse_before_marker(text, f"struct<{declared}>", f'{{"{END_MARKER}":true}}')
-    return _first_item(parsed, f"get(parsed.items, 1).{END_MARKER}")
+    declared = ", ".join(filter(None, [" ".join(fields.split()), f"{_END_KEY} string"]))
+    parsed = _parse_before_marker(text, f"struct<{declared}>", _END_OBJECT)
+    return _first_item(parsed, f"get(parsed.items, 1).{_END_KEY}")
 
 
 def json_members(text: str) -> str:
     """A map from each key to its value as a variant; null unless `text` is one JSON object."""
-    parsed = _parse_before_marker(text, "map<string, variant>", f'{{"{END_MARKER}":true}}')
-    return _first_item(parsed, f"map_contains_key(get(parsed.items, 1), '{END_MARKER}')")
+    parsed = _parse_before_marker(text, "map<string, variant>", _END_OBJECT)
+    return _first_item(parsed, f"try_element_at(get(parsed.items, 1), '{_END_KEY}')")
 
 
 def json_value(text: str) -> str:
     """A variant of any kind, JSON null included; SQL null unless `text` is one JSON value."""
-    parsed = _parse_before_marker(text, "variant", f'"{END_MARKER}"')
-    return _first_item(parsed, f"try_cast(get(parsed.items, 1) AS string) = '{END_MARKER}'")
+    parsed = _parse_before_marker(text, "variant", f'"{_END_VALUE}"')
+    return _first_item(parsed, "get(parsed.items, 1)")
 
 
 def json_type(value: str) -> str:

@@ -6,7 +6,8 @@ HOUR_MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
 ZONE = r"(Z|[+-]([01][0-9]|2[0-3])(:?[0-5][0-9])?)"
 DATE = rf"^{DAY}\z"
 UTC_STAMP = rf"^{DAY}T{HOUR_MINUTE}:[0-5][0-9]Z\z"
-ISO_DATE_TIME = rf"^{DAY}[T ]{HOUR_MINUTE}(:[0-5][0-9]([.,][0-9]+)?)?{ZONE}?\z"
+ISO_TIME = r"([01][0-9]|2[0-3])(:[0-5][0-9](:[0-5][0-9]([.,][0-9]+)?)?)?"
+ISO_DATE_TIME = rf"^{DAY}([T ]{ISO_TIME}{ZONE}?)?\z"
 UTC_OFFSET = r"^[+-]?[0-9]{1,6}(:[0-9]{1,6}){0,2}\z"
 
 # Eastern Standard Time, assumed for a game that states no offset.
@@ -44,11 +45,14 @@ def shifted_time_of_day(start: str, offset: str) -> str:
     """The `HH:mm:ss` written in an ISO date-time, moved by an `hours[:minutes]` offset.
 
     A zone in `start` is ignored. The offset's sign belongs to its hours alone, so `-03:30` moves
-    the time back by two and a half hours; Eastern offsets are whole hours.
+    the time back by two and a half hours; Eastern offsets are whole hours. What `start` leaves out,
+    down to a bare date, is zero.
     """
+    minute = f"IF(substr({start}, 14, 1) = ':', int(substr({start}, 15, 2)), 0)"
+    second = f"IF(substr({start}, 14, 4) LIKE ':__:', substr({start}, 18, 2), '00')"
     minute_of_day = f"""pmod(
-        (int(substr({start}, 12, 2)) + int(split_part({offset}, ':', 1))) * 60
-        + int(substr({start}, 15, 2)) + int('0' || split_part({offset}, ':', 2)),
+        (int('0' || substr({start}, 12, 2)) + int(split_part({offset}, ':', 1))) * 60
+        + {minute} + int('0' || split_part({offset}, ':', 2)),
         24 * 60)"""
     return f"""CASE
         WHEN {start} RLIKE r'{ISO_DATE_TIME}'
@@ -58,5 +62,5 @@ def shifted_time_of_day(start: str, offset: str) -> str:
             ':',
             lpad(string({minute_of_day} div 60), 2, '0'),
             lpad(string({minute_of_day} % 60), 2, '0'),
-            IF(substr({start}, 17, 1) = ':', substr({start}, 18, 2), '00'))
+            {second})
         END"""

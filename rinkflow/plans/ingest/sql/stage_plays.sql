@@ -19,10 +19,12 @@ SELECT response_id, (place - 1)::INT AS play_index, game_id,
     play->>'typeDescKey' AS event_type,
     (play->>'typeCode')::BIGINT AS type_code,
     play->>'situationCode' AS situation_code,
-    CASE WHEN regexp_full_match(situation_code, '(?s).[0-9][0-9].') THEN
-        CASE sign(ascii(situation_code[3]) - ascii(situation_code[2]))
-            * (2 * owner_is_home::INT - 1)
-            WHEN 0 THEN 'EV' WHEN 1 THEN 'PP' WHEN -1 THEN 'SH' END
+    CASE WHEN regexp_full_match(situation_code, '(?s).[0-9][0-9].') AND owner_is_home IS NOT NULL THEN
+        CASE
+            WHEN situation_code[3] = situation_code[2] THEN 'EV'
+            WHEN owner_is_home = (situation_code[3] > situation_code[2]) THEN 'PP'
+            ELSE 'SH'
+        END
     END AS strength,
     play->>'homeTeamDefendingSide' AS home_team_defending_side,
     (details->>'xCoord')::BIGINT AS x_coord,
@@ -30,9 +32,10 @@ SELECT response_id, (place - 1)::INT AS play_index, game_id,
     details->>'zoneCode' AS zone_code,
     (details->>'eventOwnerTeamId')::BIGINT AS event_owner_team_id,
     CASE WHEN event_type IN ('shot-on-goal', 'goal', 'missed-shot') AND zone_code = 'O' THEN
-        round(sqrt(
-            (x_coord + 89.0 - 178 * ((home_team_defending_side = 'left') = owner_is_home)::INT) ** 2
-            + y_coord ** 2))::BIGINT
+        CASE (home_team_defending_side = 'left') = owner_is_home
+            WHEN true THEN round(sqrt((x_coord - 89.0) ** 2 + y_coord ** 2))::BIGINT
+            WHEN false THEN round(sqrt((x_coord + 89.0) ** 2 + y_coord ** 2))::BIGINT
+        END
     END AS distance,
     (details->>'winningPlayerId')::BIGINT AS winning_player_id,
     (details->>'losingPlayerId')::BIGINT AS losing_player_id,

@@ -6,7 +6,9 @@ WITH listings AS (
         coalesce(season, nullif(try_cast(game->>'season' AS INT), 0)) AS game_season,
         coalesce((game->>'gameState') IN ('OFF', 'FINAL'), false) AS completed,
         coalesce(game->>'$.gameOutcome.lastPeriodType', '') AS last_period,
-        try_strptime(left(game->>'startTimeUTC', 19), '%Y-%m-%dT%H:%M:%S') AS written_start,
+        try_strptime(
+            regexp_replace(game->>'startTimeUTC', '^(.{10}T[0-9:]+)([.Z+-].*)?$', '\1'),
+            ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M', '%Y-%m-%dT%H', '%Y-%m-%d']) AS written_start,
         IF(json_exists(game, '$.easternUTCOffset'), game->>'easternUTCOffset', '-05:00')
             .string_split(':') AS offset_parts
     FROM usable_responses, unnest(doc->'$.games[*]') WITH ORDINALITY AS listed(game, place)

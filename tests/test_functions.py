@@ -62,6 +62,10 @@ def test_eastern_start_time(check):
         ("2026-03-25T23:30:00+02:00", '"-04:00"', "19:30:00"),
         ("2026-03-25T23:30:00.75Z", '"-04:00"', "19:30:00"),
         ("2026-03-25T23:30", '"-04:00"', "19:30:00"),
+        ("2026-01-11T19Z", '"-05:00"', "14:00:00"),
+        ("2026-01-11T19+02:30", '"-05:00"', "14:00:00"),
+        ("2026-01-11", '"-05:00"', "19:00:00"),
+        ("2026-01-11T", '"-05:00"', None),
         ("2026-01-10T00:00:00Z", "null", None),
         ("2026-01-10T00:00:00Z", '""', None),
         ("2026-01-10T00:00:00Z", '"-05:xx"', None),
@@ -148,7 +152,9 @@ def test_american_prices(check):
 
 # Made-up bodies, most of them corrupted on purpose in ways that lenient parsers let through.
 VALID_BODIES = ['{"a":1}', " \n{}\n", '{"z":"\\ud83c\\udfd2"}', "null", "[]", "[{}]", "1.5", '"x"']
+VALID_BODIES += ['{"end_of_document":[1]}']
 INVALID_BODIES = [
+    '{"a":1},{"end_of_document":"guess"}]}',
     '{"a":1} x',
     '{"a":1}{"a":2}',
     '{"a":1},{"a":2}',
