@@ -2,7 +2,8 @@
 
 A plain window puts a whole group into one task. Here a large group is cut into chunks at points
 taken from a sample. Windows run within a chunk, and a small table carries each figure from the
-end of one chunk into the next. The results are exact wherever the cuts fall.
+end of one chunk into the next. That table is worked out first, from the large groups alone, so
+all rows pass through one window at any size. The results are exact wherever the cuts fall.
 """
 
 import json
@@ -13,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rinkflow.folders import Scratch
 from rinkflow.functions.frames import EARLIER_ROWS
+from rinkflow.functions.search import count_at_most
 from rinkflow.operators.reshape import aggregate, named
 
 # A chunk has about this many rows, or more if there would otherwise be over `MAX_CHUNKS`.
@@ -65,7 +68,7 @@ class Sequences:
     """The groups of `rows`, each in ascending `order`.
 
     The group and order columns must never be null, and together identify a row. Creating the
-    object counts the rows and, if they are many, samples them.
+    object counts and samples the rows.
     """
 
     def __init__(
@@ -91,48 +94,31 @@ class Sequences:
         """
         series = [*self.group, *apart_by]
         partition, order = f"PARTITION BY {', '.join(series)}", ", ".join(self.order)
-        if not self._cuts:
-            return rows.selectExpr("*", *_folded(figures, f"{partition} ORDER BY {order}"))
-
-        chunk = [*series, "chunk"]
-        within = self._with_chunk(rows).selectExpr(
-            "*", *_folded(figures, f"{partition}, chunk ORDER BY {order}")
-        )
+        chunk, chunked = [*series, "chunk"], self.with_chunk(rows)
+        folded = _folded(figures, f"{partition}, chunk ORDER BY {order}")
         at_end, carried, completed = {}, {}, {}
         for name, figure in figures.items():
             through_row = figure.combine.format(earlier=name, later=figure.value)
             at_end[name] = f"max_by({through_row}, struct({order}))"
             carried[name] = figure.fold.format(value=name, window=f"{partition} ORDER BY chunk")
             completed[name] = figure.combine.format(earlier=f"carried.{name}", later=name)
-        carries = aggregate(within.where("chunk > 0"), chunk, **at_end).selectExpr(
-            *chunk, f"struct({', '.join(named(carried))}) AS carried"
-        )
+        ends = aggregate(chunked.where("chunk > 0").selectExpr("*", *folded), chunk, **at_end)
+        carries = ends.selectExpr(*chunk, f"struct({', '.join(named(carried))}) AS carried")
+        carries = Scratch(rows.sparkSession, "carries").save("carries", carries)
+        within = chunked.selectExpr("*", *folded)
         return within.join(carries, chunk, "left").selectExpr(*rows.columns, *named(completed))
 
-    def _sample_cuts(self, positions: DataFrame, chunk_rows: int) -> list[dict]:
-        """Positions about one chunk apart within each large group; near `MAX_CHUNKS` at most."""
-        total = positions.count()
-        if total <= chunk_rows:
-            return []
-        step = min(SAMPLES_PER_CHUNK, chunk_rows)
-        sample = positions.sample(step / max(chunk_rows, total / MAX_CHUNKS), seed=0)
-        window = f"PARTITION BY {', '.join(self.group)} ORDER BY {', '.join(self.order)}"
-        numbered = sample.selectExpr(
-            "to_json(struct(*)) AS cut", f"row_number() OVER ({window}) AS place"
-        )
-        return [json.loads(row.cut) for row in numbered.where(f"place % {step} = 0").collect()]
+    def with_chunk(self, rows: DataFrame) -> DataFrame:
+        """Add `chunk`: 0 in a group that is not cut, and else a number that rises at each cut.
 
-    def _with_chunk(self, rows: DataFrame) -> DataFrame:
-        """Add `chunk`: 0 in a group that is not cut, and else a number that rises at each cut."""
+        Rows that keep the column from one `look_back` to the next are shuffled only once.
+        """
+        if "chunk" in rows.columns:
+            return rows
         # Spark folds this array into a constant, which each row then searches by bisection.
         as_json = F.lit(json.dumps(self._cuts))
         cuts = F.sort_array(F.from_json(as_json, ArrayType(self._position_type)))
         position = F.struct(*self.group, *self.order)
-        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            is_past = F.get(cuts, passed + stride - 1) <= position
-            return F.when(is_past, passed + stride).otherwise(passed)
 
         def cuts_own_group(index: Column) -> Column:
             cut_group = (F.get(cuts, index)[name].alias(name) for name in self.group)
@@ -140,9 +126,19 @@ class Sequences:
 
         passed = F.col("chunk")
         is_cut = cuts_own_group(passed - 1) | cuts_own_group(passed)
-        searched = rows.withColumn("chunk", F.aggregate(F.lit(strides), F.lit(0), advance))
+        searched = rows.withColumn("chunk", count_at_most(cuts, len(self._cuts), position))
         return searched.withColumn("chunk", F.when(is_cut, passed + 1).otherwise(0))
 
+    def _sample_cuts(self, positions: DataFrame, chunk_rows: int) -> list[dict]:
+        """Positions about one chunk apart within each large group; near `MAX_CHUNKS` at most."""
+        total, step = positions.count(), min(SAMPLES_PER_CHUNK, chunk_rows)
+        sample = positions.sample(step / max(chunk_rows, total / MAX_CHUNKS), seed=0)
+        window = f"PARTITION BY {', '.join(self.group)} ORDER BY {', '.join(self.order)}"
+        numbered = sample.selectExpr(
+            "to_json(struct(*)) AS cut", f"row_number() OVER ({window}) AS place"
+        )
+        return [json.loads(row.cut) for row in numbered.where(f"place % {step} = 0").collect()]
+
 
 def _folded(figures: dict[str, LookBack], window: str) -> list[str]:
     return [

@@ -68,6 +68,7 @@ def form_at_each_game(games: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     """Per decided game and team: its rest, its record in the ten games before, and its streak."""
     results = team_results(games).select("game_id", "team", "season", "game_date", "won", "margin")
     seasons = Sequences(results, ["season", "team"], ["game_date", "game_id"], chunk_rows)
+    results = seasons.with_chunk(results)
     numbered = seasons.look_back(
         results,
         games_before=total_before("1"),
