@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,11 +20,15 @@ def _int_or_all(text: str) -> int | None:
 OPTION_TYPES: dict[Any, dict[str, Any]] = {
     int: {"type": int},
     int | None: {"type": _int_or_all, "metavar": "NUMBER|all"},
+    float | None: {"type": float},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
+    str: {},
     str | None: {},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
+    Sequence[int] | None: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
 }

@@ -131,6 +131,15 @@ class Scratch:
         self._folder = new_shared_folder(spark, purpose)
         self._saved: dict[str, Folder] = {}
 
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        """Remove this object's folder, from which nothing may be read after the block."""
+        file_system, own_folder = self._folder.locate()
+        file_system.delete(own_folder, True)
+        self._saved.clear()
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back. What this object last saved as `name` is removed."""
         target = self._folder / f"{name}-{uuid.uuid4().hex}"

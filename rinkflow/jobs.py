@@ -4,6 +4,7 @@ from rinkflow.plans.analytics.ice_time import lineup_stints, player_ice_time, sh
 from rinkflow.plans.analytics.on_ice import on_ice_shot_share, players_on_ice
 from rinkflow.plans.analytics.players import goalie_save_rates, player_season_stats, scoring_leaders
 from rinkflow.plans.analytics.shots import shot_context, shot_map, team_shot_share
+from rinkflow.plans.analytics.special_teams import power_play_efficiency
 from rinkflow.plans.analytics.teams import team_form, team_standings
 from rinkflow.plans.analytics.usage import approx_active_players, shift_length_quantiles
 from rinkflow.plans.audit.differences import (
@@ -45,16 +46,23 @@ from rinkflow.plans.ingest.database import sync_games_to_database, sync_season_t
 from rinkflow.plans.ingest.games import load_games, load_games_from_daily_scores, stage_games
 from rinkflow.plans.ingest.players import load_players, roster_history, stage_players
 from rinkflow.plans.ingest.plays import load_plays, stage_plays
-from rinkflow.plans.ingest.publish import publish_season_tables
+from rinkflow.plans.ingest.publish import publish_season_tables, table_folders
 from rinkflow.plans.ingest.season import backfill_all_seasons, load_season
 from rinkflow.plans.ingest.shifts import load_shifts, stage_shifts
 from rinkflow.plans.ingest.work_list import completed_games
 from rinkflow.plans.landing.archive import (
     archive_responses,
+    list_saved_documents,
     quarantine_failed_responses,
     read_saved_documents,
+    save_feed_documents,
+)
+from rinkflow.plans.landing.fetching import (
+    fetch_and_load_season,
+    fetch_live_feeds,
+    fetch_responses,
+    replay_season,
 )
-from rinkflow.plans.landing.fetching import fetch_and_load_season, fetch_live_feeds, fetch_responses
 from rinkflow.plans.landing.requests import build_requests, build_sample_requests
 from rinkflow.plans.lookups.events import (
     plays_by_game_type,
@@ -62,8 +70,10 @@ from rinkflow.plans.lookups.events import (
     shifts_by_game_period,
     shifts_by_player,
 )
+from rinkflow.plans.lookups.game_logs import player_game_log
 from rinkflow.plans.lookups.games import games_by_date, games_by_team, players_by_team_position
 from rinkflow.plans.models.networks import assist_network_rank, linemate_groups
+from rinkflow.plans.models.outlook import season_outlook
 from rinkflow.plans.models.predictions import expected_goals_model, game_winner_model
 from rinkflow.plans.models.ratings import adjusted_player_impact, team_strength_ratings
 from rinkflow.plans.models.styles import similar_skaters, skater_style_clusters
@@ -72,6 +82,7 @@ from rinkflow.streaming.jobs import (
     catch_up_line_moves,
     catch_up_players,
     catch_up_plays,
+    catch_up_season,
     catch_up_shifts,
     stream_feed_health,
     stream_game_readiness,
@@ -86,7 +97,10 @@ JOB_GROUPS = {
         read_saved_documents,
         quarantine_failed_responses,
         fetch_and_load_season,
+        replay_season,
         build_sample_requests,
+        save_feed_documents,
+        list_saved_documents,
     ),
     "Loading the core tables": (
         load_games,
@@ -99,6 +113,7 @@ JOB_GROUPS = {
         stage_plays,
         sync_games_to_database,
         publish_season_tables,
+        table_folders,
         completed_games,
         load_games_from_daily_scores,
         roster_history,
@@ -113,6 +128,7 @@ JOB_GROUPS = {
         catch_up_players,
         catch_up_plays,
         catch_up_shifts,
+        catch_up_season,
         catch_up_line_moves,
     ),
     "Tables from the other feeds": (
@@ -140,6 +156,7 @@ JOB_GROUPS = {
         plays_by_player,
         shifts_by_game_period,
         shifts_by_player,
+        player_game_log,
     ),
     "Exploring the feeds": (
         profile_json_keys,
@@ -169,6 +186,7 @@ JOB_GROUPS = {
         scoring_leaders,
         goalie_save_rates,
         team_shot_share,
+        power_play_efficiency,
         shot_map,
         shot_context,
         player_ice_time,
@@ -188,6 +206,7 @@ JOB_GROUPS = {
         expected_goals_model,
         game_winner_model,
         adjusted_player_impact,
+        season_outlook,
     ),
 }
 

@@ -7,6 +7,12 @@ task sends on only its best rows and a key with very many rows does not overload
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rinkflow.operators.reshape import aggregate
+
+# A sieve is a bitmap of this many 64-bit words, which bounds its broadcast.
+SIEVE_WORDS = 1 << 20
 
 
 def top_per_key(
@@ -26,3 +32,26 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in `order`."""
     return first_per_key(rows, key, [f"{column} DESC" for column in order])
+
+
+def sift(rows: DataFrame, listed: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not `listed`, and the others. No row is shuffled.
+
+    Each listed key sets one bit of a sieve. The longer the list, the more of the other rows share
+    a bit with it by chance, so the second part still needs an exact comparison.
+    """
+    code = f"xxhash64({', '.join(key)})"
+    word = f"pmod({code}, {SIEVE_WORDS})"
+    bit = f"shiftleft(1L, int(shiftrightunsigned({code}, 58)))"
+    bits = listed.selectExpr(f"{word} AS sieve_word", f"{bit} AS bit")
+    sieve = aggregate(bits, ["sieve_word"], sieve_bits="bit_or(bit)")
+    marked = rows.join(sieve.hint("broadcast"), F.expr(f"sieve_word = {word}"), "left")
+    is_clear = f"coalesce(sieve_bits & {bit}, 0) = 0"
+    return marked.where(is_clear)[rows.columns], marked.where(f"NOT ({is_clear})")[rows.columns]
+
+
+def once_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Any one row of each key, for large rows that seldom repeat. The others are not shuffled."""
+    repeated = aggregate(rows, key, copies="count(*)").where("copies > 1")
+    single, doubtful = sift(rows, repeated, key)
+    return single.unionByName(doubtful.dropDuplicates(list(key)))

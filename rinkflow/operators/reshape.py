@@ -17,6 +17,14 @@ def aggregate(rows: DataFrame, by: Sequence[str], **figures: str) -> DataFrame:
     return rows.groupBy(*by).agg(*map(F.expr, named(figures)))
 
 
+def among(rows: DataFrame, **wanted: Sequence | None) -> DataFrame:
+    """The rows in which each named column holds one of the listed values. None allows any."""
+    for name, values in wanted.items():
+        if values is not None:
+            rows = rows.where(F.col(name).isin(list(values)))
+    return rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

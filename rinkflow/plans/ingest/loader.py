@@ -1,6 +1,7 @@
 """The steps that every load shares: decode, stage, validate, keep the rejects, upsert."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from rinkflow.folders import Scratch
 from rinkflow.operators.constraints import cast_to_table, find_violations, spoiled_units
 from rinkflow.operators.reshape import union_all
+from rinkflow.plans.ingest.migrate import migrate_table
 from rinkflow.session import cached, run_together
 from rinkflow.sources.responses import decode, usable_documents
 from rinkflow.specs import TableSpec
@@ -49,11 +51,11 @@ class Loader:
         """Load responses into the warehouse's table, which is created if absent, and return it.
 
         With `strict`, a violation raises ValueError before the table is touched; otherwise only
-        its unit is left out. Loading the same responses again changes nothing.
+        its unit is left out. Loading the same responses again changes nothing. A table that an
+        older release wrote first gets the columns that it lacks.
         """
         table = warehouse.keyed(self.spec)
-        with cached(self.decode(responses)) as decoded:
-            screened = self.screen(decoded)
+        with cached(self.decode(responses)) as decoded, self.screen(decoded) as screened:
             if strict and screened.rejected_count:
                 ledger = self.rejects(warehouse)
                 ledger.add(screened.rejects)
@@ -70,25 +72,32 @@ class Loader:
         decoded = decode(responses, self.fields)
         return decoded.withColumn("body", F.expr("IF(doc IS NULL, body, NULL)"))
 
-    def screen(self, decoded: DataFrame) -> Screened:
-        """Validate decoded responses. They are read several times, so cache or write them first."""
-        units, found = Scratch(decoded.sparkSession, "validation").save_and_measure(
-            "units", spoiled_units(self.stage(decoded), self.spec, self.unit), count="count(*)"
-        )
-        documents = decoded.where("failure IS NULL")
-        sound = documents.join(units, list(self.unit), "left_anti")
-        rejected = documents.join(units, list(self.unit), "left_semi")
-        return Screened(
-            accepted=cast_to_table(self.stage(sound), self.spec),
-            rejects=self._reject_rows(decoded.where("failure IS NOT NULL"), rejected),
-            rejected_units=units,
-            rejected_count=found["count"],
-        )
+    @contextmanager
+    def screen(self, decoded: DataFrame) -> Iterator[Screened]:
+        """Validate decoded responses; the outcome is good for the length of a block.
+
+        The responses are read several times, so cache or write them first.
+        """
+        with Scratch(decoded.sparkSession, "validation") as scratch:
+            units, found = scratch.save_and_measure(
+                "units", spoiled_units(self.stage(decoded), self.spec, self.unit), count="count(*)"
+            )
+            documents = decoded.where("failure IS NULL")
+            sound = documents.join(units, list(self.unit), "left_anti")
+            rejected = documents.join(units, list(self.unit), "left_semi")
+            yield Screened(
+                accepted=cast_to_table(self.stage(sound), self.spec),
+                rejects=self._reject_rows(decoded.where("failure IS NOT NULL"), rejected),
+                rejected_units=units,
+                rejected_count=found["count"],
+            )
 
     def store(
         self, screened: Screened, upsert: Callable[[DataFrame], None], warehouse: Warehouse
     ) -> None:
         """Upsert the accepted rows and record the rejects. Either is safe to repeat."""
+        if (written := warehouse.table(self.spec.name)).version:
+            migrate_table(written, self.spec, warehouse.run_time)
         run_together(
             warehouse.spark,
             lambda: upsert(screened.accepted),

@@ -1,9 +1,8 @@
 """Bringing tables that older releases wrote up to date."""
 
-from dataclasses import replace
 from datetime import datetime
 
-from rinkflow.specs import AUDIT_FIELDS, TableSpec
+from rinkflow.specs import TableSpec
 from rinkflow.tables.versioned import VersionedTable
 
 
@@ -13,6 +12,4 @@ def migrate_table(table: VersionedTable, spec: TableSpec, run_time: datetime) ->
     Existing rows get a new column's default, which for an audit column is `run_time`. A table that
     has every column is left as it is, so the migration can run before each load.
     """
-    now = f"TIMESTAMP_NTZ '{run_time:%Y-%m-%d %H:%M:%S.%f}'"
-    fields = spec.fields + tuple(replace(field, default=now) for field in AUDIT_FIELDS)
-    return table.add_columns(fields)
+    return table.add_columns(spec.fields_at(run_time))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.operators.reshape import aggregate, union_all
 from rinkflow.session import job, run_together
-from rinkflow.sources.inputs import read_table
+from rinkflow.sources.inputs import listed, read_table
 from rinkflow.specs import Layout
 from rinkflow.warehouse import Warehouse
 
@@ -61,3 +61,13 @@ def publish_season_tables(
         first_game_id="min(game_id)",
         last_game_id="max(game_id)",
     )
+
+
+@job
+def table_folders(spark: SparkSession, data_dir: str, table: str = "by_season/plays") -> DataFrame:
+    """List the Parquet folders that now make up a written table, for readers without this library.
+
+    A table's own folder also holds its earlier versions, so it must not be read as a whole.
+    """
+    written = Warehouse(spark, data_dir).table(table)
+    return listed(spark, "folder", "string", written.paths() if written.version else [])

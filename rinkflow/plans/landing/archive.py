@@ -4,17 +4,21 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkflow.folders import Folder
+from rinkflow.operators.dedup import last_per_key
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, fan_out, unnest
 from rinkflow.plans.ingest.players import ROSTER_GROUPS, roster_fields
 from rinkflow.session import cached, job
 from rinkflow.sources.inputs import read_responses, read_table
 from rinkflow.sources.responses import ANSWERED, FETCH_ORDER, decode, delivered_once
-from rinkflow.sources.saved_documents import read_documents, save_documents
+from rinkflow.sources.saved_documents import IS_FILE_NAME, indented, read_documents, save_documents
 from rinkflow.warehouse import Warehouse
 
 RESPONSE_KEY = ("source_table", "response_id")
 
+_IS_JSON = "doc IS NOT NULL OR failure = 'not_object'"
+
 BIOGRAPHY = roster_fields(
     """id bigint, lastName struct<default string>, heightInCentimeters bigint,
     weightInKilograms bigint, birthCity struct<default string>, birthCountry string"""
@@ -24,7 +28,7 @@ BIOGRAPHY = roster_fields(
 def archive_entries(responses: DataFrame) -> DataFrame:
     """The answered responses whose body is JSON of any kind, named after their labels."""
     decoded = decode(responses.where(ANSWERED))
-    return decoded.where("doc IS NOT NULL OR failure = 'not_object'").selectExpr(
+    return decoded.where(_IS_JSON).selectExpr(
         "source_table",
         "translate(lower(request_label), ' /:', '__') || '.json' AS archive_name",
         "feed",
@@ -68,7 +72,7 @@ def failed_responses(outcomes: DataFrame) -> DataFrame:
     request = ["source_table", "request_path"]
     usable = outcomes.where("failure IS NULL")
     successes = aggregate(usable, request, succeeded_at="max(fetched_at)")
-    failures = delivered_once(outcomes.where("failure IS NOT NULL"))
+    failures = outcomes.where("failure IS NOT NULL").dropDuplicates(list(RESPONSE_KEY))
     return join_summary(failures, successes, request, "left").selectExpr(
         *outcomes.columns, "coalesce(succeeded_at >= fetched_at, false) AS recovered"
     )
@@ -100,7 +104,8 @@ def archive_responses(
     cannot hide a good one, and a response that is already there is not added again.
     """
     archive = Warehouse(spark, output_dir).ledger("archive", RESPONSE_KEY, partition_by=["feed"])
-    return archive_index(archive.add(archive_entries(read_responses(spark, data_dir))))
+    unseen = archive.unseen(read_responses(spark, data_dir))
+    return archive_index(archive.append(archive_entries(unseen)))
 
 
 @job
@@ -126,8 +131,44 @@ def read_saved_documents(
     """
     warehouse = Warehouse(spark, output_dir)
     folder = warehouse.folder / "saved_rosters" / uuid4().hex
-    save_documents(read_table(spark, data_dir, "raw_rosters"), folder)
+    rosters = delivered_once(read_table(spark, data_dir, "raw_rosters")).where("body != ''")
+    save_documents(rosters.selectExpr("response_id || '.json' AS file_name", "body"), folder)
     with cached(read_documents(folder, BIOGRAPHY)) as documents:
         undecodable = documents.where("doc IS NULL").select("file_name", "failure", "body")
         warehouse.ledger("rejects/saved_rosters", ["file_name"]).add(undecodable)
         return warehouse.publish("player_biographies", biographies(documents))
+
+
+@job
+def save_feed_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the latest JSON response of every label as an indented file, and list those files.
+
+    They go to `documents/` and replace older copies. A response whose label makes no possible file
+    name is recorded under `rejects/documents` instead.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    entries = archive_entries(read_responses(spark, data_dir))
+    latest = last_per_key(entries, ["archive_name"], [*FETCH_ORDER, "source_table"])
+    with cached(latest.selectExpr(*RESPONSE_KEY, "archive_name AS file_name", "body")) as files:
+        save_documents(files.where(IS_FILE_NAME), warehouse.folder / "documents", indented)
+        warehouse.ledger("rejects/documents", RESPONSE_KEY).add(files.where(f"!({IS_FILE_NAME})"))
+    return list_saved_documents(spark, (warehouse.folder / "documents").path)
+
+
+@job
+def list_saved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each JSON file in a folder: its root's type and keys, and its number of lines.
+
+    The type is null for a file that is not valid JSON.
+    """
+    root = r"""CASE regexp_substr(body, r'\S')
+        WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    return read_documents(Folder(spark, data_dir)).selectExpr(
+        "file_name",
+        f"IF({_IS_JSON}, {root}, NULL) AS json_type",
+        "IF(doc IS NULL, NULL, array_join(json_object_keys(body), ',')) AS top_keys",
+        r"bigint(regexp_count(body, r'[^\r\n]+')) AS line_count",
+    )

@@ -2,18 +2,18 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rinkflow.defaults import CURRENT_SEASON, ODDS_PARTNER, REQUEST_DATE
+from rinkflow.operators.reshape import among
 from rinkflow.plans.ingest.season import Refresh
 from rinkflow.plans.landing.requests import game_requests, refresh_requests, team_requests
 from rinkflow.session import job
 from rinkflow.sources.feeds import FEEDS
-from rinkflow.sources.fetch import MAX_IN_FLIGHT, HttpTransport, ReplayTransport, Transport, fetch
+from rinkflow.sources.fetch import HttpTransport, Pace, ReplayTransport, Transport, fetch
 from rinkflow.sources.inputs import read_responses, read_table
 from rinkflow.sources.responses import decode
 from rinkflow.warehouse import Warehouse
@@ -34,7 +34,9 @@ def service_transport(spark: SparkSession, base_url: str | None = None) -> HttpT
     return HttpTransport(base_url, {feed: url for feed, url in patterns.items() if url})
 
 
-def recorded_transport(spark: SparkSession, data_dir: str, feeds: Sequence[str]) -> ReplayTransport:
+def recorded_transport(
+    spark: SparkSession, data_dir: str, feeds: Sequence[str] = CORE_FEEDS
+) -> ReplayTransport:
     """The transport that replays the responses of some feeds in `data_dir`."""
     tables = sorted({FEEDS[feed].table for feed in feeds})
     return ReplayTransport(read_responses(spark, data_dir, tables))
@@ -49,18 +51,24 @@ def fetch_responses(
     season: int = CURRENT_SEASON,
     request_date: date = REQUEST_DATE,
     partner: int = ODDS_PARTNER,
-    max_in_flight: int = MAX_IN_FLIGHT,
+    max_in_flight: int = Pace.max_in_flight,
+    requests_per_second: float | None = None,
+    run_time: datetime | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
     """Fetch and land feeds through any transport, and report on each request.
 
     A request that fails or takes over 15 seconds is recorded as such, and the others go on. By
     default the responses in `data_dir` are replayed, which rehearses a refresh without a network.
+    To go on with a run that was stopped, give its `run_time` (UTC), which is logged at its start.
     """
+    warehouse = Warehouse(spark, output_dir, run_time=run_time)
+    logger.info("Fetching as the run of %s", warehouse.run_time.isoformat())
     requests = refresh_requests(spark, data_dir, feeds, season, request_date, partner)
     transport = transport or recorded_transport(spark, data_dir, feeds)
-    responses = fetch(requests, transport, Warehouse(spark, output_dir).landing, max_in_flight)
-    return decode(responses).selectExpr(
+    pace = Pace(max_in_flight, requests_per_second)
+    responses = fetch(requests, transport, warehouse.landing, warehouse.run_time, pace)
+    return decode(among(responses, feed=feeds)).selectExpr(
         "feed",
         "request_key",
         "request_path",
@@ -80,7 +88,9 @@ def fetch_live_feeds(
     season: int = CURRENT_SEASON,
     request_date: date | None = None,
     partner: int = ODDS_PARTNER,
-    max_in_flight: int = MAX_IN_FLIGHT,
+    max_in_flight: int = Pace.max_in_flight,
+    requests_per_second: float | None = None,
+    run_time: datetime | None = None,
     base_url: str | None = None,
 ) -> DataFrame:
     """Fetch and land feeds, by default schedules, rosters, plays and shifts, from the web service.
@@ -92,9 +102,8 @@ def fetch_live_feeds(
     if not transport.base_url:
         logger.warning("%s is not set; requests will be recorded as failed", SERVICE_URL_SETTING)
     request_date = request_date or date.today()
-    return fetch_responses(
-        spark, data_dir, output_dir, feeds, season, request_date, partner, max_in_flight, transport
-    )
+    wanted, pace = (feeds, season, request_date, partner), (max_in_flight, requests_per_second)
+    return fetch_responses(spark, data_dir, output_dir, *wanted, *pace, run_time, transport)
 
 
 @job
@@ -103,27 +112,50 @@ def fetch_and_load_season(
     data_dir: str,
     output_dir: str | None = None,
     season: int = CURRENT_SEASON,
-    max_in_flight: int = MAX_IN_FLIGHT,
+    max_in_flight: int = Pace.max_in_flight,
+    requests_per_second: float | None = None,
+    run_time: datetime | None = None,
     base_url: str | None = None,
 ) -> DataFrame:
     """Fetch a season's four core feeds and load them, with the report of `load_season`.
 
     Plays and shifts are requested for the games that the new schedules call completed. Requests go
-    to the web service at `base_url` or `spark.rinkflow.service.url`; if neither is given, the
-    responses in `data_dir` are replayed.
+    to the web service at `base_url` or `spark.rinkflow.service.url`; one of them must be given.
+    After a stop, the job goes on with the requests and loads that are left.
     """
-    warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
-    clubs = read_table(spark, data_dir, "clubs")
     service = service_transport(spark, base_url)
-    transport = service if service.base_url else recorded_transport(spark, data_dir, CORE_FEEDS)
-    # Loads run side by side, but fetch in turn so that the limit holds for all of them together.
+    if not service.base_url:
+        raise ValueError(f"Give base_url or set {SERVICE_URL_SETTING}, or run replay_season")
+    warehouse = Warehouse(spark, output_dir, data_dir, run_time)
+    clubs, pace = read_table(spark, data_dir, "clubs"), Pace(max_in_flight, requests_per_second)
+    return refresh_from(service, clubs, warehouse, season, pace)
+
+
+@job
+def replay_season(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
+) -> DataFrame:
+    """Rehearse `fetch_and_load_season` on the latest recorded responses, without a network.
+
+    They keep the times at which they were fetched, so they never overwrite anything newer.
+    """
+    recorded, clubs = recorded_transport(spark, data_dir), read_table(spark, data_dir, "clubs")
+    return refresh_from(recorded, clubs, Warehouse(spark, output_dir, data_dir), season)
+
+
+def refresh_from(
+    transport: Transport, clubs: DataFrame, warehouse: Warehouse, season: int, pace: Pace = Pace()
+) -> DataFrame:
+    """Refresh the four core tables, fetching each feed when its load is due; return the summary."""
+    # Loads run side by side, but fetch in turn so that the limits hold for all of them together.
     fetching = Lock()
 
     def fetch_feed(feed: str, game_ids: DataFrame | None) -> DataFrame:
         requests = team_requests(clubs, season) if game_ids is None else game_requests(game_ids)
-        wanted = requests.where(F.col("feed") == feed)
+        wanted = among(requests, feed=[feed])
         with fetching:
-            return fetch(wanted, transport, warehouse.landing, max_in_flight)
+            landed = fetch(wanted, transport, warehouse.landing, refresh.run_time, pace)
+        return among(landed, feed=[feed])
 
     refresh = Refresh(warehouse, fetch_feed, season)
     refresh.run()

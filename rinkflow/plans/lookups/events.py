@@ -3,20 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rinkflow.defaults import CURRENT_SEASON
-from rinkflow.operators.reshape import fan_out
-from rinkflow.plans.ingest.work_list import completed_games, of_games
+from rinkflow.operators.reshape import among, fan_out
+from rinkflow.plans.ingest.work_list import completed_games
 from rinkflow.plans.lookups.games import find_players
 from rinkflow.session import job
-from rinkflow.sources.inputs import read_table
+from rinkflow.sources.inputs import listed, read_games, read_table
 from rinkflow.specs import SHIFTS
 
 
-def find_game_plays(plays: DataFrame, game_ids: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """The plays of the given types in the given games, with their time and place."""
-    return of_games(plays.where(F.col("event_type").isin(list(event_types))), game_ids).selectExpr(
+def find_plays(plays: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """The plays of the given types, with their time and place."""
+    return among(plays, event_type=event_types).selectExpr(
         "game_id",
         "event_id",
         "sort_order",
@@ -54,55 +53,84 @@ def find_player_shots(plays: DataFrame, player_ids: DataFrame) -> DataFrame:
     )
 
 
-def find_game_shifts(
-    shifts: DataFrame, game_ids: DataFrame, period: int | None = None
-) -> DataFrame:
-    """The shifts of the given games, in one period or in all."""
-    if period is not None:
-        shifts = shifts.where(F.col("period_number") == period)
-    return of_games(shifts, game_ids).selectExpr(*SHIFTS.data_columns)
-
-
 def find_player_shifts(shifts: DataFrame, player_ids: DataFrame) -> DataFrame:
     """The shifts of `player_ids.player_id`, in any game and for any team."""
     wanted = shifts.join(player_ids.select("player_id"), "player_id", "left_semi")
     return wanted.selectExpr(*SHIFTS.data_columns)
 
 
+def _wanted_games(
+    spark: SparkSession, data_dir: str, season: int, game_ids: Sequence[int] | None
+) -> DataFrame | Sequence[int]:
+    return completed_games(spark, data_dir, season) if game_ids is None else game_ids
+
+
+def _wanted_players(
+    spark: SparkSession, data_dir: str, positions: Sequence[str], player_ids: Sequence[int] | None
+) -> DataFrame:
+    if player_ids is None:
+        return find_players(read_table(spark, data_dir, "players"), positions=positions)
+    return listed(spark, "player_id", "bigint", player_ids)
+
+
 @job
 def plays_by_game_type(
     spark: SparkSession,
     data_dir: str,
     season: int = CURRENT_SEASON,
     event_types: Sequence[str] = ("goal", "shot-on-goal"),
+    game_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """List the plays of some types, by default shots on goal, in a season's completed games."""
-    game_ids = completed_games(spark, data_dir, season)
-    return find_game_plays(read_table(spark, data_dir, "plays"), game_ids, event_types)
+    """List the plays of some types, by default shots on goal, in some games.
+
+    Without `game_ids` these are the completed games of `season`.
+    """
+    games = _wanted_games(spark, data_dir, season, game_ids)
+    return find_plays(read_games(spark, data_dir, "plays", games), event_types)
 
 
 @job
 def plays_by_player(
-    spark: SparkSession, data_dir: str, positions: Sequence[str] = ("D",)
+    spark: SparkSession,
+    data_dir: str,
+    positions: Sequence[str] = ("D",),
+    player_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """List the shots and goals of the players in some positions, by default the defensemen."""
-    players = find_players(read_table(spark, data_dir, "players"), positions=positions)
+    """List the shots and goals of some players.
+
+    Without `player_ids` these are the players in `positions`, by default the defensemen.
+    """
+    players = _wanted_players(spark, data_dir, positions, player_ids)
     return find_player_shots(read_table(spark, data_dir, "plays"), players)
 
 
 @job
 def shifts_by_game_period(
-    spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, period: int | None = 3
+    spark: SparkSession,
+    data_dir: str,
+    season: int = CURRENT_SEASON,
+    period: int | None = 3,
+    game_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """List the shifts of a season's completed games in one period, by default the third, or all."""
-    game_ids = completed_games(spark, data_dir, season)
-    return find_game_shifts(read_table(spark, data_dir, "shifts"), game_ids, period)
+    """List the shifts of some games in one period, by default the third, or in all.
+
+    Without `game_ids` these are the completed games of `season`.
+    """
+    shifts = read_games(spark, data_dir, "shifts", _wanted_games(spark, data_dir, season, game_ids))
+    periods = None if period is None else [period]
+    return among(shifts, period_number=periods).selectExpr(*SHIFTS.data_columns)
 
 
 @job
 def shifts_by_player(
-    spark: SparkSession, data_dir: str, positions: Sequence[str] = ("C",)
+    spark: SparkSession,
+    data_dir: str,
+    positions: Sequence[str] = ("C",),
+    player_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """List the shifts of the players in some positions, by default the centres."""
-    players = find_players(read_table(spark, data_dir, "players"), positions=positions)
-    return find_player_shifts(read_table(spark, data_dir, "shifts"), players)
+    """List the shifts of some players.
+
+    Without `player_ids` these are the players in `positions`, by default the centres.
+    """
+    shifts = among(read_table(spark, data_dir, "shifts"), player_id=player_ids)
+    return find_player_shifts(shifts, _wanted_players(spark, data_dir, positions, player_ids))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.operators.reshape import fan_out
 from rinkflow.session import job
-from rinkflow.sources.inputs import read_table, read_tables
+from rinkflow.sources.inputs import listed, read_table
 from rinkflow.specs import GAMES, PLAYERS
 
 
@@ -61,6 +61,12 @@ def find_players(
     return players.selectExpr(*PLAYERS.data_columns)
 
 
+def _wanted_teams(spark: SparkSession, data_dir: str, teams: Sequence[str] | None) -> DataFrame:
+    if teams is None:
+        return read_table(spark, data_dir, "clubs")
+    return listed(spark, "team", "string", teams)
+
+
 @job
 def games_by_date(
     spark: SparkSession,
@@ -74,9 +80,12 @@ def games_by_date(
 
 
 @job
-def games_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the home and away games of every club in the team list, from the club's own side."""
-    return find_team_games(*read_tables(spark, data_dir, "games", "clubs"))
+def games_by_team(
+    spark: SparkSession, data_dir: str, teams: Sequence[str] | None = None
+) -> DataFrame:
+    """List the home and away games of some teams, by default all listed clubs, from their side."""
+    games = read_table(spark, data_dir, "games")
+    return find_team_games(games, _wanted_teams(spark, data_dir, teams))
 
 
 @job
@@ -87,8 +96,5 @@ def players_by_team_position(
     positions: Sequence[str] | None = ("D", "G"),
 ) -> DataFrame:
     """List players by team and position; by default the defensemen and goalies of listed clubs."""
-    if teams is None:
-        wanted = read_table(spark, data_dir, "clubs")
-    else:
-        wanted = spark.createDataFrame([(team,) for team in teams], "team string")
+    wanted = _wanted_teams(spark, data_dir, teams)
     return find_players(read_table(spark, data_dir, "players"), wanted, positions)

@@ -1,5 +1,6 @@
 """Sending requests from the executors and landing the responses."""
 
+import math
 import sys
 import time
 import urllib.error
@@ -9,24 +10,46 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from rinkflow.folders import DOCUMENT_ROW_GROUPS, Folder
+from rinkflow.folders import DOCUMENT_ROW_GROUPS, Folder, Scratch
 from rinkflow.operators.dedup import last_per_key
 from rinkflow.sources.responses import FETCH_ORDER
 
 # Ship this module's code with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TIMEOUT_SECONDS = 15.0
-MAX_IN_FLIGHT = 8
 RESPONSES_PER_BATCH = 32
 
+# The statuses by which a service asks its clients to slow down.
+BUSY_STATUSES = (429, 503)
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How hard a service may be pressed.
+
+    A request that is refused as busy is sent again up to `retries` times, after a pause that starts
+    at `backoff_seconds` and doubles. Responses are committed about every `wave_requests` requests.
+    """
+
+    max_in_flight: int = 8
+    requests_per_second: float | None = None
+    timeout_seconds: float = 15.0
+    retries: int = 3
+    backoff_seconds: float = 1.0
+    wave_requests: int = 20_000
+
+    @property
+    def interval(self) -> float:
+        """The least time between two requests of one of the senders."""
+        return self.max_in_flight / self.requests_per_second if self.requests_per_second else 0.0
+
 
 class Answer(NamedTuple):
     """What came back for a request. With no answer at all, only `fetch_error` is set."""
@@ -42,17 +65,45 @@ Send = Callable[[Mapping[str, Any], float], Answer]
 class Transport(ABC):
     """A way of getting answers to requests."""
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        """Add any columns that the sender needs, keeping one row per request."""
-        return requests
+    @abstractmethod
+    def waves(self, requests: DataFrame, pace: Pace) -> Iterator[DataFrame]:
+        """The requests with the columns of an `Answer`, in parts that are landed one by one."""
+
+
+class SendingTransport(Transport):
+    """Sends from `max_in_flight` tasks, each of which has one request under way at a time."""
 
     @abstractmethod
     def sender(self) -> Send:
-        """What executors call with a prepared request and a time limit. It may raise."""
+        """What executors call with a request and a time limit. It may raise."""
+
+    def waves(self, requests: DataFrame, pace: Pace) -> Iterator[DataFrame]:
+        send = self.sender()
+        answer_type = pa.struct(zip(Answer._fields, (pa.int32(), pa.string(), pa.string())))
+
+        def answer_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, RESPONSES_PER_BATCH):
+                    asked = batch.slice(start, RESPONSES_PER_BATCH)
+                    answers = pa.array(ask(send, asked.to_pylist(), pace), answer_type)
+                    yield asked.append_column("answer", answers)
+
+        answer = "cast(NULL AS struct<http_status int, fetch_error string, body string>) AS answer"
+        answered = requests.selectExpr("*", answer).schema
+        with Scratch(requests.sparkSession, "requests") as scratch:
+            requests, found = scratch.save_and_measure("open", requests, count="count(*)")
+            waves = math.ceil(found["count"] / pace.wave_requests)
+            for wave in range(waves):
+                yield (
+                    requests.where(f"pmod(xxhash64(response_id), {waves}) = {wave}")
+                    .repartition(pace.max_in_flight, "response_id")
+                    .mapInArrow(answer_batches, answered)
+                    .selectExpr(*requests.columns, "answer.*")
+                )
 
 
 @dataclass(frozen=True)
-class HttpTransport(Transport):
+class HttpTransport(SendingTransport):
     """Asks a web service for each `request_path` under `base_url`.
 
     `feed_urls` gives the whole address of any feed that is served elsewhere, as a pattern over the
@@ -96,94 +147,91 @@ class HttpTransport(Transport):
 
 @dataclass(frozen=True)
 class ReplayTransport(Transport):
-    """Answers with the latest recorded response to the same path, failed or not, or else 404."""
+    """Answers with the latest recorded response to the same path, failed or not, or else 404.
+
+    A replayed response keeps its id and its place in fetch order. It is one more delivery of the
+    recorded one, and can never outrank a response that was fetched after that.
+    """
 
     recorded: DataFrame
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        address = ["source_table", "request_path"]
+    def waves(self, requests: DataFrame, pace: Pace) -> Iterator[DataFrame]:
+        address, replayed = ["source_table", "request_path"], [*FETCH_ORDER, *Answer._fields]
         answers = last_per_key(self.recorded, address, FETCH_ORDER).selectExpr(
-            *address, f"struct({', '.join(Answer._fields)}) AS recorded"
+            *address, f"struct({', '.join(replayed)}) AS recorded"
         )
         # Bodies compress so well that their file size could mislead Spark into a broadcast.
-        return requests.join(answers.hint("merge"), address, "left")
-
-    def sender(self) -> Send:
-        return _replay
-
-
-def _replay(request: Mapping[str, Any], _timeout: float) -> Answer:
-    recorded = request["recorded"]
-    return Answer(**recorded) if recorded else Answer(404, None, None)
+        yield requests.join(answers.hint("merge"), address, "left").selectExpr(
+            *(name for name in requests.columns if name not in FETCH_ORDER),
+            *(f"coalesce(recorded.{name}, {name}) AS {name}" for name in FETCH_ORDER),
+            "IF(recorded IS NULL, 404, recorded.http_status) AS http_status",
+            "recorded.fetch_error",
+            "recorded.body",
+        )
 
 
-def ask(send: Send, requests: Iterable[Mapping[str, Any]], timeout: float) -> list[Answer]:
-    """Send requests in turn. A failure, or silence for `timeout` seconds, becomes an answer too."""
+def ask(send: Send, requests: Iterable[Mapping[str, Any]], pace: Pace) -> list[Answer]:
+    """Send requests in turn. A failure, or silence beyond the time limit, becomes an answer too."""
     answers = []
-    courier = ThreadPoolExecutor(max_workers=1)
     for request in requests:
-        try:
-            answers.append(courier.submit(send, request, timeout).result(timeout))
-        except TimeoutError:
-            answers.append(Answer(None, f"timed out after {timeout:g} s", None))
-            # The thread may still be waiting, so the remaining requests get a new one.
-            courier.shutdown(wait=False)
-            courier = ThreadPoolExecutor(max_workers=1)
-        except Exception as error:
-            answers.append(Answer(None, f"{type(error).__name__}: {error}", None))
-    courier.shutdown()
+        answer = _ask_once(send, request, pace)
+        for retry in range(pace.retries):
+            if answer.http_status in BUSY_STATUSES:
+                time.sleep(pace.backoff_seconds * 2**retry)
+                answer = _ask_once(send, request, pace)
+        answers.append(answer)
     return answers
 
 
+def _ask_once(send: Send, request: Mapping[str, Any], pace: Pace) -> Answer:
+    next_turn = time.monotonic() + pace.interval
+    # A thread of its own lets a request be left behind that does not keep to its time limit.
+    courier = ThreadPoolExecutor(max_workers=1)
+    try:
+        return courier.submit(send, request, pace.timeout_seconds).result(pace.timeout_seconds)
+    except TimeoutError:
+        return Answer(None, f"timed out after {pace.timeout_seconds:g} s", None)
+    except Exception as error:
+        return Answer(None, f"{type(error).__name__}: {error}", None)
+    finally:
+        courier.shutdown(wait=False)
+        time.sleep(max(next_turn - time.monotonic(), 0))
+
+
 def fetch(
     requests: DataFrame,
     transport: Transport,
     landing: Folder,
-    max_in_flight: int = MAX_IN_FLIGHT,
-    timeout: float = TIMEOUT_SECONDS,
-    fetched_at: datetime | None = None,
+    run_time: datetime,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Send every request as one run, land the responses, and return them as read back.
+    """Answer the requests that this run has not landed yet, and return all that it has then.
 
-    There are `max_in_flight` tasks, each sending one request at a time. Spark may compute a lazy
-    DataFrame again, so the responses are written, under `source_table=<table>/run=<time>`, before
-    anything reads them.
+    A run is known by its time, so a stopped one goes on when it is started with the same time.
+    Spark may compute a lazy DataFrame again, so the responses are written, under
+    `source_table=<table>/run=<time>`, before anything reads them.
     """
-    fetched_at = fetched_at or datetime.now(timezone.utc)
-    run = f"{fetched_at:%Y%m%dT%H%M%S%fZ}"
-    answered = _answer_all(requests, transport, max_in_flight, timeout)
-    responses = answered.selectExpr(
-        f"xxhash64('{run}', feed, request_path) AS response_id",
-        f"TIMESTAMP_NTZ '{fetched_at:%Y-%m-%d %H:%M:%S.%f}' AS fetched_at",
+    run = f"{run_time:%Y%m%dT%H%M%S%fZ}"
+    # Games share one rank. Their ids count up from one origin, so fetch order follows the game.
+    game = "game_id" if "game_id" in requests.columns else "NULL"
+    by_game = f"try_add(shiftright(xxhash64('{run}', feed), 1), {game})"
+    stamped = requests.selectExpr(
+        f"coalesce({by_game}, xxhash64('{run}', feed, request_path)) AS response_id",
+        f"TIMESTAMP_NTZ '{run_time:%Y-%m-%d %H:%M:%S.%f}' AS fetched_at",
         "*",
         f"'{run}' AS run",
     )
-    writer = responses.write.options(**DOCUMENT_ROW_GROUPS).partitionBy("source_table", "run")
-    writer.mode("append").parquet(landing.path)
-
-    folders = (landing / table / f"run={run}" for table in landing.names())
-    reader = landing.spark.read.schema(responses.schema).option("basePath", landing.path)
-    return reader.parquet(*(folder.path for folder in folders if folder.exists())).drop("run")
-
-
-def _answer_all(
-    requests: DataFrame, transport: Transport, max_in_flight: int, timeout: float
-) -> DataFrame:
-    send = transport.sender()
-    request_columns = requests.columns
-    answer_type = pa.struct(zip(Answer._fields, (pa.int32(), pa.string(), pa.string())))
-
-    def answer_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, RESPONSES_PER_BATCH):
-                asked = batch.slice(start, RESPONSES_PER_BATCH)
-                answers = pa.array(ask(send, asked.to_pylist(), timeout), answer_type)
-                yield asked.select(request_columns).append_column("answer", answers)
-
-    answer = "cast(NULL AS struct<http_status int, fetch_error string, body string>) AS answer"
-    return (
-        transport.prepare(requests)
-        .repartition(max_in_flight, "source_table", "request_path")
-        .mapInArrow(answer_batches, requests.selectExpr("*", answer).schema)
-        .selectExpr(*request_columns, "answer.*")
-    )
+    schema = f"{stamped.schema.toDDL()}, http_status int, fetch_error string, body string"
+    reader = landing.spark.read.schema(schema).option("basePath", landing.path)
+
+    def landed() -> list[str]:
+        folders = (landing / table / f"run={run}" for table in landing.names())
+        return [folder.path for folder in folders if folder.exists()]
+
+    landing.create()
+    if earlier := landed():
+        stamped = stamped.join(reader.parquet(*earlier), ["feed", "request_path"], "anti")
+    for responses in transport.waves(stamped, pace):
+        writer = responses.write.options(**DOCUMENT_ROW_GROUPS).partitionBy("source_table", "run")
+        writer.mode("append").parquet(landing.path)
+    return reader.parquet(*landed()).drop("run")

@@ -4,12 +4,13 @@ The folder can be the output folder of other jobs too. A core table that they ha
 takes the place of its file, and responses that they have landed there are read along with theirs.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkflow.folders import Folder
-from rinkflow.operators.reshape import union_all
+from rinkflow.operators.reshape import among, union_all
 from rinkflow.sources.feeds import FEEDS
 from rinkflow.specs import CORE_TABLES, Field, ddl
 from rinkflow.tables.keyed import KeyedTable
@@ -69,10 +70,13 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | Non
         landed = read_files(spark, (folder / LANDING / f"source_table={name}").path, name)
         if landed is not None:
             return landed.drop("run") if given is None else given.unionByName(landed.drop("run"))
-    for spec in CORE_TABLES:
-        if spec.name == name and (written := KeyedTable(folder / name, spec)).version:
-            return written.read()
-    return given
+    written = _written_table(folder, name)
+    return written.read() if written else given
+
+
+def _written_table(folder: Folder, name: str) -> KeyedTable | None:
+    tables = (KeyedTable(folder / name, spec) for spec in CORE_TABLES if spec.name == name)
+    return next((table for table in tables if table.version), None)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,6 +92,30 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_games(
+    spark: SparkSession, data_dir: str, name: str, game_ids: DataFrame | Sequence[int] | None
+) -> DataFrame:
+    """The rows of some games, or of all for None, in `games`, `plays` or `shifts`.
+
+    Of a table that the loads have written, only the ranges that hold these games are opened.
+    """
+    if game_ids is None:
+        return read_table(spark, data_dir, name)
+    is_table = isinstance(game_ids, DataFrame)
+    if written := _written_table(Folder(spark, data_dir), name):
+        keys = game_ids if is_table else listed(spark, "game_id", "bigint", game_ids)
+        rows = written.read_ranges_of(keys)
+    else:
+        rows = read_table(spark, data_dir, name)
+    return rows.join(game_ids, "game_id", "semi") if is_table else among(rows, game_id=game_ids)
+
+
+def listed(spark: SparkSession, column: str, kind: str, values: Sequence) -> DataFrame:
+    """Some keys that a caller has named, as a table of one column."""
+    keys = F.lit(list(values)).cast(f"array<{kind}>")
+    return spark.tvf.explode(keys).toDF(column)
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The responses of one feed, with their request keys and the name of their `source_table`."""
     table = FEEDS[feed].table

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rinkflow.functions.documents import json_object, json_value
-from rinkflow.operators.dedup import last_per_key
+from rinkflow.operators.dedup import last_per_key, once_per_key
 from rinkflow.operators.reshape import evaluate_once
 
 # Responses of one run share `fetched_at`; within a run they follow the order of the requests.
@@ -47,9 +47,9 @@ def latest_documents(responses: DataFrame, fields: str, per: Sequence[str]) -> D
 
 
 def delivered_once(responses: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. Apply it where the rows are smallest, as it shuffles them."""
+    """Drop repeated deliveries. The responses are scanned twice, so do this before decoding."""
     identity = [name for name in ("source_table", "response_id") if name in responses.columns]
-    return responses.dropDuplicates(identity)
+    return once_per_key(responses, identity)
 
 
 def fetched_since(responses: DataFrame, first_day: date | None) -> DataFrame:

@@ -1,16 +1,49 @@
 """Folders of JSON files, one response body each, for people to open in an editor."""
 
-from collections.abc import Iterable, Iterator
+import json
+import re
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from rinkflow.folders import Folder
-from rinkflow.sources.responses import decode, delivered_once
+from rinkflow.sources.responses import decode
 
+# Ship this module's code with each task, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def save_documents(responses: DataFrame, folder: Folder) -> int:
-    """Write each non-empty body to `<response_id>.json`, and return the number of files.
+# What common file systems allow as the name of a file.
+IS_FILE_NAME = r"octet_length(file_name) <= 255 AND file_name NOT RLIKE r'[\x00/]'"
+
+FILES_PER_BATCH = 32
+
+_TOKEN = re.compile(r'"(?:[^"\\]+|\\.)*+"|\{\s*\}|\[\s*\]|[^\s"{}\[\],:]+|\S')
+_BEYOND_ASCII = re.compile(r"[^\x00-\x7F]+")
+
+
+def indented(body: str) -> str:
+    """Valid JSON text with one member per line, in ASCII. Numbers and key order stay as written."""
+    parts, margin = [], "\n"
+    for token in _TOKEN.findall(body):
+        if token in ("{", "["):
+            margin += "  "
+            parts += token, margin
+        elif token in ("}", "]"):
+            margin = margin[:-2]
+            parts += margin, token
+        elif token in (",", ":"):
+            parts += token, margin if token == "," else " "
+        else:
+            parts.append(token[0] + token[-1] if token[0] in "{[" else token)
+    return _BEYOND_ASCII.sub(lambda found: json.dumps(found[0])[1:-1], "".join(parts)) + "\n"
+
+
+def save_documents(files: DataFrame, folder: Folder, render: Callable[[str], str] = str) -> int:
+    """Write each `body`, as rendered, under its distinct `file_name`; return how many there are.
 
     Spark's writers do not let a job name its files, so the tasks write them. A retried task writes
     the same bytes under the same names.
@@ -20,24 +53,44 @@ def save_documents(responses: DataFrame, folder: Folder) -> int:
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, target = connect()
         for batch in batches:
-            for response_id, body in zip(*batch.columns):
-                with file_system.open_output_stream(f"{target}/{response_id}.json") as file:
-                    file.write(body.as_buffer())
+            for name, body in zip(*batch.columns):
+                with file_system.open_output_stream(f"{target}/{name}") as file:
+                    file.write(render(body.as_py()).encode())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     folder.create()
-    bodies = delivered_once(responses.where("body != ''").select("response_id", "body"))
-    written = bodies.mapInArrow(write_files, "files bigint")
+    written = files.select("file_name", "body").mapInArrow(write_files, "files bigint")
     return written.selectExpr("coalesce(sum(files), 0)").first()[0]
 
 
-def read_documents(folder: Folder, fields: str) -> DataFrame:
-    """Decode each `.json` file of a folder: `file_name`, and `doc` or else `failure` and `body`."""
-    files = folder.spark.read.text(folder.path, wholetext=True, pathGlobFilter="*.json")
-    as_responses = files.selectExpr(
-        "_metadata.file_name", "value AS body", "200 AS http_status", "string(NULL) AS fetch_error"
-    )
-    # Rebalancing turns very many small files into a few partitions of a useful size.
-    return decode(as_responses.hint("rebalance"), fields).selectExpr(
-        "file_name", "doc", "failure", "IF(doc IS NULL, body, NULL) AS body"
-    )
+def read_documents(folder: Folder, fields: str = "") -> DataFrame:
+    """Each `.json` file of a folder: its `file_name`, its `body`, and `doc` or else a `failure`.
+
+    Spark's readers skip names that begin with a dot or an underscore, so the tasks read the files.
+    """
+    connect = folder.for_tasks()
+
+    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, source = connect()
+        entries = file_system.get_file_info(FileSelector(source))
+        names = pa.array([entry.base_name for entry in entries if entry.is_file], pa.string())
+        yield pa.record_batch({"file_name": names})
+
+    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, source = connect()
+
+        def read(name: str) -> str:
+            with file_system.open_input_stream(f"{source}/{name}") as file:
+                return file.read().decode(errors="replace")
+
+        for batch in batches:
+            for start in range(0, len(batch), FILES_PER_BATCH):
+                names = batch["file_name"][start : start + FILES_PER_BATCH].to_pylist()
+                yield pa.record_batch({"file_name": names, "body": list(map(read, names))})
+
+    tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+    names = folder.spark.range(0, 1, 1, 1).mapInArrow(list_files, "file_name string")
+    names = names.where("endswith(file_name, '.json')").repartition(tasks, "file_name")
+    files = names.mapInArrow(read_files, "file_name string, body string")
+    as_responses = files.selectExpr("*", "200 AS http_status", "string(NULL) AS fetch_error")
+    return decode(as_responses, fields).select("file_name", "body", "doc", "failure")

@@ -1,16 +1,10 @@
 """Definitions of the keyed tables: columns, constraints, merge rules and file layout."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
-# A table has at most this many id blocks, which bounds the list of partitions that a load touches.
-# A prime keeps ids that differ by a power of ten, as seasons do, in different blocks.
-MAX_ID_BLOCKS = 1021
-
-# Narrower blocks make an upsert rewrite less, and a table have more files. A table that has been
-# written must be rebuilt if its width changes.
-GAME_IDS_PER_BLOCK = 1_000_000
-PLAYER_IDS_PER_BLOCK = 1_000_000
-SHIFT_IDS_PER_BLOCK = 100_000_000
+# Smaller ranges of ids make an upsert rewrite less, and a table have more files.
+MIN_RANGE_ROWS = 8192
 
 
 @dataclass(frozen=True)
@@ -29,29 +23,31 @@ class Layout:
     """How a table's rows are arranged in files.
 
     There is one folder per value of the column `partition_by`. If `derived_from` is given, that
-    column is computed from this expression and hidden from readers. Rows in a file follow
-    `sort_by`, so that Parquet statistics let a lookup skip most of them. With `ranged`, files
-    cover separate ranges of that order too, which takes one more pass over the rows to write.
+    column is computed from this expression and hidden from readers. With `ranges_of` it is hidden
+    too, and names a range of that column which holds about `range_rows` rows or more. Rows in a
+    file follow `sort_by`, so that Parquet statistics let a lookup skip most of them. With `ranged`,
+    files cover separate ranges of that order too, which takes one more pass over the rows to write.
     """
 
     partition_by: str | None = None
     derived_from: str | None = None
     sort_by: tuple[str, ...] = ()
     ranged: bool = False
+    ranges_of: str | None = None
+    range_rows: int = MIN_RANGE_ROWS
 
 
-def id_blocks(column: str, width: int, sort_by: tuple[str, ...]) -> Layout:
-    """Partition by runs of `width` consecutive ids.
+def id_ranges(column: str, sort_by: tuple[str, ...]) -> Layout:
+    """Partition by ranges of an id, which are cut where the table's rows lie and split as it grows.
 
-    Ids are issued in order of time, so a load of recent games touches few blocks. A row's block
-    depends on its key alone, so an update never has to move a row between partitions.
+    A load or a lookup of a few ids then touches only the few ranges that hold them.
     """
-    return Layout("id_block", f"int(pmod({column} div {width}, {MAX_ID_BLOCKS}))", sort_by)
+    return Layout("id_range", sort_by=sort_by, ranges_of=column)
 
 
-def game_blocks(sort_by: tuple[str, ...]) -> Layout:
-    """The layout of tables keyed by game. A game has the same block in all of them."""
-    return id_blocks("game_id", GAME_IDS_PER_BLOCK, sort_by)
+def game_ranges(sort_by: tuple[str, ...]) -> Layout:
+    """The layout of tables that are loaded and read by game."""
+    return id_ranges("game_id", sort_by)
 
 
 AUDIT_FIELDS = (Field("created_at", "timestamp_ntz"), Field("updated_at", "timestamp_ntz"))
@@ -100,6 +96,11 @@ class TableSpec:
     def schema(self) -> str:
         return ddl(self.fields + AUDIT_FIELDS)
 
+    def fields_at(self, run_time: datetime) -> tuple[Field, ...]:
+        """The data and audit fields, with `run_time` as the default of the latter."""
+        now = f"TIMESTAMP_NTZ '{run_time:%Y-%m-%d %H:%M:%S.%f}'"
+        return self.fields + tuple(replace(field, default=now) for field in AUDIT_FIELDS)
+
 
 _RUN = (Field("fetched_at", "timestamp_ntz"),)
 _RESPONSE = (*_RUN, Field("request_rank", "int"), Field("response_id", "bigint"))
@@ -123,7 +124,7 @@ GAMES = TableSpec(
     ),
     key=("game_id",),
     write_order=(*_RUN, Field("season", "int")),
-    layout=game_blocks(sort_by=("game_date", "game_id")),
+    layout=game_ranges(sort_by=("game_date", "game_id")),
     insert_only=("season", "game_date", "start_time", "venue", "home_team", "away_team"),
 )
 
@@ -141,7 +142,7 @@ PLAYERS = TableSpec(
     ),
     key=("player_id",),
     write_order=_RUN,
-    layout=id_blocks("player_id", PLAYER_IDS_PER_BLOCK, sort_by=("team", "position_code")),
+    layout=id_ranges("player_id", sort_by=("team", "position_code")),
 )
 
 PLAYS = TableSpec(
@@ -190,7 +191,7 @@ PLAYS = TableSpec(
     ),
     key=("game_id", "event_id"),
     write_order=_ELEMENT,
-    layout=game_blocks(sort_by=("game_id", "sort_order")),
+    layout=game_ranges(sort_by=("game_id", "sort_order")),
 )
 
 SHIFTS = TableSpec(
@@ -212,7 +213,7 @@ SHIFTS = TableSpec(
     ),
     key=("shift_id",),
     write_order=_ELEMENT,
-    layout=id_blocks("shift_id", SHIFT_IDS_PER_BLOCK, sort_by=("game_id", "period_number")),
+    layout=game_ranges(sort_by=("game_id", "period_number")),
 )
 
 CORE_TABLES = (GAMES, PLAYERS, PLAYS, SHIFTS)
@@ -233,5 +234,5 @@ BETTING_LINES = TableSpec(
     ),
     key=("partner_id", "quoted_at", "game_id", "side", "market", "qualifier"),
     write_order=(*_ELEMENT, Field("price_index", "int")),
-    layout=game_blocks(sort_by=("game_id", "quoted_at")),
+    layout=game_ranges(sort_by=("game_id", "quoted_at")),
 )

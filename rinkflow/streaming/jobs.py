@@ -1,18 +1,23 @@
 """Jobs that each take in the files landed in `data_dir` since they last ran on `output_dir`.
 
-A play or shift response is taken in only if its game counts as completed at that moment, so bring
-the games table up to date first.
+A play or shift response whose game is not completed yet is held, and a later run loads it once the
+games table says so. The jobs can therefore run in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.defaults import CURRENT_SEASON
-from rinkflow.plans.ingest.work_list import work_list
+from rinkflow.plans.ingest.season import rows_as_text
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_responses, stream_table
-from rinkflow.specs import GAMES
 from rinkflow.streaming.incremental import IncrementalTable
-from rinkflow.streaming.loads import games_stream, players_stream, plays_stream, shifts_stream
+from rinkflow.streaming.loads import (
+    catch_up_tables,
+    games_stream,
+    players_stream,
+    plays_stream,
+    shifts_stream,
+)
 from rinkflow.streaming.monitors import FeedHealth, GameReadiness, LineMoves
 from rinkflow.warehouse import Warehouse
 
@@ -44,8 +49,7 @@ def catch_up_plays(
 ) -> DataFrame:
     """Merge newly landed plays of a season's completed games into the plays table."""
     warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
-    games = work_list(warehouse.keyed(GAMES).read(), season)
-    return _caught_up(plays_stream(stream_table(spark, data_dir, "raw_plays"), games, warehouse))
+    return _caught_up(plays_stream(stream_table(spark, data_dir, "raw_plays"), warehouse, season))
 
 
 @job
@@ -54,8 +58,17 @@ def catch_up_shifts(
 ) -> DataFrame:
     """Merge newly landed shift charts of a season's completed games into the shifts table."""
     warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
-    games = work_list(warehouse.keyed(GAMES).read(), season)
-    return _caught_up(shifts_stream(stream_table(spark, data_dir, "raw_shifts"), games, warehouse))
+    return _caught_up(shifts_stream(stream_table(spark, data_dir, "raw_shifts"), warehouse, season))
+
+
+@job
+def catch_up_season(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
+) -> DataFrame:
+    """Merge all that has newly landed into the four core tables, and list their rows as text."""
+    warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
+    catch_up_tables(data_dir, warehouse, season)
+    return rows_as_text(warehouse)
 
 
 @job

@@ -9,7 +9,7 @@ from rinkflow.operators.reshape import aggregate, union_all
 from rinkflow.operators.sequences import CHUNK_ROWS, Sequences, previous_row
 from rinkflow.plans.derived.betting import listed_prices
 from rinkflow.sources.responses import ANSWERED, decode, usable_documents
-from rinkflow.specs import BETTING_LINES, Layout, game_blocks
+from rinkflow.specs import BETTING_LINES, Layout, game_ranges
 from rinkflow.streaming.incremental import IncrementalTable, touched_groups
 from rinkflow.warehouse import Warehouse
 
@@ -71,18 +71,20 @@ class GameReadiness(IncrementalTable):
             documents = usable_documents(responses, fields).where(has_part)
             sightings.append(documents.selectExpr("game_id", *times))
         super().__init__(warehouse, "game_readiness", union_all(sightings))
-        self.table = warehouse.table("game_readiness", game_blocks(sort_by=("game_id",)))
+        self.table = warehouse.table("game_readiness", game_ranges(sort_by=("game_id",)))
 
     def merge(self, batch: DataFrame, log: DataFrame) -> None:
         sightings = batch.drop("batch")
         if self.table.version:
-            known = self.table.read(partitions=self.table.partitions_of(batch))
+            nearby = self.table.read(partitions=self.table.partitions_of(batch))
+            known = touched_groups(nearby, batch, ["game_id"])
             sightings = sightings.unionByName(known.drop("ready_at"))
         first_times = {part: f"min({part})" for part in GAME_PARTS}
         earliest = aggregate(sightings, ["game_id"], **first_times)
         complete = " AND ".join(f"{part} IS NOT NULL" for part in GAME_PARTS)
         ready_at = f"IF({complete}, greatest({', '.join(GAME_PARTS)}), NULL) AS ready_at"
-        self.table.replace_partitions(earliest.selectExpr("*", ready_at))
+        games = batch.select("game_id").distinct()
+        self.table.replace_groups(games, earliest.selectExpr("*", ready_at))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -98,7 +100,7 @@ class LineMoves(IncrementalTable):
     def __init__(self, responses: DataFrame, warehouse: Warehouse):
         super().__init__(warehouse, "line_moves", listed_prices(responses.where("feed = 'odds'")))
         self.quotes = warehouse.keyed(BETTING_LINES)
-        self.table = warehouse.table("line_moves", game_blocks(sort_by=("game_id",)))
+        self.table = warehouse.table("line_moves", game_ranges(sort_by=("game_id",)))
 
     def merge(self, batch: DataFrame, log: DataFrame) -> None:
         self.quotes.upsert(batch)

@@ -1,10 +1,13 @@
 """Parquet tables with a primary key, kept current by upserts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rinkflow.folders import Folder
 from rinkflow.operators.merge import adopt, upsert
+from rinkflow.operators.reshape import union_all
 from rinkflow.specs import TableSpec
+from rinkflow.tables.ranges import IdRanges
 from rinkflow.tables.versioned import VersionedTable
 
 
@@ -41,24 +44,49 @@ class KeyedTable:
         """The rows inserted, or changed in a data column, by versions after the given one."""
         return self.with_lineage().where(f"changed_in > {version}").selectExpr(*self.spec.columns)
 
+    def read_ranges_of(self, ids: DataFrame) -> DataFrame:
+        """The part of the table that can hold the given values of its layout's id column."""
+        rows = self.files.read(partitions=self.files.partitions_of(ids))
+        return adopt(rows, self.spec).selectExpr(*self.spec.columns)
+
     def create_if_absent(self) -> None:
         """Write the initial rows, or an empty typed table, unless the table has been written."""
         if not self.version:
-            self.files.replace(self.with_lineage())
+            rows = self.with_lineage()
+            self.files.replace(rows, ranges=self._ranges_for(rows))
 
     def upsert(self, changes: DataFrame) -> None:
-        """Merge `changes` in. Partitions that hold none of their keys are not read or written."""
+        """Merge `changes` in. Only the ranges that they add to or change are rewritten."""
+        self.files.adopt_layout()
         version = self.version
-        if not version or not self.spec.layout.partition_by:
-            merged = upsert(self.with_lineage(version), changes, self.spec, version + 1)
-            self.files.replace(merged, after=version)
-        elif touched := self.files.partitions_of(changes):
+        if not version:
+            self.rebuild(version, changes)
+        elif touched := self.files.partitions_of(self._with_old_places(changes)):
             stored = adopt(self.files.read(version, touched), self.spec)
             merged = upsert(stored, changes, self.spec, version + 1)
-            self.files.replace_partitions(merged, after=version)
+            ranges = self._ranges_for(stored, changes)
+            self.files.replace_partitions(merged, touched, version, ranges)
 
     def rebuild(self, base_version: int, changes: DataFrame) -> None:
         """Replace the whole table by one of its earlier versions with `changes` merged in."""
-        version = self.version
-        merged = upsert(self.with_lineage(base_version), changes, self.spec, version + 1)
-        self.files.replace(merged, after=version)
+        version, stored = self.version, self.with_lineage(base_version)
+        merged = upsert(stored, changes, self.spec, version + 1)
+        self.files.replace(merged, version, self._ranges_for(stored, changes))
+
+    def _ranges_for(self, *parts: DataFrame) -> IdRanges:
+        columns = sorted({*self.spec.key, self.spec.layout.ranges_of})
+        keys = union_all(rows.select(columns) for rows in parts)
+        return self.files.ranges().split_for(keys, self.spec.key)
+
+    def _with_old_places(self, changes: DataFrame) -> DataFrame:
+        """The ids that place the changed rows, now and before.
+
+        They differ only if the id is no part of the key, as when a shift moves to another game.
+        Two columns of the table are then read, in the row groups that can hold the changed keys.
+        """
+        column, key = self.spec.layout.ranges_of, list(self.spec.key)
+        if column in key:
+            return changes
+        low, high = changes.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
+        nearby = self.files.read().where(F.col(key[0]).between(low, high))
+        return nearby.join(changes, key, "semi").select(column).union(changes.select(column))

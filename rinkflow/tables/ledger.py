@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rinkflow.folders import DOCUMENT_ROW_GROUPS, Folder
+from rinkflow.operators.dedup import once_per_key, sift
+from rinkflow.operators.reshape import aggregate
 
 
 class Ledger:
@@ -16,16 +18,41 @@ class Ledger:
         self.partition_by = list(partition_by)
 
     def add(self, rows: DataFrame) -> DataFrame:
-        """Append the rows whose key is new, and return the whole ledger."""
-        reader = self.folder.spark.read.schema(rows.schema)
-        new_rows = rows.dropDuplicates(self.key)
-        if self.folder.exists():
-            held = reader.parquet(self.folder.path).select(self.key)
-            same_key = [new_rows[name].eqNullSafe(held[name]) for name in self.key]
-            new_rows = new_rows.join(held, same_key, "left_anti")
+        """Append the rows whose key is new, and return the whole ledger. All rows are shuffled."""
+        return self.append(self._new_rows(rows))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One row of each new key, for rows that are large and whose keys are cheap to read.
+
+        The keys are compared first. Only the rows that this leaves in doubt are shuffled.
+        """
+        if not self.folder.exists():
+            return once_per_key(rows, self.key)
+        offered = rows.selectExpr(*self.key, "false AS is_held")
+        both = offered.union(self._held_keys(rows).selectExpr("*", "true"))
+        keys = aggregate(both, self.key, copies="count(*)", is_held="max(is_held)")
+        _, perhaps_new = sift(rows, keys.where("NOT is_held"), self.key)
+        plainly_new, doubtful = sift(perhaps_new, keys.where("copies > 1"), self.key)
+        return plainly_new.unionByName(self._new_rows(doubtful))
+
+    def append(self, new_rows: DataFrame) -> DataFrame:
+        """Append rows whose keys are known to be new and distinct, and return the whole ledger."""
         writer = new_rows.write.options(**DOCUMENT_ROW_GROUPS).partitionBy(*self.partition_by)
         writer.mode("append").parquet(self.folder.path)
-        return reader.parquet(self.folder.path).selectExpr(*rows.columns)
+        return self._read_like(new_rows)
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.parquet(self.folder.path)
+
+    def _new_rows(self, rows: DataFrame) -> DataFrame:
+        rows = rows.dropDuplicates(self.key)
+        if not self.folder.exists():
+            return rows
+        held = self._held_keys(rows)
+        return rows.join(held, [rows[name].eqNullSafe(held[name]) for name in self.key], "anti")
+
+    def _held_keys(self, rows: DataFrame) -> DataFrame:
+        return self._read_like(rows).select(self.key)
+
+    def _read_like(self, rows: DataFrame) -> DataFrame:
+        return self.folder.spark.read.schema(rows.schema).parquet(self.folder.path)[rows.columns]

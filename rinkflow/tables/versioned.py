@@ -1,15 +1,16 @@
 """Parquet tables that readers see change all at once or not at all."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from rinkflow.folders import Folder
 from rinkflow.operators.joins import join_summary
-from rinkflow.specs import Field, Layout
+from rinkflow.specs import Field, Layout, ddl
+from rinkflow.tables.ranges import IdRanges
 
 # A partition is shuffled in this many parts, so that several tasks can write even a single one.
 WRITE_LANES = 64
@@ -41,20 +42,39 @@ class VersionedTable:
         schema, folders = self._contents(self.version if version is None else version)
         if partitions is not None:
             wanted = self._partition_names(partitions)
-            folders = [folder for folder in folders if _partition_name(folder) in wanted]
+            own = f"/{self.layout.partition_by}="
+            folders = [one for one in folders if _partition_name(one) in wanted or own not in one]
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         rows = reader.parquet(*((self._data / folder).path for folder in folders))
         return rows.selectExpr(*schema.names)
 
+    def paths(self) -> list[str]:
+        """The Parquet folders that hold the table as it now stands, for any reader to open."""
+        return [(self._data / folder).path for folder in self._contents(self.version)[1]]
+
+    def ranges(self) -> IdRanges:
+        """The ranges of ids that the table's folders are named after."""
+        version = self.version
+        names = map(_partition_name, self._contents(version)[1] if version else [])
+        prefix = f"{self.layout.partition_by}="
+        return IdRanges(self.layout, (int(n.removeprefix(prefix)) for n in names if prefix in n))
+
+    def adopt_layout(self) -> None:
+        """Rewrite the table if it was written with other partitions than its layout now has."""
+        name = self.layout.partition_by
+        if name and self.version and any(f"/{name}=" not in path for path in self.paths()):
+            self.replace(self.read())
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` belong to. Layouts keep their number small."""
-        partition = self.layout.derived_from or self.layout.partition_by
-        return [row[0] for row in rows.selectExpr(partition).distinct().collect()]
+        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
 
-    def replace(self, rows: DataFrame, after: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, after: int | None = None, ranges: IdRanges | None = None
+    ) -> None:
         """Make `rows` the whole table. `after` is the version that they were worked out from."""
         version = self.version if after is None else after
-        self._commit(version + 1, *self._write(rows))
+        self._commit(version + 1, *self._write(rows, ranges))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to a table that exists, without rewriting any others."""
@@ -64,12 +84,19 @@ class VersionedTable:
         self._commit(version + 1, _widened(schema, written_schema), held + written)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable = (), after: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable = (),
+        after: int | None = None,
+        ranges: IdRanges | None = None,
     ) -> None:
-        """Replace the partitions that `rows` fall in, and empty any others of `partitions`."""
+        """Replace the partitions that `rows` fall in, and empty any others of `partitions`.
+
+        `ranges` may split those partitions further.
+        """
         version = self.version if after is None else after
         schema, held = self._contents(version) if version else (StructType(), [])
-        written_schema, written = self._write(rows)
+        written_schema, written = self._write(rows, ranges)
         replaced = self._partition_names(partitions) | set(map(_partition_name, written))
         kept = [folder for folder in held if _partition_name(folder) not in replaced]
         self._commit(version + 1, _widened(schema, written_schema), kept + written)
@@ -79,11 +106,15 @@ class VersionedTable:
 
         A group's columns must decide its partition. Only those partitions are rewritten.
         """
-        version, partitions = self.version, self.partitions_of(groups)
+        self.adopt_layout()
+        version, partitions, ranges = self.version, [], None
         if version:
+            partitions = self.partitions_of(groups)
             held = self.read(version, partitions)
             rows = rows.unionByName(join_summary(held, groups, groups.columns, "left_anti"))
-        self.replace_partitions(rows, partitions, after=version)
+            if self.layout.ranges_of:
+                ranges = self.ranges().split_for(held, held.columns)
+        self.replace_partitions(rows, partitions, version, ranges)
 
     def add_columns(self, fields: Iterable[Field]) -> list[str]:
         """Add those of `fields` that the table lacks, and return their names.
@@ -93,11 +124,8 @@ class VersionedTable:
         version = self.version
         schema, folders = self._contents(version)
         missing = [field for field in fields if field.name not in schema.names]
-        for field in missing:
-            metadata = {"EXISTS_DEFAULT": field.default} if field.default else {}
-            schema.add(field.name, DataType.fromDDL(field.type), metadata=metadata)
         if missing:
-            self._commit(version + 1, schema, folders)
+            self._commit(version + 1, _widened(schema, schema_with_defaults(missing)), folders)
         return [field.name for field in missing]
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
@@ -110,10 +138,18 @@ class VersionedTable:
         written = (folder for write in self._data.names() for folder in self._folders_in(write))
         return [(self._data / folder).path for folder in written if folder not in live]
 
-    def _write(self, rows: DataFrame) -> tuple[StructType, list[str]]:
+    def _partition(self, ranges: IdRanges | None = None) -> Column:
+        if self.layout.ranges_of:
+            return (ranges or self.ranges()).range_of_row()
+        return F.expr(self.layout.derived_from or self.layout.partition_by)
+
+    def _write(
+        self, rows: DataFrame, ranges: IdRanges | None = None
+    ) -> tuple[StructType, list[str]]:
         write = f"write=w{uuid4().hex}"
         partition_by = [self.layout.partition_by] if self.layout.partition_by else []
-        writer = arrange(rows, self.layout).write.partitionBy(partition_by)
+        placed = rows.withColumns({name: self._partition(ranges) for name in partition_by})
+        writer = _arrange(placed, self.layout).write.partitionBy(partition_by)
         writer.parquet((self._data / write).path)
         return rows.schema, self._folders_in(write)
 
@@ -135,17 +171,26 @@ class VersionedTable:
         return {f"{self.layout.partition_by}={value}" for value in partitions}
 
 
-def arrange(rows: DataFrame, layout: Layout) -> DataFrame:
+def schema_with_defaults(fields: Sequence[Field]) -> StructType:
+    """A schema with which a Parquet file that lacks a column is read as holding its default."""
+    schema = StructType.fromDDL(ddl(fields))
+    for field in fields:
+        if field.default:
+            schema[field.name].metadata = {"EXISTS_DEFAULT": field.default}
+    return schema
+
+
+def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     """Spread and sort `rows` so that writing them gives the files that `layout` describes."""
-    if layout.derived_from:
-        rows = rows.withColumn(layout.partition_by, F.expr(layout.derived_from))
     if not layout.partition_by:
         return rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
     order = (layout.partition_by, *layout.sort_by)
     if layout.ranged:
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Adaptive execution splits a large lane between tasks and joins up small ones.
-    lane = f"pmod(hash({layout.sort_by[0]}), {WRITE_LANES})" if layout.sort_by else "0"
+    # Adaptive execution splits a large lane between tasks and joins up small ones. Ranges of ids
+    # are many and alike in size, so each is one lane.
+    has_lanes = layout.sort_by and not layout.ranges_of
+    lane = f"pmod(hash({layout.sort_by[0]}), {WRITE_LANES})" if has_lanes else "0"
     laned = rows.selectExpr("*", f"{lane} AS _lane").hint("rebalance", layout.partition_by, "_lane")
     return laned.drop("_lane").sortWithinPartitions(*order)
 

@@ -1,16 +1,17 @@
 """The output location of a job and the tables in it."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.folders import Folder, new_shared_folder
-from rinkflow.sources.inputs import LANDING, find_table, read_files, table_path
+from rinkflow.sources.inputs import LANDING, table_path
 from rinkflow.specs import CORE_TABLES, Layout, TableSpec
 from rinkflow.tables.keyed import KeyedTable
 from rinkflow.tables.ledger import Ledger
 from rinkflow.tables.models import ModelShelf
-from rinkflow.tables.versioned import VersionedTable
+from rinkflow.tables.versioned import VersionedTable, schema_with_defaults
 
 
 class Warehouse:
@@ -18,12 +19,18 @@ class Warehouse:
 
     Without a `path`, a new folder under `spark.checkpoint.dir` is used. If `initial_dir` holds a
     table of the same name, a keyed table that has not been written yet starts as that one.
+    `run_time`, in UTC and by default now, dates what a job fetches or migrates.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | None = None, initial_dir: str | None = None
+        self,
+        spark: SparkSession,
+        path: str | None = None,
+        initial_dir: str | None = None,
+        run_time: datetime | None = None,
     ):
         self.spark = spark
+        self.run_time = run_time or datetime.now(UTC)
         self.folder = Folder(spark, path) if path else new_shared_folder(spark, "warehouse")
         self.landing = self.folder / LANDING
         self._initial_dir = initial_dir
@@ -34,7 +41,7 @@ class Warehouse:
 
     def keyed(self, spec: TableSpec) -> KeyedTable:
         """A table that is kept current by upserts."""
-        return KeyedTable(self.folder / spec.name, spec, self.initial_rows(spec.name))
+        return KeyedTable(self.folder / spec.name, spec, self.initial_rows(spec))
 
     def ledger(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> Ledger:
         """A table that only grows."""
@@ -55,10 +62,16 @@ class Warehouse:
         for spec in CORE_TABLES:
             self.keyed(spec).read().createOrReplaceTempView(spec.name)
 
-    def initial_rows(self, name: str) -> DataFrame | None:
-        """The rows that a table starts from, if there are any."""
+    def initial_rows(self, spec: TableSpec) -> DataFrame | None:
+        """The rows that a table starts from, if any. A column that they lack takes its default."""
         if self._initial_dir is None:
             return None
-        if Folder(self.spark, self._initial_dir).address() == self.folder.address():
-            return read_files(self.spark, table_path(self._initial_dir, name), name)
-        return find_table(self.spark, self._initial_dir, name)
+        origin = Folder(self.spark, self._initial_dir)
+        written = KeyedTable(origin / spec.name, spec)
+        if origin.address() != self.folder.address() and written.version:
+            return written.read()
+        given = Folder(self.spark, table_path(self._initial_dir, spec.name))
+        if not given.exists():
+            return None
+        schema = schema_with_defaults(spec.fields_at(self.run_time))
+        return self.spark.read.schema(schema).parquet(given.path)

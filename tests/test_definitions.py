@@ -16,6 +16,7 @@ DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
 TABLE_SIZES = {
     "load_season": "rows_after",
     "fetch_and_load_season": "rows_after",
+    "replay_season": "rows_after",
     "sync_season_to_database": "row_count",
 }
 
@@ -43,7 +44,12 @@ def comparisons(request, spark, small_dir, tiny_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def empty_results(request, spark, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("empty"))
-    return run_selected(request, JOBS, lambda name: JOBS[name](spark, data_dir).collect())
+    options = {"fetch_and_load_season": {"base_url": f"file://{data_dir}"}}
+
+    def run(name):
+        return JOBS[name](spark, data_dir, **options.get(name, {})).collect()
+
+    return run_selected(request, JOBS, run)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

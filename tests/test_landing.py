@@ -1,5 +1,6 @@
 """Fetching, archiving and saving responses. No test uses a network; services are made up."""
 
+import hashlib
 import io
 import json
 import time
@@ -10,20 +11,31 @@ from pathlib import Path
 import pytest
 
 from rinkflow.plans.derived.goalie_tracking import load_goalie_stats
+from rinkflow.plans.ingest.games import load_games
 from rinkflow.plans.ingest.players import stage_players
+from rinkflow.plans.ingest.season import rows_as_text
 from rinkflow.plans.landing.archive import (
     archive_responses,
+    list_saved_documents,
     quarantine_failed_responses,
     read_saved_documents,
+    save_feed_documents,
+)
+from rinkflow.plans.landing.fetching import (
+    fetch_and_load_season,
+    fetch_live_feeds,
+    fetch_responses,
+    replay_season,
 )
-from rinkflow.plans.landing.fetching import fetch_and_load_season, fetch_live_feeds, fetch_responses
 from rinkflow.plans.landing.requests import game_requests
 from rinkflow.plans.lookups.games import players_by_team_position
-from rinkflow.sources.fetch import Answer, HttpTransport, Transport, ask, fetch
-from rinkflow.specs import PLAYS
+from rinkflow.sources.fetch import Answer, HttpTransport, Pace, SendingTransport, ask, fetch
+from rinkflow.specs import PLAYS, SHIFTS
 from rinkflow.streaming.jobs import catch_up_players
+from rinkflow.warehouse import Warehouse
 from tests.support.tables import (
     day,
+    game,
     listed_game,
     listed_play,
     listed_player,
@@ -53,7 +65,7 @@ def test_slow_request_is_given_up_and_the_next_is_sent():
         return Answer(200, None, "{}")
 
     started = time.monotonic()
-    answers = ask(send, [{"seconds": 5}, {"seconds": 0}], timeout=0.5)
+    answers = ask(send, [{"seconds": 5}, {"seconds": 0}], Pace(timeout_seconds=0.5))
     assert answers == [Answer(None, "timed out after 0.5 s", None), Answer(200, None, "{}")]
     assert time.monotonic() - started < 2
 
@@ -70,12 +82,12 @@ def test_error_status_is_an_answer_with_its_body(monkeypatch):
         raise urllib.error.HTTPError(request.full_url, 429, "busy", {}, io.BytesIO(b"slow down"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    answers = ask(HttpTransport("https://a.invalid").sender(), [REQUEST], timeout=1)
+    answers = ask(HttpTransport("https://a.invalid").sender(), [REQUEST], Pace(backoff_seconds=0))
     assert answers == [Answer(429, None, "slow down")]
 
 
 def test_requests_are_sent_once_within_the_limit_despite_failures(spark, warehouse):
-    class Stopwatch(Transport):
+    class Stopwatch(SendingTransport):
         def sender(self):
             def send(request, timeout):
                 if request["game_id"] == 3:
@@ -87,7 +99,7 @@ def test_requests_are_sent_once_within_the_limit_despite_failures(spark, warehou
             return send
 
     requests = game_requests(spark.range(0, 10, 1, 8).toDF("game_id"))
-    landed = fetch(requests, Stopwatch(), warehouse.landing, max_in_flight=2)
+    landed = fetch(requests, Stopwatch(), warehouse.landing, day(2), Pace(max_in_flight=2))
     assert values(landed.where("body IS NULL"), "fetch_error") == ["ConnectionResetError: lost"] * 3
     bodies = values(landed.where("body IS NOT NULL"), "body")
     assert len(bodies) == 27 and bodies == values(landed.where("body IS NOT NULL"), "body")
@@ -149,10 +161,87 @@ def test_rehearsal_loads_the_latest_recorded_answer_even_if_it_failed(spark, tab
         raw_schedules=[schedule(listed_game(1), **games_path), latest_schedule, latest_schedule],
         raw_rosters=[roster(listed_player(), **roster_path), failed_roster],
     )
-    inserted = dict(values(fetch_and_load_season(spark, data_dir), "table_name", "rows_inserted"))
+    inserted = dict(values(replay_season(spark, data_dir), "table_name", "rows_inserted"))
     assert inserted == {"games": 2, "players": 0, "plays": 0, "shifts": 0}
 
 
+def test_season_is_not_replayed_unasked(spark, tables):
+    with pytest.raises(ValueError, match="replay_season"):
+        fetch_and_load_season(spark, tables(clubs=[CLUB]))
+
+
+def test_replay_cannot_outrank_a_later_response(spark, tables, output_dir):
+    path = {"request_path": "club-schedule-season/ÅAA/20252026"}
+    data_dir = tables(clubs=[CLUB], raw_schedules=[schedule(listed_game(1, 3), at=day(2), **path)])
+    replay_season(spark, data_dir, output_dir)
+    tables(raw_schedules=[schedule(listed_game(1, 7), at=day(5), **path)])
+    games = load_games(spark, data_dir, output_dir)
+    assert values(games, "home_score", "created_at", "updated_at") == [(7, day(2), day(5))]
+
+
+def test_runs_are_reproducible_and_the_later_game_wins_a_shift(spark, tables, tmp_path):
+    games = range(1, 9)
+    service = {f"shiftcharts?gameId={n}": {"data": [listed_shift(1, gameId=n)]} for n in games}
+    service["club-schedule-season/ÅAA/20252026"] = {"games": list(map(listed_game, games))}
+    address, data_dir = write_mirror(tmp_path / "mirror", service), tables(clubs=[CLUB])
+
+    def run(name, run_time):
+        folder = str(tmp_path / name)
+        fetch_and_load_season(spark, data_dir, folder, run_time=run_time, base_url=address)
+        assert values(Warehouse(spark, folder).keyed(SHIFTS).read(), "game_id") == [8]
+        return sorted(rows_as_text(Warehouse(spark, folder)).collect())
+
+    assert run("first", day(2)) == run("again", day(2)) != run("later", day(3))
+
+
+def test_live_fetch_lands_every_core_feed(spark, tables, tmp_path):
+    paths = ["club-schedule-season/ÅAA/20252026", "gamecenter/1/play-by-play"]
+    paths += ["roster/ÅAA/current", "shiftcharts?gameId=1"]
+    address = write_mirror(tmp_path / "mirror", {path: {"path": path} for path in paths})
+    report = fetch_live_feeds(spark, tables(clubs=[CLUB], games=[game()]), base_url=address)
+    assert values(report, "request_path", "http_status", "usable", "body_sha256") == [
+        (path, 200, True, hashlib.sha256(json.dumps({"path": path}).encode()).hexdigest())
+        for path in paths
+    ]
+
+
+def test_stopped_fetch_sends_only_what_it_had_not_landed(spark, warehouse):
+    class Echo(SendingTransport):
+        def __init__(self, word, stop_at=None):
+            self.word, self.stop_at = word, stop_at
+
+        def sender(self):
+            return lambda request, timeout: Answer(200, None, self.word)
+
+        def waves(self, requests, pace):
+            for number, wave in enumerate(super().waves(requests, pace)):
+                if number == self.stop_at:
+                    raise InterruptedError
+                yield wave
+
+    requests = game_requests(spark.range(10).toDF("game_id"))
+    run = warehouse.landing, day(2), Pace(wave_requests=10)
+    with pytest.raises(InterruptedError):
+        fetch(requests, Echo("before", stop_at=2), *run)
+    before = spark.read.parquet(warehouse.landing.path).count()
+    landed = fetch(requests, Echo("resumed"), *run)
+    assert 0 < before < 30 and len(set(values(landed, "request_path"))) == 30
+    assert values(landed, "body") == ["before"] * before + ["resumed"] * (30 - before)
+
+
+def test_requests_keep_to_the_rate_and_back_off_from_a_busy_service():
+    statuses, sent = [200, 429, 503, 200, 404], []
+
+    def send(request, timeout):
+        sent.append(time.monotonic())
+        return Answer(statuses[len(sent) - 1], None, None)
+
+    pace = Pace(max_in_flight=2, requests_per_second=20, backoff_seconds=0.1)
+    assert [answer.http_status for answer in ask(send, [REQUEST] * 3, pace)] == [200, 200, 404]
+    gaps = [later - earlier for earlier, later in zip(sent, sent[1:])]
+    assert all(gap > least - 0.05 for gap, least in zip(gaps, [0.1, 0.2, 0.3, 0.1], strict=True))
+
+
 def test_jobs_build_on_each_other_in_one_folder(spark, tables, tmp_path):
     def fetch_roster(*players):
         address = write_mirror(tmp_path / "mirror", {"roster/ÅAA/current": {"forwards": players}})
@@ -225,3 +314,32 @@ def test_each_body_is_saved_as_one_file(spark, tables, output_dir):
     assert files == {"-1.json": body, "2.json": "<html>é", "4.json": '{"forwards": []}'}
     set_aside = spark.read.parquet(f"{output_dir}/rejects/saved_rosters")
     assert values(set_aside, "file_name", "failure") == [("2.json", "malformed")]
+
+
+def test_latest_response_of_each_label_is_saved_indented(spark, tables, output_dir):
+    document = {"z": [1.5, {}, [], None], 'a,"é😀': {"text": "{[ ]}: \\"}}
+    data_dir = tables(
+        raw_rosters=[
+            response("[1]", request_label="Roster: A/B"),
+            response(json.dumps(document, ensure_ascii=False), day(3), request_label="roster a b"),
+            response("{", day(4), request_label="Roster: A/B"),
+        ],
+        raw_plays=[
+            response(" [ \n ] ", request_label=" Hidden"),
+            response("-1e5", request_label="Number"),
+            response("{}", request_label="x" * 251, response_id=9),
+        ],
+    )
+    for _ in range(2):
+        assert sorted(save_feed_documents(spark, data_dir, output_dir).collect()) == [
+            ("_hidden.json", "array", None, 1),
+            ("number.json", "number", None, 1),
+            ("roster_a_b.json", "object", 'z,a,"é😀', 11),
+        ]
+    saved = Path(output_dir, "documents", "roster_a_b.json")
+    assert saved.read_text() == json.dumps(document, indent=2) + "\n"
+    assert values(spark.read.parquet(f"{output_dir}/rejects/documents"), "response_id") == [9]
+
+    saved.write_text("not JSON")
+    types = values(list_saved_documents(spark, str(saved.parent)), "json_type")
+    assert types == [None, "array", "number"]

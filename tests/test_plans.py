@@ -8,9 +8,14 @@ from rinkflow.jobs import JOBS, JOB_GROUPS
 from rinkflow.operators.constraints import find_violations
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate
+from rinkflow.plans.analytics.shots import attempts_in_context
+from rinkflow.plans.analytics.teams import form_at_each_game
 from rinkflow.plans.ingest.plays import PLAY_LOADER
 from rinkflow.sources.inputs import read_table
-from rinkflow.specs import PLAYS
+from rinkflow.specs import PLAYS, SHIFTS
+from rinkflow.warehouse import Warehouse
+from tests.support.comparison import assert_same_rows
+from tests.support.tables import response, values
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
 
@@ -32,6 +37,71 @@ def test_no_step_pairs_all_rows_or_runs_in_one_task(spark, tiny_dir, job):
     assert [step for step in UNSCALABLE if step in plan] == []
 
 
+def shuffled_bodies(frame):
+    """Run a query, and count the rows that went through a shuffle with their body."""
+    frame.collect()
+    total, pending = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            if "body" in step.schema().toDDL() + step.child().simpleString(99):
+                total += step.metrics().apply("shuffleRecordsWritten").value()
+        pending += [step.children().apply(n) for n in range(step.children().size())]
+    return total
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.mark.parametrize("name", ["stage_plays", "stage_shifts", "feed_schema_drift"])
+def test_only_repeated_deliveries_are_shuffled_with_their_bodies(without_broadcasts, tables, name):
+    body = {"homeTeam": {"id": 7}, "plays": [{"eventId": 1}], "data": [{"id": 1}]}
+    responses = [response(body) for _ in range(50)]
+    table = "raw_shifts" if name == "stage_shifts" else "raw_plays"
+    data_dir = tables(**{table: responses + responses[:3]})
+    assert shuffled_bodies(JOBS[name](without_broadcasts, data_dir)) == 3
+
+
+def test_ledger_compares_keys_before_it_moves_bodies(without_broadcasts, tables, output_dir):
+    ledger = Warehouse(without_broadcasts, output_dir).ledger("archive", ["response_id"])
+    data_dir = tables(raw_plays=[response("{}", response_id=n) for n in range(50)])
+    ledger.add(read_table(without_broadcasts, data_dir, "raw_plays"))
+    tables(raw_plays=[response("{}", response_id=n) for n in [*range(50, 99), 98]])
+    unseen = ledger.unseen(read_table(without_broadcasts, data_dir, "raw_plays"))
+    # The one repeated response is shuffled to drop its twin, and again to meet the held keys.
+    assert shuffled_bodies(unseen) == 2
+    assert values(unseen, "response_id") == list(range(50, 99))
+
+
+def test_lookup_of_one_game_opens_one_range(spark, data_root, output_dir):
+    large_dir = str(data_root / "sf0.1")
+    (game_id,) = read_table(spark, large_dir, "plays").selectExpr("max(game_id)").first()
+    for spec, name in (PLAYS, "plays_by_game_type"), (SHIFTS, "shifts_by_game_period"):
+        table = Warehouse(spark, output_dir, large_dir).keyed(spec)
+        table.create_if_absent()
+        found = JOBS[name](spark, output_dir, game_ids=[game_id])
+        assert len(found.inputFiles()) == 1 and len(table.files.paths()) > 5
+        expected = JOBS[name](spark, large_dir, game_ids=[game_id]).collect()
+        assert {row.game_id for row in expected} == {game_id}
+        assert_same_rows(found.collect(), expected)
+
+
+@pytest.mark.parametrize("chunk_rows", [4, 20_000], ids=["hot", "ordinary"])
+@pytest.mark.parametrize(
+    "report, table, shuffles", [(form_at_each_game, "games", 1), (attempts_in_context, "plays", 2)]
+)
+def test_hot_groups_add_no_scan_or_shuffle(spark, tiny_dir, chunk_rows, report, table, shuffles):
+    plan = plan_of(report(read_table(spark, tiny_dir, table), chunk_rows))
+    assert plan.count(f"{table}.parquet") == 1
+    assert plan.count("Exchange hashpartitioning") <= shuffles
+
+
 @pytest.mark.parametrize(
     "name", ["stage_games", "stage_plays", "closing_lines", "week_schedule_games"]
 )

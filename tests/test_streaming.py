@@ -3,25 +3,31 @@
 import os
 import random
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
 from rinkflow.definitions import sql_definition
+from rinkflow.plans.ingest.season import load_season, rows_as_text
 from rinkflow.plans.ingest.shifts import SHIFT_LOADER
 from rinkflow.sources.inputs import RESPONSE_TABLES, SCHEMAS, stream_table
 from rinkflow.specs import PLAYERS
 from rinkflow.streaming import jobs
-from rinkflow.streaming.loads import RunStream, players_stream
-from tests.support.comparison import assert_matches_sql
+from rinkflow.streaming.loads import GameStream, RunStream, players_stream
+from rinkflow.warehouse import Warehouse
+from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.mangling import write_mangled_copy
 from tests.support.tables import (
     day,
     game,
     listed_game,
+    listed_play,
     listed_player,
     listed_shift,
     odds_update,
+    play,
+    play_feed,
     response,
     roster,
     schedule,
@@ -78,6 +84,39 @@ def test_late_responses_can_spoil_a_loaded_run_and_mend_it_again(spark, tables,
     assert land(mending) == [(1, 5, 1, 2), (2, 6, 2, 2), (3, 9, 2, 4)]
 
 
+def test_responses_wait_for_their_game_and_leave_with_it(spark, tables, output_dir, tmp_path):
+    def land(**responses):
+        data_dir, batch_dir = tables(**responses), str(tmp_path / uuid4().hex)
+        streamed = jobs.catch_up_season(spark, data_dir, output_dir)
+        load_season(spark, data_dir, batch_dir)
+        assert_same_rows(streamed.collect(), rows_as_text(Warehouse(spark, batch_dir)).collect())
+        return values(streamed.where("table_name != 'games'"), "table_name", "row_key")
+
+    tables(games=[game(1, completed=False)], plays=[play(9)])
+    early_plays = [play_feed(listed_play(1), listed_play(9, "goal")), play_feed(game_id=2)]
+    assert land(raw_plays=early_plays, raw_shifts=[shift_chart(listed_shift(5))]) == [
+        ("plays", "1/9")
+    ]
+    loaded = [("plays", "1/1"), ("plays", "1/9"), ("shifts", "5")]
+    assert land(raw_schedules=[schedule(listed_game(1), at=day(3))]) == loaded
+    assert land(raw_schedules=[schedule(listed_game(1, gameState="PPD"), at=day(4))]) == [loaded[1]]
+    assert land(raw_schedules=[schedule(listed_game(1), at=day(5))]) == loaded
+
+
+def test_held_responses_survive_a_stop_before_their_merge(spark, tables, output_dir, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    data_dir = tables(raw_plays=[play_feed(listed_play())])
+    assert jobs.catch_up_plays(spark, data_dir, output_dir).count() == 0
+    tables(games=[game()])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(GameStream, "merge", stop)
+        jobs.catch_up_plays(spark, data_dir, output_dir)
+    assert jobs.catch_up_plays(spark, data_dir, output_dir).count() == 1
+    assert jobs.catch_up_plays(spark, data_dir, output_dir, season=20262027).count() == 1
+
+
 def test_restart_takes_in_only_new_files(spark, tables, warehouse):
     def start():
         return players_stream(stream_table(spark, data_dir, "raw_rosters"), warehouse)

@@ -1,5 +1,6 @@
 """Versioned, keyed and append-only tables, and the folders that they live in."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -10,12 +11,13 @@ from rinkflow.folders import Folder, Scratch, new_shared_folder
 from rinkflow.plans.derived.boxscores import boxscore_goalies
 from rinkflow.plans.derived.skater_tracking import load_skater_stats
 from rinkflow.plans.ingest.migrate import migrate_table
-from rinkflow.plans.ingest.publish import publish_season_tables, read_published
-from rinkflow.sources.inputs import read_table
-from rinkflow.specs import GAMES, Layout
+from rinkflow.plans.ingest.publish import publish_season_tables, read_published, table_folders
+from rinkflow.sources.inputs import read_games, read_table
+from rinkflow.specs import GAMES, PLAYS, SHIFTS, Layout
 from rinkflow.tables.keyed import KeyedTable
+from rinkflow.warehouse import Warehouse
 from tests.support.comparison import assert_same_rows
-from tests.support.tables import day, game, nulls_first, response, values
+from tests.support.tables import day, game, nulls_first, response, shift, values
 
 BY_PART = Layout("part", sort_by=("id",))
 
@@ -88,7 +90,7 @@ def test_note_is_never_overwritten(warehouse):
     assert warehouse.folder.read_note(1) == {"by": "first"}
 
 
-def test_upsert_rewrites_only_the_blocks_that_it_touches(spark, tables, warehouse):
+def test_upsert_rewrites_only_the_ranges_that_it_touches(spark, tables, warehouse):
     changes = game_changes(
         spark,
         tables,
@@ -98,7 +100,7 @@ def test_upsert_rewrites_only_the_blocks_that_it_touches(spark, tables, warehous
         game(2025020001, home_score=9, updated_at=day(2)),
         game(2025020002, updated_at=day(2)),
     )
-    table = warehouse.keyed(GAMES)
+    table = warehouse.keyed(replace(GAMES, layout=replace(GAMES.layout, range_rows=1)))
     table.upsert(changes.where("day(fetched_at) = 1"))
     files_before = set(table.read().inputFiles())
     table.upsert(changes.where("day(fetched_at) = 2"))
@@ -109,6 +111,48 @@ def test_upsert_rewrites_only_the_blocks_that_it_touches(spark, tables, warehous
     assert values(table.changes_since(1), "game_id", "home_score") == [(2025020001, 9)]
 
 
+@pytest.mark.parametrize("spec", [PLAYS, SHIFTS], ids=["plays", "shifts"])
+def test_correcting_one_game_rewrites_a_small_share(spark, data_root, output_dir, spec):
+    table = Warehouse(spark, output_dir, str(data_root / "sf0.1")).keyed(spec)
+    table.create_if_absent()
+    before = table.read()
+    one_game = before.where(f"game_id = {before.selectExpr('max(game_id)').first()[0]}")
+    order = ["created_at AS fetched_at", *(f"0 AS {name}" for name in spec.write_columns[1:])]
+    table.upsert(one_game.drop("type_code").selectExpr("*", "-1S AS type_code", *order))
+
+    after = table.read()
+    sizes = {file: pq.read_metadata(file).num_rows for file in after.inputFiles()}
+    rewritten = sum(sizes[file] for file in set(sizes) - set(before.inputFiles()))
+    assert sum(sizes.values()) == before.count() and rewritten < 0.15 * before.count()
+    assert min(sizes.values()) > spec.layout.range_rows / 2
+    assert after.where("type_code = -1").count() == one_game.count()
+
+
+def test_ranges_split_as_they_grow_and_a_shift_moves_between_them(spark, tables, warehouse):
+    shifts = [shift(shift_id=n, game_id=n, updated_at=day(1 + n // 20)) for n in range(60)]
+    shifts.append(shift(shift_id=0, game_id=59, updated_at=day(4)))
+    changes = read_table(spark, tables(shifts=shifts), "shifts").selectExpr(
+        "*", "updated_at AS fetched_at", *(f"0 AS {name}" for name in SHIFTS.write_columns[1:])
+    )
+    table = warehouse.keyed(replace(SHIFTS, layout=replace(SHIFTS.layout, range_rows=8)))
+    ranges = []
+    for number in range(1, 5):
+        table.upsert(changes.where(f"day(fetched_at) = {number}"))
+        ranges.append(len(table.files.paths()))
+    assert 1 < ranges[0] < ranges[1] < ranges[2] <= ranges[3] < 10
+    assert values(table.read(), "shift_id", "game_id") == [(n, n or 59) for n in range(60)]
+
+
+def test_table_with_other_partitions_is_laid_out_anew(spark, tables, warehouse):
+    correction = game(1, home_score=9, updated_at=day(2))
+    changes = game_changes(spark, tables, game(1), game(2), correction)
+    older = warehouse.table("games", Layout("block", derived_from="game_id % 2"))
+    older.replace(changes.where("day(fetched_at) = 1").drop("fetched_at"))
+    assert values(read_games(spark, warehouse.folder.path, "games", [2]), "game_id") == [2]
+    warehouse.keyed(GAMES).upsert(changes.where("day(fetched_at) = 2"))
+    assert values(warehouse.keyed(GAMES).read(), "game_id", "home_score") == [(1, 9), (2, 1)]
+
+
 def test_table_is_created_once_with_its_types_and_defaults(spark, tables, warehouse):
     initial = read_table(spark, tables(games=[game()]), "games")
     table = KeyedTable(warehouse.folder / "games", GAMES, initial.drop("completed"))
@@ -139,7 +183,7 @@ def test_filters_see_the_default_of_a_migrated_column(spark, tables, warehouse):
     assert table.read().where("completed IS NULL").count() == 0
 
 
-def test_migrated_table_takes_upserts_block_by_block(spark, tables, warehouse):
+def test_migrated_table_takes_upserts(spark, tables, warehouse):
     new_game, correction = game(2025020001, updated_at=day(3)), game(1, updated_at=day(4))
     changes = game_changes(spark, tables, game(1), new_game, correction)
     table = warehouse.keyed(GAMES)
@@ -163,6 +207,8 @@ def test_published_season_is_read_alone_and_in_order(spark, small_dir, output_di
     plays = read_published(warehouse, "plays")
     original = read_table(spark, small_dir, "plays")
     assert_same_rows(plays.drop("season").collect(), original.collect())
+    folders = values(table_folders(spark, output_dir, "by_season/plays"), "folder")
+    assert sum(pq.read_table(folder).num_rows for folder in folders) == original.count()
 
     files = plays.where("season = 20252026").selectExpr("input_file_name() AS file").distinct()
     for file in values(files, "file"):
