@@ -50,8 +50,8 @@ def write_archives(
     gives the same record again. A null html is an empty payload, a null url is `about:blank`, and
     without a time in `time_column` a capture is dated 1970.
 
-    Files are named after their content, and the folder's `manifest` table lists them once all are
-    written. Whatever a lost task left behind is therefore never read.
+    A file gets its name, which follows from its content, only when it is whole. The folder's
+    `manifest` table lists the files once all are written, so what a lost task left is never read.
     """
     if (folder / MANIFEST).exists():
         raise FileExistsError(f"{folder.path} already holds archives")
@@ -62,8 +62,10 @@ def write_archives(
         task = TaskContext.get().partitionId()
         for serial, content in enumerate(_fill_archives(batches, archive_bytes)):
             name = f"{task:06}-{serial:04}-{hashlib.sha256(content).hexdigest()[:16]}.warc.gz"
-            with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
+            draft = f"{path}/_{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as file:
                 file.write(content)
+            file_system.move(draft, f"{path}/{name}")
             yield pa.record_batch({"archive": [name], "size": [len(content)]})
 
     folder.create()
