@@ -35,9 +35,13 @@ from rinkflow.llm.words import odd_numbers
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, union_all
 
+# An anchor with more passages than this is salted.
 BUCKET_PASSAGES = 512
+
+# How much a task searches, anchors and cuts at a time.
 SHARD_WINDOWS = 1 << 17
 BLOCK_WINDOWS = 1 << 16
+PASSAGES_AT_ONCE = 1 << 13
 
 # The number of tokens in the column `spans`.
 SPANNED = "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)"
@@ -204,10 +208,13 @@ def _passages(texts: DataFrame, search: Search) -> DataFrame:
 
     def cut(batches: Batches) -> Batches:
         for batch in small_slices(batches, "text"):
-            row = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
-            runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
-            content = _content(search.tokenize(batch["text"]), row, runs, search.window)
-            yield extended(runs, **{name: batch[name].take(row) for name in KEY}, content=content)
+            tokens = search.tokenize(batch["text"])
+            rows = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
+            all_runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
+            for first in range(0, len(rows), PASSAGES_AT_ONCE):
+                row, runs = (part[first : first + PASSAGES_AT_ONCE] for part in (rows, all_runs))
+                key = {name: batch[name].take(row) for name in KEY}
+                yield extended(runs, **key, content=_content(tokens, row, runs, search.window))
 
     columns = "bucket long, salted boolean, start int, windows int, doc_key long, variant long"
     return texts.mapInArrow(cut, f"{columns}, content binary")
