@@ -1,14 +1,20 @@
 """Turning batches of texts into token ids."""
 
+import string
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from rinkflow.llm.arrays import Ragged, bounds_of
-from rinkflow.llm.words import AS_WRITTEN, Words
+from rinkflow.llm.words import AS_WRITTEN, SPACE, Words, translated
 
 MAX_KNOWN_WORDS = 1_000_000
-WORDS_PER_CALL = 1024
+WORDS_AT_ONCE = 4096
+
+_LETTER, _MARK = 1, 2
+_PROBE = f" It's 42°,  déjà\tvu:\r\n\nthe the END. {string.ascii_letters.join(string.punctuation)}"
 
 
 class TextEncoder:
@@ -21,45 +27,69 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens around them."""
-        rows = [
-            np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            for text in _decoded(texts)
-        ]
+        rows = [np.array(self._encode_one(text), np.uint32) for text in _decoded(texts)]
         return Ragged(np.concatenate(rows), bounds_of(list(map(len, rows))))
 
+    def _encode_one(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
 
 class WordEncoder(TextEncoder):
     """Encodes each distinct word once, which is some ten times faster than encoding texts.
 
-    It gives the same ids if the tokenizer drops white space and never merges across it. The words
-    that it remembers are a cache of bounded size; no result depends on them.
+    It gives the same ids if the tokenizer first cuts a text into runs of letters and of other
+    characters, and drops the white space; this is tried out at the start. The words that it
+    remembers are a cache of bounded size, on which no result depends.
     """
 
     def __init__(self, definition: str):
         super().__init__(definition)
         self._words = pa.array([], pa.binary())
         self._ids = Ragged(np.empty(0, np.uint32), bounds_of([]))
-        probe = pa.array([" It's 42°,  déjà\tvu:\r\n\nthe the END. "])
-        if not np.array_equal(self.encode(probe).values, super().encode(probe).values):
-            raise ValueError("This tokenizer encodes white space; pass by_word=False")
+        self._ignores_case = self._encode_one("A") == self._encode_one("a")
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation) - set("".join(special))
+        self._kinds = bytes(
+            _LETTER * (chr(code) in string.ascii_letters) + _MARK * (chr(code) in marks)
+            for code in range(256)
+        )
+        agrees = self.encode(pa.array([_PROBE])).values.tolist() == self._encode_one(_PROBE)
+        if not agrees or any(map(str.isalpha, special)):
+            raise ValueError("This tokenizer does not work word by word; pass by_word=False")
 
     def encode(self, texts: pa.Array) -> Ragged:
         if len(self._words) > MAX_KNOWN_WORDS:
             self._forget_from(MAX_KNOWN_WORDS // 2)
-        words, known = Words(texts, AS_WRITTEN), len(self._words)
+        words, known = Words(self._with_marks_apart(texts), AS_WRITTEN), len(self._words)
         coded = pa.concat_arrays([self._words, words.spelled()]).dictionary_encode()
         self._learn(coded.dictionary)
         ids = self._ids.take(coded.indices.to_numpy()[known:])
         return Ragged(ids.values, ids.bounds[words.bounds])
 
+    def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
+        """Put a space between a letter and a punctuation mark, so that there are fewer words."""
+        given = Ragged.from_binary(texts)
+        kinds = translated(texts, self._kinds).values
+        gaps = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)) + 1
+        bounds = given.bounds + np.searchsorted(gaps, given.bounds)
+        return Ragged(np.insert(given.values, gaps, SPACE), bounds).to_binary()
+
     def _learn(self, words: pa.Array) -> None:
         """Encode those of `words` that follow the known ones."""
+        model = self.tokenizer.model
+
+        def encode_word(word: str) -> list[int]:
+            # Plain letters need neither normalising nor cutting, which take most of the time.
+            if word.isascii() and word.isalpha():
+                parts = model.tokenize(word.lower() if self._ignores_case else word)
+                return [part.id for part in parts]
+            return self._encode_one(word)
+
         ids, lengths = [self._ids.values], [self._ids.lengths]
-        for start in range(len(self._words), len(words), WORDS_PER_CALL):
-            new = _decoded(words[start : start + WORDS_PER_CALL])
-            encoding = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(new)))
+        for start in range(len(self._words), len(words), WORDS_AT_ONCE):
+            new = list(map(encode_word, _decoded(words[start : start + WORDS_AT_ONCE])))
+            ids.append(np.fromiter(chain.from_iterable(new), np.uint32))
+            lengths.append(np.fromiter(map(len, new), np.int64))
         self._words = words
         self._ids = Ragged(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
 
@@ -70,4 +100,5 @@ class WordEncoder(TextEncoder):
 
 
 def _decoded(texts: pa.Array) -> list[str]:
-    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+    encoded = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return [(text or b"").decode(errors="replace") for text in encoded]
