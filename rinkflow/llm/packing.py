@@ -27,7 +27,7 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 GROUP_DOCUMENTS = 8192
 GROUP_BYTES = 32 << 20
 
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 1 << 20
 
 
 class BinTournament:

@@ -1,7 +1,8 @@
 """Turning batches of texts into token ids."""
 
 import string
-from itertools import chain
+from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ from tokenizers import Tokenizer
 from rinkflow.llm.arrays import Ragged, bounds_of
 from rinkflow.llm.words import AS_WRITTEN, SPACE, Words, translated
 
-MAX_KNOWN_WORDS = 1_000_000
-WORDS_AT_ONCE = 4096
+# A remembered word takes about 130 bytes.
+MAX_KNOWN_WORDS = 340_000
 
 _LETTER, _MARK = 1, 2
 _PROBE = f" It's 42°,  déjà\tvu:\r\n\nthe the END. {string.ascii_letters.join(string.punctuation)}"
@@ -44,8 +45,7 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._words = pa.array([], pa.binary())
-        self._ids = Ragged(np.empty(0, np.uint32), bounds_of([]))
+        self._known: dict[bytes, bytes] = {}
         self._ignores_case = self._encode_one("A") == self._encode_one("a")
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         marks = set(string.punctuation) - set("".join(special))
@@ -58,12 +58,12 @@ class WordEncoder(TextEncoder):
             raise ValueError("This tokenizer does not work word by word; pass by_word=False")
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if len(self._words) > MAX_KNOWN_WORDS:
-            self._forget_from(MAX_KNOWN_WORDS // 2)
-        words, known = Words(self._with_marks_apart(texts), AS_WRITTEN), len(self._words)
-        coded = pa.concat_arrays([self._words, words.spelled()]).dictionary_encode()
-        self._learn(coded.dictionary)
-        ids = self._ids.take(coded.indices.to_numpy()[known:])
+        words = Words(self._with_marks_apart(texts), AS_WRITTEN)
+        coded = words.spelled().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [self._known.get(word) or self._learn(word) for word in distinct]
+        ids = Ragged.from_binary(pa.array(encoded, pa.binary()), np.uint32)
+        ids = ids.take(coded.indices.to_numpy())
         return Ragged(ids.values, ids.bounds[words.bounds])
 
     def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
@@ -74,29 +74,18 @@ class WordEncoder(TextEncoder):
         bounds = given.bounds + np.searchsorted(gaps, given.bounds)
         return Ragged(np.insert(given.values, gaps, SPACE), bounds).to_binary()
 
-    def _learn(self, words: pa.Array) -> None:
-        """Encode those of `words` that follow the known ones."""
-        model = self.tokenizer.model
-
-        def encode_word(word: str) -> list[int]:
-            # Plain letters need neither normalising nor cutting, which take most of the time.
-            if word.isascii() and word.isalpha():
-                parts = model.tokenize(word.lower() if self._ignores_case else word)
-                return [part.id for part in parts]
-            return self._encode_one(word)
-
-        ids, lengths = [self._ids.values], [self._ids.lengths]
-        for start in range(len(self._words), len(words), WORDS_AT_ONCE):
-            new = list(map(encode_word, _decoded(words[start : start + WORDS_AT_ONCE])))
-            ids.append(np.fromiter(chain.from_iterable(new), np.uint32))
-            lengths.append(np.fromiter(map(len, new), np.int64))
-        self._words = words
-        self._ids = Ragged(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
-
-    def _forget_from(self, count: int) -> None:
-        """Keep the words that were met first, which are mostly the frequent ones."""
-        bounds = self._ids.bounds[: count + 1]
-        self._words, self._ids = self._words[:count], Ragged(self._ids.values[: bounds[-1]], bounds)
+    def _learn(self, word: bytes) -> bytes:
+        """Encode and remember a word. A full cache keeps its older, mostly frequent, words."""
+        text = word.decode(errors="replace")
+        if word.isalpha():
+            # ASCII letters need neither normalising nor cutting, which take most of the time.
+            parts = self.tokenizer.model.tokenize(text.lower() if self._ignores_case else text)
+            ids = [part.id for part in parts]
+        else:
+            ids = self._encode_one(text)
+        if len(self._known) >= MAX_KNOWN_WORDS:
+            self._known = dict(islice(self._known.items(), MAX_KNOWN_WORDS * 3 // 4))
+        return self._known.setdefault(word, array("I", ids).tobytes())
 
 
 def _decoded(texts: pa.Array) -> list[str]:
