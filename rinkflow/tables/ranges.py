@@ -36,7 +36,7 @@ class IdRanges:
 
         `rows` must hold all keys of the ranges that they fall in. Only key columns are read.
         """
-        shares = f"array({', '.join(f'{n / QUANTILES}d' for n in range(QUANTILES))})"
+        shares = f"from_json('{[n / QUANTILES for n in range(QUANTILES)]}', 'array<double>')"
         total, quantiles = rows.selectExpr(
             f"approx_count_distinct(xxhash64({', '.join(key)}), 0.1)",
             f"percentile_approx({self.layout.ranges_of}, {shares}, {4 * QUANTILES})",
