@@ -35,7 +35,8 @@ def find_leaks(
     The row has the document's key and `doc_id`, the `item_id`, and the closest copy's number of
     word `edits`, `first_word` and `n_words`; of equally close copies, the first. Case of A to Z and
     ASCII punctuation are ignored. A copy without edits is always found. Null and empty texts match
-    nothing, on either side. Ids may be null, and a repeated document or item counts once.
+    nothing, and nor do items under the tolerance's `min_words`, which occur by chance. Ids may be
+    null, and a repeated document or item counts once.
     """
     spool = Spool(docs.sparkSession, "leaks")
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
