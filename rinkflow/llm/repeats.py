@@ -111,7 +111,8 @@ def mark_repeats(docs: DataFrame, search: Search) -> DataFrame:
     stop = f"start + windows + {search.window - 1} AS stop"
     spans = spool.save("spans", _maximal_spans(union_all(repeated).selectExpr("*", stop)))
     spool.keep_only("spans")
-    marked = keyed(docs).drop("text").join(spans, KEY, "left")
+    # The spans grow with the corpus, so they may not be broadcast on the strength of an estimate.
+    marked = keyed(docs).drop("text").join(spans.hint("merge"), KEY, "left")
     return marked.selectExpr(
         "row", "doc_id", "string(row.text) AS text", "coalesce(spans, array()) AS spans"
     )
