@@ -106,12 +106,14 @@ def _counts(
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
+    cases = str.lower, str.capitalize, str.upper
+    spellings = sorted({in_case(word) for word in stop_words for in_case in cases})
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_exclamations": F.regexp_count(text, F.lit("!")),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(*spellings))),
         "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
@@ -122,13 +124,17 @@ def _counts(
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that the text holds more than once."""
+    """How many words lie in a window that the text holds more than once.
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        starts = _let(F.sort_array(placed), starts_of_equal_neighbours)
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _let(starts, words_under)).otherwise(0)
+    Equal windows have equal codes, so only a text whose codes repeat has its windows compared.
+    """
+
+    def code(at: Column) -> Column:
+        return F.xxhash64(*(words[at + step] for step in range(0, REPEAT_WINDOW, 2)))
+
+    def window_at(at: Column) -> Column:
+        text = F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))
+        return F.struct(text.alias("text"), at.alias("at"))
 
     def starts_of_equal_neighbours(ordered: Column) -> Column:
         def is_repeated(window: Column, rank: Column) -> Column:
@@ -143,9 +149,11 @@ def _repeat_words(words: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(windows, covered)).otherwise(0)
+    n_windows = F.size(words) - REPEAT_WINDOW + 1
+    places = F.sequence(F.lit(0), n_windows - 1)
+    may_repeat = (n_windows > 1) & (F.size(F.array_distinct(F.transform(places, code))) < n_windows)
+    starts = _let(F.sort_array(F.transform(places, window_at)), starts_of_equal_neighbours)
+    return F.when(may_repeat, _let(starts, words_under)).otherwise(0)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
