@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from rinkflow.folders import DOCUMENT_ROW_GROUPS, Folder, Scratch
+from rinkflow.folders import DOCUMENT_ROW_GROUPS, Folder
 from rinkflow.operators.dedup import last_per_key
 from rinkflow.sources.responses import FETCH_ORDER
 
@@ -71,7 +71,10 @@ class Transport(ABC):
 
 
 class SendingTransport(Transport):
-    """Sends from `max_in_flight` tasks, each of which has one request under way at a time."""
+    """Sends from `max_in_flight` tasks, each of which has one request under way at a time.
+
+    A sender may take its class along to the tasks, so the class uses no other library module.
+    """
 
     @abstractmethod
     def sender(self) -> Send:
@@ -90,9 +93,8 @@ class SendingTransport(Transport):
 
         answer = "cast(NULL AS struct<http_status int, fetch_error string, body string>) AS answer"
         answered = requests.selectExpr("*", answer).schema
-        with Scratch(requests.sparkSession, "requests") as scratch:
-            requests, found = scratch.save_and_measure("open", requests, count="count(*)")
-            waves = math.ceil(found["count"] / pace.wave_requests)
+        waves = math.ceil(requests.persist().count() / pace.wave_requests)
+        try:
             for wave in range(waves):
                 yield (
                     requests.where(f"pmod(xxhash64(response_id), {waves}) = {wave}")
@@ -100,6 +102,8 @@ class SendingTransport(Transport):
                     .mapInArrow(answer_batches, answered)
                     .selectExpr(*requests.columns, "answer.*")
                 )
+        finally:
+            requests.unpersist()
 
 
 @dataclass(frozen=True)

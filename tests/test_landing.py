@@ -3,12 +3,15 @@
 import hashlib
 import io
 import json
+import subprocess
+import sys
 import time
 import urllib.error
 import urllib.request
 from pathlib import Path
 
 import pytest
+from pyspark import cloudpickle
 
 from rinkflow.plans.derived.goalie_tracking import load_goalie_stats
 from rinkflow.plans.ingest.games import load_games
@@ -77,6 +80,12 @@ def test_addresses_are_escaped_and_can_differ_per_feed():
     assert transport.url_of(REQUEST | {"feed": "shift_chart"}) == "https://b.invalid?g=5"
 
 
+def test_sender_loads_where_the_library_is_not_installed(tmp_path):
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer)"
+    sender = cloudpickle.dumps(HttpTransport("https://a.invalid").sender())
+    subprocess.run([sys.executable, "-E", "-c", load], input=sender, cwd=tmp_path, check=True)
+
+
 def test_error_status_is_an_answer_with_its_body(monkeypatch):
     def refuse(request, timeout):
         raise urllib.error.HTTPError(request.full_url, 429, "busy", {}, io.BytesIO(b"slow down"))
