@@ -1,5 +1,6 @@
 """Turning batches of texts into token ids."""
 
+import re
 import string
 from array import array
 from itertools import islice
@@ -15,6 +16,7 @@ from rinkflow.llm.words import AS_WRITTEN, SPACE, Words, translated
 MAX_KNOWN_WORDS = 340_000
 
 _LETTER, _MARK = 1, 2
+_END_OF_CYRILLIC = 0x530
 _PROBE = f" It's 42°,  déjà\tvu:\r\n\nthe the END. {string.ascii_letters.join(string.punctuation)}"
 
 
@@ -46,7 +48,8 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._known: dict[bytes, bytes] = {}
-        self._ignores_case = self._encode_one("A") == self._encode_one("a")
+        self._spellings = self._spell_letters()
+        self._only_letters = re.compile(f"[{''.join(map(chr, self._spellings))}]+")
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         marks = set(string.punctuation) - set("".join(special))
         self._kinds = bytes(
@@ -66,6 +69,17 @@ class WordEncoder(TextEncoder):
         ids = ids.take(coded.indices.to_numpy())
         return Ragged(ids.values, ids.bounds[words.bounds])
 
+    def _spell_letters(self) -> dict[int, str]:
+        """What the tokenizer's model is given for each Latin, Greek and Cyrillic letter."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC))):
+            normal = normalizer.normalize_str(letter) if normalizer else letter
+            parts = [part for part, _ in cutter.pre_tokenize_str(normal)] if cutter else [normal]
+            if len(parts) == 1 and normal.isalpha():
+                spellings[ord(letter)] = parts[0]
+        return spellings
+
     def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
         """Put a space between a letter and a punctuation mark, so that there are fewer words."""
         given = Ragged.from_binary(texts)
@@ -77,9 +91,9 @@ class WordEncoder(TextEncoder):
     def _learn(self, word: bytes) -> bytes:
         """Encode and remember a word. A full cache keeps its older, mostly frequent, words."""
         text = word.decode(errors="replace")
-        if word.isalpha():
-            # ASCII letters need neither normalising nor cutting, which take most of the time.
-            parts = self.tokenizer.model.tokenize(text.lower() if self._ignores_case else text)
+        if self._only_letters.fullmatch(text):
+            # A table can stand in for normalising and cutting, which take most of the time.
+            parts = self.tokenizer.model.tokenize(text.translate(self._spellings))
             ids = [part.id for part in parts]
         else:
             ids = self._encode_one(text)
