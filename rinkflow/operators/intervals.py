@@ -1,8 +1,8 @@
 """Intervals on a game clock. One covers the seconds t with `start_second < t <= end_second`.
 
-A clock has at most 60,000 readings. Every window here runs over at most one row per group and
-reading, so its size is bounded however many rows the group has. Joins are equi-joins on slots of
-the clock, so an interval is only ever compared with what lies near it in time.
+A clock has at most 60,000 readings. Every window and list of readings here has at most one entry
+per group and reading, so its size is bounded however many rows the group has. Joins are equi-joins
+on slots of the clock, so an interval is only ever compared with what lies near it in time.
 """
 
 from collections.abc import Sequence
@@ -10,25 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rinkflow.functions.frames import ALL_ROWS, EARLIER_ROWS
-from rinkflow.operators.reshape import aggregate, unnest
+from rinkflow.operators.reshape import aggregate
 
 # About two shifts long: most intervals lie in one or two slots, and a slot holds few intervals.
 SLOT_SECONDS = 90
 
 
-def slot_of(second: str) -> str:
+def _slot_of(second: str) -> str:
     """The slot that a second of the clock belongs to."""
     return f"(({second}) - 1) div {SLOT_SECONDS}"
 
 
-def covering(members: str, second: str) -> str:
-    """Those of an array of intervals that cover a second."""
-    covers = f"each.start_second < {second} AND {second} <= each.end_second"
-    return f"filter({members}, each -> {covers})"
-
-
 def _in_slots(intervals: DataFrame) -> DataFrame:
-    slots = f"sequence({slot_of('start_second + 1')}, {slot_of('end_second')})"
+    slots = f"sequence({_slot_of('start_second + 1')}, {_slot_of('end_second')})"
     return intervals.selectExpr("*", f"explode({slots}) AS slot")
 
 
@@ -89,11 +83,14 @@ def crowded_starts(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def join_covering(moments: DataFrame, intervals: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Pair each row of `moments` with the intervals that agree in `on` and cover its `second`."""
-    slotted = moments.selectExpr("*", f"{slot_of('second')} AS slot")
+    """Pair each row of `moments` with the intervals that agree in `on` and cover its `second`.
+
+    The pairs keep their `slot`. An aggregation that also groups by it needs no further shuffle.
+    """
+    slotted = moments.selectExpr("*", f"{_slot_of('second')} AS slot")
     # Both sides grow with the data, so neither may be broadcast on the strength of an estimate.
     pairs = slotted.join(_in_slots(intervals).hint("merge"), [*on, "slot"])
-    return pairs.where("start_second < second AND second <= end_second").drop("slot")
+    return pairs.where("start_second < second AND second <= end_second")
 
 
 def overlaps(intervals: DataFrame, by: Sequence[str], member: str) -> DataFrame:
@@ -108,34 +105,33 @@ def overlaps(intervals: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     start, end = "greatest(first_start, second_start)", "least(first_end, second_end)"
     return (
         firsts.join(seconds.hint("merge"), slot)
-        .where(f"first < second AND {start} < {end} AND slot = {slot_of(f'{start} + 1')}")
+        .where(f"first < second AND {start} < {end} AND slot = {_slot_of(f'{start} + 1')}")
         .selectExpr(*by, "first", "second", f"{end} - {start} AS seconds")
     )
 
 
-def slot_members(intervals: DataFrame, by: Sequence[str], member: Sequence[str]) -> DataFrame:
-    """One row per group and `slot`, with the intervals in it as a sorted array of `members`.
+def members_at(
+    moments: DataFrame, intervals: DataFrame, on: Sequence[str], member: str
+) -> DataFrame:
+    """Those of the distinct `moments` that an interval covers, with the members `present`, sorted.
 
-    Intervals are cut to the slot and copies are dropped before the shuffle, so a member has a
-    bounded number of entries however many rows name it.
+    Intervals stay rows until they have met a moment, so adaptive execution can split a crowded
+    slot between tasks, and nothing larger than one moment's answer is ever gathered.
     """
-    entry = f"""struct({", ".join(member)},
-        greatest(start_second, slot * {SLOT_SECONDS}) AS start_second,
-        least(end_second, (slot + 1) * {SLOT_SECONDS}) AS end_second)"""
-    members = f"sort_array(collect_set({entry}))"
-    return aggregate(_in_slots(intervals), [*by, "slot"], members=members)
+    present = f"sort_array(collect_set({member}))"
+    pairs = join_covering(moments, intervals, on)
+    return aggregate(pairs, [*moments.columns, "slot"], present=present).drop("slot")
 
 
 def steady_stretches(intervals: DataFrame, by: Sequence[str], member: str) -> DataFrame:
     """Each longest stretch for which the same members of a group, and some, are `present`."""
-    slots = slot_members(intervals, by, [member]).selectExpr(
-        "*", "sort_array(array_union(members.start_second, members.end_second)) AS changes"
+    edges = intervals.selectExpr(*by, "explode(array(start_second, end_second)) AS second")
+    clocks = aggregate(edges, by, changes="sort_array(collect_set(second))")
+    between_changes = """transform(
+        slice(changes, 2, array_size(changes)),
+        (until, index) -> struct(changes[index] AS since, until AS second))"""
+    moments = clocks.selectExpr(*by, f"inline({between_changes})")
+    pieces = members_at(moments, intervals, by, member).selectExpr(
+        *by, "present", "since AS start_second", "second AS end_second", "1 AS merged"
     )
-    later_changes = "slice(changes, 2, array_size(changes))"
-    between_changes = f"""transform({later_changes}, (until, index) -> struct(
-        changes[index] AS start_second,
-        until AS end_second,
-        array_distinct({covering("members", "until")}.{member}) AS present))"""
-    pieces = unnest(slots, between_changes, "piece").selectExpr(*by, "piece.*", "1 AS merged")
-    occupied = pieces.where("array_size(present) > 0")
-    return _merge_distinct_starts(occupied, [*by, "present"]).drop("merged")
+    return _merge_distinct_starts(pieces, [*by, "present"]).drop("merged")

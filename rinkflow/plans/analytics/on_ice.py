@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkflow.functions.documents import element_count
 from rinkflow.functions.hockey import ATTEMPT, FIVE_ON_FIVE
 from rinkflow.functions.times import clock_seconds
-from rinkflow.operators.intervals import covering, join_covering, slot_members, slot_of
+from rinkflow.operators.intervals import join_covering, members_at
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, evaluate_once
 from rinkflow.plans.analytics.ice_time import PERIOD, id_list, team_shifts
 from rinkflow.session import job
 from rinkflow.sources.inputs import read_tables
 
+MOMENT = (*PERIOD, "second")
+
 
 def timed_attempts(plays: DataFrame) -> DataFrame:
     """The attempts that have a shooting team and a readable clock, with their `second`."""
@@ -24,16 +26,16 @@ def attempt_lineups(plays: DataFrame, shifts: DataFrame) -> DataFrame:
 
     An array may be null instead of empty.
     """
-    attempts = timed_attempts(plays).selectExpr("*", f"{slot_of('second')} AS slot")
-    nearby = slot_members(team_shifts(shifts), PERIOD, ["player_id", "team_id"])
-    # Both sides grow with the data, so neither may be broadcast on the strength of an estimate.
-    joined = join_summary(attempts.hint("merge"), nearby, [*PERIOD, "slot"], "left")
+    attempts = timed_attempts(plays)
+    moments = attempts.select(*MOMENT).distinct()
+    lineups = members_at(moments, team_shifts(shifts), PERIOD, "struct(player_id, team_id)")
 
     def players(relation: str) -> str:
-        side = f"filter(on_ice, each -> each.team_id {relation} event_owner_team_id)"
+        side = f"filter(present, each -> each.team_id {relation} event_owner_team_id)"
         return f"array_distinct({side}.player_id)"
 
-    return joined.selectExpr("*", f"{covering('members', 'second')} AS on_ice").selectExpr(
+    # Both sides grow with the data, so neither may be broadcast on the strength of an estimate.
+    return join_summary(attempts.hint("merge"), lineups, MOMENT, "left").selectExpr(
         "game_id",
         "event_id",
         f"{players('=')} AS for_players",
@@ -47,22 +49,21 @@ def on_ice_attempts(plays: DataFrame, shifts: DataFrame) -> DataFrame:
     Attempts are tallied per second first, so a shift meets at most as many rows as it has seconds,
     however many plays its game has.
     """
-    moment = [*PERIOD, "second"]
     tallies = aggregate(
         timed_attempts(plays),
-        [*moment, "event_owner_team_id"],
+        [*MOMENT, "event_owner_team_id"],
         attempts="count(*)",
         goals="count_if(event_type = 'goal')",
     )
     moments = aggregate(
         tallies,
-        moment,
+        MOMENT,
         attempts="sum(attempts)",
         goals="sum(goals)",
         by_team="map_from_entries(collect_list((event_owner_team_id, struct(attempts, goals))))",
     )
     witnessed = join_covering(moments, team_shifts(shifts), PERIOD).selectExpr(
-        *moment,
+        *MOMENT,
         "player_id",
         "team_id",
         "attempts",

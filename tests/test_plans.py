@@ -6,11 +6,13 @@ import pytest
 
 from rinkflow.jobs import JOBS, JOB_GROUPS
 from rinkflow.operators.constraints import find_violations
+from rinkflow.operators.intervals import steady_stretches
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate
 from rinkflow.plans.analytics.shots import attempts_in_context
 from rinkflow.plans.analytics.teams import form_at_each_game
 from rinkflow.plans.ingest.plays import PLAY_LOADER
+from rinkflow.session import tune_session
 from rinkflow.sources.inputs import read_table
 from rinkflow.specs import PLAYS, SHIFTS
 from rinkflow.warehouse import Warehouse
@@ -133,12 +135,27 @@ def test_archive_index_reads_no_bodies(spark, tiny_dir, capsys):
     assert "body:string" not in formatted_plan(JOBS["archive_responses"](spark, tiny_dir), capsys)
 
 
-def test_hot_key_is_split_when_rows_meet_their_summary(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(0, 20_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, -1) AS key")
+@pytest.fixture
+def easily_skewed(without_broadcasts):
+    settings = without_broadcasts.conf
+    settings.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    settings.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    tune_session(without_broadcasts)
+    return without_broadcasts
+
+
+def test_hot_key_is_split_when_rows_meet_their_summary(easily_skewed):
+    rows = easily_skewed.range(0, 20_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, -1) AS key")
     joined = join_summary(rows, aggregate(rows, ["key"], size="count(*)"), ["key"])
     assert len(joined.collect()) == 20_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_crowded_slot_is_split_and_loses_no_member(easily_skewed):
+    intervals = easily_skewed.range(0, 20_000, 1, 8).selectExpr(
+        "id * 0 AS game_id", "id", "int(id % 2 * 10) AS start_second", "20 AS end_second"
+    )
+    stretches = steady_stretches(intervals, ["game_id"], "id")
+    found = {(row.start_second, row.end_second): row.present for row in stretches.collect()}
+    assert found == {(0, 10): list(range(0, 20_000, 2)), (10, 20): list(range(20_000))}
+    assert "skew=true" in plan_of(stretches)
