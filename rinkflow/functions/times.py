@@ -51,16 +51,13 @@ def shifted_time_of_day(start: str, offset: str) -> str:
     minute = f"IF(substr({start}, 14, 1) = ':', int(substr({start}, 15, 2)), 0)"
     second = f"IF(substr({start}, 14, 4) LIKE ':__:', substr({start}, 18, 2), '00')"
     minute_of_day = f"""pmod(
-        (int('0' || substr({start}, 12, 2)) + int(split_part({offset}, ':', 1))) * 60
+        (int('0' || substr({start}, 12, 2)) + int(substring_index({offset}, ':', 1))) * 60
         + {minute} + int('0' || split_part({offset}, ':', 2)),
         24 * 60)"""
+    stamp = f"string(timestampadd(MINUTE, {minute_of_day}, TIMESTAMP_NTZ '1970-01-01'))"
     return f"""CASE
         WHEN {start} RLIKE r'{ISO_DATE_TIME}'
             AND try_cast(left({start}, 10) AS date) IS NOT NULL
             AND {offset} RLIKE r'{UTC_OFFSET}'
-        THEN concat_ws(
-            ':',
-            lpad(string({minute_of_day} div 60), 2, '0'),
-            lpad(string({minute_of_day} % 60), 2, '0'),
-            {second})
+        THEN substr({stamp}, 12, 6) || {second}
         END"""

@@ -22,12 +22,12 @@ from rinkflow.warehouse import Warehouse
 class Screened:
     """The outcome of validation.
 
-    `accepted` holds the rows that may load, and `rejects` those for the ledger of rejects.
-    `rejected_units` lists the `rejected_count` units that broke a constraint.
+    `accepted` holds the rows of the `decoded` responses that may load. `rejected_units` lists the
+    `rejected_count` units that broke a constraint.
     """
 
+    decoded: DataFrame
     accepted: DataFrame
-    rejects: DataFrame
     rejected_units: DataFrame
     rejected_count: int
 
@@ -58,7 +58,7 @@ class Loader:
         with cached(self.decode(responses)) as decoded, self.screen(decoded) as screened:
             if strict and screened.rejected_count:
                 ledger = self.rejects(warehouse)
-                ledger.add(screened.rejects)
+                ledger.add(self._reject_rows(screened))
                 raise ValueError(f"Some values break constraints; see {ledger.folder.path}")
             self.store(screened, table.upsert, warehouse)
         return table.read()
@@ -82,12 +82,10 @@ class Loader:
             units, found = scratch.save_and_measure(
                 "units", spoiled_units(self.stage(decoded), self.spec, self.unit), count="count(*)"
             )
-            documents = decoded.where("failure IS NULL")
-            sound = documents.join(units, list(self.unit), "left_anti")
-            rejected = documents.join(units, list(self.unit), "left_semi")
+            sound = decoded.where("failure IS NULL").join(units, list(self.unit), "left_anti")
             yield Screened(
+                decoded=decoded,
                 accepted=cast_to_table(self.stage(sound), self.spec),
-                rejects=self._reject_rows(decoded.where("failure IS NOT NULL"), rejected),
                 rejected_units=units,
                 rejected_count=found["count"],
             )
@@ -101,7 +99,7 @@ class Loader:
         run_together(
             warehouse.spark,
             lambda: upsert(screened.accepted),
-            lambda: self.rejects(warehouse).add(screened.rejects),
+            lambda: self.rejects(warehouse).add(self._reject_rows(screened)),
         )
 
     def rejects(self, warehouse: Warehouse) -> Ledger:
@@ -113,7 +111,10 @@ class Loader:
         key = ("response_id", "element_index", "column_name")
         return warehouse.ledger(f"rejects/{self.feed}", key)
 
-    def _reject_rows(self, unusable: DataFrame, rejected: DataFrame) -> DataFrame:
+    def _reject_rows(self, screened: Screened) -> DataFrame:
+        unusable = screened.decoded.where("failure IS NOT NULL")
+        documents = screened.decoded.where("failure IS NULL")
+        rejected = documents.join(screened.rejected_units, list(self.unit), "left_semi")
         response = ("response_id", "fetched_at")
         responses = unusable.selectExpr(*response, "failure AS reason", "body AS content").union(
             rejected.selectExpr(*response, "'rejected'", "to_json(doc)")

@@ -56,7 +56,10 @@ class KeyedTable:
             self.files.replace(rows, ranges=self._ranges_for(rows))
 
     def upsert(self, changes: DataFrame) -> None:
-        """Merge `changes` in. Only the ranges that they add to or change are rewritten."""
+        """Merge `changes` in. Only the ranges that they add to or change are rewritten.
+
+        The changes are read several times, so cache or write them first if they are costly.
+        """
         self.files.adopt_layout()
         version = self.version
         if not version:
