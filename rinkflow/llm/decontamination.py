@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkflow.llm.arrays import Batches, extended, small_slices
+from rinkflow.llm.arrays import Batches, Ragged, extended, small_slices
 from rinkflow.llm.cgk import ItemIndex, Tolerance
 from rinkflow.llm.corpus import KEY, Spool, broadcast, corpus_job, keyed, read_corpus
-from rinkflow.llm.words import WITHOUT_PUNCTUATION, Words
+from rinkflow.llm.words import WITHOUT_PUNCTUATION, Words, case_folded
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, union_all
 
@@ -33,10 +33,10 @@ def find_leaks(
     """One row per document and benchmark item (`item_id`, `text`) of which it holds a copy.
 
     The row has the document's key and `doc_id`, the `item_id`, and the closest copy's number of
-    word `edits`, `first_word` and `n_words`; of equally close copies, the first. Case of A to Z and
-    ASCII punctuation are ignored. A copy without edits is always found. Null and empty texts match
-    nothing, and nor do items under the tolerance's `min_words`, which occur by chance. Ids may be
-    null, and a repeated document or item counts once.
+    word `edits`, `first_word` and `n_words`; of equally close copies, the first. Case, in any
+    script, and ASCII punctuation are ignored. A copy without edits is always found. Null and empty
+    texts match nothing, and nor do items under the tolerance's `min_words`, which occur by chance.
+    Ids may be null, and a repeated document or item counts once.
     """
     spool = Spool(docs.sparkSession, "leaks")
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
@@ -45,7 +45,7 @@ def find_leaks(
     texts, found = keyed(docs).select(*KEY, "doc_id", "text"), []
     for block in range(blocks):
         own = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        words = Words(own["text"].combine_chunks(), WITHOUT_PUNCTUATION).hashes()
+        words = _word_hashes(own["text"].combine_chunks())
         index = broadcast(docs.sparkSession, ItemIndex(words, tolerance))
         leaks = _search(texts, index, own["item_id"].combine_chunks())
         found.append(spool.save(f"leaks-{block}", leaks.distinct()))
@@ -53,10 +53,14 @@ def find_leaks(
     return union_all(found)
 
 
+def _word_hashes(texts: pa.Array) -> Ragged:
+    return Words(case_folded(texts), WITHOUT_PUNCTUATION).hashes()
+
+
 def _search(texts: DataFrame, index: Broadcast, item_ids: pa.Array) -> DataFrame:
     def search(batches: Batches) -> Batches:
         for batch in small_slices(batches, "text", SEARCH_BYTES):
-            if matches := index.value.search(Words(batch["text"], WITHOUT_PUNCTUATION).hashes()):
+            if matches := index.value.search(_word_hashes(batch["text"])):
                 row, item, edits, start, stop = np.array(matches).T
                 yield extended(
                     batch.drop_columns("text").take(row),

@@ -34,6 +34,18 @@ def translated(texts: pa.Array, rule: bytes) -> Ragged:
     return Ragged(np.frombuffer(given.values.tobytes().translate(rule), np.uint8), given.bounds)
 
 
+def case_folded(texts: pa.Array) -> pa.Array:
+    """The bytes of each text after Unicode's full case folding, by which ß also equals SS.
+
+    Each word keeps its place among the words. Bytes that are not UTF-8 stay as they are.
+    """
+    folded = [
+        text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape")
+        for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    ]
+    return pa.array(folded, pa.large_binary())
+
+
 class Words:
     """The words of some texts: word i is `texts.values[starts[i]:stops[i]]`.
 

@@ -70,6 +70,30 @@ def test_only_copies_within_the_tolerance_are_reported_from_every_block(spark):
     )
 
 
+def test_case_is_ignored_beyond_ascii(spark):
+    # These benchmark items are made up for the test.
+    items = [
+        "où l'élève a déjà été reçu après la fête",
+        "el niño pequeño comió más piña allí",
+        "die große straße führt über süße wiesen",
+        "ΠΟΙΟΣ ΔΡΌΜΟΣ ΠΆΕΙ ΠΡΟΣ ΤΟΥΣ ΛΌΦΟΥΣ",
+    ]
+    rows = [(n, f"İki Maße: {item.swapcase()} {prose(9, n)}") for n, item in enumerate(items)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, list(enumerate(items))))
+    assert_same_rows(
+        rows_of(leaks, "doc_id", "item_id", "edits", "first_word", "n_words"),
+        [(0, 0, 0, 2, 10), (1, 1, 0, 2, 7), (2, 2, 0, 2, 7), (3, 3, 0, 2, 6)],
+    )
+
+
+def test_bytes_that_are_not_utf8_hide_no_copy(spark):
+    item = prose(20, "item")
+    # The broken first word is made up for the test.
+    docs = documents(spark, [(1, item)]).selectExpr("doc_id", "string(X'FFC320') || text AS text")
+    leaks = find_leaks(docs, benchmark(spark, [(10, item)]))
+    assert rows_of(leaks, "doc_id", "edits", "first_word") == [(1, 0, 1)]
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(prose(150_000, "long").split()[-30:])
     items = [(None, prose(30, "twice")), (1, ending), (1, ending), (2, None), (3, ""), (4, "the")]
