@@ -2,66 +2,92 @@
 
 Every rolling gram of words is joined with the grams of the templates. A hit at word p of a document
 and word t of a template votes for the diagonal p - t. A quotation fills one diagonal, and each word
-that it adds or drops moves it to a neighbouring one. So neighbouring diagonals are merged, and a
-band with enough votes is verified by aligning its words in order. Only votes are shuffled.
+that it adds or drops moves it to a neighbouring one. So neighbouring diagonals are merged. A band
+with as many votes as any match must get is joined back to its document, whose words are aligned
+with the template's. Spark broadcasts those bands while they are few, and then shuffles no text.
 """
 
-from bisect import bisect_left
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rinkflow.llm.arrays import Batches, Ragged, extended, small_slices
-from rinkflow.llm.corpus import KEY, corpus_job, keyed, read_corpus
+from rinkflow.llm.corpus import KEY, Spool, corpus_job, keyed, read_corpus
 from rinkflow.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
-from rinkflow.llm.words import WITHOUT_PUNCTUATION, Words, gram_hashes
+from rinkflow.llm.words import WITHOUT_PUNCTUATION, Words, gram_hashes, translated
 from rinkflow.operators.joins import join_summary
-from rinkflow.operators.reshape import aggregate, evaluate_once
+from rinkflow.operators.reshape import aggregate
 
-# A template with fewer words is its own single gram.
+# A template gets shorter grams if it has fewer words, or if a match could break every gram.
 GRAM_WORDS = 3
 # The templates are broadcast, so their size is bounded.
 MAX_TEMPLATE_WORDS = 500_000
 
-_TEMPLATE = ["template", "label", "size", "gram", "percent"]
+_TEMPLATE = ["template", "label", "size", "drift", "least_votes"]
 _PAIRING = [*KEY, "doc_id", *_TEMPLATE]
+_SPAN = [*KEY, "doc_id", "template", "label", "start", "stop"]
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """One row per span of a document that matches a template.
 
     The row has the document's key and `doc_id`, the `template`'s index and `label`, the span's
-    `start` and `stop` in words from 0, and its `similarity`. Case of A to Z and ASCII punctuation
-    are ignored. Null and empty texts have no spans, an id may be null, and the spans of a repeated
-    row are listed once.
+    `start` and `stop` in words from 0, and its `similarity`: the words that agree in order, as a
+    share of the span or the template, whichever is longer. Of a template's overlapping spans the
+    most similar is listed. Case of A to Z and ASCII punctuation are ignored. Null and empty texts
+    have no spans, an id may be null, and the spans of a repeated row are listed once.
     """
     template_grams = _template_grams(templates)
     grams = _document_grams(docs, sorted({row["gram"] for row in template_grams}))
-    schema = "template int, label string, size int, gram int, percent int"
-    schema += ", place int, hash long, wording array<binary>"
+    schema = "template int, label string, size int, drift int, least_votes int"
+    schema += ", gram int, place int, hash long, wording array<binary>"
     known = docs.sparkSession.createDataFrame(pa.Table.from_pylist(template_grams), schema)
     hits = grams.join(known.hint("broadcast"), "hash").where("slice(words, at + 1, gram) = wording")
     votes = hits.selectExpr(*_PAIRING, "at - place AS diagonal", "place")
-    diagonals = aggregate(votes, [*_PAIRING, "diagonal"], places="collect_set(place)")
-    return _verified(_bands(diagonals))
+    spool = Spool(docs.sparkSession, "licenses")
+    bands = spool.save("bands", _bands(votes))
+    # Where no word may differ, the votes have already compared every word.
+    exact = bands.where("drift = 0").selectExpr(*_SPAN, "double(1) AS similarity")
+    listed = "sort_array(collect_list(struct(template, start, stop)))"
+    unsure = spool.save("unsure", aggregate(bands.where("drift > 0"), KEY, bands=listed))
+    return exact.unionByName(_verified(docs, unsure, templates))
+
+
+def _drift(size: int, percent: int) -> int:
+    """The most words that a match can add to a template. It cannot drop more either."""
+    return size * (100 - percent) // percent
+
+
+def _least_votes(size: int, percent: int, gram: int) -> int:
+    """The fewest grams of a template that any match leaves whole.
+
+    Each dropped and each added word can end a run of agreeing words, and a run has `gram` - 1
+    fewer grams than words.
+    """
+    agreeing = np.arange(-(-size * percent // 100), size + 1)
+    runs = 1 + (size - agreeing) + agreeing * (100 - percent) // percent
+    return int((agreeing - (gram - 1) * runs).min())
 
 
 def _template_grams(templates: Sequence[Template]) -> list[dict]:
     words = Words(pa.array([item.text for item in templates], pa.string()), WITHOUT_PUNCTUATION)
     if not 0 < len(words.starts) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"The templates must hold 1 to {MAX_TEMPLATE_WORDS} words together")
+    if not all(0 < item.percent <= 100 for item in templates):
+        raise ValueError("The templates must ask for 1 to 100 percent of their words")
     hashes, spelled, rows = words.hashes(), words.spelled().to_pylist(), []
     grams = {gram: gram_hashes(hashes, gram) for gram in range(1, GRAM_WORDS + 1)}
     for number in np.flatnonzero(hashes.lengths).tolist():
         first, size = hashes.starts[number], len(hashes[number])
-        gram = min(size, GRAM_WORDS)
-        about = number, templates[number].label, size, gram, templates[number].percent
+        label, percent = templates[number].label, templates[number].percent
+        gram = max(gram for gram in grams if _least_votes(size, percent, gram) > 0)
+        figures = number, label, size, _drift(size, percent), _least_votes(size, percent, gram)
+        about = dict(zip(_TEMPLATE, figures), gram=gram)
         for place, code in enumerate(grams[gram][number].view(np.int64)[: size - gram + 1]):
             wording = spelled[first + place : first + place + gram]
-            rows.append(dict(zip(_TEMPLATE, about), place=place, hash=int(code), wording=wording))
+            rows.append(dict(about, place=place, hash=int(code), wording=wording))
     return rows
 
 
@@ -85,56 +111,100 @@ def _document_grams(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return grams.selectExpr("* EXCEPT (number)", f"int(number div {len(sizes)}) AS at")
 
 
-def _bands(diagonals: DataFrame) -> DataFrame:
-    """Merge diagonals that lie no further apart than the words in which a match may differ."""
-    in_order = f"OVER (PARTITION BY {', '.join(KEY)}, template ORDER BY diagonal)"
-    drift = "size * (100 - percent) div 100"
-    opening = diagonals.selectExpr(
-        "*", f"IF(diagonal - lag(diagonal) {in_order} <= {drift}, 0, 1) AS opens"
+def _bands(votes: DataFrame) -> DataFrame:
+    """Where a match can lie, from word `start` up to `stop`.
+
+    Diagonals no further apart than a match can drift are one band, which needs enough votes.
+    """
+    pairings = aggregate(votes, _PAIRING, votes="collect_set(struct(diagonal, place))")
+    votes = pairings.where("size(votes) >= least_votes").selectExpr(*_PAIRING, "inline(votes)")
+    in_order = f"OVER (PARTITION BY {', '.join(_PAIRING)} ORDER BY diagonal)"
+    opening = votes.selectExpr(
+        "*", f"IF(diagonal - lag(diagonal) {in_order} <= drift, 0, 1) AS opens"
     )
     bands = aggregate(
         opening.selectExpr("*", f"sum(opens) {in_order} AS band"),
         [*_PAIRING, "band"],
-        votes="sum(size(places))",
-        diagonals="collect_list(struct(diagonal, places))",
-    )
-    return bands.where("100 * votes * gram >= percent * size")
-
-
-def _verified(bands: DataFrame) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def aligned(diagonals: pa.Array, grams: pa.Array) -> pa.Array:
-        spans = map(_align, diagonals.to_pylist(), grams.to_pylist())
-        return pa.array(spans, pa.list_(pa.int64()))
-
-    spans = bands.withColumn("span", aligned("diagonals", "gram"))
-    spans = evaluate_once(spans, agreeing="span[0]", start="span[1]", stop="span[2]")
-    longer = "greatest(size, stop - start)"
-    return spans.where(f"100 * agreeing >= percent * {longer}").selectExpr(
-        *KEY, "doc_id", "template", "label", "start", "stop", f"agreeing / {longer} AS similarity"
+        votes="count(*)",
+        start="bigint(greatest(min(diagonal - drift), 0))",
+        stop="bigint(max(diagonal + size + drift))",
     )
+    return bands.where("votes >= least_votes").select(*_SPAN, "drift")
 
 
-def _align(diagonals: list[dict], gram: int) -> tuple[int, int, int]:
-    """The most words of a band that agree in order, and where they start and stop in the text.
+def _verified(docs: DataFrame, bands: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """The matching spans, given one row per document with its `bands` in order."""
 
-    This is the longest common subsequence, found from the pairs of equal words alone.
+    def verify(batches: Batches) -> Batches:
+        wordings = _spelled(pa.array([item.text for item in templates], pa.string()))
+        for batch in small_slices(batches, "text"):
+            texts = _spelled(batch["text"])
+            spans = [
+                (row, number, first + start, first + stop, similarity)
+                for row, own in enumerate(batch["bands"].to_pylist())
+                for number, first, last in _merged(own)
+                for start, stop, similarity in matching_spans(
+                    texts[row][first:last], wordings[number], templates[number].percent
+                )
+            ]
+            if spans:
+                rows, numbers, starts, stops, similarities = zip(*spans)
+                yield extended(
+                    batch.drop_columns(["text", "bands"]).take(pa.array(rows)),
+                    template=pa.array(numbers, pa.int32()),
+                    label=pa.array([templates[number].label for number in numbers], pa.string()),
+                    start=pa.array(starts),
+                    stop=pa.array(stops),
+                    similarity=pa.array(similarities),
+                )
+
+    columns = "doc_key long, variant long, doc_id long, template int, label string"
+    quoting = keyed(docs).select(*KEY, "doc_id", "text").join(bands, KEY)
+    spans = quoting.mapInArrow(verify, f"{columns}, start long, stop long, similarity double")
+    return spans.distinct()
+
+
+def _spelled(texts: pa.Array) -> list[list[bytes]]:
+    return [text.tobytes().split() for text in translated(texts, WITHOUT_PUNCTUATION)]
+
+
+def _merged(bands: list[dict]) -> list[list[int]]:
+    """Sorted bands as [template, start, stop]; those of a template that overlap are one."""
+    merged = []
+    for band in bands:
+        if merged and merged[-1][0] == band["template"] and band["start"] < merged[-1][2]:
+            merged[-1][2] = max(merged[-1][2], band["stop"])
+        else:
+            merged.append([band["template"], band["start"], band["stop"]])
+    return merged
+
+
+def matching_spans(
+    words: Sequence[bytes], wording: Sequence[bytes], percent: int
+) -> list[tuple[int, int, float]]:
+    """The start, stop and similarity of the spans that match; of overlapping ones, the best.
+
+    The longest common subsequence is found by Hyyrö's bit vectors: each cleared bit of `unmatched`
+    stands for one word that agrees.
     """
-    pairs = {
-        (votes["diagonal"] + place + word, place + word)
-        for votes in diagonals
-        for place in votes["places"]
-        for word in range(gram)
-    }
-    # For each length, the least template word at which a chain can end, and that chain's start.
-    ends, starts, longest = [], [], (0, 0, 0)
-    for at, place in sorted(pairs, key=lambda pair: (pair[0], -pair[1])):
-        before = bisect_left(ends, place)
-        start = starts[before - 1] if before else at
-        if before == len(ends):
-            longest = before + 1, start, at + 1
-        ends[before : before + 1], starts[before : before + 1] = [place], [start]
-    return longest
+    size, places = len(wording), {}
+    for place, word in enumerate(wording):
+        places[word] = places.get(word, 0) | 1 << place
+    all_places, longest, found = (1 << size) - 1, size + _drift(size, percent), []
+    for start in (at for at, word in enumerate(words) if word in places):
+        unmatched = all_places
+        for stop, word in enumerate(words[start : start + longest], start + 1):
+            if hits := unmatched & places.get(word, 0):
+                unmatched = ((unmatched + hits) | (unmatched - hits)) & all_places
+                agreeing, longer = size - unmatched.bit_count(), max(size, stop - start)
+                if 100 * agreeing >= percent * longer:
+                    found.append((start, stop, agreeing / longer))
+    taken, spans = np.zeros(len(words), bool), []
+    for start, stop, similarity in sorted(found, key=lambda span: (-span[2], span[1] - span[0])):
+        if not taken[start:stop].any():
+            taken[start:stop] = True
+            spans.append((start, stop, similarity))
+    return sorted(spans)
 
 
 def summarize_licenses(docs: DataFrame) -> DataFrame:

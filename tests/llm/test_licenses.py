@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -23,6 +24,19 @@ def searched(doc_id, text):
     return doc_id, len(words), len(places), first, last, ",".join(sorted(set(places.values())))
 
 
+def best_similarity(words, wording):
+    """The greatest similarity of any span, cell by cell."""
+    best = 0
+    for start in range(len(words)):
+        row = [0] * (len(wording) + 1)
+        for length, word in enumerate(words[start:], 1):
+            above, row = row, [0]
+            for at, wanted in enumerate(wording):
+                row.append(max(above[at] + (word == wanted), above[at + 1], row[-1]))
+            best = max(best, row[-1] / max(len(wording), length))
+    return best
+
+
 def test_names_match_a_direct_search_on_odd_rows(spark):
     rows = odd_rows() + [
         (10, "MIT License, mit_license MIT\n-\nLICENSE"),
@@ -61,6 +75,43 @@ def test_spans_are_verified_in_order(spark):
     )
 
 
+def test_short_runs_between_edits_agree(spark):
+    words = [f"w{n}" for n in range(30)]
+    texts = [
+        ["x" if n in (1, 10, 12, 15, 27) else word for n, word in enumerate(words)],
+        ["x" if n in range(2, 21, 3) else word for n, word in enumerate(words)],
+        ["x" if n in range(2, 24, 3) else word for n, word in enumerate(words)],
+        [*words[:15], *["x"] * 10, *words[15:]],
+        # No three neighbours are left together.
+        [f"{word} x" if n % 5 == 1 else word for n, word in enumerate(words) if n % 5 < 4],
+    ]
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    spans = find_licenses(docs, [Template("test", " ".join(words), percent=75)])
+    assert_same_rows(
+        rows_of(spans, "doc_id", "start", "stop", "similarity"),
+        [(0, 0, 30, 25 / 30), (1, 0, 30, 23 / 30), (3, 0, 40, 0.75), (4, 0, 30, 0.8)],
+    )
+
+
+def test_edited_notices_score_as_in_a_search_of_every_span(spark):
+    # The damage to these notices is made up for the test.
+    draw, rows, expected = random.Random(0), [], []
+    for doc_id in range(140):
+        number = doc_id % len(NOTICES)
+        wording = re.findall("[a-z0-9]+", NOTICES[number].text.lower())
+        words = list(wording)
+        for _ in range(draw.randrange(3, 16)):
+            at, new = draw.randrange(len(words)), draw.choice(["other", draw.choice(wording)])
+            words[at : at + 1] = draw.choice([[new], [new, words[at]], []])
+        words = [*draw.choices(wording, k=5), *words, *draw.choices(wording, k=5)]
+        rows.append((doc_id, " ".join(words)))
+        if (similarity := best_similarity(words, wording)) >= 0.75:
+            expected.append((doc_id, number, similarity))
+    spans = find_licenses(documents(spark, rows + rows[:20]), NOTICES)
+    assert 0 < len(expected) < len(rows)
+    assert_same_rows(rows_of(spans, "doc_id", "template", "similarity"), expected)
+
+
 def test_further_labels_join_the_base_ones(spark):
     rows = [(1, "MIT License. All rights reserved. CC BY-NC 4.0"), (2, "nothing")]
     found = rows_of(summarize_licenses(documents(spark, rows)), "base_labels", "labels", "score")
