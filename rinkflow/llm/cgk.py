@@ -13,7 +13,7 @@ from itertools import count
 
 import numpy as np
 
-from rinkflow.llm.arrays import Ragged, changes, ranges
+from rinkflow.llm.arrays import Ragged, bounds_of, changes, ranges
 from rinkflow.llm.words import gram_hashes
 
 # A longer item is indexed as several windows, since walks do not stay in step for long.
@@ -27,7 +27,7 @@ EMBEDDING_CELLS = 1 << 21
 @dataclass(frozen=True)
 class Tolerance:
     """A copy may differ in `edit_percent` of an item's words. Of the copies with that many edits
-    at random places, a share of `recall` is found. Items under `min_words` are not looked for."""
+    at random places, a share of `recall` is found. Items under `min_words` must match exactly."""
 
     edit_percent: int = 15
     recall: float = 0.95
@@ -134,6 +134,30 @@ class _WindowTables:
         return self.walks.keys(words[starts[:, None] + np.arange(self.walks.width)]).ravel()
 
 
+class _ExactTable:
+    """The items of one length that are too short for edits, by a hash of all their words."""
+
+    def __init__(self, items: Ragged, length: int):
+        members = np.flatnonzero(items.lengths == length)
+        keys = gram_hashes(items.take(members), length).values[::length]
+        self._keys, counts = np.unique(keys, return_counts=True)
+        self._owners, self._length = Ragged(members[np.argsort(keys)], bounds_of(counts)), length
+
+    def search(self, texts: Ragged) -> list[tuple[int, int, int, int, int]]:
+        """The first copy of each item in each text, as (text, item, 0, start, stop)."""
+        keys = gram_hashes(texts, self._length).values
+        entries = np.searchsorted(self._keys, keys)
+        places = np.flatnonzero(self._keys.take(entries, mode="clip") == keys)
+        rows = texts.row_of(places)
+        _, firsts = np.unique(rows * len(self._keys) + entries[places], return_index=True)
+        copies = np.column_stack([rows, entries[places], places - texts.starts[rows]])[firsts]
+        return [
+            (text, item, 0, start, start + self._length)
+            for text, entry, start in copies.tolist()
+            for item in self._owners[entry].tolist()
+        ]
+
+
 class ItemIndex:
     """Hash tables over some items, given as rows of word hashes.
 
@@ -151,6 +175,11 @@ class ItemIndex:
             _WindowTables(items, wanted[rungs == rung], ladder[rung], tolerance)
             for rung in np.unique(rungs)
         ]
+        self._exact_tables = [
+            _ExactTable(items, length)
+            for length in np.unique(items.lengths).tolist()
+            if 0 < length < tolerance.min_words
+        ]
         self._known_pairs = np.zeros(1 << (16 * len(items.values)).bit_length(), bool)
         self._known_pairs[self._pair_bins(items)] = True
 
@@ -162,7 +191,8 @@ class ItemIndex:
             if edits <= self._tolerance.edits(len(self._items[item])):
                 match = edits, start + first, start + last
                 best[text, item] = min(best.get((text, item), match), match)
-        return [(*pair, *match) for pair, match in best.items()]
+        exact = [match for table in self._exact_tables for match in table.search(texts)]
+        return [(*pair, *match) for pair, match in best.items()] + exact
 
     def _pair_bins(self, texts: Ragged) -> np.ndarray:
         return gram_hashes(texts, 2).values.view(np.int64) & (len(self._known_pairs) - 1)

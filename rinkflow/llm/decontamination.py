@@ -29,14 +29,17 @@ def find_leaks(
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
     block_bytes: int = BLOCK_BYTES,
+    with_incidental: bool = False,
 ) -> DataFrame:
     """One row per document and benchmark item (`item_id`, `text`) of which it holds a copy.
 
     The row has the document's key and `doc_id`, the `item_id`, and the closest copy's number of
     word `edits`, `first_word` and `n_words`; of equally close copies, the first. Case, in any
     script, and ASCII punctuation are ignored. A copy without edits is always found. Null and empty
-    texts match nothing, and nor do items under the tolerance's `min_words`, which occur by chance.
-    Ids may be null, and a repeated document or item counts once.
+    texts match nothing. Ids may be null, and a repeated document or item counts once.
+
+    An item under the tolerance's `min_words` `is_short` and must match exactly. Among other words
+    it may stand by chance, so such a copy is `incidental`, and is listed only `with_incidental`.
     """
     spool = Spool(docs.sparkSession, "leaks")
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
@@ -47,7 +50,10 @@ def find_leaks(
         own = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
         words = _word_hashes(own["text"].combine_chunks())
         index = broadcast(docs.sparkSession, ItemIndex(words, tolerance))
-        leaks = _search(texts, index, own["item_id"].combine_chunks())
+        is_short = words.lengths < tolerance.min_words
+        leaks = _search(texts, index, own["item_id"].combine_chunks(), is_short)
+        if not with_incidental:
+            leaks = leaks.where("NOT incidental")
         found.append(spool.save(f"leaks-{block}", leaks.distinct()))
         index.destroy()
     return union_all(found)
@@ -57,10 +63,13 @@ def _word_hashes(texts: pa.Array) -> Ragged:
     return Words(case_folded(texts), WITHOUT_PUNCTUATION).hashes()
 
 
-def _search(texts: DataFrame, index: Broadcast, item_ids: pa.Array) -> DataFrame:
+def _search(
+    texts: DataFrame, index: Broadcast, item_ids: pa.Array, is_short: np.ndarray
+) -> DataFrame:
     def search(batches: Batches) -> Batches:
         for batch in small_slices(batches, "text", SEARCH_BYTES):
-            if matches := index.value.search(_word_hashes(batch["text"])):
+            words = _word_hashes(batch["text"])
+            if matches := index.value.search(words):
                 row, item, edits, start, stop = np.array(matches).T
                 yield extended(
                     batch.drop_columns("text").take(row),
@@ -68,9 +77,12 @@ def _search(texts: DataFrame, index: Broadcast, item_ids: pa.Array) -> DataFrame
                     edits=edits,
                     first_word=start,
                     n_words=stop - start,
+                    is_short=is_short[item],
+                    incidental=is_short[item] & (stop - start < words.lengths[row]),
                 )
 
     columns = "doc_id long, item_id long, edits long, first_word long, n_words long"
+    columns += ", is_short boolean, incidental boolean"
     return texts.mapInArrow(search, f"doc_key long, variant long, {columns}")
 
 
@@ -79,19 +91,22 @@ def flag_contaminated(
 ) -> DataFrame:
     """For each row its `doc_id`, whether it is `contaminated`, and how many items it holds.
 
-    The closest copy, by edits and then by place, is described as in `find_leaks`.
+    The closest copy, by edits and then by place, is described as in `find_leaks`. Incidental
+    copies flag nothing, but `n_short_items` counts every short item that the row holds.
     """
     leaks = aggregate(
-        find_leaks(docs, benchmark, tolerance),
+        find_leaks(docs, benchmark, tolerance, with_incidental=True),
         KEY,
-        n_items="count(*)",
-        closest="min(struct(edits, first_word, n_words, item_id))",
+        n_items="count_if(NOT incidental)",
+        closest="min(IF(incidental, NULL, struct(edits, first_word, n_words, item_id)))",
+        n_short_items="count_if(is_short)",
     )
     return join_summary(keyed(docs), leaks, KEY, "left").selectExpr(
         "doc_id",
-        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) > 0 AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "closest.*",
+        "coalesce(n_short_items, 0) AS n_short_items",
     )
 
 

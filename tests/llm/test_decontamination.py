@@ -3,7 +3,12 @@ import pyarrow as pa
 import pytest
 
 from rinkflow.llm.cgk import ItemIndex, Tolerance, closest_span
-from rinkflow.llm.decontamination import contamination_report, find_leaks, flag_contaminated
+from rinkflow.llm.decontamination import (
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from rinkflow.llm.words import WITHOUT_PUNCTUATION, Words
 from tests.llm.support import documents, edited, odd_rows, prose, read_rows, rows_of
 from tests.support.comparison import assert_same_rows
@@ -94,6 +99,30 @@ def test_bytes_that_are_not_utf8_hide_no_copy(spark):
     assert rows_of(leaks, "doc_id", "edits", "first_word") == [(1, 0, 1)]
 
 
+def test_short_items_are_matched_exactly(spark):
+    # These benchmark items are made up for the test.
+    long = prose(20, "item")
+    short = [(10, "Who scored it first?"), (11, "who scored it first"), (12, "icing"), (13, "?")]
+    items = benchmark(spark, [*short, (14, long)])
+    rows = [
+        (1, "WHO scored it first"),
+        (2, "an icing call and another icing"),
+        (3, "ask who scored"),
+        (4, "it first and who scored it last"),
+        (5, f"icing {long}"),
+        (6, None),
+    ]
+    docs = documents(spark, rows, partitions=1)
+    found = flag_contaminated(docs, items)
+    assert_same_rows(
+        rows_of(found.where("contaminated"), "doc_id", "n_items", "item_id", "first_word"),
+        [(1, 2, 10, 0), (5, 1, 14, 1)],
+    )
+    counts = dict(rows_of(found, "doc_id", "n_short_items"))
+    assert counts == {1: 2, 2: 1, 3: 0, 4: 0, 5: 1, 6: 0}
+    assert_same_rows(rows_of(drop_contaminated(docs, items), "doc_id"), [(2,), (3,), (4,), (6,)])
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(prose(150_000, "long").split()[-30:])
     items = [(None, prose(30, "twice")), (1, ending), (1, ending), (2, None), (3, ""), (4, "the")]
