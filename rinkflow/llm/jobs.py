@@ -1,9 +1,12 @@
 """The corpus jobs by name. Each takes `(spark, data_dir, ...)` and returns a DataFrame."""
 
 from rinkflow.llm.captures import archive_pages
+from rinkflow.llm.conversations import conversation_report, repaired_conversations
 from rinkflow.llm.decontamination import contamination_report
 from rinkflow.llm.language import document_languages
 from rinkflow.llm.licenses import license_report
+from rinkflow.llm.line_dedup import common_lines_report
+from rinkflow.llm.manifest import verify_documents, write_manifest
 from rinkflow.llm.near_duplicates import near_duplicate_report
 from rinkflow.llm.packing import packing_plan
 from rinkflow.llm.quality import quality_report
@@ -19,10 +22,15 @@ JOBS = {
         quality_report,
         license_report,
         near_duplicate_report,
+        common_lines_report,
         repeated_words_report,
         repeated_bytes_report,
         contamination_report,
+        conversation_report,
+        repaired_conversations,
         packing_plan,
         shard_assignments,
+        write_manifest,
+        verify_documents,
     )
 }

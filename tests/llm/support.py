@@ -54,6 +54,14 @@ def documents(spark, rows, partitions=3):
     return spark.createDataFrame(table).select("*", *extras).repartition(partitions)
 
 
+def table(spark, columns, rows):
+    """A table of tuples, whose columns are given as `name long` or `name string`."""
+    kinds = {"long": pa.int64(), "string": pa.string()}
+    schema = pa.schema((name, kinds[kind]) for name, kind in map(str.split, columns.split(", ")))
+    content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(content).repartition(3)
+
+
 def odd_rows():
     """Nulls, empty and very long texts, repeated rows, and different texts under one id."""
     return [
