@@ -4,7 +4,13 @@ from datetime import date
 
 # A season is written as its two calendar years run together.
 CURRENT_SEASON = 20252026
+PREVIOUS_SEASON = 20242025
 
 # The day asked of the schedule and score feeds, and the bookmaker asked of the odds feed.
 REQUEST_DATE = date(2026, 3, 25)
 ODDS_PARTNER = 21
+
+# The days whose responses `retract_responses` takes back, and the day before which
+# `resume_stopped_load` stops its first start.
+SPOILED_DAYS = (date(2026, 3, 7), date(2026, 3, 22))
+REHEARSED_STOP = date(2026, 2, 15)

@@ -2,14 +2,15 @@
 
 Each is a `sql/<name>.sql` file beside the job's code, in DuckDB's dialect, over views named after
 the input tables. They are written to be read, not to scale. A line `-- uses: a, b` makes other
-definitions available as tables.
+definitions available as tables. A line `-- given a: <query>` makes that query the table `a` for all
+that follows, also in place of an input table.
 """
 
 import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_TABLES = re.compile(r"^-- (?:uses|given (\w+)): (.+)$", re.MULTILINE)
 
 
 def defined_names() -> list[str]:
@@ -20,8 +21,10 @@ def defined_names() -> list[str]:
 def sql_definition(name: str) -> str:
     """The named definition as one self-contained statement."""
     text = _FILES[name].read_text(encoding="utf-8")
-    uses = _USES.search(text)
-    if not uses:
-        return text
-    tables = ",\n".join(f"{used} AS (\n{sql_definition(used)})" for used in uses[1].split(", "))
-    return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
+    tables = []
+    for given, content in _TABLES.findall(text):
+        if given:
+            tables.append(f"{given} AS ({content})")
+        else:
+            tables += (f"{used} AS (\n{sql_definition(used)})" for used in content.split(", "))
+    return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{text})\n" if tables else text

@@ -9,7 +9,8 @@ from bisect import bisect_left
 from collections.abc import Callable
 from typing import Any
 
-from pyarrow.fs import FileSystem
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,19 @@ class Folder:
     """A folder that can hold Parquet files and small JSON notes.
 
     A note appears whole or not at all and is never changed, so it can mark a finished step.
+
+    Python tasks that handle named files reach the folder through Arrow, which does not know the
+    session's credentials. Where its defaults will not do, give it a `task_file_system` whose root
+    is that of the folder's own file system.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, task_file_system: FileSystem | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._task_file_system = task_file_system
 
     def __truediv__(self, name: object) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self._task_file_system)
 
     def exists(self) -> bool:
         file_system, path = self.locate()
@@ -46,17 +52,40 @@ class Folder:
         return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath()
 
     def for_tasks(self) -> Callable[[], tuple[FileSystem, str]]:
-        """A function that gives a task the folder's Arrow file system and its path there."""
-        scheme_and_host, path = self.address()
+        """A function that gives a task the folder's Arrow file system and its path there.
+
+        The folder is created if absent, and mount tables are resolved. If Arrow cannot see it then,
+        ValueError is raised, before any task has run.
+        """
+        self.create()
+        hadoop, own_path = self.locate()
+        root, path = Folder(self.spark, hadoop.resolvePath(own_path).toString()).address()
         # Arrow knows Amazon S3 under another scheme than Hadoop does.
-        root = scheme_and_host.replace("s3a://", "s3://") + "/"
+        root, given = root.replace("s3a://", "s3://") + "/", self._task_file_system
 
         def connect() -> tuple[FileSystem, str]:
+            if given:
+                return given, path.lstrip("/")
             file_system, prefix = FileSystem.from_uri(root)
             return file_system, prefix.rstrip("/") + path
 
+        refusal = ValueError(f"Tasks cannot reach {self.path}; give the folder a task_file_system")
+        try:
+            file_system, there = connect()
+            found = file_system.get_file_info(there)
+        except (ArrowException, OSError) as error:
+            raise refusal from error
+        if found.type != FileType.Directory:
+            raise refusal
         return connect
 
+    def files_like(self, pattern: str) -> list[str]:
+        """The files directly inside the folder, hidden or not, whose names match a glob pattern."""
+        file_system, path = self.locate()
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        found = file_system.listStatus(path, matches)
+        return [status.getPath().getName() for status in found if status.isFile()]
+
     def names(self) -> list[str]:
         """The names directly inside the folder, without hidden and temporary ones."""
         file_system, path = self.locate()
@@ -99,6 +128,13 @@ class Folder:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name}.json was written by another job")
 
+    def note_once(self, name: object, content: Any) -> Any:
+        """Write a note unless it has been written, and return what it says."""
+        if (held := self.read_note(name)) is not None:
+            return held
+        self.write_note(name, content)
+        return content
+
     def locate(self) -> tuple[Any, Any]:
         """The folder's Hadoop `FileSystem` and `Path`."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -128,7 +164,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = new_shared_folder(spark, purpose)
+        self.folder = new_shared_folder(spark, purpose)
         self._saved: dict[str, Folder] = {}
 
     def __enter__(self) -> Scratch:
@@ -136,13 +172,13 @@ class Scratch:
 
     def __exit__(self, *_error: object) -> None:
         """Remove this object's folder, from which nothing may be read after the block."""
-        file_system, own_folder = self._folder.locate()
+        file_system, own_folder = self.folder.locate()
         file_system.delete(own_folder, True)
         self._saved.clear()
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back. What this object last saved as `name` is removed."""
-        target = self._folder / f"{name}-{uuid.uuid4().hex}"
+        target = self.folder / f"{name}-{uuid.uuid4().hex}"
         rows.write.parquet(target.path)
         if name in self._saved:
             self._discard(name)

@@ -42,11 +42,14 @@ from rinkflow.plans.explore.samples import (
     sample_roster_players,
 )
 from rinkflow.plans.explore.schemas import draft_table_schemas, feed_schema_drift
+from rinkflow.plans.ingest.catalog import catalog_season_tables
 from rinkflow.plans.ingest.database import sync_games_to_database, sync_season_to_database
 from rinkflow.plans.ingest.games import load_games, load_games_from_daily_scores, stage_games
 from rinkflow.plans.ingest.players import load_players, roster_history, stage_players
 from rinkflow.plans.ingest.plays import load_plays, stage_plays
-from rinkflow.plans.ingest.publish import publish_season_tables, table_folders
+from rinkflow.plans.ingest.portions import load_in_portions, resume_stopped_load
+from rinkflow.plans.ingest.publish import compact_tables, publish_season_tables, table_folders
+from rinkflow.plans.ingest.retraction import retract, retract_responses
 from rinkflow.plans.ingest.season import backfill_all_seasons, load_season
 from rinkflow.plans.ingest.shifts import load_shifts, stage_shifts
 from rinkflow.plans.ingest.work_list import completed_games
@@ -63,7 +66,9 @@ from rinkflow.plans.landing.fetching import (
     fetch_responses,
     replay_season,
 )
+from rinkflow.plans.landing.history import compact_response_history
 from rinkflow.plans.landing.requests import build_requests, build_sample_requests
+from rinkflow.plans.landing.retries import retry_failed_requests
 from rinkflow.plans.lookups.events import (
     plays_by_game_type,
     plays_by_player,
@@ -72,9 +77,11 @@ from rinkflow.plans.lookups.events import (
 )
 from rinkflow.plans.lookups.game_logs import player_game_log
 from rinkflow.plans.lookups.games import games_by_date, games_by_team, players_by_team_position
+from rinkflow.plans.models.in_game import in_game_win_chance
 from rinkflow.plans.models.networks import assist_network_rank, linemate_groups
 from rinkflow.plans.models.outlook import season_outlook
 from rinkflow.plans.models.predictions import expected_goals_model, game_winner_model
+from rinkflow.plans.models.pregame import build_pregame_features
 from rinkflow.plans.models.ratings import adjusted_player_impact, team_strength_ratings
 from rinkflow.plans.models.styles import similar_skaters, skater_style_clusters
 from rinkflow.streaming.jobs import (
@@ -101,6 +108,8 @@ JOB_GROUPS = {
         build_sample_requests,
         save_feed_documents,
         list_saved_documents,
+        compact_response_history,
+        retry_failed_requests,
     ),
     "Loading the core tables": (
         load_games,
@@ -121,6 +130,14 @@ JOB_GROUPS = {
         stage_shifts,
         sync_season_to_database,
     ),
+    "Running and correcting the core tables": (
+        catalog_season_tables,
+        load_in_portions,
+        resume_stopped_load,
+        retract,
+        retract_responses,
+        compact_tables,
+    ),
     "Streams": (
         stream_feed_health,
         stream_game_readiness,
@@ -207,6 +224,8 @@ JOB_GROUPS = {
         game_winner_model,
         adjusted_player_impact,
         season_outlook,
+        build_pregame_features,
+        in_game_win_chance,
     ),
 }
 

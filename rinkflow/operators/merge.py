@@ -5,6 +5,8 @@ A merged row records its lineage:
 - `first_write` and `last_write`: the places, in the table's write order, of the changes that
   created it and last updated it. They are null where no change did, as for an adopted row.
 - `created_in` and `changed_in`: the table versions that inserted it and last changed its data.
+- `adopted`: the row as it was before any change, as JSON, or empty if a change created it. It is
+  null for a row that no change has met.
 
 A late change can therefore correct how a row began, but never overwrites newer values, and a
 repeated change does nothing. Batch loads and streams share this one merge.
@@ -12,22 +14,29 @@ repeated change does nothing. Batch loads and streams share this one merge.
 
 from pyspark.sql import DataFrame
 
-from rinkflow.operators.reshape import aggregate, named
+from rinkflow.operators.reshape import aggregate, evaluate_once, named
 from rinkflow.specs import AUDIT_FIELDS, Field, TableSpec, ddl
 
+_WHOLE_TIMES = """map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
+
+
+def _restorable(spec: TableSpec) -> tuple[Field, ...]:
+    """The fields that a change can set."""
+    write_type = f"struct<{ddl(spec.write_order)}>"
+    writes = Field("first_write", write_type), Field("last_write", write_type)
+    return spec.fields + AUDIT_FIELDS + writes
+
 
 def adopt(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Make `rows` a merge target. What they lack, lineage included, takes its default."""
-    write_type = f"struct<{ddl(spec.write_order)}>"
     lineage = (
-        Field("first_write", write_type),
-        Field("last_write", write_type),
         Field("created_in", "int", default="0"),
         Field("changed_in", "int", default="0"),
+        Field("adopted", "string"),
     )
     present = set(rows.columns)
     columns = {}
-    for field in spec.fields + AUDIT_FIELDS + lineage:
+    for field in _restorable(spec) + lineage:
         value = field.name if field.name in present else "NULL"
         columns[field.name] = f"cast(coalesce({value}, {field.default or 'NULL'}) AS {field.type})"
     return rows.selectExpr(*named(columns))
@@ -73,4 +82,41 @@ def upsert(stored: DataFrame, changes: DataFrame, spec: TableSpec, version: int
         merged[name] = f"IF(takes_{source}, {source}.{name}, {name})"
     merged["created_in"] = f"coalesce(created_in, {version})"
     merged["changed_in"] = f"IF(created_in IS NULL OR {differs}, {version}, changed_in)"
+    as_stored = f"struct({', '.join(field.name for field in _restorable(spec))})"
+    merged["adopted"] = f"""CASE WHEN adopted IS NOT NULL OR latest IS NULL THEN adopted
+        WHEN created_in IS NULL THEN '' ELSE to_json({as_stored}, {_WHOLE_TIMES}) END"""
     return paired.selectExpr(*named(merged))
+
+
+def as_adopted(stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Merged rows as they were before any change. Those that a change created are left out."""
+    earlier = f"from_json(adopted, '{ddl(_restorable(spec))}', {_WHOLE_TIMES})"
+    restored = stored.where("adopted != ''").selectExpr(f"inline(array({earlier}))")
+    return stored.where("adopted IS NULL").unionByName(adopt(restored, spec))
+
+
+def differences(stored: DataFrame, fresh: DataFrame, spec: TableSpec, version: int) -> DataFrame:
+    """The keys whose `stored` and `fresh` rows differ, each with the structs `old` and `new`.
+
+    One of them is null if only the other side has the key. The new row keeps the old one's
+    versions, as far as they still hold.
+    """
+
+    def same(columns: list[str]) -> str:
+        return " AND ".join(f"old.{name} <=> new.{name}" for name in columns)
+
+    paired = stored.selectExpr(*spec.key, "struct(*) AS old").join(
+        fresh.selectExpr(*spec.key, "struct(*) AS new"), list(spec.key), "full"
+    )
+    compared = evaluate_once(
+        paired,
+        same_data=same(spec.data_columns),
+        same_history=same(["created_at", "updated_at", "first_write", "last_write"]),
+    )
+    row = {name: f"new.{name}" for name in stored.columns} | {
+        "created_in": f"coalesce(old.created_in, {version})",
+        "changed_in": f"IF(same_data, old.changed_in, {version})",
+    }
+    return compared.where("NOT (same_data AND same_history)").selectExpr(
+        *spec.key, "old", f"IF(new IS NULL, NULL, struct({', '.join(named(row))})) AS new"
+    )

@@ -14,6 +14,7 @@ from rinkflow.plans.ingest.migrate import migrate_table
 from rinkflow.session import cached, run_together
 from rinkflow.sources.responses import decode, usable_documents
 from rinkflow.specs import TableSpec
+from rinkflow.tables.keyed import KeyedTable
 from rinkflow.tables.ledger import Ledger
 from rinkflow.warehouse import Warehouse
 
@@ -47,21 +48,43 @@ class Loader:
     stage: Callable[[DataFrame], DataFrame]
     unit: tuple[str, ...]
 
-    def ingest(self, responses: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    def ingest(
+        self,
+        responses: DataFrame,
+        warehouse: Warehouse,
+        strict: bool = False,
+        withdrawn: DataFrame | None = None,
+    ) -> DataFrame:
         """Load responses into the warehouse's table, which is created if absent, and return it.
 
         With `strict`, a violation raises ValueError before the table is touched; otherwise only
         its unit is left out. Loading the same responses again changes nothing. A table that an
-        older release wrote first gets the columns that it lacks.
+        older release wrote first gets the columns that it lacks. For `withdrawn`, see `merge`.
         """
-        table = warehouse.keyed(self.spec)
-        with cached(self.decode(responses)) as decoded, self.screen(decoded) as screened:
+        with self.admit(responses, warehouse) as screened:
             if strict and screened.rejected_count:
                 ledger = self.rejects(warehouse)
                 ledger.add(self._reject_rows(screened))
                 raise ValueError(f"Some values break constraints; see {ledger.folder.path}")
-            self.store(screened, table.upsert, warehouse)
-        return table.read()
+            return self.merge(screened, warehouse, withdrawn).read()
+
+    @contextmanager
+    def admit(self, responses: DataFrame, warehouse: Warehouse) -> Iterator[Screened]:
+        """Decode and validate the responses that the warehouse has not retracted."""
+        decoded = self.decode(self.unretracted(responses, warehouse))
+        with cached(decoded), self.screen(decoded) as screened:
+            yield screened
+
+    def merge(
+        self, screened: Screened, warehouse: Warehouse, withdrawn: DataFrame | None = None
+    ) -> KeyedTable:
+        """Store validated responses in the warehouse's table.
+
+        In the same step, what earlier loads took from the `withdrawn` responses is undone.
+        """
+        table = warehouse.keyed(self.spec)
+        self.store(screened, lambda rows: table.load(self.feed, rows, withdrawn), warehouse)
+        return table
 
     def preview(self, responses: DataFrame) -> DataFrame:
         """The staged rows of some responses, not yet validated. Nothing is written."""
@@ -111,6 +134,19 @@ class Loader:
         key = ("response_id", "element_index", "column_name")
         return warehouse.ledger(f"rejects/{self.feed}", key)
 
+    def retracted(self, warehouse: Warehouse) -> Ledger:
+        """The responses that were taken back, and that no load may bring in again."""
+        return warehouse.ledger(f"retracted/{self.feed}", ["response_id"])
+
+    def unretracted(self, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """The responses, decoded or not, without the retracted ones."""
+        return self.retracted(warehouse).without_held(responses)
+
+    def met(self, warehouse: Warehouse) -> DataFrame:
+        """The `response_id` of each response that has given a load rows or rejects."""
+        written = warehouse.keyed(self.spec).journal.written_by(self.feed).select("response_id")
+        return written.union(self.rejects(warehouse).read_like(written)).distinct()
+
     def _reject_rows(self, screened: Screened) -> DataFrame:
         unusable = screened.decoded.where("failure IS NOT NULL")
         documents = screened.decoded.where("failure IS NULL")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkflow.operators.reshape import aggregate, union_all
 from rinkflow.session import job, run_together
 from rinkflow.sources.inputs import listed, read_table
-from rinkflow.specs import Layout
+from rinkflow.specs import CORE_TABLES, Layout
 from rinkflow.warehouse import Warehouse
 
 UNKNOWN_SEASON = 0
@@ -69,5 +69,20 @@ def table_folders(spark: SparkSession, data_dir: str, table: str = "by_season/pl
 
     A table's own folder also holds its earlier versions, so it must not be read as a whole.
     """
-    written = Warehouse(spark, data_dir).table(table)
-    return listed(spark, "folder", "string", written.paths() if written.version else [])
+    return listed(spark, "folder", "string", Warehouse(spark, data_dir).table(table).paths())
+
+
+@job
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the loaded core tables in a folder anew, and list the folders that they then have.
+
+    A table keeps the ranges of ids that it was created with, so its last range takes all newer
+    games. Run this when daily loads have come to rewrite too much, such as once a season.
+    """
+    tables = (Warehouse(spark, data_dir).keyed(spec) for spec in CORE_TABLES)
+    folders = []
+    for table in tables:
+        if table.version:
+            table.compact()
+            folders += table.files.paths()
+    return listed(spark, "folder", "string", folders)

@@ -1,12 +1,25 @@
 """The work list: the games whose plays and shifts are final and worth loading."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.defaults import CURRENT_SEASON
+from rinkflow.folders import Folder
 from rinkflow.operators.joins import join_summary
+from rinkflow.operators.reshape import among
 from rinkflow.session import job
-from rinkflow.sources.inputs import read_table
+from rinkflow.sources.feeds import FEEDS
+from rinkflow.sources.history import ResponseHistory
+from rinkflow.sources.inputs import of_feed, read_table
+from rinkflow.sources.responses import fetched_since
+from rinkflow.specs import TableSpec
+from rinkflow.warehouse import Warehouse
+
+# Gives the responses of a feed: all of them, or for a per-game feed those of the given games.
+ResponseSource = Callable[[str, DataFrame | None], DataFrame]
 
 
 def work_list(games: DataFrame, season: int | None) -> DataFrame:
@@ -29,6 +42,43 @@ def of_games_in(rows: DataFrame, other_rows: DataFrame) -> DataFrame:
     return join_summary(rows, other_rows.select("game_id").distinct(), ["game_id"], "left_semi")
 
 
+def landed_responses(
+    spark: SparkSession, data_dir: str, since: date | None = None, history_dir: str | None = None
+) -> ResponseSource:
+    """The source that reads the raw tables in `data_dir`, or else the history in `history_dir`.
+
+    With `since`, it gives only the responses fetched from that day on.
+    """
+
+    def read(feed: str, game_ids: DataFrame | None) -> DataFrame:
+        table = FEEDS[feed].table
+        if history_dir:
+            history = ResponseHistory(Folder(spark, history_dir))
+            rows = history.read(table) if game_ids is None else history.of_games(table, game_ids)
+        else:
+            rows = read_table(spark, data_dir, table)
+            rows = rows if game_ids is None else of_games(rows, game_ids)
+        return fetched_since(of_feed(rows, feed), since)
+
+    return read
+
+
+class FollowedSeasons:
+    """The seasons for whose completed games a table has been loaded. None stands for all."""
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        self._notes = warehouse.folder / spec.name / "seasons"
+
+    def add(self, season: int | None) -> None:
+        self._notes.note_once("all" if season is None else season, {"season": season})
+
+    def work_list(self, games: DataFrame) -> DataFrame:
+        """The ids of the completed games of these seasons."""
+        notes = (self._notes.read_note(name.removesuffix(".json")) for name in self._notes.names())
+        seasons = [note["season"] for note in notes]
+        return work_list(among(games, season=None if None in seasons else seasons), None)
+
+
 @job
 def completed_games(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     """List the ids of a season's completed games."""

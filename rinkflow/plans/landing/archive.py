@@ -4,8 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkflow.folders import Folder
-from rinkflow.operators.dedup import last_per_key
+from rinkflow.folders import Folder, Scratch
+from rinkflow.operators.dedup import last_per_key, sift
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, fan_out, unnest
 from rinkflow.plans.ingest.players import ROSTER_GROUPS, roster_fields
@@ -148,12 +148,20 @@ def save_feed_documents(
     They go to `documents/` and replace older copies. A response whose label makes no possible file
     name is recorded under `rejects/documents` instead.
     """
-    warehouse = Warehouse(spark, output_dir)
-    entries = archive_entries(read_responses(spark, data_dir))
-    latest = last_per_key(entries, ["archive_name"], [*FETCH_ORDER, "source_table"])
-    with cached(latest.selectExpr(*RESPONSE_KEY, "archive_name AS file_name", "body")) as files:
-        save_documents(files.where(IS_FILE_NAME), warehouse.folder / "documents", indented)
-        warehouse.ledger("rejects/documents", RESPONSE_KEY).add(files.where(f"!({IS_FILE_NAME})"))
+    warehouse, responses = Warehouse(spark, output_dir), read_responses(spark, data_dir)
+    entries = archive_entries(responses).selectExpr("*", "archive_name AS file_name")
+    latest = last_per_key(entries, ["file_name"], [*FETCH_ORDER, "source_table"])
+
+    def with_bodies(names: DataFrame) -> DataFrame:
+        _, wanted = sift(responses.select(*RESPONSE_KEY, "body"), names, RESPONSE_KEY)
+        return wanted.join(names, list(RESPONSE_KEY)).select(*names.columns, "body")
+
+    with Scratch(spark, "documents") as scratch:
+        winners = scratch.save("winners", latest.select(*RESPONSE_KEY, "file_name"))
+        files = with_bodies(winners.where(IS_FILE_NAME))
+        save_documents(files, warehouse.folder / "documents", indented)
+        unnamable = with_bodies(winners.where(f"NOT ({IS_FILE_NAME})"))
+        warehouse.ledger("rejects/documents", RESPONSE_KEY).add(unnamable)
     return list_saved_documents(spark, (warehouse.folder / "documents").path)
 
 

@@ -98,10 +98,14 @@ def plays_by_player(
 ) -> DataFrame:
     """List the shots and goals of some players.
 
-    Without `player_ids` these are the players in `positions`, by default the defensemen.
+    Without `player_ids` these are the players in `positions`, by default the defensemen. Given
+    ids reach the scan, which skips the row groups whose Bloom filters lack them.
     """
-    players = _wanted_players(spark, data_dir, positions, player_ids)
-    return find_player_shots(read_table(spark, data_dir, "plays"), players)
+    plays = read_table(spark, data_dir, "plays")
+    if player_ids is not None:
+        shooter, scorer = plays["shooting_player_id"], plays["scoring_player_id"]
+        plays = plays.where(shooter.isin(*player_ids) | scorer.isin(*player_ids))
+    return find_player_shots(plays, _wanted_players(spark, data_dir, positions, player_ids))
 
 
 @job
@@ -130,7 +134,8 @@ def shifts_by_player(
 ) -> DataFrame:
     """List the shifts of some players.
 
-    Without `player_ids` these are the players in `positions`, by default the centres.
+    Without `player_ids` these are the players in `positions`, by default the centres. Given ids
+    reach the scan, which skips the row groups whose Bloom filters lack them.
     """
     shifts = among(read_table(spark, data_dir, "shifts"), player_id=player_ids)
     return find_player_shifts(shifts, _wanted_players(spark, data_dir, positions, player_ids))

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from rinkflow.folders import DOCUMENT_ROW_GROUPS, Folder
-from rinkflow.operators.dedup import last_per_key
+from rinkflow.operators.dedup import last_per_key, sift, top_per_key
 from rinkflow.sources.responses import FETCH_ORDER
 
 # Ship this module's code with each task, so that executors need not have the package installed.
@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RESPONSES_PER_BATCH = 32
 
+# What tells one request from another.
+ADDRESS = ["source_table", "request_path"]
+
 # The statuses by which a service asks its clients to slow down.
 BUSY_STATUSES = (429, 503)
 
@@ -159,13 +162,15 @@ class ReplayTransport(Transport):
 
     recorded: DataFrame
 
+    def answers_to(self, requests: DataFrame) -> DataFrame:
+        """At most one recorded response for each address."""
+        return last_per_key(self.recorded, ADDRESS, FETCH_ORDER)
+
     def waves(self, requests: DataFrame, pace: Pace) -> Iterator[DataFrame]:
-        address, replayed = ["source_table", "request_path"], [*FETCH_ORDER, *Answer._fields]
-        answers = last_per_key(self.recorded, address, FETCH_ORDER).selectExpr(
-            *address, f"struct({', '.join(replayed)}) AS recorded"
-        )
+        replayed = f"struct({', '.join([*FETCH_ORDER, *Answer._fields])}) AS recorded"
+        answers = self.answers_to(requests).selectExpr(*ADDRESS, replayed)
         # Bodies compress so well that their file size could mislead Spark into a broadcast.
-        yield requests.join(answers.hint("merge"), address, "left").selectExpr(
+        yield requests.join(answers.hint("merge"), ADDRESS, "left").selectExpr(
             *(name for name in requests.columns if name not in FETCH_ORDER),
             *(f"coalesce(recorded.{name}, {name}) AS {name}" for name in FETCH_ORDER),
             "IF(recorded IS NULL, 404, recorded.http_status) AS http_status",
@@ -174,6 +179,21 @@ class ReplayTransport(Transport):
         )
 
 
+class OrderedReplayTransport(ReplayTransport):
+    """Answers a request's n-th `attempt` with its n-th recorded response, or else with its last."""
+
+    def answers_to(self, requests: DataFrame) -> DataFrame:
+        (most,) = requests.selectExpr("coalesce(max(attempt), 0)").first()
+        keys = self.recorded.select(*ADDRESS, *FETCH_ORDER).distinct()
+        turns = top_per_key(keys, ADDRESS, FETCH_ORDER, most, "turn")
+        due = turns.join(requests.select(*ADDRESS, "attempt"), ADDRESS).where("turn <= attempt")
+        identity = [*ADDRESS, "response_id"]
+        chosen = last_per_key(due, ADDRESS, ["turn"]).select(identity)
+        # The choice is made on the keys, so a later pass moves only the few bodies that it needs.
+        _, wanted = sift(self.recorded, chosen, identity)
+        return last_per_key(wanted.join(chosen, identity, "semi"), ADDRESS, FETCH_ORDER)
+
+
 def ask(send: Send, requests: Iterable[Mapping[str, Any]], pace: Pace) -> list[Answer]:
     """Send requests in turn. A failure, or silence beyond the time limit, becomes an answer too."""
     answers = []
@@ -211,7 +231,9 @@ def fetch(
 ) -> DataFrame:
     """Answer the requests that this run has not landed yet, and return all that it has then.
 
-    A run is known by its time, so a stopped one goes on when it is started with the same time.
+    A run is known by its time, so a stopped one goes on when it is started with the same time. A
+    failure is an answer too; a `RetryQueue` sends such requests again in runs of their own.
+
     Spark may compute a lazy DataFrame again, so the responses are written, under
     `source_table=<table>/run=<time>`, before anything reads them.
     """
@@ -234,7 +256,7 @@ def fetch(
 
     landing.create()
     if earlier := landed():
-        stamped = stamped.join(reader.parquet(*earlier), ["feed", "request_path"], "anti")
+        stamped = stamped.join(reader.parquet(*earlier), ADDRESS, "anti")
     for responses in transport.waves(stamped, pace):
         writer = responses.write.options(**DOCUMENT_ROW_GROUPS).partitionBy("source_table", "run")
         writer.mode("append").parquet(landing.path)

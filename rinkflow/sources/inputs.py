@@ -49,6 +49,9 @@ SCHEMAS = {
 
 LANDING = "landing"
 
+# The landed files that a stream merges at a time. They hold some fifteen times as much JSON.
+PORTION_BYTES = 8 << 30
+
 Reader = Callable[[SparkSession, str, str], DataFrame]
 
 
@@ -118,18 +121,28 @@ def listed(spark: SparkSession, column: str, kind: str, values: Sequence) -> Dat
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The responses of one feed, with their request keys and the name of their `source_table`."""
+    return of_feed(read_table(spark, data_dir, FEEDS[feed].table), feed)
+
+
+def of_feed(responses: DataFrame, feed: str) -> DataFrame:
+    """A feed's rows among those of the table that it lands in, which is added as `source_table`."""
     table = FEEDS[feed].table
-    responses = read_table(spark, data_dir, table).selectExpr(f"'{table}' AS source_table", "*")
+    responses = responses.selectExpr(f"'{table}' AS source_table", "*")
     is_shared = sum(other.table == table for other in FEEDS.values()) > 1
     return responses.where(f"feed = '{feed}'") if is_shared else responses
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files, read with its declared schema."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, portion_bytes: int = PORTION_BYTES
+) -> DataFrame:
+    """An input table as a stream of its files, read with its declared schema.
+
+    A micro-batch takes files of up to `portion_bytes` together, or one larger file.
+    """
     # By default a stream skips a file that is a week older than the newest one that it has seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=portion_bytes)
     given_or_landed = f"{{{name}.parquet,{LANDING}/source_table={name}/run=*}}"
-    return reader.parquet((Folder(spark, data_dir) / given_or_landed).path)
+    return reader.schema(SCHEMAS[name]).parquet((Folder(spark, data_dir) / given_or_landed).path)
 
 
 def read_responses(

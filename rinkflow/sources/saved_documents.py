@@ -4,13 +4,14 @@ import json
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rinkflow.folders import Folder
+from rinkflow.folders import Folder, Scratch
 from rinkflow.sources.responses import decode
 
 # Ship this module's code with each task, so that executors need not have the package installed.
@@ -19,7 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # What common file systems allow as the name of a file.
 IS_FILE_NAME = r"octet_length(file_name) <= 255 AND file_name NOT RLIKE r'[\x00/]'"
 
-FILES_PER_BATCH = 32
+# Spark's readers skip names that begin with a dot or an underscore, and Hadoop refuses a colon.
+_SKIPPED_NAMES = "{[._]*,*:*}json"
 
 _TOKEN = re.compile(r'"(?:[^"\\]+|\\.)*+"|\{\s*\}|\[\s*\]|[^\s"{}\[\],:]+|\S')
 _BEYOND_ASCII = re.compile(r"[^\x00-\x7F]+")
@@ -43,54 +45,85 @@ def indented(body: str) -> str:
 
 
 def save_documents(files: DataFrame, folder: Folder, render: Callable[[str], str] = str) -> int:
-    """Write each `body`, as rendered, under its distinct `file_name`; return how many there are.
+    """Write each `body`, as rendered, under its `file_name`; return how many names there are.
 
-    Spark's writers do not let a job name its files, so the tasks write them. A retried task writes
-    the same bytes under the same names.
+    Spark's writers do not let a job name its files, so the tasks write drafts and Spark commits
+    the list of them. Only when all are whole does a second job move each draft over its name. A
+    task that dies thus leaves every older file as it was. Rows with one name must be copies.
     """
-    connect = folder.for_tasks()
+    connect, drafts = folder.for_tasks(), f"_drafts-{uuid4().hex}"
 
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_drafts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, target = connect()
         for batch in batches:
-            for name, body in zip(*batch.columns):
-                with file_system.open_output_stream(f"{target}/{name}") as file:
+            paths = [f"{target}/{drafts}/{uuid4().hex}" for _ in range(len(batch))]
+            for path, body in zip(paths, batch["body"]):
+                with file_system.open_output_stream(path) as file:
                     file.write(render(body.as_py()).encode())
-            yield pa.record_batch({"files": [batch.num_rows]})
+            yield batch.select(["file_name"]).append_column("draft", pa.array(paths, pa.string()))
 
-    folder.create()
-    written = files.select("file_name", "body").mapInArrow(write_files, "files bigint")
-    return written.selectExpr("coalesce(sum(files), 0)").first()[0]
+    def promote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, target = connect()
+        for batch in batches:
+            for row in batch.to_pylist():
+                # A draft that is gone was moved by an earlier attempt of this task.
+                if file_system.get_file_info(row["draft"]).is_file:
+                    file_system.move(row["draft"], f"{target}/{row['file_name']}")
+            yield batch
+
+    file_system, target = connect()
+    file_system.create_dir(f"{target}/{drafts}")
+    try:
+        with Scratch(folder.spark, "drafts") as scratch:
+            columns = "file_name string, draft string"
+            written = files.select("file_name", "body").mapInArrow(write_drafts, columns)
+            listed = scratch.save("drafts", written.dropDuplicates(["file_name"]))
+            return _spread(listed).mapInArrow(promote, columns).count()
+    finally:
+        file_system.delete_dir(f"{target}/{drafts}")
 
 
 def read_documents(folder: Folder, fields: str = "") -> DataFrame:
     """Each `.json` file of a folder: its `file_name`, its `body`, and `doc` or else a `failure`.
 
-    Spark's readers skip names that begin with a dot or an underscore, so the tasks read the files.
+    Spark's file source lists the files, deals them out to tasks by size, and reads them through
+    Hadoop. It leaves out empty files. The few names that it cannot open are read through Arrow.
     """
-    connect = folder.for_tasks()
+    file_system, path = folder.locate()
+    prefix = f"{file_system.makeQualified(path).toString()}/"
+    source = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = (
+        source.load(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder.path), pathGlobFilter="[!._]*.json")
+        .where("NOT contains(_metadata.file_name, ':')")
+        .select(F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"), "content")
+        .where("NOT contains(file_name, '/')")
+    )
+    if skipped := [name for name in folder.files_like(_SKIPPED_NAMES) if name.endswith(".json")]:
+        files = files.union(_read_named(folder, skipped))
+    as_responses = files.selectExpr(
+        "file_name",
+        "make_valid_utf8(string(content)) AS body",
+        "200 AS http_status",
+        "string(NULL) AS fetch_error",
+    )
+    return decode(as_responses, fields).select("file_name", "body", "doc", "failure")
 
-    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, source = connect()
-        entries = file_system.get_file_info(FileSelector(source))
-        names = pa.array([entry.base_name for entry in entries if entry.is_file], pa.string())
-        yield pa.record_batch({"file_name": names})
+
+def _read_named(folder: Folder, names: list[str]) -> DataFrame:
+    connect = folder.for_tasks()
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, source = connect()
-
-        def read(name: str) -> str:
+        for name in (name.as_py() for batch in batches for name in batch["file_name"]):
             with file_system.open_input_stream(f"{source}/{name}") as file:
-                return file.read().decode(errors="replace")
+                if content := file.read():
+                    yield pa.record_batch({"file_name": [name], "content": [content]})
 
-        for batch in batches:
-            for start in range(0, len(batch), FILES_PER_BATCH):
-                names = batch["file_name"][start : start + FILES_PER_BATCH].to_pylist()
-                yield pa.record_batch({"file_name": names, "body": list(map(read, names))})
-
-    tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
-    names = folder.spark.range(0, 1, 1, 1).mapInArrow(list_files, "file_name string")
-    names = names.where("endswith(file_name, '.json')").repartition(tasks, "file_name")
-    files = names.mapInArrow(read_files, "file_name string, body string")
-    as_responses = files.selectExpr("*", "200 AS http_status", "string(NULL) AS fetch_error")
-    return decode(as_responses, fields).select("file_name", "body", "doc", "failure")
+    listed = folder.spark.createDataFrame(pa.table({"file_name": names}))
+    return _spread(listed).mapInArrow(read_files, "file_name string, content binary")
+
+
+def _spread(names: DataFrame) -> DataFrame:
+    """Deal names out to many tasks. The rows are tiny, but each is a call to the file system."""
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return names.repartition(tasks, "file_name")

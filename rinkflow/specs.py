@@ -6,6 +6,11 @@ from datetime import datetime
 # Smaller ranges of ids make an upsert rewrite less, and a table have more files.
 MIN_RANGE_ROWS = 8192
 
+# A row group of a table that is searched by player holds at most some hundred games, and so names
+# few enough players to be skipped by most lookups.
+SEARCHED_GROUP_ROWS = 32_768
+SEARCHED_GROUP_VALUES = 4096
+
 
 @dataclass(frozen=True)
 class Field:
@@ -27,6 +32,7 @@ class Layout:
     too, and names a range of that column which holds about `range_rows` rows or more. Rows in a
     file follow `sort_by`, so that Parquet statistics let a lookup skip most of them. With `ranged`,
     files cover separate ranges of that order too, which takes one more pass over the rows to write.
+    The `searched` columns get Bloom filters, so that a lookup by them skips row groups as well.
     """
 
     partition_by: str | None = None
@@ -35,19 +41,31 @@ class Layout:
     ranged: bool = False
     ranges_of: str | None = None
     range_rows: int = MIN_RANGE_ROWS
+    searched: tuple[str, ...] = ()
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        """The Parquet writer's options. It gives no Bloom filter to a column with a dictionary."""
+        options = {}
+        for column in self.searched:
+            options["parquet.block.row.count.limit"] = str(SEARCHED_GROUP_ROWS)
+            options[f"parquet.enable.dictionary#{column}"] = "false"
+            options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+            options[f"parquet.bloom.filter.expected.ndv#{column}"] = str(SEARCHED_GROUP_VALUES)
+        return options
 
 
-def id_ranges(column: str, sort_by: tuple[str, ...]) -> Layout:
-    """Partition by ranges of an id, which are cut where the table's rows lie and split as it grows.
+def id_ranges(column: str, sort_by: tuple[str, ...], searched: tuple[str, ...] = ()) -> Layout:
+    """Partition by ranges of an id, which are cut where the rows lie when the table is created.
 
     A load or a lookup of a few ids then touches only the few ranges that hold them.
     """
-    return Layout("id_range", sort_by=sort_by, ranges_of=column)
+    return Layout("id_range", sort_by=sort_by, ranges_of=column, searched=searched)
 
 
-def game_ranges(sort_by: tuple[str, ...]) -> Layout:
+def game_ranges(sort_by: tuple[str, ...], searched: tuple[str, ...] = ()) -> Layout:
     """The layout of tables that are loaded and read by game."""
-    return id_ranges("game_id", sort_by)
+    return id_ranges("game_id", sort_by, searched)
 
 
 AUDIT_FIELDS = (Field("created_at", "timestamp_ntz"), Field("updated_at", "timestamp_ntz"))
@@ -191,7 +209,9 @@ PLAYS = TableSpec(
     ),
     key=("game_id", "event_id"),
     write_order=_ELEMENT,
-    layout=game_ranges(sort_by=("game_id", "sort_order")),
+    layout=game_ranges(
+        sort_by=("game_id", "sort_order"), searched=("shooting_player_id", "scoring_player_id")
+    ),
 )
 
 SHIFTS = TableSpec(
@@ -213,7 +233,7 @@ SHIFTS = TableSpec(
     ),
     key=("shift_id",),
     write_order=_ELEMENT,
-    layout=game_ranges(sort_by=("game_id", "period_number")),
+    layout=game_ranges(sort_by=("game_id", "period_number"), searched=("player_id",)),
 )
 
 CORE_TABLES = (GAMES, PLAYERS, PLAYS, SHIFTS)

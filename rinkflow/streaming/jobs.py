@@ -1,15 +1,18 @@
 """Jobs that each take in the files landed in `data_dir` since they last ran on `output_dir`.
 
 A play or shift response whose game is not completed yet is held, and a later run loads it once the
-games table says so. The jobs can therefore run in any order.
+games table says so. The jobs can therefore run in any order. A backlog is merged in portions of
+`portion_bytes` of files, and a stop keeps the finished ones.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.defaults import CURRENT_SEASON
 from rinkflow.plans.ingest.season import rows_as_text
 from rinkflow.session import job
-from rinkflow.sources.inputs import read_responses, stream_table
+from rinkflow.sources.inputs import PORTION_BYTES, read_responses, stream_table
 from rinkflow.streaming.incremental import IncrementalTable
 from rinkflow.streaming.loads import (
     catch_up_tables,
@@ -28,72 +31,106 @@ def _caught_up(stream: IncrementalTable) -> DataFrame:
 
 
 @job
-def catch_up_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catch_up_games(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portion_bytes: int = PORTION_BYTES,
+) -> DataFrame:
     """Merge newly landed schedule responses into the games table and return the table."""
     warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
-    return _caught_up(games_stream(stream_table(spark, data_dir, "raw_schedules"), warehouse))
+    responses = stream_table(spark, data_dir, "raw_schedules", portion_bytes)
+    return _caught_up(games_stream(responses, warehouse))
 
 
 @job
 def catch_up_players(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Merge newly landed roster responses into the players table and return the table."""
     warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
-    return _caught_up(players_stream(stream_table(spark, data_dir, "raw_rosters"), warehouse))
+    responses = stream_table(spark, data_dir, "raw_rosters", portion_bytes)
+    return _caught_up(players_stream(responses, warehouse))
 
 
 @job
 def catch_up_plays(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: int = CURRENT_SEASON,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Merge newly landed plays of a season's completed games into the plays table."""
     warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
-    return _caught_up(plays_stream(stream_table(spark, data_dir, "raw_plays"), warehouse, season))
+    responses = stream_table(spark, data_dir, "raw_plays", portion_bytes)
+    return _caught_up(plays_stream(responses, warehouse, season))
 
 
 @job
 def catch_up_shifts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: int = CURRENT_SEASON,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Merge newly landed shift charts of a season's completed games into the shifts table."""
     warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
-    return _caught_up(shifts_stream(stream_table(spark, data_dir, "raw_shifts"), warehouse, season))
+    responses = stream_table(spark, data_dir, "raw_shifts", portion_bytes)
+    return _caught_up(shifts_stream(responses, warehouse, season))
 
 
 @job
 def catch_up_season(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    season: int = CURRENT_SEASON,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Merge all that has newly landed into the four core tables, and list their rows as text."""
     warehouse = Warehouse(spark, output_dir, initial_dir=data_dir)
-    catch_up_tables(data_dir, warehouse, season)
+    catch_up_tables(data_dir, warehouse, season, portion_bytes)
     return rows_as_text(warehouse)
 
 
 @job
 def catch_up_line_moves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Follow each betting line's price through newly landed odds updates and count its moves."""
-    responses = stream_table(spark, data_dir, "raw_daily")
+    responses = stream_table(spark, data_dir, "raw_daily", portion_bytes)
     return _caught_up(LineMoves(responses, Warehouse(spark, output_dir)))
 
 
 @job
 def stream_feed_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add newly landed responses to the counts of failures and volume per feed and hour."""
-    responses = read_responses(spark, data_dir, reader=stream_table)
+    landed = partial(stream_table, portion_bytes=portion_bytes)
+    responses = read_responses(spark, data_dir, reader=landed)
     return _caught_up(FeedHealth(responses, Warehouse(spark, output_dir)))
 
 
 @job
 def stream_game_readiness(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Match newly landed plays, shifts and boxscores to tell when each game can be analysed."""
     tables = ("raw_plays", "raw_shifts", "raw_boxscores")
-    streams = (stream_table(spark, data_dir, name) for name in tables)
+    streams = (stream_table(spark, data_dir, name, portion_bytes) for name in tables)
     return _caught_up(GameReadiness(*streams, Warehouse(spark, output_dir)))

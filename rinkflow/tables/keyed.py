@@ -1,12 +1,18 @@
 """Parquet tables with a primary key, kept current by upserts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.folders import Folder
-from rinkflow.operators.merge import adopt, upsert
+from rinkflow.folders import Folder, Scratch
+from rinkflow.operators.dedup import last_per_key
+from rinkflow.operators.merge import adopt, as_adopted, differences, upsert
 from rinkflow.operators.reshape import union_all
+from rinkflow.session import run_together
 from rinkflow.specs import TableSpec
+from rinkflow.tables.journal import Journal
 from rinkflow.tables.ranges import IdRanges
 from rinkflow.tables.versioned import VersionedTable
 
@@ -16,12 +22,21 @@ class KeyedTable:
 
     Version 0 is `initial`, the rows taken over from elsewhere, or else the empty table. It is not
     copied beforehand: the first upsert creates the table and writes those rows along with its own.
+    `on_change` is called with the table after each new version.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec, initial: DataFrame | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        spec: TableSpec,
+        initial: DataFrame | None = None,
+        on_change: Callable[["KeyedTable"], None] = lambda table: None,
+    ):
         self.spec = spec
         self.files = VersionedTable(folder, spec.layout)
+        self.journal = Journal(folder / "journal", spec)
         self._initial = initial
+        self._on_change = on_change
 
     @property
     def version(self) -> int:
@@ -49,37 +64,101 @@ class KeyedTable:
         rows = self.files.read(partitions=self.files.partitions_of(ids))
         return adopt(rows, self.spec).selectExpr(*self.spec.columns)
 
-    def create_if_absent(self) -> None:
-        """Write the initial rows, or an empty typed table, unless the table has been written."""
+    def create_if_absent(self, ranges: IdRanges | None = None) -> None:
+        """Write the initial rows, or an empty typed table, unless the table has been written.
+
+        Without `ranges` for the ids to come, they are cut to fit the first rows that it gets.
+        """
         if not self.version:
             rows = self.with_lineage()
-            self.files.replace(rows, ranges=self._ranges_for(rows))
+            self.files.replace(rows, 0, ranges or self._ranges_for(rows))
+            self._on_change(self)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Merge `changes` in. Only the ranges that they add to or change are rewritten.
+        """Merge `changes` in for good. Only the ranges that they add to or change are rewritten.
 
         The changes are read several times, so cache or write them first if they are costly.
         """
-        self.files.adopt_layout()
         version = self.version
-        if not version:
-            self.rebuild(version, changes)
+        if not self.files.paths(version) and len(self.files.ranges().starts) == 1:
+            stored = self.with_lineage(version)
+            merged = upsert(stored, changes, self.spec, version + 1)
+            self.files.replace(merged, version, self._ranges_for(stored, changes))
         elif touched := self.files.partitions_of(self._with_old_places(changes)):
             stored = adopt(self.files.read(version, touched), self.spec)
             merged = upsert(stored, changes, self.spec, version + 1)
-            ranges = self._ranges_for(stored, changes)
-            self.files.replace_partitions(merged, touched, version, ranges)
+            self.files.replace_partitions(merged, touched, version)
+        self._on_change(self)
+
+    def load(self, feed: str, changes: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Merge the rows of a feed's responses so that they can be taken back, by `response_id`.
 
-    def rebuild(self, base_version: int, changes: DataFrame) -> None:
-        """Replace the whole table by one of its earlier versions with `changes` merged in."""
-        version, stored = self.version, self.with_lineage(base_version)
-        merged = upsert(stored, changes, self.spec, version + 1)
-        self.files.replace(merged, version, self._ranges_for(stored, changes))
+        What the `withdrawn` responses have written so far is taken back in the same new version.
+        """
+        if withdrawn is not None and self.journal.files.version:
+            undone = self.journal.written_by(feed).join(withdrawn, "response_id", "semi")
+            if not undone.isEmpty():
+                recorded = self.journal.record(feed, changes, withdrawn)
+                self._recompute(undone.select(*self.spec.key).union(recorded[list(self.spec.key)]))
+                return
+        self.upsert(self.journal.record(feed, changes))
+
+    def compact(self) -> None:
+        """Write the table anew in ranges that fit its rows as they now are, and tidy its journal."""
+        version = self.version
+        rows = self.with_lineage(version)
+        self.files.replace(rows, version, self._ranges_for(rows))
+        self._on_change(self)
+        self.journal.compact()
+
+    def _recompute(self, keys: DataFrame) -> None:
+        """Work some keys out again, from their adopted rows and their changes that still stand.
+
+        Only the ranges in which a row then differs are rewritten.
+        """
+        self.create_if_absent()
+        spec, version, key = self.spec, self.version, list(self.spec.key)
+        with Scratch(self.files.spark, "recomputed") as scratch:
+            keys, span = scratch.save_and_measure(
+                "keys", keys.distinct(), low=f"min({key[0]})", high=f"max({key[0]})"
+            )
+
+            def save_own(name: str, rows: DataFrame) -> DataFrame:
+                nearby = rows.where(F.col(key[0]).between(span["low"], span["high"]))
+                return scratch.save(name, nearby.join(keys, key, "semi"))
+
+            stored, history = run_together(
+                self.files.spark,
+                partial(save_own, "stored", self.with_lineage(version)),
+                partial(save_own, "history", self.journal.changes()),
+            )
+            adopted = as_adopted(stored, spec)
+            standing = last_per_key(history.where("stands"), key + spec.write_columns, ["entry"])
+            found = differences(stored, upsert(adopted, standing, spec), spec, version + 1)
+            changed, _ = run_together(
+                self.files.spark,
+                partial(scratch.save, "changed", found),
+                partial(self._check_known, stored, adopted, history),
+            )
+            column = spec.layout.ranges_of
+            places = f"explode(array_compact(array(old.{column}, new.{column}))) AS {column}"
+            if touched := self.files.partitions_of(changed.selectExpr(places)):
+                kept = adopt(self.files.read(version, touched), spec).join(changed, key, "anti")
+                new = changed.where("new IS NOT NULL").select("new.*")
+                self.files.replace_partitions(new.unionByName(kept), touched, version)
+        self._on_change(self)
+
+    def _check_known(self, stored: DataFrame, adopted: DataFrame, history: DataFrame) -> None:
+        """Raise rather than lose values that were merged without being recorded in the journal."""
+        write = [*self.spec.key, "last_write"]
+        recorded = history.withColumn("last_write", F.struct(*self.spec.write_columns))
+        unknown = stored.select(write).subtract(recorded.select(write).union(adopted.select(write)))
+        if row := unknown.first():
+            raise ValueError(f"The journal of {self.spec.name} does not hold the write of {row}")
 
     def _ranges_for(self, *parts: DataFrame) -> IdRanges:
-        columns = sorted({*self.spec.key, self.spec.layout.ranges_of})
-        keys = union_all(rows.select(columns) for rows in parts)
-        return self.files.ranges().split_for(keys, self.spec.key)
+        layout = self.spec.layout
+        return IdRanges.fitted(layout, union_all(rows.select(layout.ranges_of) for rows in parts))
 
     def _with_old_places(self, changes: DataFrame) -> DataFrame:
         """The ids that place the changed rows, now and before.

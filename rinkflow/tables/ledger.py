@@ -39,20 +39,26 @@ class Ledger:
         """Append rows whose keys are known to be new and distinct, and return the whole ledger."""
         writer = new_rows.write.options(**DOCUMENT_ROW_GROUPS).partitionBy(*self.partition_by)
         writer.mode("append").parquet(self.folder.path)
-        return self._read_like(new_rows)
+        return self.read_like(new_rows)
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.parquet(self.folder.path)
 
-    def _new_rows(self, rows: DataFrame) -> DataFrame:
-        rows = rows.dropDuplicates(self.key)
+    def read_like(self, rows: DataFrame) -> DataFrame:
+        """The ledger's columns that `rows` have too. A ledger that was never written is empty."""
+        if not self.folder.exists():
+            return rows.limit(0)
+        return self.folder.spark.read.schema(rows.schema).parquet(self.folder.path)[rows.columns]
+
+    def without_held(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the ledger does not hold."""
         if not self.folder.exists():
             return rows
         held = self._held_keys(rows)
         return rows.join(held, [rows[name].eqNullSafe(held[name]) for name in self.key], "anti")
 
-    def _held_keys(self, rows: DataFrame) -> DataFrame:
-        return self._read_like(rows).select(self.key)
+    def _new_rows(self, rows: DataFrame) -> DataFrame:
+        return self.without_held(rows.dropDuplicates(self.key))
 
-    def _read_like(self, rows: DataFrame) -> DataFrame:
-        return self.folder.spark.read.schema(rows.schema).parquet(self.folder.path)[rows.columns]
+    def _held_keys(self, rows: DataFrame) -> DataFrame:
+        return self.read_like(rows.select(self.key))

@@ -1,9 +1,7 @@
-"""Ranges of ids that follow the data, as the partitions of a table."""
+"""Ranges of ids as the partitions of a table. They are cut once, when the table is created."""
 
 import math
-from bisect import bisect_right
-from collections.abc import Iterable, Sequence
-from itertools import groupby
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,41 +9,33 @@ from pyspark.sql import functions as F
 from rinkflow.functions.search import count_at_most
 from rinkflow.specs import Layout
 
-# One write makes at most this many new ranges. Any that stay too large split when next rewritten.
-QUANTILES = 1024
+MAX_RANGES = 1024
 
-# Beyond this many ranges, their size grows with their number, so both follow the square root of
-# the table's rows.
+# Beyond this many ranges, both their size and their number follow the square root of the rows.
 SMALL_TABLE_RANGES = 8
 
 
 class IdRanges:
-    """Ranges that cover all ids, each named by its least one."""
+    """Ranges that cover all values of a column, each named by its least one."""
 
-    def __init__(self, layout: Layout, starts: Iterable[int] = ()):
-        self.layout = layout
+    def __init__(self, column: str | None, starts: Iterable[int] = ()):
+        self.column = column
         self.starts = sorted({-(2**63), *starts})
 
+    @staticmethod
+    def fitted(layout: Layout, ids: DataFrame, rows_per_id: int = 1) -> "IdRanges":
+        """Ranges that share out some ids evenly. Only the layout's id column is read."""
+        shares = f"from_json('{[n / MAX_RANGES for n in range(MAX_RANGES)]}', 'array<double>')"
+        total, quantiles = ids.selectExpr(
+            f"count(*) * {rows_per_id}",
+            f"percentile_approx({layout.ranges_of}, {shares}, {2 * MAX_RANGES}) AS quantiles",
+        ).collect()[0]
+        size = max(layout.range_rows, math.sqrt(total * layout.range_rows / SMALL_TABLE_RANGES))
+        count = min(int(total / size), len(quantiles or []))
+        cuts = (quantiles[MAX_RANGES * part // count] for part in range(1, count))
+        return IdRanges(layout.ranges_of, cuts)
+
     def range_of_row(self) -> Column:
         starts = F.from_json(F.lit(str(self.starts)), "array<bigint>")
         cuts = F.slice(starts, 2, len(self.starts))
-        return starts[count_at_most(cuts, len(self.starts) - 1, F.col(self.layout.ranges_of))]
-
-    def split_for(self, rows: DataFrame, key: Sequence[str]) -> "IdRanges":
-        """These ranges, with each one split in which `rows` have twice the keys that it should.
-
-        `rows` must hold all keys of the ranges that they fall in. Only key columns are read.
-        """
-        shares = f"from_json('{[n / QUANTILES for n in range(QUANTILES)]}', 'array<double>')"
-        total, quantiles = rows.selectExpr(
-            f"approx_count_distinct(xxhash64({', '.join(key)}), 0.1)",
-            f"percentile_approx({self.layout.ranges_of}, {shares}, {4 * QUANTILES})",
-        ).first()
-        step = self.layout.range_rows / SMALL_TABLE_RANGES
-        wanted = max(self.layout.range_rows, step * len(self.starts), math.sqrt(step * total))
-        cuts = []
-        for _, inside in groupby(quantiles or [], lambda id_: bisect_right(self.starts, id_)):
-            ids = list(inside)
-            parts = int(total * len(ids) / QUANTILES / wanted)
-            cuts += [ids[len(ids) * part // parts] for part in range(1, parts)]
-        return IdRanges(self.layout, self.starts + cuts)
+        return starts[count_at_most(cuts, len(self.starts) - 1, F.col(self.column))]

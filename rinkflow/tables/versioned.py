@@ -1,6 +1,8 @@
 """Parquet tables that readers see change all at once or not at all."""
 
+import re
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,12 @@ from rinkflow.tables.ranges import IdRanges
 WRITE_LANES = 64
 
 
+class _Contents(NamedTuple):
+    schema: StructType
+    folders: list[str]
+    ranges: IdRanges
+
+
 class VersionedTable:
     """A Parquet table that is never written in place.
 
@@ -39,82 +47,75 @@ class VersionedTable:
 
     def read(self, version: int | None = None, partitions: Iterable | None = None) -> DataFrame:
         """The rows of a version, by default the current one, or of some of its partitions."""
-        schema, folders = self._contents(self.version if version is None else version)
-        if partitions is not None:
-            wanted = self._partition_names(partitions)
-            own = f"/{self.layout.partition_by}="
-            folders = [one for one in folders if _partition_name(one) in wanted or own not in one]
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        rows = reader.parquet(*((self._data / folder).path for folder in folders))
+        version = self.version if version is None else version
+        if not version:
+            raise FileNotFoundError(f"There is no table version in {self._versions.path}")
+        schema, folders, _ = self._contents(version)
+        rows = self._scan(schema, folders)
+        if partitions is not None and folders:
+            rows = rows.where(F.col(self.layout.partition_by).isin(list(partitions)))
         return rows.selectExpr(*schema.names)
 
-    def paths(self) -> list[str]:
-        """The Parquet folders that hold the table as it now stands, for any reader to open."""
-        return [(self._data / folder).path for folder in self._contents(self.version)[1]]
+    def schema(self, version: int) -> StructType:
+        """A version's columns. One that older files lack has their value as `EXISTS_DEFAULT`."""
+        return self._contents(version).schema
 
-    def ranges(self) -> IdRanges:
-        """The ranges of ids that the table's folders are named after."""
-        version = self.version
-        names = map(_partition_name, self._contents(version)[1] if version else [])
-        prefix = f"{self.layout.partition_by}="
-        return IdRanges(self.layout, (int(n.removeprefix(prefix)) for n in names if prefix in n))
+    def paths(self, version: int | None = None) -> list[str]:
+        """The Parquet folders of a version, by default the current one, for any reader to open."""
+        folders = self._contents(self.version if version is None else version).folders
+        return [(self._data / folder).path for folder in folders]
 
-    def adopt_layout(self) -> None:
-        """Rewrite the table if it was written with other partitions than its layout now has."""
-        name = self.layout.partition_by
-        if name and self.version and any(f"/{name}=" not in path for path in self.paths()):
-            self.replace(self.read())
+    def ranges(self) -> IdRanges:
+        """The ranges of ids that the table was created with."""
+        return self._contents(self.version).ranges
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` belong to. Layouts keep their number small."""
-        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
+        return [row[0] for row in rows.select(self._partition(self.ranges())).distinct().collect()]
 
     def replace(
         self, rows: DataFrame, after: int | None = None, ranges: IdRanges | None = None
     ) -> None:
-        """Make `rows` the whole table. `after` is the version that they were worked out from."""
-        version = self.version if after is None else after
-        self._commit(version + 1, *self._write(rows, ranges))
+        """Make `rows` the whole table. `after` is the version that they were worked out from.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to a table that exists, without rewriting any others."""
+        Only such a write of all rows can give the table its `ranges`.
+        """
+        version, ranges = self.version if after is None else after, ranges or self.ranges()
+        self._commit(version + 1, rows.schema, self._write(rows, ranges), ranges)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows` without rewriting any others, and return them as read back."""
         version = self.version
-        schema, held = self._contents(version)
-        written_schema, written = self._write(rows)
-        self._commit(version + 1, _widened(schema, written_schema), held + written)
+        schema, held, ranges = self._contents(version)
+        written = self._write(rows, ranges)
+        self._commit(version + 1, _widened(schema, rows.schema), held + written, ranges)
+        return self._scan(rows.schema, written).selectExpr(*rows.columns)
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Iterable = (),
-        after: int | None = None,
-        ranges: IdRanges | None = None,
+        self, rows: DataFrame, partitions: Iterable = (), after: int | None = None
     ) -> None:
-        """Replace the partitions that `rows` fall in, and empty any others of `partitions`.
-
-        `ranges` may split those partitions further.
-        """
+        """Replace the partitions that `rows` fall in, and empty any others of `partitions`."""
         version = self.version if after is None else after
-        schema, held = self._contents(version) if version else (StructType(), [])
-        written_schema, written = self._write(rows, ranges)
-        replaced = self._partition_names(partitions) | set(map(_partition_name, written))
+        schema, held, ranges = self._contents(version)
+        written = self._write(rows, ranges)
+        emptied = {f"{self.layout.partition_by}={value}" for value in partitions}
+        replaced = emptied | set(map(_partition_name, written))
         kept = [folder for folder in held if _partition_name(folder) not in replaced]
-        self._commit(version + 1, _widened(schema, written_schema), kept + written)
+        self._commit(version + 1, _widened(schema, rows.schema), kept + written, ranges)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the content of some distinct `groups`, and keep the rows of all others.
 
         A group's columns must decide its partition. Only those partitions are rewritten.
         """
-        self.adopt_layout()
-        version, partitions, ranges = self.version, [], None
-        if version:
-            partitions = self.partitions_of(groups)
-            held = self.read(version, partitions)
-            rows = rows.unionByName(join_summary(held, groups, groups.columns, "left_anti"))
-            if self.layout.ranges_of:
-                ranges = self.ranges().split_for(held, held.columns)
-        self.replace_partitions(rows, partitions, version, ranges)
+        version = self.version
+        if not version:
+            ranges = IdRanges.fitted(self.layout, groups) if self.layout.ranges_of else None
+            self.replace(rows, version, ranges)
+            return
+        partitions = self.partitions_of(groups)
+        others = join_summary(self.read(version, partitions), groups, groups.columns, "left_anti")
+        self.replace_partitions(rows.unionByName(others), partitions, version)
 
     def add_columns(self, fields: Iterable[Field]) -> list[str]:
         """Add those of `fields` that the table lacks, and return their names.
@@ -122,10 +123,11 @@ class VersionedTable:
         No file is rewritten: Spark supplies a field's default for the files without the column.
         """
         version = self.version
-        schema, folders = self._contents(version)
+        schema, folders, ranges = self._contents(version)
         missing = [field for field in fields if field.name not in schema.names]
         if missing:
-            self._commit(version + 1, _widened(schema, schema_with_defaults(missing)), folders)
+            widened = _widened(schema, schema_with_defaults(missing))
+            self._commit(version + 1, widened, folders, ranges)
         return [field.name for field in missing]
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
@@ -134,42 +136,47 @@ class VersionedTable:
         Those of a write that is still going on are among them, so ask while no job writes.
         """
         kept = range(1, self.version + 1)[-keep_versions:]
-        live = {folder for version in kept for folder in self._contents(version)[1]}
+        live = {folder for version in kept for folder in self._contents(version).folders}
         written = (folder for write in self._data.names() for folder in self._folders_in(write))
         return [(self._data / folder).path for folder in written if folder not in live]
 
-    def _partition(self, ranges: IdRanges | None = None) -> Column:
+    def _partition(self, ranges: IdRanges) -> Column:
         if self.layout.ranges_of:
-            return (ranges or self.ranges()).range_of_row()
+            return ranges.range_of_row()
         return F.expr(self.layout.derived_from or self.layout.partition_by)
 
-    def _write(
-        self, rows: DataFrame, ranges: IdRanges | None = None
-    ) -> tuple[StructType, list[str]]:
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*((self._data / folder).path for folder in folders))
+
+    def _write(self, rows: DataFrame, ranges: IdRanges) -> list[str]:
         write = f"write=w{uuid4().hex}"
         partition_by = [self.layout.partition_by] if self.layout.partition_by else []
         placed = rows.withColumns({name: self._partition(ranges) for name in partition_by})
         writer = _arrange(placed, self.layout).write.partitionBy(partition_by)
-        writer.parquet((self._data / write).path)
-        return rows.schema, self._folders_in(write)
+        writer.options(**self.layout.write_options).parquet((self._data / write).path)
+        return self._folders_in(write)
 
-    def _commit(self, version: int, schema: StructType, folders: list[str]) -> None:
-        self._versions.write_note(version, {"schema": schema.jsonValue(), "folders": folders})
+    def _commit(self, version: int, schema: StructType, folders: list[str], ranges: IdRanges) -> None:
+        note = {"schema": schema.jsonValue(), "folders": folders, "ranges": ranges.starts}
+        self._versions.write_note(version, note)
 
-    def _contents(self, version: int) -> tuple[StructType, list[str]]:
+    def _contents(self, version: int) -> _Contents:
+        if not version:
+            return _Contents(StructType(), [], IdRanges(self.layout.ranges_of))
         note = self._versions.read_note(version)
         if note is None:
             raise FileNotFoundError(f"There is no table version {version} in {self._versions.path}")
-        return StructType.fromJson(note["schema"]), note["folders"]
+        # Notes of earlier releases name their ranges only in their folders.
+        starts = note.get("ranges") or re.findall(r"id_range=(-?\d+)", " ".join(note["folders"]))
+        ranges = IdRanges(self.layout.ranges_of, map(int, starts))
+        return _Contents(StructType.fromJson(note["schema"]), note["folders"], ranges)
 
     def _folders_in(self, write: str) -> list[str]:
         if not self.layout.partition_by:
             return [write]
         return [f"{write}/{name}" for name in (self._data / write).names()]
 
-    def _partition_names(self, partitions: Iterable) -> set[str]:
-        return {f"{self.layout.partition_by}={value}" for value in partitions}
-
 
 def schema_with_defaults(fields: Sequence[Field]) -> StructType:
     """A schema with which a Parquet file that lacks a column is read as holding its default."""

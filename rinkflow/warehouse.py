@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.folders import Folder, new_shared_folder
+from rinkflow.session import run_together
 from rinkflow.sources.inputs import LANDING, table_path
 from rinkflow.specs import CORE_TABLES, Layout, TableSpec
+from rinkflow.tables.catalog import Namespace
 from rinkflow.tables.keyed import KeyedTable
 from rinkflow.tables.ledger import Ledger
 from rinkflow.tables.models import ModelShelf
@@ -41,7 +44,7 @@ class Warehouse:
 
     def keyed(self, spec: TableSpec) -> KeyedTable:
         """A table that is kept current by upserts."""
-        return KeyedTable(self.folder / spec.name, spec, self.initial_rows(spec))
+        return KeyedTable(self.folder / spec.name, spec, self.initial_rows(spec), self._expose)
 
     def ledger(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> Ledger:
         """A table that only grows."""
@@ -62,6 +65,25 @@ class Warehouse:
         for spec in CORE_TABLES:
             self.keyed(spec).read().createOrReplaceTempView(spec.name)
 
+    def create_namespace(self, name: str) -> Namespace:
+        """Give the four core tables names in the session's catalog, creating whatever is absent.
+
+        The warehouse remembers the namespace, and every later write to these tables updates it.
+        """
+        namespace = Namespace(name, self.folder / "catalog" / name)
+        if taken := [spec.name for spec in CORE_TABLES if namespace.is_taken(spec.name)]:
+            raise ValueError(f"The namespace {name} has other tables named {', '.join(taken)}")
+        namespace.folder.create()
+
+        def expose(spec: TableSpec) -> None:
+            table = self.keyed(spec)
+            if table.version:
+                namespace.expose(table)
+            table.create_if_absent()
+
+        run_together(self.spark, *(partial(expose, spec) for spec in CORE_TABLES))
+        return namespace
+
     def initial_rows(self, spec: TableSpec) -> DataFrame | None:
         """The rows that a table starts from, if any. A column that they lack takes its default."""
         if self._initial_dir is None:
@@ -75,3 +97,10 @@ class Warehouse:
             return None
         schema = schema_with_defaults(spec.fields_at(self.run_time))
         return self.spark.read.schema(schema).parquet(given.path)
+
+    def _expose(self, table: KeyedTable) -> None:
+        if table.spec.name in (spec.name for spec in CORE_TABLES):
+            for name in (self.folder / "catalog").names():
+                namespace = Namespace(name, self.folder / "catalog" / name)
+                if not namespace.is_taken(table.spec.name):
+                    namespace.expose(table)

@@ -7,6 +7,7 @@ import pytest
 
 from rinkflow.definitions import sql_definition
 from rinkflow.plans.analytics.usage import approx_active_players
+from rinkflow.plans.models.in_game import STATE_FEATURES, game_states, in_game_win_chance
 from rinkflow.plans.models.networks import assist_network_rank, linemate_groups
 from rinkflow.plans.models.predictions import (
     GAME_FEATURES,
@@ -16,12 +17,13 @@ from rinkflow.plans.models.predictions import (
     game_winner_model,
     shot_features,
 )
+from rinkflow.plans.models.pregame import build_pregame_features
 from rinkflow.plans.models.ratings import adjusted_player_impact, team_strength_ratings
 from rinkflow.plans.models.styles import similar_skaters, skater_style_clusters
 from rinkflow.sources.inputs import read_table, read_tables
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows, run_sql
-from tests.support.tables import day, game, play, player, response, shift, values
+from tests.support.tables import day, game, odds_update, play, player, response, shift, values
 
 
 @pytest.fixture(scope="module")
@@ -220,3 +222,81 @@ def test_models_give_proper_chances_with_little_to_learn_from(spark, tables, his
     chances = values(expected_goals_model(spark, data_dir), "goal_chance")
     chances += values(game_winner_model(spark, data_dir), "home_chance")
     assert len(chances) == history + 3 and all(0 < chance < 1 for chance in chances)
+
+
+def test_in_game_chances_predict_the_held_out_season(spark, large_dir, output_dir, warehouse):
+    chances = in_game_win_chance(spark, large_dir, output_dir)
+    plays = chances.join(read_table(spark, large_dir, "plays"), ["game_id", "event_id"])
+    held_out = plays.where("held_out").select("period_number", "home_won", "home_chance").toPandas()
+    reported = warehouse.models("in_game_win_chance").latest()["held_out"]
+    late = held_out[held_out.period_number == 3]
+    for part, rows, least_area, most_loss in (
+        ("overall", held_out, 0.75, 0.6),
+        ("period_3", late, 0.87, 0.45),
+    ):
+        area = brute_force.area_under_roc(rows.home_won, rows.home_chance)
+        loss = -np.log(np.where(rows.home_won, rows.home_chance, 1 - rows.home_chance)).mean()
+        assert area >= least_area and loss <= most_loss
+        expected = {"rows": len(rows), "log_loss": loss, "area_under_roc": area}
+        assert reported[part] == pytest.approx(expected)
+
+
+def test_game_state_comes_from_this_play_and_earlier_ones_alone(spark, tables):
+    def opening(game_id):
+        return [
+            play(1, "goal", game_id=game_id, event_owner_team_id=8),
+            play(2, "shot-on-goal", game_id=game_id, event_owner_team_id=7, time_in_period="?"),
+            play(3, "goal", game_id=game_id, home_score=3, away_score=1, period_number=2),
+            play(4, "hit", game_id=game_id, period_number=3, sort_order=None),
+        ]
+
+    ending = [
+        play(5, "goal", home_score=3, away_score=9, period_number=4),
+        play(6, "goal", period_number=5, period_type="SO"),
+    ]
+    data_dir = tables(
+        clubs=[{"team": "AAA", "team_id": 7}, {"team": "BBB", "team_id": 8}],
+        games=[game(1, away_score=9), game(2), game(3, completed=False)],
+        plays=[*opening(1), *ending, *opening(2), *opening(3)],
+    )
+    states = game_states(*read_tables(spark, data_dir, "plays", "games", "clubs"), chunk_rows=2)
+    lost, won = (values(states.where(f"game_id = {n}"), "event_id", *STATE_FEATURES) for n in (1, 2))
+    assert [row[:2] for row in lost] == [(1, -1), (2, -1), (3, 2), (4, 2), (5, -5)]
+    assert lost[:4] == won and states.count() == 9
+
+
+def test_pregame_features_use_only_what_was_known_the_day_before(spark, tables):
+    def tracked(player_id, team, speed, number):
+        body = {"player": {"team": {"abbrev": team}}, "skatingSpeed": {"speedMax": speed}}
+        return response(body, feed="skater_detail", player_id=player_id, at=day(number))
+
+    def money_line(price):
+        return [("MONEY_LINE_2_WAY", None, price)]
+
+    days = {2: 2, 3: 4, 4: 4, 1: 10}
+    data_dir = tables(
+        clubs=[{"team": "AAA", "team_id": 7}, {"team": "AAA", "team_id": 9}],
+        games=[game(n, game_date=day(at).date(), completed=n > 1) for n, at in days.items()],
+        plays=[
+            play(n, "missed-shot", game_id=2, event_owner_team_id=owner)
+            for n, owner in enumerate([7, 9, 9, None])
+        ],
+        raw_tracking=[
+            tracked(1, "AAA", {"imperial": 20}, 2),
+            tracked(2, "AAA", {"imperial": 23}, 3),
+            tracked(1, "BBB", {"imperial": 21}, 4),
+            tracked(2, "AAA", None, 9),
+        ],
+        raw_daily=[odds_update("2026-03-09T00:00:00Z", money_line(-300), money_line(300))],
+    )
+    assert_same_rows(
+        build_pregame_features(spark, data_dir).where("game_id != 4").collect(),
+        [
+            (2, "home", "AAA", True, 0, 0, 0, 0, None, None, None),
+            (2, "away", "BBB", False, 0, 0, None, None, None, None, None),
+            (3, "home", "AAA", True, 1, 1, 1, 2, 21.5, None, None),
+            (3, "away", "BBB", False, 1, 0, None, None, None, None, None),
+            (1, "home", "AAA", None, 3, 3, 1, 2, None, None, 0.75),
+            (1, "away", "BBB", None, 3, 0, None, None, 21.0, None, 0.25),
+        ],
+    )

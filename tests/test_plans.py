@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rinkflow.folders import Folder
 from rinkflow.jobs import JOBS, JOB_GROUPS
 from rinkflow.operators.constraints import find_violations
 from rinkflow.operators.intervals import steady_stretches
@@ -15,8 +16,10 @@ from rinkflow.plans.ingest.plays import PLAY_LOADER
 from rinkflow.session import tune_session
 from rinkflow.sources.inputs import read_table
 from rinkflow.specs import PLAYS, SHIFTS
+from rinkflow.tables.keyed import KeyedTable
 from rinkflow.warehouse import Warehouse
 from tests.support.comparison import assert_same_rows
+from tests.support.metrics import executed_steps, metric, scanned
 from tests.support.tables import response, values
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
@@ -41,17 +44,11 @@ def test_no_step_pairs_all_rows_or_runs_in_one_task(spark, tiny_dir, job):
 
 def shuffled_bodies(frame):
     """Run a query, and count the rows that went through a shuffle with their body."""
-    frame.collect()
-    total, pending = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
-    while pending:
-        step = pending.pop()
-        if step.nodeName().endswith("QueryStage"):
-            pending.append(step.plan())
-        elif step.nodeName() == "Exchange":
-            if "body" in step.schema().toDDL() + step.child().simpleString(99):
-                total += step.metrics().apply("shuffleRecordsWritten").value()
-        pending += [step.children().apply(n) for n in range(step.children().size())]
-    return total
+    return sum(
+        metric(step, "shuffleRecordsWritten")
+        for step in executed_steps(frame, "Exchange")
+        if "body" in step.schema().toDDL() + step.child().simpleString(99)
+    )
 
 
 @pytest.fixture
@@ -81,17 +78,65 @@ def test_ledger_compares_keys_before_it_moves_bodies(without_broadcasts, tables,
     assert values(unseen, "response_id") == list(range(50, 99))
 
 
-def test_lookup_of_one_game_opens_one_range(spark, data_root, output_dir):
-    large_dir = str(data_root / "sf0.1")
+@pytest.fixture(scope="module")
+def large_tables(spark, data_root, tmp_path_factory):
+    """The largest input, and a folder in which its tables are written and named `large.<table>`."""
+    large_dir, output_dir = str(data_root / "sf0.1"), str(tmp_path_factory.mktemp("large"))
+    Warehouse(spark, output_dir, large_dir).create_namespace("large")
+    return large_dir, output_dir
+
+
+@pytest.mark.parametrize(
+    "spec, name", [(PLAYS, "plays_by_game_type"), (SHIFTS, "shifts_by_game_period")]
+)
+def test_lookup_of_one_game_opens_one_range(spark, large_tables, capsys, spec, name):
+    large_dir, output_dir = large_tables
     (game_id,) = read_table(spark, large_dir, "plays").selectExpr("max(game_id)").first()
-    for spec, name in (PLAYS, "plays_by_game_type"), (SHIFTS, "shifts_by_game_period"):
-        table = Warehouse(spark, output_dir, large_dir).keyed(spec)
-        table.create_if_absent()
-        found = JOBS[name](spark, output_dir, game_ids=[game_id])
-        assert len(found.inputFiles()) == 1 and len(table.files.paths()) > 5
-        expected = JOBS[name](spark, large_dir, game_ids=[game_id]).collect()
-        assert {row.game_id for row in expected} == {game_id}
-        assert_same_rows(found.collect(), expected)
+    found = JOBS[name](spark, output_dir, game_ids=[game_id])
+    assert scanned(found, "numFiles") == 1 and len(found.inputFiles()) > 5
+    assert re.search(r"PartitionFilters: .*id_range", formatted_plan(found, capsys))
+    expected = JOBS[name](spark, large_dir, game_ids=[game_id]).collect()
+    assert {row.game_id for row in expected} == {game_id}
+    assert_same_rows(found.collect(), expected)
+
+    table = f"large.{spec.name}"
+    by_game = spark.sql(f"SELECT * FROM {table} WHERE game_id = {game_id}")
+    assert scanned(by_game, "numOutputRows") < 0.15 * spark.table(table).count()
+    by_range = by_game.where(f"id_range = {table}_range({game_id})")
+    assert scanned(by_range, "numFiles") == 1 and by_range.count() == by_game.count() > 0
+
+
+@pytest.mark.parametrize("spec", [PLAYS, SHIFTS], ids=["plays", "shifts"])
+def test_lookup_of_one_player_reads_only_the_row_groups_that_name_them(spark, large_tables, spec):
+    large_dir, output_dir = large_tables
+    rows, lookup = spark.table(f"large.{spec.name}"), JOBS[f"{spec.name}_by_player"]
+    (player_id,) = rows.selectExpr(f"percentile_approx({spec.layout.searched[-1]}, 0.5)").first()
+    is_named = f"{player_id} IN ({', '.join(spec.layout.searched)})"
+    files = aggregate(rows, ["id_range"], size="count(*)", is_needed=f"any({is_named})")
+    (needed,) = files.where("is_needed").selectExpr("sum(size)").first()
+    assert needed < rows.count() / 2
+
+    found = lookup(spark, output_dir, player_ids=[player_id])
+    assert_same_rows(found.collect(), lookup(spark, large_dir, player_ids=[player_id]).collect())
+    by_name = rows.where(" OR ".join(f"{name} = {player_id}" for name in spec.layout.searched))
+    assert scanned(found, "numOutputRows") == scanned(by_name, "numOutputRows") == needed
+
+
+def test_bloom_filters_skip_what_statistics_cannot(spark, output_dir):
+    # Each block of games has the least and the greatest player, and ten players of its own.
+    shifts = spark.range(80_000).selectExpr(
+        "id AS shift_id",
+        "id div 100 AS game_id",
+        "decode(id % 12, 10, -1, 11, 999, id div 8000 * 10 + id % 12) AS player_id",
+    )
+    KeyedTable(Folder(spark, output_dir) / "shifts", SHIFTS, shifts).create_if_absent()
+    without_filters = spark.newSession()
+    without_filters.conf.set("parquet.filter.bloom.enabled", "false")
+    rows_read = [
+        scanned(JOBS["shifts_by_player"](session, output_dir, player_ids=[55]), "numOutputRows")
+        for session in (spark, without_filters)
+    ]
+    assert 0 < rows_read[0] < 20_000 and rows_read[1] == 80_000
 
 
 @pytest.mark.parametrize("chunk_rows", [4, 20_000], ids=["hot", "ordinary"])

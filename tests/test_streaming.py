@@ -7,14 +7,18 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rinkflow.definitions import sql_definition
+from rinkflow.plans.ingest.games import load_games_from_daily_scores
+from rinkflow.plans.ingest.plays import load_plays
 from rinkflow.plans.ingest.season import load_season, rows_as_text
-from rinkflow.plans.ingest.shifts import SHIFT_LOADER
+from rinkflow.plans.ingest.shifts import SHIFT_LOADER, load_shifts
 from rinkflow.sources.inputs import RESPONSE_TABLES, SCHEMAS, stream_table
-from rinkflow.specs import PLAYERS
+from rinkflow.specs import PLAYERS, PLAYS, SHIFTS
 from rinkflow.streaming import jobs
 from rinkflow.streaming.loads import GameStream, RunStream, players_stream
+from rinkflow.tables.ranges import IdRanges
 from rinkflow.warehouse import Warehouse
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.mangling import write_mangled_copy
@@ -103,6 +107,91 @@ def test_responses_wait_for_their_game_and_leave_with_it(spark, tables, output_d
     assert land(raw_schedules=[schedule(listed_game(1), at=day(5))]) == loaded
 
 
+def test_withdrawn_game_takes_only_its_own_rows_with_it(spark, tables, output_dir, warehouse):
+    def files_of_older_season():
+        plays = warehouse.keyed(PLAYS).read().where("game_id = 1")
+        return values(plays, "input_file_name()")
+
+    data_dir = tables(
+        games=[game(1, season=20242025), game(2), game(3)],
+        raw_plays=[play_feed(listed_play(n), game_id=n) for n in (1, 2, 3)],
+        raw_shifts=[
+            shift_chart(listed_shift(5, gameId=1), game_id=1, at=day(2)),
+            shift_chart(listed_shift(5, gameId=2), listed_shift(6), game_id=2, at=day(3)),
+        ],
+    )
+    warehouse.keyed(PLAYS).create_if_absent(IdRanges("game_id", [2]))
+    jobs.catch_up_season(spark, data_dir, output_dir)
+    for load in load_plays, load_shifts:
+        load(spark, data_dir, output_dir, season=20242025)
+    files = files_of_older_season()
+
+    tables(raw_schedules=[schedule(listed_game(2, gameState="PPD"), at=day(4))])
+    jobs.catch_up_season(spark, data_dir, output_dir)
+    assert values(warehouse.keyed(PLAYS).read(), "game_id") == [1, 3]
+    assert files_of_older_season() == files
+    shifts = warehouse.keyed(SHIFTS).read()
+    assert values(shifts, "shift_id", "game_id", "updated_at") == [(5, 1, day(2))]
+
+
+def test_spoiled_run_leaves_what_another_feed_wrote(spark, tables, output_dir):
+    scores = schedule(listed_game(1, 7), listed_game(3, 7), feed="daily_scores", at=day(3))
+    data_dir = tables(raw_schedules=[schedule(listed_game(1), listed_game(2))], raw_daily=[scores])
+    jobs.catch_up_games(spark, data_dir, output_dir)
+    load_games_from_daily_scores(spark, data_dir, output_dir)
+    tables(raw_schedules=[schedule(listed_game(4, gameDate="never"))])
+    games = jobs.catch_up_games(spark, data_dir, output_dir)
+    assert values(games, "game_id", "home_score", "day(created_at)") == [(1, 7, 3), (3, 7, 3)]
+
+
+def land_one_by_one(tables, name, responses):
+    """Land each response in a file of its own, dated in the given order."""
+    for place, one in enumerate(responses):
+        folder = Path(tables(), f"{name}.parquet")
+        seen = set(folder.iterdir())
+        tables(**{name: [one]})
+        (file,) = set(folder.iterdir()) - seen
+        os.utime(file, (2e9 + place, 2e9 + place))
+    return tables(), file
+
+
+def test_stop_in_a_backlog_keeps_the_earlier_portions(
+    spark, tables, output_dir, warehouse, monkeypatch
+):
+    merge, portions = GameStream.merge, []
+
+    def stop_at_third(stream, batch, log):
+        portions.append(values(batch, "game_id"))
+        if len(portions) == 3:
+            raise InterruptedError
+        merge(stream, batch, log)
+
+    tables(games=[game(n) for n in range(4)])
+    feeds = [play_feed(listed_play(), game_id=n) for n in range(4)]
+    data_dir, _ = land_one_by_one(tables, "raw_plays", feeds)
+    monkeypatch.setattr(GameStream, "merge", stop_at_third)
+    with pytest.raises(InterruptedError):
+        jobs.catch_up_plays(spark, data_dir, output_dir, portion_bytes=1)
+    assert values(warehouse.keyed(PLAYS).read(), "game_id") == [0, 1]
+
+    plays = jobs.catch_up_plays(spark, data_dir, output_dir, portion_bytes=1)
+    assert values(plays, "game_id") == [0, 1, 2, 3]
+    assert portions == [[0], [1], [2], [2], [3]]
+
+
+def test_unreadable_file_stops_a_stream_after_the_portions_before_it(
+    spark, tables, output_dir, warehouse
+):
+    rosters = [roster(listed_player(n), at=day(n)) for n in (1, 2)]
+    data_dir, last = land_one_by_one(tables, "raw_rosters", rosters)
+    # This damage is made up for the test.
+    last.write_bytes(b"not Parquet")
+    os.utime(last, (3e9, 3e9))
+    with pytest.raises(StreamingQueryException):
+        jobs.catch_up_players(spark, data_dir, output_dir, portion_bytes=1)
+    assert values(warehouse.keyed(PLAYERS).read(), "player_id") == [1]
+
+
 def test_held_responses_survive_a_stop_before_their_merge(spark, tables, output_dir, monkeypatch):
     def stop(*_):
         raise InterruptedError

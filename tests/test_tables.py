@@ -12,7 +12,7 @@ from rinkflow.plans.derived.boxscores import boxscore_goalies
 from rinkflow.plans.derived.skater_tracking import load_skater_stats
 from rinkflow.plans.ingest.migrate import migrate_table
 from rinkflow.plans.ingest.publish import publish_season_tables, read_published, table_folders
-from rinkflow.sources.inputs import read_games, read_table
+from rinkflow.sources.inputs import read_table
 from rinkflow.specs import GAMES, PLAYS, SHIFTS, Layout
 from rinkflow.tables.keyed import KeyedTable
 from rinkflow.warehouse import Warehouse
@@ -128,29 +128,23 @@ def test_correcting_one_game_rewrites_a_small_share(spark, data_root, output_dir
     assert after.where("type_code = -1").count() == one_game.count()
 
 
-def test_ranges_split_as_they_grow_and_a_shift_moves_between_them(spark, tables, warehouse):
+def test_ranges_stay_as_created_and_a_shift_moves_between_them(spark, tables, warehouse):
     shifts = [shift(shift_id=n, game_id=n, updated_at=day(1 + n // 20)) for n in range(60)]
     shifts.append(shift(shift_id=0, game_id=59, updated_at=day(4)))
     changes = read_table(spark, tables(shifts=shifts), "shifts").selectExpr(
         "*", "updated_at AS fetched_at", *(f"0 AS {name}" for name in SHIFTS.write_columns[1:])
     )
     table = warehouse.keyed(replace(SHIFTS, layout=replace(SHIFTS.layout, range_rows=8)))
-    ranges = []
+    table.create_if_absent()
     for number in range(1, 5):
         table.upsert(changes.where(f"day(fetched_at) = {number}"))
-        ranges.append(len(table.files.paths()))
-    assert 1 < ranges[0] < ranges[1] < ranges[2] <= ranges[3] < 10
+        assert len(table.files.paths()) == 2
     assert values(table.read(), "shift_id", "game_id") == [(n, n or 59) for n in range(60)]
 
-
-def test_table_with_other_partitions_is_laid_out_anew(spark, tables, warehouse):
-    correction = game(1, home_score=9, updated_at=day(2))
-    changes = game_changes(spark, tables, game(1), game(2), correction)
-    older = warehouse.table("games", Layout("block", derived_from="game_id % 2"))
-    older.replace(changes.where("day(fetched_at) = 1").drop("fetched_at"))
-    assert values(read_games(spark, warehouse.folder.path, "games", [2]), "game_id") == [2]
-    warehouse.keyed(GAMES).upsert(changes.where("day(fetched_at) = 2"))
-    assert values(warehouse.keyed(GAMES).read(), "game_id", "home_score") == [(1, 9), (2, 1)]
+    before = table.with_lineage().collect()
+    table.compact()
+    assert len(table.files.paths()) == 7
+    assert_same_rows(table.with_lineage().collect(), before)
 
 
 def test_table_is_created_once_with_its_types_and_defaults(spark, tables, warehouse):
