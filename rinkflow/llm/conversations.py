@@ -1,4 +1,4 @@
-"""Repairing the structure of conversations: blank, repeated and cut-off turns, and roles out of order.
+"""Repairing conversations that have blank, repeated or cut-off turns, or roles out of order.
 
 Rows are shuffled once, by conversation, and sorted by turn. They are then streamed twice, and no
 pass holds more than one Arrow batch of them:
@@ -124,8 +124,8 @@ def _in_turn_order(turns: DataFrame) -> DataFrame:
     rows = turns.selectExpr(
         "conv_id",
         "bigint(turn) AS turn",
-        "coalesce(string(role), '') AS role",
-        "coalesce(string(text), '') AS text",
+        "make_valid_utf8(coalesce(string(role), '')) AS role",
+        "make_valid_utf8(coalesce(string(text), '')) AS text",
     ).repartition("conv_id")
     checked = rows.selectExpr(
         "*",
@@ -149,7 +149,7 @@ def _in_turn_order(turns: DataFrame) -> DataFrame:
 
 
 def _trace(frames: Frames, costs: Costs) -> Frames:
-    """Give each row its `place` in the partition and pointers to the states `before` and `after` it.
+    """Give each row its `place` in the task and pointers to the states `before` and `after` it.
 
     They lead there from the state in which the row's conversation leaves the batch.
     """

@@ -1,12 +1,14 @@
 """Reading a corpus, telling its documents apart, and keeping intermediate tables."""
 
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkflow.folders import Scratch
+from rinkflow.folders import Folder, Scratch
 from rinkflow.operators.dedup import first_per_key
 from rinkflow.session import RECOMMENDED_SETTINGS, job
 from rinkflow.sources.inputs import table_path
@@ -56,6 +58,23 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def write_table(rows: DataFrame, folder: Folder, **options: str) -> DataFrame:
+    """Write a result that is to be kept to a new folder, and read it back."""
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.options(**options).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 class Spool(Scratch):
     """Intermediate tables whose shuffle files are released as soon as each table is written.
 
@@ -63,10 +82,5 @@ class Spool(Scratch):
     """
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(rows.sparkSession):
             return super().save(name, rows)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)

@@ -71,8 +71,8 @@ class Block:
     def runs(self, level: int, parents: np.ndarray) -> list[str]:
         """For each of some ascending nodes above a level, its children's digests as hex text."""
         children = (FAN_OUT * parents[:, None] + np.arange(FAN_OUT)).ravel()
-        text = self.nodes[self.places(level, children[children < self.count(level)])].tobytes().hex()
-        run = 2 * DIGEST.itemsize * FAN_OUT
+        places = self.places(level, children[children < self.count(level)])
+        text, run = self.nodes[places].tobytes().hex(), 2 * DIGEST.itemsize * FAN_OUT
         return [text[start : start + run] for start in range(0, len(text), run)]
 
     def siblings(self, level: int, indexes: np.ndarray) -> list[tuple[str, str]]:

@@ -1,23 +1,22 @@
-"""Dropping lines that many documents share, such as menus and footers, with built-in functions only.
+"""Dropping lines that many documents share, such as footers, with built-in functions only.
 
 Each long line becomes a 128-bit hash with its document and position. These rows are partitioned by
-ranges of the hash and sorted by document, so that one sweep meets the first holder of each line
-before all others. What comes back is no text, but a compressed bitmap of each document's lines.
+ranges of the hash and sorted by document and position, so that one sweep meets each line's first
+occurrence before all others. What comes back is no text, but a compressed bitmap per document.
 
 A line that is frequent enough to crowd a task is dealt over several lanes. Each lane also gets a
 copy of the line's first few holders, and so comes to the same verdict as the whole would.
 """
 
 import string
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkflow.llm.corpus import KEY, Spool, corpus_job, keyed, read_corpus
 from rinkflow.operators.reshape import aggregate
 
-MIN_CHARS = 40
-MIN_DOCUMENTS = 5
-
 # A lane holds about this many lines, or more if there would otherwise be over `MAX_LANES`.
 LANE_LINES = 1024
 MAX_LANES = 1 << 16
@@ -31,39 +30,54 @@ _LOWERED = f"""IF(chars = octet_length(stripped), lower(stripped),
     translate(stripped, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"""
 
 
+@dataclass(frozen=True)
+class LineRule:
+    """Which lines are common, and which of their occurrences stay.
+
+    A line is common if it has `min_chars` code points or more and stands in `min_documents` or
+    more. It stays only in the last of them, or without `keep_last` in the first. There it stays
+    wherever it stands, or without `keep_copies` only the first time.
+    """
+
+    min_chars: int = 40
+    min_documents: int = 5
+    keep_last: bool = True
+    keep_copies: bool = True
+
+    def __post_init__(self) -> None:
+        if self.min_documents < 1:
+            raise ValueError("A line stands in one document or more")
+
+    @property
+    def document_order(self) -> str:
+        return ", ".join(f"{name} {'DESC' if self.keep_last else 'ASC'}" for name in KEY)
+
+
 def keep_bitmaps(
-    docs: DataFrame,
-    min_chars: int = MIN_CHARS,
-    min_documents: int = MIN_DOCUMENTS,
-    keep_last: bool = True,
-    lane_lines: int = LANE_LINES,
+    docs: DataFrame, rule: LineRule = LineRule(), lane_lines: int = LANE_LINES
 ) -> DataFrame:
     """The key and the bitmap `keep` of each document that loses a line.
 
-    Texts are split at line feeds. Lines are equal if they are so without ASCII white space at their
-    ends and with A to Z in lower case. One of `min_chars` code points or more that stands in
-    `min_documents` or more is dropped from all of them but the last, or without `keep_last` the
-    first; that document keeps every copy. A repeated row counts as one document.
+    Texts are split at line feeds. Lines are compared and measured without ASCII white space at
+    their ends and with A to Z in lower case. A repeated row counts as one document.
 
     The bitmap lists, in order, each `word` of 64 lines that is not all ones, with its `bits`: bit
     i is set if line `64 * word + i` stays.
     """
-    if min_documents < 1 or lane_lines < 1:
-        raise ValueError("A line stands in one document or more, and a lane holds one or more")
     spool = Spool(docs.sparkSession, "lines")
-    order = ", ".join(f"{name} {'DESC' if keep_last else 'ASC'}" for name in KEY)
-    lines, measured = spool.save_and_measure("lines", _long_lines(docs, min_chars), n="count(*)")
-    crowded = spool.save("crowded", _crowded_lines(lines, measured["n"], lane_lines))
-    laned = _in_lanes(lines, crowded, order, min_documents)
-
-    lane = "PARTITION BY high, low, lane"
+    lines, found = spool.save_and_measure("lines", _long_lines(docs, rule), total="count(*)")
+    crowded = spool.save("crowded", _crowded_lines(lines, found["total"], lane_lines))
+    lane, direction = "PARTITION BY high, low, lane", F.desc if rule.keep_last else F.asc
     swept = (
-        laned.repartitionByRange(*_HASH, "lane")
-        .selectExpr("*", f"dense_rank() OVER ({lane} ORDER BY {order}) AS holder")
-        .where("holder > 1")
+        _in_lanes(lines, crowded, rule)
+        .repartitionByRange(*_HASH, "lane")
+        .sortWithinPartitions(*_HASH, "lane", *map(direction, KEY), "position")
+        .selectExpr("*", f"rank() OVER ({lane} ORDER BY {rule.document_order}, position) AS turn")
+        .selectExpr("*", f"dense_rank() OVER ({lane} ORDER BY {rule.document_order}) AS holder")
+        .where("holder > 1" if rule.keep_copies else "turn > 1")
         .selectExpr("*", f"max(holder) OVER ({lane}) AS holders")
     )
-    dropped = swept.where(f"holders >= {min_documents}").selectExpr(
+    dropped = swept.where(f"holders >= {rule.min_documents}").selectExpr(
         *KEY, "shiftright(position, 6) AS word", "shiftleft(1L, position & 63) AS bit"
     )
     words = aggregate(dropped, [*KEY, "word"], bits="~bit_or(bit)")
@@ -97,26 +111,21 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
-def drop_common_lines(
-    docs: DataFrame,
-    min_chars: int = MIN_CHARS,
-    min_documents: int = MIN_DOCUMENTS,
-    keep_last: bool = True,
-) -> DataFrame:
+def drop_common_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Every row with only the lines that `keep_bitmaps` keeps. No other column is changed."""
-    cut = apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents, keep_last))
+    cut = apply_bitmaps(docs, keep_bitmaps(docs, rule))
     return cut.select(cut["row"].withField("text", cut["kept_text"]).alias("row")).select("row.*")
 
 
-def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+def _long_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """The hash, the document's key and the `position` of each line that is long enough."""
     return (
         keyed(docs)
         .selectExpr(*KEY, f"posexplode({_LINES}) AS (position, line)")
-        .where(f"octet_length(line) >= {min_chars}")
+        .where(f"octet_length(line) >= {rule.min_chars}")
         .selectExpr(*KEY, "position", f"explode(array({_STRIPPED})) AS stripped")
         .selectExpr("*", "explode(array(length(stripped))) AS chars")
-        .where(f"chars >= {min_chars}")
+        .where(f"chars >= {rule.min_chars}")
         .selectExpr(*KEY, "position", f"{_LOWERED} AS plain")
         .selectExpr("xxhash64(plain) AS high", "xxhash64(1, plain) AS low", *KEY, "position")
     )
@@ -132,17 +141,15 @@ def _crowded_lines(lines: DataFrame, total: int, lane_lines: int) -> DataFrame:
     return aggregate(sample, _HASH, lanes=f"int(ceil(count(*) / {per_lane}))").where("lanes > 1")
 
 
-def _in_lanes(lines: DataFrame, crowded: DataFrame, order: str, min_documents: int) -> DataFrame:
+def _in_lanes(lines: DataFrame, crowded: DataFrame, rule: LineRule) -> DataFrame:
     """Each line in one `lane` of its hash, and the first holders of a crowded one in all lanes."""
     crowded = crowded.hint("broadcast")
     own_lane = f"coalesce(pmod(hash({', '.join(KEY)}, position), lanes), 0) AS lane"
     dealt = lines.join(crowded, _HASH, "left").selectExpr(*lines.columns, own_lane)
     # Spark applies this limit in every map task too, so little of a crowded line is shuffled.
-    leading = (
-        lines.join(crowded, _HASH)
-        .selectExpr("*", f"dense_rank() OVER (PARTITION BY high, low ORDER BY {order}) AS holder")
-        .where(f"holder <= {min_documents}")
-    )
+    holder = f"dense_rank() OVER (PARTITION BY high, low ORDER BY {rule.document_order}) AS holder"
+    ranked = lines.join(crowded, _HASH).selectExpr("*", holder)
+    leading = ranked.where(f"holder <= {rule.min_documents}")
     witnesses = aggregate(leading, [*_HASH, *KEY, "lanes"], position="min(position)")
     return dealt.union(witnesses.selectExpr(*lines.columns, "explode(sequence(0, lanes - 1))"))
 
@@ -151,12 +158,14 @@ def _in_lanes(lines: DataFrame, crowded: DataFrame, order: str, min_documents: i
 def common_lines_report(
     spark: SparkSession,
     data_dir: str,
-    min_chars: int = MIN_CHARS,
-    min_documents: int = MIN_DOCUMENTS,
-    keep_last: bool = True,
+    min_chars: int = LineRule.min_chars,
+    min_documents: int = LineRule.min_documents,
+    keep_last: bool = LineRule.keep_last,
+    keep_copies: bool = LineRule.keep_copies,
 ) -> DataFrame:
     """Count the widely shared lines that each document loses, with a digest of what it keeps."""
     docs = read_corpus(spark, data_dir)
-    cut = apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents, keep_last))
+    rule = LineRule(min_chars, min_documents, keep_last, keep_copies)
+    cut = apply_bitmaps(docs, keep_bitmaps(docs, rule))
     digest = "sha2(coalesce(kept_text, ''), 256) AS kept_sha256"
     return cut.selectExpr("doc_id", "n_lines", "n_dropped", digest)

@@ -10,6 +10,7 @@ row only after the last shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rinkflow.folders import DOCUMENT_ROW_GROUPS, Folder, new_shared_folder
 from rinkflow.llm.arrays import Batches, Ragged, changes, extended, whole_groups
-from rinkflow.llm.corpus import Spool, corpus_job, read_corpus
+from rinkflow.llm.corpus import Spool, corpus_job, read_corpus, write_table
 from rinkflow.llm.hash_blocks import DIGEST, FAN_OUT, Block, height_for
 from rinkflow.llm.numbering import numbered
 from rinkflow.operators.dedup import first_per_key
@@ -33,7 +34,7 @@ BLOCK_HEIGHT = 3
 PROOFS_PER_BATCH = 512
 
 _STEP = pa.struct({"left": pa.string(), "right": pa.string()})
-_PROOF = "array<struct<left string, right string>>"
+_EMPTY_PROOF = "cast(array() AS array<struct<left string, right string>>)"
 
 
 class Manifest:
@@ -72,11 +73,11 @@ class Manifest:
         with Spool(docs.sparkSession, "leaves") as spool:
             hashed = spool.save("hashed", _hashed(docs, fields, "string(source) AS source"))
             leaves, rows, sources, largest = _placed(hashed)
-            leaves = _write(leaves, folder / "leaves")
+            leaves = write_table(leaves, folder / "leaves")
         tiers = _Tiers.of(block_height, largest, sources)
         nodes = leaves.selectExpr("tree", "place", "size", "leaf AS digest")
         for tier in range(tiers.total):
-            blocks = _write(
+            blocks = write_table(
                 _blocks_over(nodes, tiers), folder / f"blocks/tier={tier}", **DOCUMENT_ROW_GROUPS
             )
             size = f"{sources}L" if tier == tiers.last_of_sources else "blocks"
@@ -134,7 +135,7 @@ class Manifest:
             above = blocks.selectExpr(*self._tiers.place_above(tier), "struct(*) AS item")
             blocks = self._with_proofs(above, tier + 1).select("item.*", "subroot", "proof")
         else:
-            blocks = blocks.selectExpr("*", "root AS subroot", f"cast(array() AS {_PROOF}) AS proof")
+            blocks = blocks.selectExpr("*", "root AS subroot", f"{_EMPTY_PROOF} AS proof")
         if tier == self._tiers.last_of_sources:
             blocks = blocks.withColumn("subroot", F.col("root"))
         return _answer(claims, blocks, self._tiers.width)
@@ -153,11 +154,13 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
     )
 
 
+@dataclass(frozen=True)
 class _Tiers:
-    """How many tiers of blocks the sources' trees take, and how many there are in all."""
+    """The height of a block, the last tier of the sources' trees, and the number of all tiers."""
 
-    def __init__(self, height: int, last_of_sources: int, total: int):
-        self.height, self.last_of_sources, self.total = height, last_of_sources, total
+    height: int
+    last_of_sources: int
+    total: int
 
     @staticmethod
     def of(height: int, largest_source: int, sources: int) -> _Tiers:
@@ -201,11 +204,6 @@ def _placed(hashed: DataFrame) -> tuple[DataFrame, int, int, int]:
     return placed, rows, sources, trees.selectExpr("coalesce(max(size), 0)").first()[0]
 
 
-def _write(rows: DataFrame, folder: Folder, **options: str) -> DataFrame:
-    rows.write.options(**options).parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-
-
 def _blocks_over(nodes: DataFrame, tiers: _Tiers) -> DataFrame:
     """One block for each aligned run of the `size` digests of a `tree`.
 
@@ -232,22 +230,16 @@ def _blocks_over(nodes: DataFrame, tiers: _Tiers) -> DataFrame:
                 nodes=pa.array([block.nodes.tobytes() for block in blocks]),
             )
 
-    def number_runs(batches: Batches) -> Batches:
-        opened = 0
-        for batch in filter(len, batches):
-            runs = opened + np.cumsum(batch["place"].to_numpy() % width == 0)
-            opened = runs[-1]
-            yield extended(batch, run=runs, one=np.ones_like(runs))
-
-    runs = nodes.selectExpr("*", f"place div {width} AS block").repartition("tree", "block")
+    runs = nodes.selectExpr("*", f"place div {width} AS block", "1 AS one")
+    runs = runs.selectExpr("*", "xxhash64(tree, block) AS run").repartition("run")
+    columns = "tree long, block long, blocks long, width long, height long"
     return runs.sortWithinPartitions("tree", "place").mapInArrow(
-        lambda batches: build(number_runs(batches)),
-        "tree long, block long, blocks long, width long, height long, root binary, nodes binary",
+        build, f"{columns}, root binary, nodes binary"
     )
 
 
 def _answer(claims: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
-    """Sort each block before the claims on it, and put their siblings there before its own proof."""
+    """Sort each block before its claims. Their proofs are their siblings there, then its own."""
 
     def answer(batches: Batches) -> Batches:
         held = {}
@@ -298,7 +290,9 @@ def _proofs_in(stored: dict | None, slots: np.ndarray) -> dict[str, pa.Array]:
 
 
 @corpus_job
-def write_manifest(spark: SparkSession, data_dir: str, manifest_dir: str | None = None) -> DataFrame:
+def write_manifest(
+    spark: SparkSession, data_dir: str, manifest_dir: str | None = None
+) -> DataFrame:
     """Write the Merkle manifest of all documents, and list each source's subroot and the root."""
     folder = Folder(spark, manifest_dir) if manifest_dir else None
     manifest = Manifest.build(read_corpus(spark, data_dir), folder)

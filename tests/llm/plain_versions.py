@@ -40,7 +40,8 @@ def cheapest_repair(rows, faults, rerole=3, delete=4, insert=3, truncated=3):
         done = at == len(rows) and IN_ORDER.fullmatch(initials)
         ways = [(0 if done else float("inf"), "", (), (0, "", ()))]
         for role in ("user", "assistant") if inserts_left else ():
-            ways.append((insert, "I", (f"{role}:",), best(at, initials + role[0], inserts_left - 1)))
+            rest = best(at, initials + role[0], inserts_left - 1)
+            ways.append((insert, "I", (f"{role}:",), rest))
         if at < len(rows):
             _, given, text = rows[at]
             ways.append((delete, "D", (), best(at + 1, initials)))

@@ -99,7 +99,10 @@ def test_last_row_of_a_long_conversation_can_decide_its_first_edit(small_batches
 
 def test_giant_conversation_is_streamed_through_one_shuffle(spark):
     rows = spark.range(60_001).selectExpr(
-        "0 AS conv_id", "id AS turn", "IF(id % 2 = 0, 'assistant', 'user') AS role", "id || '.' AS text"
+        "0 AS conv_id",
+        "id AS turn",
+        "IF(id % 2 = 0, 'assistant', 'user') AS role",
+        "id || '.' AS text",
     )
     found = audit_conversations(rows)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -5,6 +5,7 @@ import pytest
 
 from rinkflow.folders import Scratch
 from rinkflow.llm.line_dedup import (
+    LineRule,
     apply_bitmaps,
     common_lines_report,
     drop_common_lines,
@@ -51,12 +52,20 @@ def test_result_is_the_same_however_lines_are_split_into_lanes(spark, keeper, la
     rows += [(100 + n, "\n".join(["in four documents"] * 90)) for n in range(4)]
     rows.append((99, "\n".join(["Line 0", *map("own {}".format, range(300)), "Line 1", "own"])))
     docs = documents(spark, rows)
-    bitmaps = keep_bitmaps(docs, 5, 5, keeper is max, lane_lines)
+    bitmaps = keep_bitmaps(docs, LineRule(5, 5, keep_last=keeper is max), lane_lines)
     assert_same_rows(
         rows_of(apply_bitmaps(docs, bitmaps), *RESULT), line_by_line(rows, 5, 5, keeper)
     )
 
 
+def test_only_the_very_first_occurrence_can_be_kept(spark):
+    rows = [(1, "a\nb\n" + "A\n" * 50), (1, "a\nb\n" + "A\n" * 50), (2, "c\nb\nc\na"), (3, None)]
+    docs = documents(spark, rows)
+    bitmaps = keep_bitmaps(docs, LineRule(1, 1, keep_last=False, keep_copies=False), lane_lines=4)
+    kept = rows_of(apply_bitmaps(docs, bitmaps), "doc_id", "kept_text")
+    assert_same_rows(kept, [(1, "a\nb\n"), (1, "a\nb\n"), (2, "c"), (3, None)])
+
+
 def test_bitmap_lists_only_the_words_with_a_dropped_line(spark):
     text = "\n".join([*["short"] * 200, FOOTER, "é" * 39, "é" * 40, *["short"] * 200])
     bitmaps = keep_bitmaps(documents(spark, [(n, text) for n in range(5)]))
