@@ -19,10 +19,9 @@ from rinkflow.operators.reshape import aggregate
 
 UNDETERMINED = "und"
 
-# The model has no more cells than this, so with many languages each gets fewer hash bins.
-MODEL_CELLS = 1 << 23
-MAX_BIN_BITS = 16
-MAX_LANGUAGES = 4096
+# Each language has this many hash bins. A model is broadcast, so its cells are limited.
+BINS = 1 << 16
+MAX_MODEL_CELLS = 1 << 24
 
 SEGMENT_BYTES = 32
 # The weight of the average language in each language, which covers trigrams that it has not shown.
@@ -53,19 +52,22 @@ class LanguageModel:
         return np.exp(scores - scores.max(axis=0)), counts
 
 
-def learn_languages(docs: DataFrame) -> LanguageModel:
+def learn_languages(docs: DataFrame, bins: int = BINS) -> LanguageModel:
     """Count the trigrams of all rows that have a `lang` and a `text` with a letter in it.
 
-    A repeated row counts each time. Without such rows the model knows only `und`.
+    A repeated row counts each time. Without such rows the model knows only `und`. Raises ValueError
+    if there are too many languages for a model with this many `bins`: over 256 by default.
     """
+    if bins < 2 or bins.bit_count() != 1:
+        raise ValueError("The number of bins must be a power of two")
     labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text").where(
         r"lang IS NOT NULL AND text RLIKE r'\p{L}'"
     )
-    found = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has over {MAX_LANGUAGES} different values")
+    most = MAX_MODEL_CELLS // bins
+    found = labelled.select("lang").distinct().take(most + 1)
     languages = sorted(row.lang for row in found) or [UNDETERMINED]
-    bins = 1 << min(MAX_BIN_BITS, (MODEL_CELLS // len(languages)).bit_length() - 1)
+    if len(languages) > most:
+        raise ValueError(f"A model with {bins} bins holds {most} languages; choose fewer bins")
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros(len(languages) * bins, np.int64)
@@ -188,13 +190,13 @@ def _fit_mixture(
 
 
 @corpus_job
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, bins: int = BINS) -> DataFrame:
     """Name the language of every document, with a model learned from three quarters of them.
 
     The quarter that is `held_out`, by a checksum of the id, shows how far to trust the model.
     """
     docs = read_corpus(spark, data_dir)
-    model = learn_languages(docs.where(f"NOT {_HELD_OUT}"))
+    model = learn_languages(docs.where(f"NOT {_HELD_OUT}"), bins)
     return identify_languages(docs, model).selectExpr(
         "doc_id",
         f"{_HELD_OUT} AS held_out",

@@ -1,11 +1,21 @@
+import math
 import random
 import zlib
+from itertools import combinations, product
+from statistics import fmean
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rinkflow.llm.corpus import read_corpus
-from rinkflow.llm.language import document_languages, identify_languages, learn_languages
+from rinkflow.llm.language import (
+    BINS,
+    PENALTY,
+    document_languages,
+    identify_languages,
+    learn_languages,
+)
 from tests.llm.support import documents, odd_rows, read_rows, rows_of
 
 # Three made-up languages.
@@ -39,6 +49,41 @@ def test_mixtures_get_their_languages_and_proportions(spark, model):
         assert dict(row.languages) == pytest.approx(shares, abs=0.03)
 
 
+def best_subset(likelihoods, penalty):
+    """The shares in the best of all sets of languages, each fitted by plain loops."""
+    segments, fits = likelihoods.T.tolist(), []
+    languages = range(len(likelihoods))
+    for chosen in (own for size in languages for own in combinations(languages, size + 1)):
+        shares = dict.fromkeys(chosen, 1 / len(chosen))
+        for _ in range(200):
+            evidence = [sum(shares[lang] * own[lang] for lang in chosen) for own in segments]
+            shares = {
+                lang: fmean(share * own[lang] / total for own, total in zip(segments, evidence))
+                for lang, share in shares.items()
+            }
+        cost = penalty * (len(chosen) - 1) * math.log(1 + len(segments))
+        fits.append((sum(map(math.log, evidence)) - cost, shares))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def test_chosen_set_is_the_best_of_all_sets(spark, model):
+    lengths = product([0, 2, 9, 40], [0, 3, 25], [1, 6, 30])
+    texts = [" ".join(map(speech, SYLLABLES, own)) for own in lengths]
+    found = identify_languages(documents(spark, list(enumerate(texts))), model)
+    for row in found.collect():
+        likelihoods, _ = model.likelihoods(pa.array([texts[row.doc_id]]))
+        shares = {model.languages[at]: one for at, one in best_subset(likelihoods, PENALTY).items()}
+        assert dict(row.languages) == pytest.approx(shares, abs=0.01)
+
+
+def test_bins_do_not_depend_on_the_number_of_languages(spark):
+    labelled = spark.range(257).selectExpr("string(id) AS lang", "'word' AS text")
+    assert learn_languages(labelled.limit(130)).log_probabilities.shape == (130, BINS)
+    with pytest.raises(ValueError, match="fewer bins"):
+        learn_languages(labelled)
+    assert learn_languages(labelled, bins=1024).log_probabilities.shape == (257, 1024)
+
+
 def test_a_high_penalty_leaves_one_language(spark, model):
     docs = documents(spark, [(1, f"{speech('aa', 200)} {speech('bb', 20)}")])
     assert identify_languages(docs, model, penalty=1000).first().languages == [("aa", 1.0)]
