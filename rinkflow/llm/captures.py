@@ -181,10 +181,19 @@ def _merge_slices(batches: Batches) -> Batches:
 
 
 @corpus_job
-def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all pages to web archives, read these back, and return the index of their captures."""
+def archive_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    time_column: str | None = None,
+) -> DataFrame:
+    """Write all pages to web archives, read these back, and return the index of their captures.
+
+    Captures are dated by `time_column`, or else 1970. No column but that, `page_id`, `url` and
+    `html` is read. An empty table gives an empty index.
+    """
     folder = Folder(spark, output_dir) if output_dir else new_shared_folder(spark, "web-archives")
-    write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    write_archives(read_corpus(spark, data_dir, "pages"), folder, time_column)
     payload = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     history = ["url_key", "captured_at", "visit", "index_position"]
     return capture_histories(folder).select(*payload, *history, "archive", "offset", "length")

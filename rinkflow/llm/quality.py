@@ -162,9 +162,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 @corpus_job
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, and say whether it is fit for training or which rules it breaks."""
+def quality_report(
+    spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
+    """Measure every document, and say whether it is fit for training or which rules it breaks.
+
+    The default `stop_words` cover English, German, French and Spanish. Other languages need theirs.
+    """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return assess_quality(read_corpus(spark, data_dir)).selectExpr(
+    return assess_quality(read_corpus(spark, data_dir), stop_words=stop_words).selectExpr(
         "doc_id", *counts, "base_failed", "kept", "array_join(failed_rules, ',') AS failed_rules"
     )

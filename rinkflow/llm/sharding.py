@@ -89,7 +89,8 @@ def assign_shards(rows: DataFrame, order: Sequence[str], shards: int, seed: int
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None:
     """Write the documents under `path/shard=<n>/` as `slot` and `row`, in the order of the slots.
 
-    They get the places that `shard_assignments` reports. A shard is written by many tasks.
+    They get the places that `shard_assignments` reports. A shard is written by many tasks. Every
+    row is written whole, also one with nulls or a repeated one. An empty table gives no shards.
     """
     placed = assign_shards(keyed(docs).select(*KEY, "row"), KEY, shards, seed)
     placed = placed.select("shard", "slot", "row.row").repartitionByRange("shard", "slot")

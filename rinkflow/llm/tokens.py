@@ -7,7 +7,6 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
 from rinkflow.llm.arrays import Ragged, bounds_of
 from rinkflow.llm.words import AS_WRITTEN, SPACE, Words, translated
@@ -24,6 +23,9 @@ class TextEncoder:
     """Encodes whole texts with any tokenizer, given as the content of its JSON file."""
 
     def __init__(self, definition: str):
+        # The package is optional, and only packing needs it.
+        from tokenizers import Tokenizer
+
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

@@ -48,7 +48,8 @@ def write_archives(
     Of equal payloads of at least 100 bytes, that of the least `page_id` is the response and the
     others revisit it. Null ids come last, a tie goes to the lesser record id, and a repeated row
     gives the same record again. A null html is an empty payload, a null url is `about:blank`, and
-    without a time in `time_column` a capture is dated 1970.
+    without a time in `time_column` a capture is dated 1970. Other columns are never read, whatever
+    their names, and an empty table gives a manifest without files.
 
     A file gets its name, which follows from its content, only when it is whole. The folder's
     `manifest` table lists the files once all are written, so what a lost task left is never read.

@@ -78,3 +78,11 @@ def test_plan_has_no_shuffle_and_no_python(spark, small_dir):
 
 def test_empty_table(spark):
     assert assess_quality(documents(spark, [])).collect() == []
+
+
+def test_report_takes_the_stop_words_of_another_language(spark, output_dir):
+    # This Russian-looking text is made up for the test.
+    text = " ".join(f"и слово{number} дело{number}" for number in range(10))
+    documents(spark, [(1, text)]).write.parquet(f"{output_dir}/documents.parquet")
+    assert quality_report(spark, output_dir).first().failed_rules == "stop_words"
+    assert quality_report(spark, output_dir, stop_words=["и", "в"]).first().kept

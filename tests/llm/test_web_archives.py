@@ -116,3 +116,16 @@ def test_loser_tree_merges_any_number_of_runs(n_runs):
 )
 def test_url_key(url, key):
     assert url_key(url) == key
+
+
+def test_job_dates_captures_by_a_time_column(spark, output_dir):
+    pages = spark.range(3).selectExpr(
+        "id AS page_id",
+        "'https://example.org/' AS url",
+        "string(id) AS html",
+        "make_timestamp_ntz(2026 - id, 1, 1, 0, 0, 0) AS seen_at",
+    )
+    pages.write.parquet(f"{output_dir}/pages.parquet")
+    index = archive_pages(spark, output_dir, time_column="seen_at")
+    expected = [(page, datetime(2026 - page, 1, 1), 2 - page) for page in range(3)]
+    assert_same_rows(rows_of(index, "page_id", "captured_at", "visit"), expected)
