@@ -102,13 +102,16 @@ def _edited_windows(width: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
 class _WindowTables:
     """The hash tables of the items that are indexed by windows of one width."""
 
-    def __init__(self, items: Ragged, members: np.ndarray, width: int, tolerance: Tolerance):
+    def __init__(
+        self, items: Ragged, members: np.ndarray, width: int, tolerance: Tolerance, known: dict
+    ):
         lengths = items.lengths[members]
         allowed = tolerance.edits(lengths)
         # Some window of a copy has no more edits than this.
         self.max_edits = int((allowed // (lengths // width)).max())
         typical_edits = math.ceil((allowed * width / lengths).max())
-        self.walks = Walks.calibrated(width, typical_edits, tolerance.recall)
+        demand = width, typical_edits, tolerance.recall
+        self.walks = known[demand] = known.get(demand) or Walks.calibrated(*demand)
 
         # Windows lie side by side from an item's start, and the last one ends with the item.
         n_windows = -(-lengths // width)
@@ -161,18 +164,20 @@ class _ExactTable:
 class ItemIndex:
     """Hash tables over some items, given as rows of word hashes.
 
-    Items of about the same length share a window width, within a fifth of their own length.
+    Items of about the same length share a window width, within a fifth of their own length. Indexes
+    that are given the same `known_walks` calibrate each width only once.
     """
 
-    def __init__(self, items: Ragged, tolerance: Tolerance):
+    def __init__(self, items: Ragged, tolerance: Tolerance, known_walks: dict | None = None):
         self._items, self._tolerance = items, tolerance
+        known_walks = {} if known_walks is None else known_walks
         ladder = [min(tolerance.min_words, MAX_WINDOW)]
         while ladder[-1] < MAX_WINDOW:
             ladder.append(min(math.ceil(ladder[-1] * 1.25), MAX_WINDOW))
         wanted = np.flatnonzero(items.lengths >= tolerance.min_words)
         rungs = np.searchsorted(ladder, items.lengths[wanted], side="right") - 1
         self._tables = [
-            _WindowTables(items, wanted[rungs == rung], ladder[rung], tolerance)
+            _WindowTables(items, wanted[rungs == rung], ladder[rung], tolerance, known_walks)
             for rung in np.unique(rungs)
         ]
         self._exact_tables = [

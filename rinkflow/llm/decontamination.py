@@ -1,27 +1,34 @@
 """Finding documents that hold a benchmark item, word for word or with a few words changed.
 
-The benchmark is indexed in blocks of bounded size (see `cgk`). Each block's index is broadcast and
-the corpus is streamed past it, so no text is shuffled. Every candidate is verified by its exact
-edit distance: a copy may be missed, at the stated recall, but nothing else is ever reported.
+The corpus is searched once, however large the benchmark is. That scan keeps only the passages that
+could hold a copy (see `seeds`), and a join sends each of them to the blocks of items with which it
+shares a seed. There a task indexes the block's embedded windows (see `cgk`) and looks up those of
+the passages. Every candidate is verified by its exact edit distance: a copy may be missed, at the
+stated recall, but nothing else is ever reported.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.llm.arrays import Batches, Ragged, extended, small_slices
 from rinkflow.llm.cgk import ItemIndex, Tolerance
 from rinkflow.llm.corpus import KEY, Spool, broadcast, corpus_job, keyed, read_corpus
+from rinkflow.llm.seeds import Seeds, SeedSieve, seed_bits, sieve_cells
 from rinkflow.llm.words import WITHOUT_PUNCTUATION, Words, case_folded
+from rinkflow.operators.dedup import first_per_key
 from rinkflow.operators.joins import join_summary
-from rinkflow.operators.reshape import aggregate, union_all
+from rinkflow.operators.reshape import aggregate
 
 # The text of one block of items. Its index is some fifty times as large.
-BLOCK_BYTES = 1 << 20
-SEARCH_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 16
+# A block's passages are dealt into lanes of about this many words, each searched by itself.
+LANE_WORDS = 1 << 16
+
+_CLOSEST = ["edits", "first_word", "n_words"]
+_DOCUMENT = "doc_key long, variant long, doc_id long, doc_words long"
 
 
 def find_leaks(
@@ -29,7 +36,7 @@ def find_leaks(
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
     block_bytes: int = BLOCK_BYTES,
-    with_incidental: bool = False,
+    lane_words: int = LANE_WORDS,
 ) -> DataFrame:
     """One row per document and benchmark item (`item_id`, `text`) of which it holds a copy.
 
@@ -39,66 +46,154 @@ def find_leaks(
     texts match nothing. Ids may be null, and a repeated document or item counts once.
 
     An item under the tolerance's `min_words` `is_short` and must match exactly. Among other words
-    it may stand by chance, so such a copy is `incidental`, and is listed only `with_incidental`.
+    it may stand by chance, so such a copy is marked as `incidental`.
     """
     spool = Spool(docs.sparkSession, "leaks")
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
-    items, measured = spool.save_and_measure("items", items, size="sum(octet_length(text))")
-    blocks = max(math.ceil((measured["size"] or 0) / block_bytes), 1)
-    texts, found = keyed(docs).select(*KEY, "doc_id", "text"), []
-    for block in range(blocks):
-        own = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
-        words = _word_hashes(own["text"].combine_chunks())
-        index = broadcast(docs.sparkSession, ItemIndex(words, tolerance))
-        is_short = words.lengths < tolerance.min_words
-        leaks = _search(texts, index, own["item_id"].combine_chunks(), is_short)
-        if not with_incidental:
-            leaks = leaks.where("NOT incidental")
-        found.append(spool.save(f"leaks-{block}", leaks.distinct()))
-        index.destroy()
-    return union_all(found)
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
+    items = spool.save("items", _in_blocks(items, block_bytes))
+    figures = {"total": "count(*)", "kinds": "collect_set(array(length, reach))"}
+    seeds, measured = spool.save_and_measure("seeds", _seeds(items, tolerance), **figures)
+    passages = spool.save("passages", _passages(keyed(docs), _sieve(seeds, **measured)))
+    copies = _search(passages, _routes(passages, seeds), items, tolerance, lane_words)
+    leaks = first_per_key(copies, [*KEY, "item_key"], _CLOSEST).selectExpr(
+        *KEY,
+        "doc_id",
+        "item_id",
+        *_CLOSEST,
+        "is_short",
+        "is_short AND n_words < doc_words AS incidental",
+    )
+    leaks = spool.save("leaks", leaks)
+    spool.keep_only("leaks")
+    return leaks
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
     return Words(case_folded(texts), WITHOUT_PUNCTUATION).hashes()
 
 
+def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
+    """Each distinct item in a `block` with its neighbours in the alphabet.
+
+    Items that begin with one template thus stay together, and its passages go to few blocks.
+    """
+    (size,) = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    blocks = items.distinct().repartitionByRange(max(math.ceil(size / block_bytes), 1), "text")
+    return blocks.selectExpr(
+        "*", "xxhash64(item_id, text) AS item_key", "spark_partition_id() AS block"
+    )
+
+
+def _seeds(items: DataFrame, tolerance: Tolerance) -> DataFrame:
+    def cut(batches: Batches) -> Batches:
+        for batch in small_slices(batches, "text"):
+            seeds = Seeds.of(_word_hashes(batch["text"]), tolerance)
+            yield extended(
+                batch.select(["block"]).take(seeds.item),
+                seed=seeds.code.view(np.int64),
+                bits=seed_bits(seeds.code, seeds.reach).view(np.int64),
+                length=seeds.length,
+                reach=seeds.reach,
+            )
+
+    columns = "block int, seed long, bits long, length long, reach long"
+    return items.select("block", "text").mapInArrow(cut, columns)
+
+
+def _sieve(seeds: DataFrame, total: int, kinds: list[list[int]]) -> SeedSieve:
+    """The sieve of all seeds. Its cells are filled in tasks, and their number is bounded."""
+    cells, reaches = np.zeros(sieve_cells(total), np.int64), {}
+    placed = seeds.selectExpr(f"int(seed & {len(cells) - 1}) AS cell", "bits")
+    filled = aggregate(placed, ["cell"], bits="bit_or(bits)").toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    for length, reach in kinds:
+        reaches.setdefault(length, []).append(reach)
+    return SeedSieve(cells.view(np.uint64), reaches)
+
+
+def _passages(docs: DataFrame, sieve: SeedSieve) -> DataFrame:
+    """Each `passage` that passes the sieve, with its `start`, its `words` and its `seeds`."""
+    shared = broadcast(docs.sparkSession, sieve)
+
+    def scan(batches: Batches) -> Batches:
+        for batch in small_slices(batches, "text"):
+            words = _word_hashes(batch["text"])
+            starts, stops, seeds = shared.value.passages(words)
+            rows = words.row_of(starts)
+            yield extended(
+                batch.drop_columns("text").take(rows),
+                doc_words=words.lengths[rows],
+                start=starts - words.starts[rows],
+                length=stops - starts,
+                words=Ragged.from_slices(words.values, starts, stops - starts).to_binary(),
+                seeds=seeds.to_lists(),
+            )
+
+    columns = f"{_DOCUMENT}, start long, length long, words binary, seeds array<long>"
+    passages = docs.select(*KEY, "doc_id", "text").mapInArrow(scan, columns)
+    return passages.selectExpr("*", "monotonically_increasing_id() AS passage")
+
+
+def _routes(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each `passage` with each `block` of items that has one of its seeds."""
+    wanted = passages.selectExpr("passage", "length", "explode(array_distinct(seeds)) AS seed")
+    return wanted.join(seeds.select("seed", "block").distinct(), "seed").drop("seed").distinct()
+
+
 def _search(
-    texts: DataFrame, index: Broadcast, item_ids: pa.Array, is_short: np.ndarray
+    passages: DataFrame, routes: DataFrame, items: DataFrame, tolerance: Tolerance, lane_words: int
 ) -> DataFrame:
-    def search(batches: Batches) -> Batches:
-        for batch in small_slices(batches, "text", SEARCH_BYTES):
-            words = _word_hashes(batch["text"])
-            if matches := index.value.search(words):
-                row, item, edits, start, stop = np.array(matches).T
-                yield extended(
-                    batch.drop_columns("text").take(row),
-                    item_id=item_ids.take(item),
-                    edits=edits,
-                    first_word=start,
-                    n_words=stop - start,
-                    is_short=is_short[item],
-                    incidental=is_short[item] & (stop - start < words.lengths[row]),
-                )
-
-    columns = "doc_id long, item_id long, edits long, first_word long, n_words long"
-    columns += ", is_short boolean, incidental boolean"
-    return texts.mapInArrow(search, f"doc_key long, variant long, {columns}")
+    """The closest copy of each item in each passage that is routed to its block."""
+    # A worker keeps a broadcast value from task to task, and so the walks that it has calibrated.
+    known_walks = broadcast(passages.sparkSession, {})
+
+    def search(own_items: pa.Table, own_passages: pa.Table) -> pa.Table:
+        words = _word_hashes(own_items["text"].combine_chunks())
+        texts = Ragged.from_binary(own_passages["words"].combine_chunks(), np.uint64)
+        matches = ItemIndex(words, tolerance, known_walks.value).search(texts) if len(texts) else []
+        row, item, edits, start, stop = np.array(matches, np.int64).reshape(-1, 5).T
+        documents = own_passages.select([*KEY, "doc_id", "doc_words"]).take(row)
+        return pa.table(
+            dict(zip(documents.column_names, documents.columns))
+            | {name: own_items[name].take(item) for name in ("item_id", "item_key")}
+            | {
+                "edits": edits,
+                "first_word": own_passages["start"].to_numpy()[row] + start,
+                "n_words": stop - start,
+                "is_short": words.lengths[item] < tolerance.min_words,
+            }
+        )
+
+    lanes = aggregate(routes, ["block"], lanes=f"least(ceil(sum(length) / {lane_words}), count(*))")
+    dealt = join_summary(routes, lanes, ["block"]).selectExpr(
+        "passage", "xxhash64(block, pmod(xxhash64(passage), lanes)) AS lane"
+    )
+    copied = items.join(lanes, "block").selectExpr("*", "explode(sequence(0, lanes - 1)) AS number")
+    copied = copied.selectExpr("item_id", "item_key", "text", "xxhash64(block, number) AS lane")
+    sent = passages.drop("seeds").join(dealt, "passage")
+    columns = f"""{_DOCUMENT}, item_id long, item_key long, edits long, first_word long,
+        n_words long, is_short boolean"""
+    return copied.groupBy("lane").cogroup(sent.groupBy("lane")).applyInArrow(search, columns)
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    spare_incidental: bool = False,
 ) -> DataFrame:
     """For each row its `doc_id`, whether it is `contaminated`, and how many items it holds.
 
-    The closest copy, by edits and then by place, is described as in `find_leaks`. Incidental
-    copies flag nothing, but `n_short_items` counts every short item that the row holds.
+    The closest copy, by edits and then by place, is described as in `find_leaks`. Every copy
+    counts, or with `spare_incidental` all but the incidental ones. `n_short_items` counts every
+    short item that the row holds.
     """
+    counts = "NOT incidental" if spare_incidental else "true"
     leaks = aggregate(
-        find_leaks(docs, benchmark, tolerance, with_incidental=True),
+        find_leaks(docs, benchmark, tolerance),
         KEY,
-        n_items="count_if(NOT incidental)",
-        closest="min(IF(incidental, NULL, struct(edits, first_word, n_words, item_id)))",
+        n_items=f"count_if({counts})",
+        closest=f"min(IF({counts}, struct({', '.join(_CLOSEST)}, item_id), NULL))",
         n_short_items="count_if(is_short)",
     )
     return join_summary(keyed(docs), leaks, KEY, "left").selectExpr(
@@ -111,11 +206,15 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    spare_incidental: bool = False,
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, unchanged."""
-    leaks = find_leaks(docs, benchmark, tolerance).select(KEY)
-    return keyed(docs).join(leaks, KEY, "anti").select("row.*")
+    """The rows that `flag_contaminated` does not flag, unchanged."""
+    leaks = find_leaks(docs, benchmark, tolerance)
+    leaks = leaks.where("NOT incidental") if spare_incidental else leaks
+    return keyed(docs).join(leaks.select(KEY), KEY, "anti").select("row.*")
 
 
 @corpus_job
@@ -124,7 +223,11 @@ def contamination_report(
     data_dir: str,
     edit_percent: int = Tolerance.edit_percent,
     recall: float = Tolerance.recall,
+    spare_incidental: bool = False,
 ) -> DataFrame:
-    """Say for every document whether it holds a benchmark item, and where its closest copy is."""
+    """Say for every document whether it holds a benchmark item, and where its closest copy is.
+
+    With `spare_incidental`, an item under five words flags only a document that has no others.
+    """
     docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
-    return flag_contaminated(docs, benchmark, Tolerance(edit_percent, recall))
+    return flag_contaminated(docs, benchmark, Tolerance(edit_percent, recall), spare_incidental)

@@ -9,6 +9,7 @@ from rinkflow.llm.decontamination import (
     find_leaks,
     flag_contaminated,
 )
+from rinkflow.llm.seeds import MIN_CELLS, Seeds, SeedSieve, seed_bits
 from rinkflow.llm.words import WITHOUT_PUNCTUATION, Words
 from tests.llm.support import documents, edited, odd_rows, prose, read_rows, rows_of
 from tests.support.comparison import assert_same_rows
@@ -44,6 +45,69 @@ def test_recall_at_the_most_edits_reaches_the_target(lengths):
         assert edits == least_edits(items[item].split(), texts[text].split())
 
 
+def test_very_long_items_are_found_at_the_most_edits():
+    items = [prose(length, length) for length in range(500, 3000, 125)]
+    texts = [edited(item, len(item.split()) * 15 // 100, n) for n, item in enumerate(items)]
+    matches = ItemIndex(hashed(items), Tolerance()).search(hashed(texts))
+    assert [match[:2] for match in matches] == [(n, n) for n in range(len(items))]
+
+
+@pytest.mark.parametrize("percent", [0, 15, 25])
+def test_sieve_keeps_every_copy_whole_and_little_else(percent):
+    items = [prose(1 + n % 90, n).replace("the", f"item{n}") for n in range(600)]
+    copies = [edited(item, len(item.split()) * percent // 100, n) for n, item in enumerate(items)]
+    seeds, cells = Seeds.of(hashed(items), Tolerance(percent)), np.zeros(MIN_CELLS, np.uint64)
+    np.bitwise_or.at(cells, seeds.code % MIN_CELLS, seed_bits(seeds.code, seeds.reach))
+    reaches = {n: np.unique(seeds.reach[seeds.length == n]) for n in set(seeds.length.tolist())}
+    filler = " ".join(map("other{}".format, range(1000)))
+    texts = hashed([f"{filler} {copy} {filler}" for copy in copies])
+    starts, stops, _ = SeedSieve(cells, reaches).passages(texts)
+    own = np.searchsorted(starts, texts.starts + 1000, side="right") - 1
+    assert (stops[own] >= texts.bounds[1:] - 1000).all()
+    assert (stops - starts).sum() < 0.15 * len(texts.values)
+
+
+def test_leaks_match_the_edit_distance_of_all_pairs(spark):
+    items = [prose(length, length) for length in range(3, 75, 4)]
+    items += [f"{prose(20, 'template')} {prose(6, n)}" for n in range(4)]
+    rows = []
+    for n in range(110):
+        item = items[n % len(items)]
+        copy = edited(item, len(item.split()) * (n % 5 * 6) // 100, n)
+        rows.append((n, f"{prose(n % 4 * 15, -n)} {copy} {prose(n % 3 * 15, n + 0.5)}"))
+    expected = {
+        (doc_id, item_id, edits)
+        for doc_id, text in rows
+        for item_id, item in enumerate(map(str.split, items))
+        if (edits := least_edits(item, text.split())) <= len(item) * 15 // 100
+    }
+    leaks = find_leaks(
+        documents(spark, rows),
+        benchmark(spark, list(enumerate(items))),
+        block_bytes=1000,
+        lane_words=300,
+    )
+    found = set(rows_of(leaks, "doc_id", "item_id", "edits"))
+    assert {leak for leak in expected if leak[2] == 0} <= found <= expected
+    assert len(expected) > 60 and len(found) >= 0.95 * len(expected)
+
+
+def test_corpus_is_scanned_once_for_megabytes_of_items(spark):
+    words = "transform(sequence(1, 40), n -> hex(xxhash64(id, n)))"
+    items = spark.range(5000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = items.where("item_id % 100 = 0").selectExpr("item_id AS doc_id", "text")
+    leaks = find_leaks(docs.mapInArrow(counted, docs.schema), items)
+    assert_same_rows(rows_of(leaks, "doc_id", "item_id"), [(n, n) for n in range(0, 5000, 100)])
+    assert rows_read.value == 50
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_closest_span_is_exact(seed):
     draw = np.random.default_rng(seed)
@@ -113,20 +177,30 @@ def test_short_items_are_matched_exactly(spark):
         (6, None),
     ]
     docs = documents(spark, rows, partitions=1)
-    found = flag_contaminated(docs, items)
+    flagged = flag_contaminated(docs, items).where("contaminated")
+    assert_same_rows(rows_of(flagged, "doc_id", "n_items"), [(1, 2), (2, 1), (5, 2)])
+    assert_same_rows(rows_of(drop_contaminated(docs, items), "doc_id"), [(3,), (4,), (6,)])
+
+    found = flag_contaminated(docs, items, spare_incidental=True)
     assert_same_rows(
         rows_of(found.where("contaminated"), "doc_id", "n_items", "item_id", "first_word"),
         [(1, 2, 10, 0), (5, 1, 14, 1)],
     )
     counts = dict(rows_of(found, "doc_id", "n_short_items"))
     assert counts == {1: 2, 2: 1, 3: 0, 4: 0, 5: 1, 6: 0}
-    assert_same_rows(rows_of(drop_contaminated(docs, items), "doc_id"), [(2,), (3,), (4,), (6,)])
+    spared = drop_contaminated(docs, items, spare_incidental=True)
+    assert_same_rows(rows_of(spared, "doc_id"), [(2,), (3,), (4,), (6,)])
 
 
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(prose(150_000, "long").split()[-30:])
     items = [(None, prose(30, "twice")), (1, ending), (1, ending), (2, None), (3, ""), (4, "the")]
-    found = flag_contaminated(documents(spark, odd_rows()), benchmark(spark, items))
+    docs, items = documents(spark, odd_rows()), benchmark(spark, items)
+    assert_same_rows(
+        rows_of(flag_contaminated(docs, items).where("contaminated"), "doc_id", "n_items"),
+        [(5, 2), (5, 2), (None, 2), (-(2**63), 2), (6, 1), (6, 1)],
+    )
+    found = flag_contaminated(docs, items, spare_incidental=True)
     assert found.count() == len(odd_rows())
     assert_same_rows(
         rows_of(found.where("contaminated"), "doc_id", "n_items", "item_id", "first_word"),
