@@ -6,18 +6,28 @@ which returns only a spanning forest of its links, in two passes:
 
 1. Each node goes to one tile, with other nodes that have the same bucket leader. This joins up
    nearly all of even a huge group of near copies at linear cost.
-2. A bucket that still holds several classes is settled exactly. A node is set aside if too few of
-   its shingles occur in other classes for any link, as when documents only share boilerplate. The
-   others meet, tile by tile, every node that they share a bucket with.
+2. The nodes of buckets that still hold several classes are settled exactly. With shingles ordered
+   by rarity, two similar sets must share one of their first few, so boilerplate brings no nodes
+   together. Nodes with such a shingle meet as bitmaps that are some fifty times smaller than their
+   sets, and only those that the bitmaps cannot tell apart meet in full. Neither step loses a link.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkflow.llm.arrays import Batches, changes, extended, small_slices, whole_groups
+from rinkflow.llm.arrays import (
+    Batches,
+    Ragged,
+    bounds_of,
+    changes,
+    extended,
+    small_slices,
+    whole_groups,
+)
 from rinkflow.llm.corpus import KEY, Spool, corpus_job, each_once, keyed, read_corpus
 from rinkflow.llm.minhash import Banding, shared_buckets, shingle_sets, sketches
 from rinkflow.operators.dedup import first_per_key
@@ -37,6 +47,8 @@ BLOCK_SHINGLES = 1 << 17
 DELEGATES = 16
 MATRIX_COLUMNS = 2048
 
+_SEVERAL_CLASSES = "min(root) != max(root)"
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -65,8 +77,11 @@ def near_duplicate_classes(
 
     links = links_to_least(_verified_links(_first_tiles(sets, block_nodes), percent))
     unsettled = spool.save("unsettled", _unsettled(buckets, links, sets))
-    hopeful = spool.save("hopeful", _without_hopeless(unsettled, percent))
-    further = _verified_links(_covering_tiles(hopeful, block_nodes), percent)
+    openings = spool.save("openings", _openings(unsettled, percent))
+    neighbours = spool.save("neighbours", _neighbourhoods(openings, percent))
+    tiles = _covering_tiles(neighbours, block_nodes).join(_parities(unsettled), "node")
+    close = spool.save("close", _close_groups(tiles, percent))
+    further = _verified_links(_covering_tiles(close, block_nodes).join(unsettled, "node"), percent)
     links = links_to_least(links.unionByName(further))
 
     classes = spool.save("classes", _classes(sketched, nodes, links))
@@ -125,73 +140,149 @@ def _with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _unsettled(buckets: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """The nodes of the buckets with several classes, under the largest class there as `leader`.
-
-    The many buckets that one group of near copies fills thus become one neighbourhood.
-    """
+    """The sets, each once and with its `root`, that share a bucket with another class."""
     rooted = _with_roots(sets.drop("leader"), links)
     members = buckets.select("node", "bucket").join(rooted.select("node", "root"), "node")
-    classes = aggregate(members, ["bucket", "root"], size="count(*)")
-    mixed = aggregate(classes, ["bucket"], n="count(*)", leader="max(struct(size, root)).root")
-    led = join_summary(members, mixed.where("n > 1"), ["bucket"])
-    return led.select("leader", "node").distinct().join(rooted, "node")
+    mixed = aggregate(members, ["bucket"], is_mixed=_SEVERAL_CLASSES).where("is_mixed")
+    return rooted.join(join_summary(members, mixed, ["bucket"]).select("node").distinct(), "node")
 
 
-def _without_hopeless(unsettled: DataFrame, percent: int) -> DataFrame:
-    """Drop the outsiders, the nodes beside a leader's class, that cannot link to another class.
+def _openings(unsettled: DataFrame, percent: int) -> DataFrame:
+    """Each node with each `shingle` that could be the rarest one that it shares in a new link.
 
-    An outsider shares at most its `common` shingles, those that other classes have too, with a
-    partner that is at least as large as the neighbourhood's smallest set.
+    Only shingles of several classes count. The link would share at most the `rest` of them, from
+    this one to the commonest, and that must be enough even for the smallest possible partner.
     """
-    shingles = unsettled.selectExpr("leader", "node", "root", "explode(shingles) AS shingle")
-    owners = aggregate(shingles, ["leader", "shingle"], is_common="min(root) != max(root)")
-    common = join_summary(
-        shingles.where("root != leader"), owners.where("is_common"), ["leader", "shingle"]
+    shingles = unsettled.selectExpr("node", "root", "n_shingles", "explode(shingles) AS shingle")
+    owners = aggregate(shingles, ["shingle"], holders="count(*)", is_shared=_SEVERAL_CLASSES)
+    ranked = join_summary(shingles, owners.where("is_shared"), ["shingle"]).selectExpr(
+        *shingles.columns,
+        "bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, shingle)) AS rest",
     )
-    counts = aggregate(common, ["leader", "node"], common="count(*)")
-    smallest = aggregate(unsettled, ["leader"], smallest="min(n_shingles)")
-    limits = join_summary(counts, smallest, ["leader"])
-    union = "n_shingles + greatest(smallest, common) - common"
-    return unsettled.join(limits, ["leader", "node"], "left").where(
-        f"root = leader OR 100 * common >= {percent} * ({union})"
+    return ranked.where(f"100 * rest >= {percent} * n_shingles")
+
+
+def _neighbourhoods(openings: DataFrame, percent: int) -> DataFrame:
+    """The nodes that an opening could link, under the largest class that has it as `leader`.
+
+    The many openings that one group of near copies shares thus become one neighbourhood.
+    """
+
+    def is_enough_for(partner_size: str) -> str:
+        return f"{100 + percent} * rest >= {percent} * (n_shingles + {partner_size})"
+
+    as_smaller = openings.where(is_enough_for("n_shingles"))
+    smallest = aggregate(as_smaller, ["shingle"], smallest="min(n_shingles)")
+    hopeful = join_summary(openings, smallest, ["shingle"]).where(
+        f"n_shingles >= smallest AND {is_enough_for('smallest')}"
     )
+    classes = aggregate(hopeful, ["shingle", "root"], size="count(*)")
+    mixed = aggregate(classes, ["shingle"], n="count(*)", leader="max(struct(size, root)).root")
+    led = join_summary(hopeful, mixed.where("n > 1"), ["shingle"])
+    return led.select("leader", "node", "root", "n_shingles").distinct()
 
 
 def _covering_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles of two blocks, in which every outsider meets every other node of its neighbourhood."""
+    """Each `node` in tiles of two blocks, so that each two blocks of a neighbourhood meet once.
+
+    A leader's class that fills several blocks gets blocks of its own, which need not meet.
+    """
     sizes = aggregate(
         members,
         ["leader"],
-        is_mixed="min(root) != max(root)",
-        outer_blocks=_blocks_for("root != leader", block_nodes),
-        inner_blocks=_blocks_for("root = leader", block_nodes),
+        all_blocks=_blocks_for("true", block_nodes),
+        own_blocks=_blocks_for("root = leader", block_nodes),
+        other_blocks=_blocks_for("root != leader", block_nodes),
+    ).selectExpr(
+        "leader",
+        "IF(own_blocks > 1, other_blocks, all_blocks) AS outer_blocks",
+        "IF(own_blocks > 1, own_blocks, 0) AS inner_blocks",
+    )
+    placed = join_summary(members, sizes, ["leader"]).selectExpr(
+        "*", "root = leader AND inner_blocks > 0 AS is_inner"
     )
-    placed = join_summary(members, sizes.where("is_mixed"), ["leader"]).selectExpr(
+    placed = placed.selectExpr(
         "*",
-        """IF(root = leader, outer_blocks + pmod(xxhash64(node), inner_blocks),
+        """IF(is_inner, outer_blocks + pmod(xxhash64(node), inner_blocks),
               pmod(xxhash64(node), outer_blocks)) AS block""",
-        "explode(sequence(0, outer_blocks + IF(root = leader, 0, inner_blocks) - 1)) AS other",
+        "explode(sequence(0, outer_blocks + IF(is_inner, 0, inner_blocks) - 1)) AS other",
     )
     tile = "xxhash64(leader, least(block, other), greatest(block, other)) AS tile"
-    return placed.where("block != other").selectExpr(tile, "node", "n_shingles", "shingles")
+    meetings = placed.where("block != other OR outer_blocks + inner_blocks = 1")
+    return meetings.selectExpr(tile, "node")
+
+
+def _parities(sets: DataFrame) -> DataFrame:
+    """Each set as a bitmap, `parity`, in which each of its shingles has flipped one bit.
+
+    The number of bits is a power of two and at least that of the shingles.
+    """
+
+    def flip(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            sizes = batch["n_shingles"].to_numpy()
+            widths = 1 << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64)
+            bounds = bounds_of(widths)
+            bits = batch["shingles"].flatten().to_numpy() & np.repeat(widths - 1, sizes)
+            flips = np.bincount(bits + np.repeat(bounds[:-1], sizes), minlength=bounds[-1])
+            parity = Ragged(np.packbits(flips & 1), bounds // 8)
+            yield extended(batch.drop_columns("shingles"), parity=parity.to_binary())
+
+    columns = "node long, root long, n_shingles long, parity binary"
+    return sets.select("node", "root", "n_shingles", "shingles").mapInArrow(flip, columns)
+
+
+def _close_groups(tiles: DataFrame, percent: int) -> DataFrame:
+    """The nodes that may still link to another class, under their group's largest as `leader`.
+
+    Two sets differ in at least as many shingles as their bitmaps, folded to one width, in bits.
+    """
+
+    def screen(tile: pa.RecordBatch) -> pa.RecordBatch:
+        roots, sizes = tile["root"].to_numpy(), tile["n_shingles"].to_numpy()
+        bitmaps = Ragged.from_binary(tile["parity"])
+        width = bitmaps.lengths.min()
+        folded = np.bitwise_xor.reduceat(bitmaps.values.reshape(-1, width), bitmaps.starts // width)
+        bits = np.unpackbits(folded, axis=1).astype(np.float64)
+        differing = bits.sum(axis=1)[:, None] + bits.sum(axis=1) - 2 * bits @ bits.T
+        differing = np.maximum(differing, np.abs(sizes[:, None] - sizes))
+        possible = (100 + percent) * differing <= (100 - percent) * (sizes[:, None] + sizes)
+        possible &= roots[:, None] != roots
+        kept = np.flatnonzero(possible.any(axis=1))
+        groups, leaders = _first_connected(possible[np.ix_(kept, kept)]), roots[kept]
+        for group in np.unique(groups):
+            classes, counts = np.unique(leaders[groups == group], return_counts=True)
+            leaders[groups == group] = classes[counts.argmax()]
+        return extended(tile.select(["node", "root", "n_shingles"]).take(kept), leader=leaders)
+
+    columns = "node long, root long, n_shingles long, leader long"
+    return _map_tiles(tiles, screen, columns).distinct()
 
 
 def _verified_links(tiles: DataFrame, percent: int) -> DataFrame:
     """For each tile, a link from each node to the first one that similar sets connect it with."""
 
-    def verify(batches: Batches) -> Batches:
+    def verify(tile: pa.RecordBatch) -> pa.RecordBatch:
+        nodes, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
+        common = _intersections(tile["shingles"].flatten().to_numpy(), sizes)
+        linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        return pa.record_batch({"source": nodes, "target": nodes[_first_connected(linked)]})
+
+    return _map_tiles(tiles, verify, "source long, target long")
+
+
+def _map_tiles(
+    tiles: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str
+) -> DataFrame:
+    """What `work` makes of each tile's rows, which it is given in the order of their nodes."""
+
+    def each(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "tile", "n_shingles", BLOCK_SHINGLES):
-            nodes, sizes = batch["node"].to_numpy(), batch["n_shingles"].to_numpy()
-            firsts, targets = np.flatnonzero(changes(batch["tile"].to_numpy())), []
-            for start, stop in pairwise([*firsts, len(batch)]):
-                own = sizes[start:stop]
-                common = _intersections(batch["shingles"][start:stop].flatten().to_numpy(), own)
-                linked = 100 * common >= percent * (own[:, None] + own - common)
-                targets.append(nodes[start:stop][_first_connected(linked)])
-            yield pa.record_batch({"source": nodes, "target": np.concatenate(targets)})
-
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-    return in_order.mapInArrow(verify, "source long, target long")
+            firsts = np.flatnonzero(changes(batch["tile"].to_numpy()))
+            parts = pairwise([*firsts, len(batch)])
+            yield pa.concat_batches([work(batch[start:stop]) for start, stop in parts])
+
+    return tiles.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(each, columns)
 
 
 def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

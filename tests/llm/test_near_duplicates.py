@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rinkflow.llm import near_duplicates
 from rinkflow.llm.arrays import Ragged
 from rinkflow.llm.minhash import Banding
 from rinkflow.llm.near_duplicates import near_duplicate_classes, near_duplicate_report
@@ -48,6 +49,34 @@ def test_classes_match_all_pairs_when_groups_span_many_blocks(spark):
     assert_same_rows(rows_of(found, *RESULT), compared_pairwise(rows, 4, 80))
 
 
+def templated_pages(count, pool):
+    """Pages of one long header and eight short blocks, each drawn from a few."""
+    draw, blocks = random.Random(0), [prose(12, number) for number in range(pool)]
+    header = prose(200, "header")
+    return [(n, " ".join([header, *draw.choices(blocks, k=8)])) for n in range(count)]
+
+
+@pytest.mark.parametrize("pool", [14, 18])
+def test_templated_pages_match_all_pairs(spark, pool):
+    rows = templated_pages(300, pool)
+    found = near_duplicate_classes(documents(spark, rows), 4, 80, block_nodes=16)
+    expected = compared_pairwise(rows, 4, 80)
+    assert 1 < sum(kept for *_, kept in expected) < len(rows)
+    assert_same_rows(rows_of(found, *RESULT), expected)
+
+
+def test_second_pass_moves_few_full_sets_of_templated_pages(spark, monkeypatch):
+    verify, sets_sent = near_duplicates._verified_links, []
+
+    def counted(tiles, percent):
+        sets_sent.append(tiles.count())
+        return verify(tiles, percent)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counted)
+    near_duplicate_classes(documents(spark, templated_pages(4000, 60)), 4, 80)
+    assert sets_sent[1] < 4000 <= sets_sent[0]
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words = prose(104, "edge").split()
     # With five-word shingles these have 100, 80 and 79 shingles; the last two barely overlap.
