@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works on
 all that the stage before has kept. All but the last return the columns that they were given,
@@ -6,21 +6,26 @@ whatever these are called. An empty table passes through every stage, and texts
 read whole.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkflow.llm.corpus import Spool, corpus_job, read_corpus
+from rinkflow.folders import Folder, new_shared_folder
+from rinkflow.llm.corpus import Spool, corpus_job, read_corpus, write_table
 from rinkflow.llm.decontamination import drop_contaminated
 from rinkflow.llm.near_duplicates import drop_near_duplicates
-from rinkflow.llm.packing import plan_packing
-from rinkflow.llm.quality import drop_low_quality
+from rinkflow.llm.packing import assemble_sequences, plan_packing
+from rinkflow.llm.quality import STOP_WORDS, drop_low_quality
 from rinkflow.llm.repeats import rewritten
 from rinkflow.llm.suffix_dedup import remove_repeated_bytes
 
 
 @corpus_job
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Drop the rows that break a quality rule, null and empty texts among them. Repeats stay."""
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, stop_words=stop_words)
 
 
 @corpus_job
@@ -36,21 +41,31 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out each string of 100 bytes that occurred earlier, and drop rows that lose everything.
 
-    Null and empty texts stay as they are, and so do repeats of a row, which are all cut alike.
+    Null and empty texts stay as they are, and so do repeats of a row, which are all cut alike. A
+    column `n_chars` of type int or bigint gets the new length; of any other type it stays.
     """
     return rewritten(remove_repeated_bytes(docs, window=100))
 
 
 @corpus_job
-def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold an item of the table `benchmark`. All others stay, repeats too."""
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+def remove_benchmark_leaks(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, spare_incidental: bool = False
+) -> DataFrame:
+    """Drop the rows that hold an item of the table `benchmark`. All others stay, repeats too.
+
+    With `spare_incidental`, an item under five words drops only a row that has no other words.
+    """
+    benchmark = read_corpus(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, spare_incidental=spare_incidental)
 
 
 @corpus_job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 2048. A null or empty text is one end token."""
-    return plan_packing(docs)
+    """Place the token `ids` of every row, piece by piece, in sequences of 2048.
+
+    A null or empty text is one end token, and a repeated row is placed each time.
+    """
+    return plan_packing(docs, with_ids=True)
 
 
 STAGES = [
@@ -61,15 +76,40 @@ STAGES = [
     ("packing", pack_sequences),
 ]
 
+# The stages whose results are kept, and their tables in the output folder.
+KEPT = {"benchmark_decontamination": "documents", "packing": "pieces"}
 
-@corpus_job
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Filter, de-duplicate, decontaminate and pack the table `documents`.
 
-    Each stage's result is written as Parquet under `spark.checkpoint.dir` and read by the next, so
-    a lost executor costs only part of one stage.
+@corpus_job
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    stop_words: Sequence[str] = STOP_WORDS,
+    spare_incidental: bool = False,
+) -> DataFrame:
+    """Filter, de-duplicate, decontaminate and pack the table `documents`, and return the pieces.
+
+    Each stage's result is written as Parquet and read by the next, so a lost executor costs only
+    part of one stage. `output_dir`, by default a new folder under `spark.checkpoint.dir`, gets
+    three tables that it must not have yet: the cleaned `documents`, their `pieces`, and the padded
+    training `sequences`.
     """
-    spool, docs = Spool(spark, "pipeline"), read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = spool.save("documents", stage(spark, docs, sf_dir))
+    output = Folder(spark, output_dir) if output_dir else new_shared_folder(spark, "corpus")
+    targets = {name: output / f"{name}.parquet" for name in (*KEPT.values(), "sequences")}
+    if any(target.exists() for target in targets.values()):
+        raise FileExistsError(f"{output.path} already holds a corpus")
+    options = {
+        filter_quality: {"stop_words": stop_words},
+        remove_benchmark_leaks: {"spare_incidental": spare_incidental},
+    }
+    docs = read_corpus(spark, sf_dir)
+    with Spool(spark, "pipeline") as spool:
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir, **options.get(stage, {}))
+            if name in KEPT:
+                docs = write_table(result, targets[KEPT[name]])
+            else:
+                docs = spool.save("documents", result)
+    write_table(assemble_sequences(docs), targets["sequences"])
     return docs

@@ -1,13 +1,15 @@
 """Preparing text for language-model training: archives, filters, de-duplication and packing.
 
-An operator takes a DataFrame with `doc_id` and `text`. These rules hold for all of them:
+An operator takes a DataFrame with `doc_id` and `text`. Conversations and manifests have columns and
+rules of their own. These hold for all others:
 
 - A null text is an empty text. A text of any length is processed whole.
 - Documents are ordered by `doc_id`, with null last. Different texts under one id are different
   documents, and a hash of the text breaks their tie.
 - Rows with the same id and text are the same document. Each gets that document's result, and none
   of them counts as an earlier copy of another.
-- Other columns are never read, whatever their names. Filters hand them on unchanged.
+- Other columns are never read, whatever their names. Filters hand them on unchanged; only
+  `repeats.rewritten` also corrects the length in `n_chars`.
 - An empty table gives an empty result with the usual columns.
 """
 

@@ -138,7 +138,8 @@ def assemble_sequences(
 ) -> DataFrame:
     """One row per sequence: `sequence_id`, `n_tokens`, the `offsets` of its pieces and its `ids`.
 
-    The ids are padded to `capacity`, unless their number is a power of two.
+    The ids are padded to `capacity`, unless their number is a power of two. Every piece is placed,
+    also that of a null text or a repeated row, and no pieces give no sequences.
     """
     sequences = aggregate(
         packed,
@@ -162,12 +163,18 @@ def plan_packing(
     tokenizer_file: str | None = None,
     capacity: int = SEQUENCE_TOKENS,
     seed: int = 0,
+    with_ids: bool = False,
 ) -> DataFrame:
-    """Where each piece of each row goes, with a checksum of its ids in place of the ids."""
+    """Where each piece of each row goes, with a checksum of its ids.
+
+    Only `with_ids` do the `ids` go along, as the last column, for `assemble_sequences`.
+    """
+    ids = ["ids"] if with_ids else []
     pieces = cut_pieces(docs, tokenizer_file, capacity).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ticket"
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ticket", *ids
     )
-    return pack_pieces(pieces, count_groups(docs), capacity, seed)
+    packed = pack_pieces(pieces, count_groups(docs), capacity, seed)
+    return packed.select(*packed.drop("ids").columns, *ids)
 
 
 @corpus_job

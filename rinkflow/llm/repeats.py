@@ -121,11 +121,12 @@ def mark_repeats(docs: DataFrame, search: Search) -> DataFrame:
 def rewritten(marked: DataFrame) -> DataFrame:
     """The original rows with their `kept_text` as text, less those of which nothing is left.
 
-    A column `n_chars` is brought up to date. A row without spans is handed on as it is.
+    A column `n_chars` of type int or bigint is taken for the text's length and brought up to date.
+    No other column changes, and a row without spans is handed on as it is.
     """
     row = F.col("row").withField("text", F.col("kept_text"))
     for field in marked.schema["row"].dataType:
-        if field.name == "n_chars":
+        if field.simpleString() in ("n_chars:int", "n_chars:bigint"):
             row = row.withField("n_chars", F.length("kept_text").cast(field.dataType))
     untouched = F.size("spans") == 0
     survivor = F.when(untouched, F.array("row")).when(F.col("kept_text") != "", F.array(row))

@@ -1,10 +1,25 @@
+import os
+import zlib
+from collections import defaultdict
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rinkflow.cli import main
 from rinkflow.llm.jobs import JOBS
-from tests.llm.support import CLASHING_COLUMNS, documents, edited, odd_rows, prose, rows_of
+from rinkflow.llm.packing import END_ID, TOKENIZER_NAME
+from tests.llm.support import (
+    CLASHING_COLUMNS,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    read_rows,
+    rows_of,
+)
 from tests.support.comparison import assert_same_rows
 
 ITEM, PASSAGE = prose(30, "item"), prose(60, "passage")
@@ -18,11 +33,11 @@ def data_dir(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect(spark, data_dir):
+def test_each_stage_takes_effect_and_the_corpus_is_delivered(spark, data_dir, output_dir):
     texts = {
-        1: prose(200, 1),
+        1: prose(2000, 1),
         2: "too short",
-        3: edited(prose(200, 1), 1, 0),
+        3: edited(prose(2000, 1), 1, 0),
         4: f"{prose(100, 4)}.{PASSAGE}",
         5: f"{prose(100, 5)}:{PASSAGE}",
         6: f"{prose(100, 6)} {edited(ITEM, 1, 0)}",
@@ -40,7 +55,28 @@ def test_each_stage_takes_effect(spark, data_dir):
     left = [texts[1], texts[4], f"{prose(100, 5)}:"]
     assert rows_of(docs.sort("doc_id"), "text", "n_chars") == [(text, len(text)) for text in left]
     packed = STAGES["packing"](spark, docs, data_dir)
-    assert_same_rows(corpus_pipeline.run(spark, data_dir).collect(), packed.collect())
+    pieces = corpus_pipeline.run(spark, data_dir, output_dir).sort("doc_id", "start").collect()
+    assert_same_rows(pieces, packed.collect())
+
+    sequences = {row["sequence_id"]: row["ids"] for row in read_rows(output_dir, "sequences")}
+    rebuilt = defaultdict(list)
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        rebuilt[piece.doc_id] += np.frombuffer(ids, "<u4").tolist()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_NAME}")
+    assert len(pieces) > len(rebuilt) and rebuilt == {
+        row["doc_id"]: [*tokenizer.encode(row["text"], add_special_tokens=False).ids, END_ID]
+        for row in read_rows(output_dir)
+    }
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+
+
+def test_column_n_chars_that_is_no_length_stays(spark, data_dir):
+    docs = documents(spark, [(1, PASSAGE), (2, f"cut:{PASSAGE}")]).withColumn("n_chars", F.lit("?"))
+    kept = STAGES["suffix_array_dedup"](spark, docs, data_dir)
+    assert_same_rows(rows_of(kept, "text", "n_chars"), [(PASSAGE, "?"), ("cut:", "?")])
 
 
 @pytest.mark.parametrize(
