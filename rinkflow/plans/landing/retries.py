@@ -19,8 +19,8 @@ PASSES = 3
 class RetryQueue:
     """A table of attempts, from which each pass takes the requests that the one before failed.
 
-    A pass is a run of `fetch` whose time is noted first, and one version of the table. After a stop,
-    it therefore sends only what it has not landed yet, and a finished pass is never repeated.
+    A pass is a run of `fetch` whose time is noted first, and one version of the table. After a
+    stop, it therefore sends only what it has not landed yet, and a finished pass is never repeated.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):

@@ -26,7 +26,7 @@ STATE_FEATURES = {
     "lead": "lead",
     "lead_for_time": "lead / sqrt(share_left + 1 / 60)",
     "attempt_edge": "attempt_lead / (attempts + 20) * sqrt(share_left)",
-    "extra_skater": f"decode({strength('situation_code', 'true')}, 'PP', 1, 'SH', -1, 0) * share_left",
+    "extra_skater": "decode(home_strength, 'PP', 1, 'SH', -1, 0) * share_left",
     "time_left": "sqrt(share_left)",
 }
 
@@ -68,11 +68,13 @@ def game_states(
         "attempts": total_before(f"IF({ATTEMPT}, abs(sign), 0)"),
     }
     before = Sequences(sided, ["game_id"], PLAY_ORDER, chunk_rows).look_back(sided, **so_far)
-    after = {name: one.combine.format(earlier=name, later=one.value) for name, one in so_far.items()}
+    after = {key: one.combine.format(earlier=key, later=one.value) for key, one in so_far.items()}
+    lead = "coalesce(stated.lead, counted_lead)"
     gone = f"least(coalesce(({clock_seconds('time_in_period')}) / {PERIOD_SECONDS}, 0.5), 1)"
     states = before.selectExpr(*sided.columns, *named(after)).selectExpr(
         "*",
-        f"least(greatest(coalesce(stated.lead, counted_lead), -{MAX_MARGIN}), {MAX_MARGIN}) AS lead",
+        f"{strength('situation_code', 'true')} AS home_strength",
+        f"least(greatest({lead}, -{MAX_MARGIN}), {MAX_MARGIN}) AS lead",
         f"least(greatest(1 - (int(period_number) - 1 + {gone}) / {PERIODS}, 0), 1) AS share_left",
     )
     about = "game_id", "event_id", "season", "period_number", "home_won"

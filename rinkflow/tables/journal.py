@@ -22,7 +22,9 @@ class Journal:
         self.spec = spec
         self.files = VersionedTable(folder)
 
-    def record(self, feed: str, changes: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    def record(
+        self, feed: str, changes: DataFrame, withdrawn: DataFrame | None = None
+    ) -> DataFrame:
         """Add an entry, and return its changes as read back."""
         parts = [changes.selectExpr("*", "false AS withdraws")]
         if withdrawn is not None:

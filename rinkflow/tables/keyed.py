@@ -104,7 +104,7 @@ class KeyedTable:
         self.upsert(self.journal.record(feed, changes))
 
     def compact(self) -> None:
-        """Write the table anew in ranges that fit its rows as they now are, and tidy its journal."""
+        """Write the table anew in ranges that fit its present rows, and tidy its journal."""
         version = self.version
         rows = self.with_lineage(version)
         self.files.replace(rows, version, self._ranges_for(rows))

@@ -157,7 +157,9 @@ class VersionedTable:
         writer.options(**self.layout.write_options).parquet((self._data / write).path)
         return self._folders_in(write)
 
-    def _commit(self, version: int, schema: StructType, folders: list[str], ranges: IdRanges) -> None:
+    def _commit(
+        self, version: int, schema: StructType, folders: list[str], ranges: IdRanges
+    ) -> None:
         note = {"schema": schema.jsonValue(), "folders": folders, "ranges": ranges.starts}
         self._versions.write_note(version, note)
 

@@ -30,7 +30,8 @@ def test_tables_are_created_once_with_types_and_defaults(spark, tables, tmp_path
         assert spark.table(f"{name}.{spec.name}").dtypes == [*stored.dtypes, ("id_range", "bigint")]
         assert spark.catalog.getTable(f"{name}.{spec.name}").tableType == "EXTERNAL"
         assert warehouse.keyed(spec).version == 1
-    assert "completed BOOLEAN DEFAULT false" in spark.sql(f"SHOW CREATE TABLE {name}.games").first()[0]
+    (statement,) = spark.sql(f"SHOW CREATE TABLE {name}.games").first()
+    assert "completed BOOLEAN DEFAULT false" in statement
 
     spark.sql(f"DROP TABLE {name}.games")
     assert values(warehouse.create_namespace(name).table("games"), "game_id") == [1]
@@ -61,8 +62,9 @@ def test_column_that_a_load_adds_is_added_in_the_catalog(spark, tables, warehous
     warehouse.table("games", GAMES.layout).replace(older)
     namespace = warehouse.create_namespace(name)
     assert "completed" not in namespace.table("games").columns
-    loaded = load_games(spark, data_dir, warehouse.folder.path).first()
-    assert values(namespace.table("games"), "completed", "updated_at") == [(False, loaded.updated_at)]
+    stamp = load_games(spark, data_dir, warehouse.folder.path).first().updated_at
+    assert values(namespace.table("games"), "completed", "updated_at") == [(False, stamp)]
+    assert stamp is not None
 
 
 def test_another_warehouses_names_are_left_alone(spark, tables, tmp_path, name):

@@ -260,7 +260,8 @@ def test_game_state_comes_from_this_play_and_earlier_ones_alone(spark, tables):
         plays=[*opening(1), *ending, *opening(2), *opening(3)],
     )
     states = game_states(*read_tables(spark, data_dir, "plays", "games", "clubs"), chunk_rows=2)
-    lost, won = (values(states.where(f"game_id = {n}"), "event_id", *STATE_FEATURES) for n in (1, 2))
+    inputs = "event_id", *STATE_FEATURES
+    lost, won = (values(states.where(f"game_id = {n}"), *inputs) for n in (1, 2))
     assert [row[:2] for row in lost] == [(1, -1), (2, -1), (3, 2), (4, 2), (5, -5)]
     assert lost[:4] == won and states.count() == 9
 

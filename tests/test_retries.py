@@ -51,7 +51,8 @@ def test_later_passes_send_only_what_failed_also_across_a_stop(spark, warehouse,
     for _ in range(2):
         attempts = RetryQueue(warehouse, "test").run(requests, flaky_service(log), 3, pace)
         assert calls() == {0: "1", 1: "12", 2: "123", 3: "123", 4: "123"}
-    assert values(attempts.where("game_id IN (1, 3)"), "game_id", "attempt", "failure", "outcome") == [
+    two_games = attempts.where("game_id IN (1, 3)")
+    assert values(two_games, "game_id", "attempt", "failure", "outcome") == [
         (1, 1, "http", "retried"),
         (1, 2, None, "done"),
         (3, 1, "http", "retried"),
