@@ -111,16 +111,16 @@ def overlaps(intervals: DataFrame, by: Sequence[str], member: str) -> DataFrame:
 
 
 def members_at(
-    moments: DataFrame, intervals: DataFrame, on: Sequence[str], member: str
+    moments: DataFrame, intervals: DataFrame, on: Sequence[str], **members: str
 ) -> DataFrame:
-    """Those of the distinct `moments` that an interval covers, with the members `present`, sorted.
+    """Those of the distinct `moments` that an interval covers, with sorted arrays of `members`.
 
     Intervals stay rows until they have met a moment, so adaptive execution can split a crowded
     slot between tasks, and nothing larger than one moment's answer is ever gathered.
     """
-    present = f"sort_array(collect_set({member}))"
+    present = {name: f"sort_array(collect_set({member}))" for name, member in members.items()}
     pairs = join_covering(moments, intervals, on)
-    return aggregate(pairs, [*moments.columns, "slot"], present=present).drop("slot")
+    return aggregate(pairs, [*moments.columns, "slot"], **present).drop("slot")
 
 
 def steady_stretches(intervals: DataFrame, by: Sequence[str], member: str) -> DataFrame:
@@ -131,7 +131,7 @@ def steady_stretches(intervals: DataFrame, by: Sequence[str], member: str) -> Da
         slice(changes, 2, array_size(changes)),
         (until, index) -> struct(changes[index] AS since, until AS second))"""
     moments = clocks.selectExpr(*by, f"inline({between_changes})")
-    pieces = members_at(moments, intervals, by, member).selectExpr(
+    pieces = members_at(moments, intervals, by, present=member).selectExpr(
         *by, "present", "since AS start_second", "second AS end_second", "1 AS merged"
     )
     return _merge_distinct_starts(pieces, [*by, "present"]).drop("merged")

@@ -26,21 +26,17 @@ def attempt_lineups(plays: DataFrame, shifts: DataFrame) -> DataFrame:
 
     An array may be null instead of empty.
     """
-    attempts = timed_attempts(plays)
-    moments = attempts.select(*MOMENT).distinct()
-    lineups = members_at(moments, team_shifts(shifts), PERIOD, "struct(player_id, team_id)")
-
-    def players(relation: str) -> str:
-        side = f"filter(present, each -> each.team_id {relation} event_owner_team_id)"
-        return f"array_distinct({side}.player_id)"
-
-    # Both sides grow with the data, so neither may be broadcast on the strength of an estimate.
-    return join_summary(attempts.hint("merge"), lineups, MOMENT, "left").selectExpr(
-        "game_id",
-        "event_id",
-        f"{players('=')} AS for_players",
-        f"{players('!=')} AS against_players",
+    attempts, owned_moment = timed_attempts(plays), [*MOMENT, "event_owner_team_id"]
+    lineups = members_at(
+        attempts.selectExpr(*owned_moment).distinct(),
+        team_shifts(shifts),
+        PERIOD,
+        for_players="IF(team_id = event_owner_team_id, player_id, NULL)",
+        against_players="IF(team_id = event_owner_team_id, NULL, player_id)",
     )
+    # Both sides grow with the data, so neither may be broadcast on the strength of an estimate.
+    attended = join_summary(attempts.hint("merge"), lineups, owned_moment, "left")
+    return attended.selectExpr("game_id", "event_id", "for_players", "against_players")
 
 
 def on_ice_attempts(plays: DataFrame, shifts: DataFrame) -> DataFrame:

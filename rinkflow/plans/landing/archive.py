@@ -10,8 +10,8 @@ from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, fan_out, unnest
 from rinkflow.plans.ingest.players import ROSTER_GROUPS, roster_fields
 from rinkflow.session import cached, job
-from rinkflow.sources.inputs import read_responses, read_table
-from rinkflow.sources.responses import ANSWERED, FETCH_ORDER, decode, delivered_once
+from rinkflow.sources.inputs import read_once, read_responses
+from rinkflow.sources.responses import ANSWERED, FETCH_ORDER, decode
 from rinkflow.sources.saved_documents import IS_FILE_NAME, indented, read_documents, save_documents
 from rinkflow.warehouse import Warehouse
 
@@ -131,7 +131,7 @@ def read_saved_documents(
     """
     warehouse = Warehouse(spark, output_dir)
     folder = warehouse.folder / "saved_rosters" / uuid4().hex
-    rosters = delivered_once(read_table(spark, data_dir, "raw_rosters")).where("body != ''")
+    rosters = read_once(spark, data_dir, "raw_rosters").where("body != ''")
     save_documents(rosters.selectExpr("response_id || '.json' AS file_name", "body"), folder)
     with cached(read_documents(folder, BIOGRAPHY)) as documents:
         undecodable = documents.where("doc IS NULL").select("file_name", "failure", "body")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkflow.folders import Folder
-from rinkflow.operators.reshape import among, union_all
+from rinkflow.operators.reshape import aggregate, among, union_all
 from rinkflow.sources.feeds import FEEDS
+from rinkflow.sources.responses import delivered_once
 from rinkflow.specs import CORE_TABLES, Field, ddl
 from rinkflow.tables.keyed import KeyedTable
 
@@ -52,6 +53,8 @@ LANDING = "landing"
 # The landed files that a stream merges at a time. They hold some fifteen times as much JSON.
 PORTION_BYTES = 8 << 30
 
+MAX_LISTED_REPEATS = 10_000
+
 Reader = Callable[[SparkSession, str, str], DataFrame]
 
 
@@ -65,16 +68,20 @@ def read_files(spark: SparkSession, path: str, name: str) -> DataFrame | None:
     return spark.read.schema(SCHEMAS[name]).parquet(path) if Folder(spark, path).exists() else None
 
 
+def _response_files(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
+    """The given and the landed part of a response table, as far as there are any."""
+    paths = table_path(data_dir, name), f"{data_dir}/{LANDING}/source_table={name}"
+    parts = (read_files(spark, path, name) for path in paths)
+    return [part for part in parts if part is not None]
+
+
 def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """An input table as it now stands, or None if the folder does not have it."""
-    folder = Folder(spark, data_dir)
-    given = read_files(spark, table_path(data_dir, name), name)
     if name in RESPONSE_TABLES:
-        landed = read_files(spark, (folder / LANDING / f"source_table={name}").path, name)
-        if landed is not None:
-            return landed.drop("run") if given is None else given.unionByName(landed.drop("run"))
-    written = _written_table(folder, name)
-    return written.read() if written else given
+        parts = _response_files(spark, data_dir, name)
+        return union_all(parts).drop("run") if parts else None
+    written = _written_table(Folder(spark, data_dir), name)
+    return written.read() if written else read_files(spark, table_path(data_dir, name), name)
 
 
 def _written_table(folder: Folder, name: str) -> KeyedTable | None:
@@ -90,6 +97,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+def read_once(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A response table without repeated deliveries.
+
+    They are found from the ids alone. While they are few, one scan skips them by their file and
+    row, and no body is shuffled. Beyond that, `delivered_once` drops them.
+    """
+    if parts := _response_files(spark, data_dir, name):
+        place = "xxhash64(_metadata.file_path, _metadata.row_index) AS place"
+        placed = union_all(part.selectExpr("*", place) for part in parts)
+        copies = aggregate(placed, ["response_id"], kept="min(place)", copies="count(*)")
+        repeats = copies.where("copies > 1").sort("kept").take(MAX_LISTED_REPEATS + 1)
+        if len(repeats) <= MAX_LISTED_REPEATS:
+            ids, kept = (", ".join(f"{row[at]}L" for row in repeats) for at in (0, 1))
+            is_kept = f"response_id NOT IN ({ids}) OR place IN ({kept})" if repeats else "true"
+            return placed.where(is_kept).drop("place", "run")
+    return delivered_once(read_table(spark, data_dir, name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rinkflow.folders import Folder, Scratch
 from rinkflow.operators.dedup import last_per_key
 from rinkflow.operators.merge import adopt, as_adopted, differences, upsert
-from rinkflow.operators.reshape import union_all
 from rinkflow.session import run_together
 from rinkflow.specs import TableSpec
 from rinkflow.tables.journal import Journal
@@ -71,7 +70,7 @@ class KeyedTable:
         """
         if not self.version:
             rows = self.with_lineage()
-            self.files.replace(rows, 0, ranges or self._ranges_for(rows))
+            self.files.replace(rows, 0, ranges or IdRanges.fitted(self.spec.layout, rows))
             self._on_change(self)
 
     def upsert(self, changes: DataFrame) -> None:
@@ -83,7 +82,7 @@ class KeyedTable:
         if not self.files.paths(version) and len(self.files.ranges().starts) == 1:
             stored = self.with_lineage(version)
             merged = upsert(stored, changes, self.spec, version + 1)
-            self.files.replace(merged, version, self._ranges_for(stored, changes))
+            self.files.replace(merged, version, IdRanges.fitted(self.spec.layout, stored, changes))
         elif touched := self.files.partitions_of(self._with_old_places(changes)):
             stored = adopt(self.files.read(version, touched), self.spec)
             merged = upsert(stored, changes, self.spec, version + 1)
@@ -107,7 +106,7 @@ class KeyedTable:
         """Write the table anew in ranges that fit its present rows, and tidy its journal."""
         version = self.version
         rows = self.with_lineage(version)
-        self.files.replace(rows, version, self._ranges_for(rows))
+        self.files.replace(rows, version, IdRanges.fitted(self.spec.layout, rows))
         self._on_change(self)
         self.journal.compact()
 
@@ -156,10 +155,6 @@ class KeyedTable:
         if row := unknown.first():
             raise ValueError(f"The journal of {self.spec.name} does not hold the write of {row}")
 
-    def _ranges_for(self, *parts: DataFrame) -> IdRanges:
-        layout = self.spec.layout
-        return IdRanges.fitted(layout, union_all(rows.select(layout.ranges_of) for rows in parts))
-
     def _with_old_places(self, changes: DataFrame) -> DataFrame:
         """The ids that place the changed rows, now and before.
 

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.functions.search import count_at_most
+from rinkflow.operators.reshape import union_all
+from rinkflow.session import estimated_bytes
 from rinkflow.specs import Layout
 
 MAX_RANGES = 1024
+BYTES_PER_ROW = 64
 
 # Beyond this many ranges, both their size and their number follow the square root of the rows.
 SMALL_TABLE_RANGES = 8
@@ -23,8 +26,14 @@ class IdRanges:
         self.starts = sorted({-(2**63), *starts})
 
     @staticmethod
-    def fitted(layout: Layout, ids: DataFrame, rows_per_id: int = 1) -> "IdRanges":
-        """Ranges that share out some ids evenly. Only the layout's id column is read."""
+    def fitted(layout: Layout, *parts: DataFrame, rows_per_id: int = 1) -> "IdRanges":
+        """Ranges that share out some rows evenly. Only the layout's id column is read.
+
+        Input that is too small to be worth several ranges is not read at all.
+        """
+        if sum(map(estimated_bytes, parts)) * rows_per_id < layout.range_rows * BYTES_PER_ROW:
+            return IdRanges(layout.ranges_of)
+        ids = union_all(rows.select(layout.ranges_of) for rows in parts)
         shares = f"from_json('{[n / MAX_RANGES for n in range(MAX_RANGES)]}', 'array<double>')"
         total, quantiles = ids.selectExpr(
             f"count(*) * {rows_per_id}",

@@ -14,6 +14,7 @@ from rinkflow.plans.analytics.shots import attempts_in_context
 from rinkflow.plans.analytics.teams import form_at_each_game
 from rinkflow.plans.ingest.plays import PLAY_LOADER
 from rinkflow.session import tune_session
+from rinkflow.sources import inputs
 from rinkflow.sources.inputs import read_table
 from rinkflow.specs import PLAYS, SHIFTS
 from rinkflow.tables.keyed import KeyedTable
@@ -58,13 +59,27 @@ def without_broadcasts(spark):
     return session
 
 
-@pytest.mark.parametrize("name", ["stage_plays", "stage_shifts", "feed_schema_drift"])
-def test_only_repeated_deliveries_are_shuffled_with_their_bodies(without_broadcasts, tables, name):
+@pytest.mark.parametrize(
+    "name, most_listed, shuffled",
+    [
+        ("stage_plays", 3, 0),
+        ("stage_shifts", 3, 0),
+        ("stage_plays", 2, 3),
+        ("stage_shifts", 2, 3),
+        ("feed_schema_drift", 2, 3),
+    ],
+)
+def test_at_most_the_repeated_deliveries_are_shuffled_with_their_bodies(
+    without_broadcasts, tables, monkeypatch, name, most_listed, shuffled
+):
+    monkeypatch.setattr(inputs, "MAX_LISTED_REPEATS", most_listed)
     body = {"homeTeam": {"id": 7}, "plays": [{"eventId": 1}], "data": [{"id": 1}]}
     responses = [response(body) for _ in range(50)]
     table = "raw_shifts" if name == "stage_shifts" else "raw_plays"
     data_dir = tables(**{table: responses + responses[:3]})
-    assert shuffled_bodies(JOBS[name](without_broadcasts, data_dir)) == 3
+    result = JOBS[name](without_broadcasts, data_dir)
+    assert shuffled_bodies(result) == shuffled
+    assert name == "feed_schema_drift" or result.count() == 50
 
 
 def test_ledger_compares_keys_before_it_moves_bodies(without_broadcasts, tables, output_dir):
