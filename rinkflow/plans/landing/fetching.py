@@ -8,12 +8,13 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.defaults import CURRENT_SEASON, ODDS_PARTNER, REQUEST_DATE
+from rinkflow.operators.dedup import last_per_key
 from rinkflow.operators.reshape import among
 from rinkflow.plans.ingest.season import Refresh
 from rinkflow.plans.landing.requests import game_requests, refresh_requests, team_requests
 from rinkflow.session import job
 from rinkflow.sources.feeds import FEEDS
-from rinkflow.sources.fetch import HttpTransport, Pace, ReplayTransport, Transport, fetch
+from rinkflow.sources.fetch import ADDRESS, HttpTransport, Pace, ReplayTransport, Transport, fetch
 from rinkflow.sources.inputs import read_responses, read_table
 from rinkflow.sources.responses import decode
 from rinkflow.warehouse import Warehouse
@@ -42,6 +43,23 @@ def recorded_transport(
     return ReplayTransport(read_responses(spark, data_dir, tables))
 
 
+def fetch_in_passes(
+    name: str,
+    requests: DataFrame,
+    transport: Transport,
+    warehouse: Warehouse,
+    run_time: datetime,
+    pace: Pace,
+    passes: int,
+) -> DataFrame:
+    """Land the answers to some requests. Further `passes` go through a queue under this `name`."""
+    if passes == 1:
+        return fetch(requests, transport, warehouse.landing, run_time, pace)
+    queue = warehouse.queue(f"{run_time:%Y%m%dT%H%M%S%f}-{name}", requests, run_time)
+    queue.run(transport, passes, pace)
+    return queue.responses()
+
+
 @job
 def fetch_responses(
     spark: SparkSession,
@@ -55,27 +73,27 @@ def fetch_responses(
     requests_per_second: float | None = None,
     run_time: datetime | None = None,
     transport: Transport | None = None,
+    passes: int = 1,
 ) -> DataFrame:
     """Fetch and land feeds through any transport, and report on each request.
 
     A request that fails or takes over 15 seconds is recorded as such, and the others go on. By
     default the responses in `data_dir` are replayed, which rehearses a refresh without a network.
     To go on with a run that was stopped, give its `run_time` (UTC), which is logged at its start.
+    Each of any further `passes` sends the requests that have no usable answer yet.
     """
     warehouse = Warehouse(spark, output_dir, run_time=run_time)
     logger.info("Fetching as the run of %s", warehouse.run_time.isoformat())
     requests = refresh_requests(spark, data_dir, feeds, season, request_date, partner)
     transport = transport or recorded_transport(spark, data_dir, feeds)
     pace = Pace(max_in_flight, requests_per_second)
-    responses = fetch(requests, transport, warehouse.landing, warehouse.run_time, pace)
-    return decode(among(responses, feed=feeds)).selectExpr(
-        "feed",
-        "request_key",
-        "request_path",
-        "http_status",
-        "fetch_error",
-        "sha2(body, 256) AS body_sha256",
-        "doc IS NOT NULL AS usable",
+    run = warehouse, warehouse.run_time, pace, passes
+    responses = fetch_in_passes("+".join(sorted(feeds)), requests, transport, *run)
+    answers = decode(among(responses, feed=feeds)).selectExpr(
+        "*", "sha2(body, 256) AS body_sha256", "doc IS NOT NULL AS usable"
+    )
+    return (answers if passes == 1 else last_per_key(answers, ADDRESS, ["attempt"])).selectExpr(
+        "feed", "request_key", "request_path", "http_status", "fetch_error", "body_sha256", "usable"
     )
 
 
@@ -92,6 +110,7 @@ def fetch_live_feeds(
     requests_per_second: float | None = None,
     run_time: datetime | None = None,
     base_url: str | None = None,
+    passes: int = 1,
 ) -> DataFrame:
     """Fetch and land feeds, by default schedules, rosters, plays and shifts, from the web service.
 
@@ -103,7 +122,7 @@ def fetch_live_feeds(
         logger.warning("%s is not set; requests will be recorded as failed", SERVICE_URL_SETTING)
     request_date = request_date or date.today()
     wanted, pace = (feeds, season, request_date, partner), (max_in_flight, requests_per_second)
-    return fetch_responses(spark, data_dir, output_dir, *wanted, *pace, run_time, transport)
+    return fetch_responses(spark, data_dir, output_dir, *wanted, *pace, run_time, transport, passes)
 
 
 @job
@@ -116,19 +135,21 @@ def fetch_and_load_season(
     requests_per_second: float | None = None,
     run_time: datetime | None = None,
     base_url: str | None = None,
+    passes: int = 1,
 ) -> DataFrame:
     """Fetch a season's four core feeds and load them, with the report of `load_season`.
 
     Plays and shifts are requested for the games that the new schedules call completed. Requests go
     to the web service at `base_url` or `spark.rinkflow.service.url`; one of them must be given.
-    After a stop, the job goes on with the requests and loads that are left.
+    After a stop, the job goes on with the requests and loads that are left. Each feed gets up to
+    `passes` tries at its failed requests before it is loaded.
     """
     service = service_transport(spark, base_url)
     if not service.base_url:
         raise ValueError(f"Give base_url or set {SERVICE_URL_SETTING}, or run replay_season")
     warehouse = Warehouse(spark, output_dir, data_dir, run_time)
     clubs, pace = read_table(spark, data_dir, "clubs"), Pace(max_in_flight, requests_per_second)
-    return refresh_from(service, clubs, warehouse, season, pace)
+    return refresh_from(service, clubs, warehouse, season, pace, passes)
 
 
 @job
@@ -144,7 +165,12 @@ def replay_season(
 
 
 def refresh_from(
-    transport: Transport, clubs: DataFrame, warehouse: Warehouse, season: int, pace: Pace = Pace()
+    transport: Transport,
+    clubs: DataFrame,
+    warehouse: Warehouse,
+    season: int,
+    pace: Pace = Pace(),
+    passes: int = 1,
 ) -> DataFrame:
     """Refresh the four core tables, fetching each feed when its load is due; return the summary."""
     # Loads run side by side, but fetch in turn so that the limits hold for all of them together.
@@ -152,9 +178,9 @@ def refresh_from(
 
     def fetch_feed(feed: str, game_ids: DataFrame | None) -> DataFrame:
         requests = team_requests(clubs, season) if game_ids is None else game_requests(game_ids)
-        wanted = among(requests, feed=[feed])
+        run = warehouse, refresh.run_time, pace, passes
         with fetching:
-            landed = fetch(wanted, transport, warehouse.landing, refresh.run_time, pace)
+            landed = fetch_in_passes(feed, among(requests, feed=[feed]), transport, *run)
         return among(landed, feed=[feed])
 
     refresh = Refresh(warehouse, fetch_feed, season)

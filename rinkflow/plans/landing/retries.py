@@ -1,6 +1,4 @@
-"""Feeding failed requests back into fetching."""
-
-from datetime import UTC, datetime
+"""Sending the requests behind landed responses again, until they are answered."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +6,7 @@ from rinkflow.operators.dedup import first_per_key, last_per_key
 from rinkflow.operators.reshape import union_all
 from rinkflow.plans.landing.fetching import service_transport
 from rinkflow.session import job
-from rinkflow.sources.fetch import ADDRESS, OrderedReplayTransport, Pace, Transport, fetch
+from rinkflow.sources.fetch import ADDRESS, OrderedReplayTransport, Pace, Transport
 from rinkflow.sources.inputs import RESPONSE_TABLES, find_table
 from rinkflow.sources.responses import FETCH_ORDER, decode
 from rinkflow.warehouse import Warehouse
@@ -16,46 +14,6 @@ from rinkflow.warehouse import Warehouse
 PASSES = 3
 
 
-class RetryQueue:
-    """A table of attempts, from which each pass takes the requests that the one before failed.
-
-    A pass is a run of `fetch` whose time is noted first, and one version of the table. After a
-    stop, it therefore sends only what it has not landed yet, and a finished pass is never repeated.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.warehouse = warehouse
-        self.attempts = warehouse.table(f"attempts/{name}")
-        self._run_times = warehouse.folder / "attempts" / name / "passes"
-
-    def run(
-        self, requests: DataFrame, transport: Transport, passes: int = PASSES, pace: Pace = Pace()
-    ) -> DataFrame:
-        """Do those of the first `passes` that are still open, and return their attempts.
-
-        An attempt has its request's columns, its pass as `attempt`, the answer's status, error and
-        `body_sha256`, the `failure` that makes it unusable, if any, and its `outcome`.
-        """
-        if passes < 1:
-            raise ValueError("There must be one pass or more")
-        for attempt in range(self.attempts.version + 1, passes + 1):
-            if attempt > 1:
-                failed = f"attempt = {attempt - 1} AND failure IS NOT NULL"
-                requests = self.attempts.read().where(failed).select(requests.columns)
-            self._send(requests.selectExpr("*", f"{attempt} AS attempt"), attempt, transport, pace)
-        outcome = f"""CASE WHEN failure IS NULL THEN 'done' WHEN attempt < {passes} THEN 'retried'
-            ELSE 'given_up' END AS outcome"""
-        return self.attempts.read().where(f"attempt <= {passes}").selectExpr("*", outcome)
-
-    def _send(self, requests: DataFrame, attempt: int, transport: Transport, pace: Pace) -> None:
-        started = self._run_times.note_once(attempt, datetime.now(UTC).isoformat())
-        run_time = datetime.fromisoformat(started)
-        landed = fetch(requests, transport, self.warehouse.landing, run_time, pace)
-        answer = "response_id", "fetched_at", "http_status", "fetch_error", "failure"
-        digest = "sha2(body, 256) AS body_sha256"
-        self.attempts.append(decode(landed).selectExpr(*requests.columns, *answer, digest))
-
-
 def requests_behind(responses: DataFrame, only_failed: bool = False) -> DataFrame:
     """Each request that has a response, with its keys; or only those whose latest is unusable."""
     if only_failed:
@@ -99,12 +57,9 @@ def retry_failed_requests(
     responses = union_all(parts)
     if transport is None and base_url:
         transport = service_transport(spark, base_url)
-    attempts = RetryQueue(Warehouse(spark, output_dir), queue).run(
-        requests_behind(responses, only_failed),
-        transport or OrderedReplayTransport(responses),
-        passes,
-        Pace(max_in_flight, requests_per_second),
-    )
+    retries = Warehouse(spark, output_dir).queue(queue, requests_behind(responses, only_failed))
+    pace = Pace(max_in_flight, requests_per_second)
+    attempts = retries.run(transport or OrderedReplayTransport(responses), passes, pace)
     return attempts.select(
         *ADDRESS, "attempt", "http_status", "fetch_error", "body_sha256", "failure", "outcome"
     )

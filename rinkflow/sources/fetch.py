@@ -228,36 +228,55 @@ def fetch(
     landing: Folder,
     run_time: datetime,
     pace: Pace = Pace(),
+    attempt: int = 1,
 ) -> DataFrame:
     """Answer the requests that this run has not landed yet, and return all that it has then.
 
     A run is known by its time, so a stopped one goes on when it is started with the same time. A
-    failure is an answer too; a `RetryQueue` sends such requests again in runs of their own.
+    failure is an answer too; a `RetryQueue` sends such requests again as the run's next `attempt`.
 
     Spark may compute a lazy DataFrame again, so the responses are written, under
     `source_table=<table>/run=<time>`, before anything reads them.
     """
-    run = f"{run_time:%Y%m%dT%H%M%S%fZ}"
+    run = _pass_name(run_time, attempt)
+    stamped = _stamped(requests, run_time, run)
+    landing.create()
+    if _landed_folders(landing, run):
+        earlier = landed_in_pass(requests, landing, run_time, attempt)
+        stamped = stamped.join(earlier, ADDRESS, "anti")
+    for responses in transport.waves(stamped, pace):
+        writer = responses.write.options(**DOCUMENT_ROW_GROUPS).partitionBy("source_table", "run")
+        writer.mode("append").parquet(landing.path)
+    return landed_in_pass(requests, landing, run_time, attempt)
+
+
+def landed_in_pass(
+    requests: DataFrame, landing: Folder, run_time: datetime, attempt: int
+) -> DataFrame:
+    """What one pass of a run has landed so far, read with the columns of its `requests`."""
+    run = _pass_name(run_time, attempt)
+    request = _stamped(requests, run_time, run).schema.toDDL()
+    schema = f"{request}, http_status int, fetch_error string, body string"
+    reader = landing.spark.read.schema(schema).option("basePath", landing.path)
+    return reader.parquet(*_landed_folders(landing, run)).drop("run")
+
+
+def _pass_name(run_time: datetime, attempt: int) -> str:
+    return f"{run_time:%Y%m%dT%H%M%S%fZ}" + (f"-{attempt}" if attempt > 1 else "")
+
+
+def _stamped(requests: DataFrame, run_time: datetime, run: str) -> DataFrame:
     # Games share one rank. Their ids count up from one origin, so fetch order follows the game.
     game = "game_id" if "game_id" in requests.columns else "NULL"
     by_game = f"try_add(shiftright(xxhash64('{run}', feed), 1), {game})"
-    stamped = requests.selectExpr(
+    return requests.selectExpr(
         f"coalesce({by_game}, xxhash64('{run}', feed, request_path)) AS response_id",
         f"TIMESTAMP_NTZ '{run_time:%Y-%m-%d %H:%M:%S.%f}' AS fetched_at",
         "*",
         f"'{run}' AS run",
     )
-    schema = f"{stamped.schema.toDDL()}, http_status int, fetch_error string, body string"
-    reader = landing.spark.read.schema(schema).option("basePath", landing.path)
 
-    def landed() -> list[str]:
-        folders = (landing / table / f"run={run}" for table in landing.names())
-        return [folder.path for folder in folders if folder.exists()]
 
-    landing.create()
-    if earlier := landed():
-        stamped = stamped.join(reader.parquet(*earlier), ADDRESS, "anti")
-    for responses in transport.waves(stamped, pace):
-        writer = responses.write.options(**DOCUMENT_ROW_GROUPS).partitionBy("source_table", "run")
-        writer.mode("append").parquet(landing.path)
-    return reader.parquet(*landed()).drop("run")
+def _landed_folders(landing: Folder, run: str) -> list[str]:
+    folders = (landing / table / f"run={run}" for table in landing.names())
+    return [folder.path for folder in folders if folder.exists()]

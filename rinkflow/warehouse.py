@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkflow.folders import Folder, new_shared_folder
 from rinkflow.session import run_together
 from rinkflow.sources.inputs import LANDING, table_path
+from rinkflow.sources.retries import RetryQueue
 from rinkflow.specs import CORE_TABLES, Layout, TableSpec
 from rinkflow.tables.catalog import Namespace
 from rinkflow.tables.keyed import KeyedTable
@@ -50,6 +51,11 @@ class Warehouse:
         """A table that only grows."""
         return Ledger(self.folder / name, key, partition_by)
 
+    def queue(self, name: str, requests: DataFrame, run_time: datetime | None = None) -> RetryQueue:
+        """A table of the attempts at some requests, whose answers land in this warehouse."""
+        folder = self.folder / "attempts" / name
+        return RetryQueue(folder, self.landing, requests, run_time or self.run_time)
+
     def models(self, name: str) -> ModelShelf:
         """The saved fits of a model."""
         return ModelShelf(self.folder / "models" / name)

@@ -6,15 +6,29 @@ from pathlib import Path
 import pytest
 
 from rinkflow.plans.ingest.plays import load_plays
+from rinkflow.plans.landing.fetching import fetch_responses, refresh_from
 from rinkflow.plans.landing.requests import game_requests
-from rinkflow.plans.landing.retries import RetryQueue, retry_failed_requests
+from rinkflow.plans.landing.retries import retry_failed_requests
 from rinkflow.sources.fetch import Answer, Pace, SendingTransport
-from tests.support.tables import day, game, listed_play, play_feed, response, values
+from rinkflow.sources.inputs import read_table
+from rinkflow.specs import PLAYERS
+from rinkflow.warehouse import Warehouse
+from tests.support.tables import (
+    day,
+    game,
+    listed_play,
+    listed_player,
+    play_feed,
+    response,
+    roster,
+    values,
+)
 
 
 def flaky_service(log: Path, stop_in_pass=None):
     """A made-up service that fails game n's first n requests, and notes each request in `log`."""
     log.mkdir(exist_ok=True)
+    bad = [Answer(404, None, None), Answer(200, None, "[]"), Answer(200, None, "{")]
 
     @dataclass
     class Flaky(SendingTransport):
@@ -23,11 +37,7 @@ def flaky_service(log: Path, stop_in_pass=None):
                 with open(log / str(request["game_id"]), "a") as calls:
                     earlier = calls.tell()
                     calls.write(str(request["attempt"]))
-                if earlier >= request["game_id"]:
-                    return Answer(200, None, "{}")
-                return [Answer(404, None, None), Answer(200, None, "[]"), Answer(200, None, "{")][
-                    earlier
-                ]
+                return Answer(200, None, "{}") if earlier >= request["game_id"] else bad[earlier]
 
             return send
 
@@ -44,12 +54,15 @@ def test_later_passes_send_only_what_failed_also_across_a_stop(spark, warehouse,
     def calls():
         return {int(file.name): file.read_text() for file in log.iterdir()}
 
+    def new_start():
+        return Warehouse(spark, warehouse.folder.path).queue("test", requests)
+
     log, pace = tmp_path / "calls", Pace(max_in_flight=2, wave_requests=2)
     requests = game_requests(spark.range(5).toDF("game_id")).where("feed = 'boxscore'")
     with pytest.raises(InterruptedError):
-        RetryQueue(warehouse, "test").run(requests, flaky_service(log, stop_in_pass=2), 3, pace)
+        new_start().run(flaky_service(log, stop_in_pass=2), 3, pace)
     for _ in range(2):
-        attempts = RetryQueue(warehouse, "test").run(requests, flaky_service(log), 3, pace)
+        attempts = new_start().run(flaky_service(log), 3, pace)
         assert calls() == {0: "1", 1: "12", 2: "123", 3: "123", 4: "123"}
     two_games = attempts.where("game_id IN (1, 3)")
     assert values(two_games, "game_id", "attempt", "failure", "outcome") == [
@@ -61,7 +74,7 @@ def test_later_passes_send_only_what_failed_also_across_a_stop(spark, warehouse,
     ]
     assert spark.read.parquet(warehouse.landing.path).count() == attempts.count() == 12
 
-    fourth = RetryQueue(warehouse, "test").run(requests, flaky_service(log), 4, pace)
+    fourth = new_start().run(flaky_service(log), 4, pace)
     last = values(fourth.where("attempt = 4"), "game_id", "failure", "outcome")
     assert last == [(3, None, "done"), (4, "transport", "given_up")]
 
@@ -83,3 +96,22 @@ def test_recovered_responses_are_landed_for_the_next_load(spark, tables, tmp_pat
     )
     assert values(attempts, "request_path", "attempt", "outcome") == [("second", 1, "done")]
     assert values(load_plays(spark, folder, folder), "game_id") == [1, 2]
+
+
+def test_late_answer_keeps_its_rank_in_the_run(spark, tables, warehouse):
+    body = roster(listed_player())["body"]
+
+    class SlowForFirstClub(SendingTransport):
+        def sender(self):
+            def send(request, timeout):
+                is_late = request["team"] == "AAA" and request["attempt"] == 1
+                return Answer(500 if is_late else 200, None, body)
+
+            return send
+
+    clubs = [{"team": "AAA", "request_rank": 0}, {"team": "BBB", "request_rank": 1}]
+    data_dir, service = tables(clubs=clubs), SlowForFirstClub()
+    report = fetch_responses(spark, data_dir, feeds=["roster"], transport=service, passes=3)
+    assert values(report, "request_key", "usable") == [("AAA", True), ("BBB", True)]
+    refresh_from(service, read_table(spark, data_dir, "clubs"), warehouse, 20252026, passes=2)
+    assert values(warehouse.keyed(PLAYERS).read(), "team") == ["AAA"]
