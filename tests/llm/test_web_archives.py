@@ -129,3 +129,11 @@ def test_job_dates_captures_by_a_time_column(spark, output_dir):
     index = archive_pages(spark, output_dir, time_column="seen_at")
     expected = [(page, datetime(2026 - page, 1, 1), 2 - page) for page in range(3)]
     assert_same_rows(rows_of(index, "page_id", "captured_at", "visit"), expected)
+
+
+def test_archives_go_to_a_folder_behind_a_mount_table(spark, tiny_dir, tmp_path):
+    link = "fs.viewfs.mounttable.archives.link./out"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    index = archive_pages(spark, tiny_dir, "viewfs://archives/out/web")
+    assert index.count() == len(read_rows(tiny_dir, "pages"))
+    assert list(tmp_path.glob("web/*.warc.gz"))
