@@ -120,7 +120,7 @@ def pack_pieces(
         group = group.sort_by(order)
         bins = BinTournament(len(group), capacity)
         sequence, offset = np.array(list(map(bins.place, group["length"].to_pylist()))).T
-        sequence_id = (group["pack_group"].to_numpy() << 32) + sequence
+        sequence_id = (group["pack_group"][0].as_py() << 32) + sequence
         return (
             group.drop_columns(["lot", "pack_group"])
             .append_column("sequence_id", [sequence_id])
@@ -128,7 +128,10 @@ def pack_pieces(
         )
 
     drawn = pieces.selectExpr("* EXCEPT (ticket)", f"xxhash64({seed}L, ticket) AS lot")
-    dealt = drawn.selectExpr("*", f"pmod(lot, {groups}) AS pack_group")
+    # Groups go to the tasks in turn. By their hashes, several would often land in one.
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = drawn.selectExpr("*", f"int(pmod(lot, {groups})) AS pack_group")
+    dealt = dealt.repartitionById(tasks, "pack_group")
     packed = pieces.selectExpr("* EXCEPT (ticket)", "0L AS sequence_id", "0L AS offset")
     return dealt.groupBy("pack_group").applyInArrow(pack, packed.schema)
 
