@@ -128,6 +128,50 @@ class Manifest:
         )
         return folded.selectExpr("*", "coalesce(folded_root = root, false) AS verified")
 
+    def changes_since(self, older: Manifest) -> DataFrame:
+        """Each `source` and `doc_id` whose rows are not those of an older manifest.
+
+        It has the numbers of `rows_added` and `rows_removed`, and so the `change`: added, removed
+        or, with both, changed. Null is an id and a source like any other, and a repeated row counts
+        each time. No text is read, and no leaf is compared whose block has the same root in both.
+        """
+        if self.fields != older.fields:
+            raise ValueError(f"The manifests cover different fields: {self.fields}, {older.fields}")
+        document = ["source", "doc_id"]
+        leaves = union_all(
+            one._leaves_apart_from(other).selectExpr(*document, "leaf", f"{sign} AS sign")
+            for one, other, sign in ((self, older, 1), (older, self, -1))
+        )
+        gains = aggregate(leaves, [*document, "leaf"], gain="sum(sign)").where("gain != 0")
+        counts = {"rows_added": "sum(greatest(gain, 0))", "rows_removed": "sum(greatest(-gain, 0))"}
+        return aggregate(gains, document, **counts).selectExpr(
+            "*",
+            """CASE WHEN rows_removed = 0 THEN 'added' WHEN rows_added = 0 THEN 'removed'
+                ELSE 'changed' END AS change""",
+        )
+
+    def compare(self, docs: DataFrame) -> DataFrame:
+        """How a whole dataset differs from the recorded one, as in `changes_since`.
+
+        Unlike `verify`, this also finds rows that are missing or have been doubled.
+        """
+        return Manifest.build(docs, None, self.fields, self._tiers.height).changes_since(self)
+
+    def _leaves_apart_from(self, other: Manifest) -> DataFrame:
+        """The leaves of those lowest blocks that the other manifest does not have as well."""
+        own = self._lowest_blocks().join(other._lowest_blocks(), "content", "anti")
+        # Once written, the list has a known size, and while that is small no other leaf is moved.
+        own = Spool(self.folder.spark, "changes").save("blocks", own.drop("content"))
+        return self._leaves_by_block().join(own, ["tree", "block"], "semi")
+
+    def _lowest_blocks(self) -> DataFrame:
+        firsts = self._leaves_by_block().where(f"place % {self._tiers.width} = 0")
+        blocks = firsts.join(self._blocks(0), ["tree", "block"])
+        return blocks.selectExpr("tree", "block", "struct(source, block, root) AS content")
+
+    def _leaves_by_block(self) -> DataFrame:
+        return self._read("leaves").selectExpr("*", f"place div {self._tiers.width} AS block")
+
     def _with_proofs(self, claims: DataFrame, tier: int) -> DataFrame:
         """The `item` of each claim, with the `subroot` and `proof` of its `tree` and `place`."""
         blocks = self._blocks(tier)
@@ -304,5 +348,17 @@ def verify_documents(
     spark: SparkSession, data_dir: str, manifest_dir: str | None = None
 ) -> DataFrame:
     """Check every document against a manifest, by default that in the folder `manifest`."""
+    return _opened(spark, data_dir, manifest_dir).verify(read_corpus(spark, data_dir)).drop("proof")
+
+
+@corpus_job
+def compare_documents(
+    spark: SparkSession, data_dir: str, manifest_dir: str | None = None
+) -> DataFrame:
+    """List the documents that were added, removed or changed since a manifest was written."""
+    return _opened(spark, data_dir, manifest_dir).compare(read_corpus(spark, data_dir))
+
+
+def _opened(spark: SparkSession, data_dir: str, manifest_dir: str | None) -> Manifest:
     folder = Folder(spark, manifest_dir) if manifest_dir else Folder(spark, data_dir) / "manifest"
-    return Manifest(folder).verify(read_corpus(spark, data_dir)).drop("proof")
+    return Manifest(folder)

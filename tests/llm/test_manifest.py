@@ -4,10 +4,17 @@ from pyspark.sql import functions as F
 
 from rinkflow.folders import Folder
 from rinkflow.llm.hash_blocks import FAN_OUT, addresses
-from rinkflow.llm.manifest import FIELDS, Manifest, verify_documents, write_manifest
+from rinkflow.llm.manifest import (
+    FIELDS,
+    Manifest,
+    compare_documents,
+    verify_documents,
+    write_manifest,
+)
 from tests.llm.plain_versions import folded, leaf_of, manifest_entries
 from tests.llm.support import odd_rows, read_rows, rows_of, table
 from tests.support.comparison import assert_same_rows
+from tests.support.metrics import executed_steps, metric
 
 
 def document(doc_id, source="web", text="Some text."):
@@ -90,3 +97,33 @@ def test_written_manifest_is_opened_again(spark, tiny_dir, output_dir):
     assert_same_rows(rows_of(sources, "subroot", "root"), {entry[2:4] for entry in entries})
     checked = verify_documents(spark, tiny_dir, output_dir)
     assert_same_rows(rows_of(checked, "doc_id", "verified"), [(one[0], True) for one in entries])
+    assert compare_documents(spark, tiny_dir, output_dir).collect() == []
+
+
+def test_comparison_finds_missing_doubled_changed_and_new_rows(spark):
+    same = [*(document(n) for n in range(40)), document(None, None, None), document(7, "")]
+    before = [*same, document(50), document(51), document(52), document(None, "old")]
+    after = [*same, document(51), document(51), document(52, text=""), document(None, None)]
+    assert_same_rows(
+        Manifest.build(corpus(spark, before)).compare(corpus(spark, after)).collect(),
+        [
+            ("web", 50, 0, 1, "removed"),
+            ("web", 51, 1, 0, "added"),
+            ("web", 52, 1, 1, "changed"),
+            ("old", None, 0, 1, "removed"),
+            (None, None, 1, 0, "added"),
+        ],
+    )
+
+
+def test_comparison_moves_only_the_leaves_of_blocks_that_differ(spark):
+    rows = [document(n) for n in range(3000)]
+    older, newer, empty = (
+        Manifest.build(corpus(spark, own), block_height=2)
+        for own in (rows, [document(0, "a new source"), document(0, text="New."), *rows[1:]], [])
+    )
+    changes = newer.changes_since(older)
+    moved = [metric(step, "shuffleRecordsWritten") for step in executed_steps(changes, "Exchange")]
+    assert max(moved) <= 2 * FAN_OUT**2 + 1
+    assert sorted(rows_of(changes, "doc_id", "change")) == [(0, "added"), (0, "changed")]
+    assert rows_of(empty.changes_since(older), "change") == [("removed",)] * len(rows)
