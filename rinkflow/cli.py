@@ -29,6 +29,7 @@ OPTION_TYPES: dict[Any, dict[str, Any]] = {
     date | None: {"type": date.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
+    Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+"},
     Sequence[int] | None: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},

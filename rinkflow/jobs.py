@@ -49,7 +49,7 @@ from rinkflow.plans.ingest.players import load_players, roster_history, stage_pl
 from rinkflow.plans.ingest.plays import load_plays, stage_plays
 from rinkflow.plans.ingest.portions import load_in_portions, resume_stopped_load
 from rinkflow.plans.ingest.publish import compact_tables, publish_season_tables, table_folders
-from rinkflow.plans.ingest.retraction import retract, retract_responses
+from rinkflow.plans.ingest.retraction import reinstate, retract, retract_responses
 from rinkflow.plans.ingest.season import backfill_all_seasons, load_season
 from rinkflow.plans.ingest.shifts import load_shifts, stage_shifts
 from rinkflow.plans.ingest.work_list import completed_games
@@ -135,6 +135,7 @@ JOB_GROUPS = {
         load_in_portions,
         resume_stopped_load,
         retract,
+        reinstate,
         retract_responses,
         compact_tables,
     ),

@@ -134,13 +134,9 @@ class Loader:
         key = ("response_id", "element_index", "column_name")
         return warehouse.ledger(f"rejects/{self.feed}", key)
 
-    def retracted(self, warehouse: Warehouse) -> Ledger:
-        """The responses that were taken back, and that no load may bring in again."""
-        return warehouse.ledger(f"retracted/{self.feed}", ["response_id"])
-
     def unretracted(self, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
         """The responses, decoded or not, without the retracted ones."""
-        return self.retracted(warehouse).without_held(responses)
+        return warehouse.retracted(self.feed).without(responses)
 
     def met(self, warehouse: Warehouse) -> DataFrame:
         """The `response_id` of each response that has given a load rows or rejects."""

@@ -15,6 +15,7 @@ from rinkflow.tables.catalog import Namespace
 from rinkflow.tables.keyed import KeyedTable
 from rinkflow.tables.ledger import Ledger
 from rinkflow.tables.models import ModelShelf
+from rinkflow.tables.retractions import RetractedResponses
 from rinkflow.tables.versioned import VersionedTable, schema_with_defaults
 
 
@@ -56,6 +57,10 @@ class Warehouse:
         folder = self.folder / "attempts" / name
         return RetryQueue(folder, self.landing, requests, run_time or self.run_time)
 
+    def retracted(self, feed: str) -> RetractedResponses:
+        """The responses of a feed that were taken back, and that no load may bring in again."""
+        return RetractedResponses(self.folder / "retracted" / feed)
+
     def models(self, name: str) -> ModelShelf:
         """The saved fits of a model."""
         return ModelShelf(self.folder / "models" / name)
