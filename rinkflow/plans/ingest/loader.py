@@ -54,13 +54,19 @@ class Loader:
         warehouse: Warehouse,
         strict: bool = False,
         withdrawn: DataFrame | None = None,
+        reload: bool = False,
     ) -> DataFrame:
         """Load responses into the warehouse's table, which is created if absent, and return it.
 
         With `strict`, a violation raises ValueError before the table is touched; otherwise only
         its unit is left out. Loading the same responses again changes nothing. A table that an
         older release wrote first gets the columns that it lacks. For `withdrawn`, see `merge`.
+
+        Where each response is a unit of its own, those that the table already holds are passed
+        over, so a repeated load decodes and rewrites only what is new. `reload` takes them all.
         """
+        if self.unit == ("response_id",) and withdrawn is None and not reload:
+            responses = warehouse.keyed(self.spec).journal.unmerged(self.feed, responses)
         with self.admit(responses, warehouse) as screened:
             if strict and screened.rejected_count:
                 ledger = self.rejects(warehouse)

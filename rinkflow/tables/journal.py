@@ -1,9 +1,10 @@
 """The record of what each response has written to a keyed table, from which it can be undone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rinkflow.folders import Folder
-from rinkflow.operators.dedup import last_per_key
+from rinkflow.operators.dedup import last_per_key, sift
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, union_all
 from rinkflow.specs import TableSpec
@@ -21,6 +22,7 @@ class Journal:
     def __init__(self, folder: Folder, spec: TableSpec):
         self.spec = spec
         self.files = VersionedTable(folder)
+        self._merges = folder / "merged"
 
     def record(
         self, feed: str, changes: DataFrame, withdrawn: DataFrame | None = None
@@ -32,6 +34,29 @@ class Journal:
         stamp = f"'{feed}' AS feed", f"{self.files.version + 1} AS entry"
         return self.files.append(union_all(parts).selectExpr("*", *stamp)).where("NOT withdraws")
 
+    def mark_merged(self) -> None:
+        """Note that the last entry has reached the table. Others without a note were stopped."""
+        (last, stopped), entry = self._progress(), self.files.version
+        note = {"entry": entry, "stopped": [*stopped, *range(last + 1, entry)]}
+        self._merges.write_note(self._merges.last_note_number() + 1, note)
+
+    def unmerged(self, feed: str, responses: DataFrame) -> DataFrame:
+        """The responses that have given the table no rows, or have been withdrawn since.
+
+        Ids are compared first, so the bodies of the others are not shuffled.
+        """
+        last, stopped = self._progress()
+        if not last:
+            return responses
+        is_merged = (F.col("entry") <= last) & ~F.col("entry").isin(stopped)
+        entries = self.files.read().where(f"feed = '{feed}'").where(F.col("withdraws") | is_merged)
+        key, latest = ["response_id", "fetched_at"], "max(struct(entry, fetched_at)).fetched_at"
+        # A withdrawal has no time, so a response whose last entry is one matches nothing.
+        held = aggregate(entries, ["response_id"], fetched_at=latest)
+        due = responses.select(key).join(held, key, "anti")
+        _, perhaps_due = sift(responses, due, key)
+        return perhaps_due.join(due, key, "semi")[responses.columns]
+
     def written_by(self, feed: str) -> DataFrame:
         """All changes that a feed's responses have ever made, void or not."""
         return self.files.read().where(f"feed = '{feed}' AND NOT withdraws")
@@ -49,3 +74,8 @@ class Journal:
         if self.files.version:
             change = dict.fromkeys([*self.spec.key, *self.spec.write_columns, *ORIGIN])
             self.files.replace(last_per_key(self.files.read(), list(change), ["entry"]))
+
+    def _progress(self) -> tuple[int, list[int]]:
+        """The last entry that was merged, and the earlier ones that were not."""
+        note = self._merges.read_note(self._merges.last_note_number())
+        return (note["entry"], note["stopped"]) if note else (0, [])

@@ -94,13 +94,15 @@ class KeyedTable:
 
         What the `withdrawn` responses have written so far is taken back in the same new version.
         """
+        undone = None
         if withdrawn is not None and self.journal.files.version:
             undone = self.journal.written_by(feed).join(withdrawn, "response_id", "semi")
-            if not undone.isEmpty():
-                recorded = self.journal.record(feed, changes, withdrawn)
-                self._recompute(undone.select(*self.spec.key).union(recorded[list(self.spec.key)]))
-                return
-        self.upsert(self.journal.record(feed, changes))
+        if undone is None or undone.isEmpty():
+            self.upsert(self.journal.record(feed, changes))
+        else:
+            recorded = self.journal.record(feed, changes, withdrawn)
+            self._recompute(undone.select(*self.spec.key).union(recorded[list(self.spec.key)]))
+        self.journal.mark_merged()
 
     def compact(self) -> None:
         """Write the table anew in ranges that fit its present rows, and tidy its journal."""
