@@ -7,7 +7,8 @@ with as many votes as any match must get is joined back to its document, whose w
 with the template's. Spark broadcasts those bands while they are few, and then shuffles no text.
 """
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -137,15 +138,14 @@ def _verified(docs: DataFrame, bands: DataFrame, templates: Sequence[Template])
 
     def verify(batches: Batches) -> Batches:
         wordings = _spelled(pa.array([item.text for item in templates], pa.string()))
+        aligners = [Aligner(words, item.percent) for words, item in zip(wordings, templates)]
         for batch in small_slices(batches, "text"):
             texts = _spelled(batch["text"])
             spans = [
                 (row, number, first + start, first + stop, similarity)
                 for row, own in enumerate(batch["bands"].to_pylist())
                 for number, first, last in _merged(own)
-                for start, stop, similarity in matching_spans(
-                    texts[row][first:last], wordings[number], templates[number].percent
-                )
+                for start, stop, similarity in aligners[number].spans(texts[row][first:last])
             ]
             if spans:
                 rows, numbers, starts, stops, similarities = zip(*spans)
@@ -179,32 +179,65 @@ def _merged(bands: list[dict]) -> list[list[int]]:
     return merged
 
 
-def matching_spans(
-    words: Sequence[bytes], wording: Sequence[bytes], percent: int
-) -> list[tuple[int, int, float]]:
-    """The start, stop and similarity of the spans that match; of overlapping ones, the best.
+class Aligner:
+    """Finds the spans of a text that agree with `percent` of a template's words, in order."""
+
+    def __init__(self, wording: Sequence[bytes], percent: int):
+        self._size, self._percent = len(wording), percent
+        self._longest = self._size + _drift(self._size, percent)
+        self._forward, self._backward = _places(wording), _places(reversed(wording))
+
+    def spans(self, words: Sequence[bytes]) -> list[tuple[int, int, float]]:
+        """The start, stop and similarity of the spans that match; of overlapping ones, the best.
+
+        One backward pass tells how similar a span from each start can be at most. A start waits
+        under that bound, as a span of no length, among the spans found. It is aligned only if its
+        turn comes before a better span has covered it, which spares nearly all starts in a notice.
+        """
+        waiting = [
+            (-agreeing / self._size, 0, len(words) - length)
+            for length, agreeing in self._agreement(reversed(words), self._backward)
+            if 100 * agreeing >= self._percent * self._size
+        ]
+        heapq.heapify(waiting)
+        taken, spans = bytearray(len(words)), []
+        while waiting:
+            rank, length, start = heapq.heappop(waiting)
+            if not length and not taken[start]:
+                for span in self._matches_from(words, start):
+                    heapq.heappush(waiting, span)
+            elif length and 1 not in taken[start : start + length]:
+                taken[start : start + length] = [1] * length
+                spans.append((start, start + length, -rank))
+        return sorted(spans)
+
+    def _matches_from(self, words: Sequence[bytes], start: int) -> Iterator[tuple[float, int, int]]:
+        following = words[start : start + self._longest]
+        for length, agreeing in self._agreement(following, self._forward):
+            longer = max(self._size, length)
+            if 100 * agreeing >= self._percent * longer:
+                yield -agreeing / longer, length, start
+
+    def _agreement(self, words: Iterable[bytes], places: dict) -> Iterator[tuple[int, int]]:
+        """After each word that the template has too: how many are read, and how many agree.
+
+        This longest common subsequence is found by Hyyrö's bit vectors: each cleared bit of
+        `unmatched` stands for one word that agrees.
+        """
+        unmatched = all_places = (1 << self._size) - 1
+        for length, word in enumerate(words, 1):
+            if word in places:
+                hits = unmatched & places[word]
+                unmatched = ((unmatched + hits) | (unmatched - hits)) & all_places
+                yield length, self._size - unmatched.bit_count()
 
-    The longest common subsequence is found by Hyyrö's bit vectors: each cleared bit of `unmatched`
-    stands for one word that agrees.
-    """
-    size, places = len(wording), {}
+
+def _places(wording: Iterable[bytes]) -> dict[bytes, int]:
+    """For each word, one bit for every place at which it stands."""
+    places = {}
     for place, word in enumerate(wording):
         places[word] = places.get(word, 0) | 1 << place
-    all_places, longest, found = (1 << size) - 1, size + _drift(size, percent), []
-    for start in (at for at, word in enumerate(words) if word in places):
-        unmatched = all_places
-        for stop, word in enumerate(words[start : start + longest], start + 1):
-            if hits := unmatched & places.get(word, 0):
-                unmatched = ((unmatched + hits) | (unmatched - hits)) & all_places
-                agreeing, longer = size - unmatched.bit_count(), max(size, stop - start)
-                if 100 * agreeing >= percent * longer:
-                    found.append((start, stop, agreeing / longer))
-    taken, spans = np.zeros(len(words), bool), []
-    for start, stop, similarity in sorted(found, key=lambda span: (-span[2], span[1] - span[0])):
-        if not taken[start:stop].any():
-            taken[start:stop] = True
-            spans.append((start, stop, similarity))
-    return sorted(spans)
+    return places
 
 
 def summarize_licenses(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from rinkflow.llm.license_templates import NOTICES, Template
-from rinkflow.llm.licenses import find_licenses, license_report, summarize_licenses
+from rinkflow.llm.licenses import Aligner, find_licenses, license_report, summarize_licenses
 from tests.llm.support import documents, lower_ascii, odd_rows, prose, read_rows, rows_of
 from tests.support.comparison import assert_same_rows
 
@@ -112,6 +112,29 @@ def test_edited_notices_score_as_in_a_search_of_every_span(spark):
     assert_same_rows(rows_of(spans, "doc_id", "template", "similarity"), expected)
 
 
+def test_aligner_picks_the_spans_that_a_search_of_all_would():
+    def plain_spans(words, wording, percent):
+        found, spans = [], []
+        for start in range(len(words)):
+            row = [0] * (len(wording) + 1)
+            for length, word in enumerate(words[start:], 1):
+                above, row, longer = row, [0], max(len(wording), length)
+                for at, wanted in enumerate(wording):
+                    row.append(max(above[at] + (word == wanted), above[at + 1], row[-1]))
+                if 100 * row[-1] >= percent * longer:
+                    found.append((-row[-1] / longer, length, start))
+        for rank, length, start in sorted(found):
+            if all(stop <= start or start + length <= first for first, stop, _ in spans):
+                spans.append((start, start + length, -rank))
+        return sorted(spans)
+
+    draw = random.Random(0)
+    for _ in range(1000):
+        wording = draw.choices("abcd", k=draw.randint(1, 8))
+        words, percent = draw.choices("abcdx", k=draw.randrange(30)), draw.choice([50, 75, 100])
+        assert Aligner(wording, percent).spans(words) == plain_spans(words, wording, percent)
+
+
 def test_further_labels_join_the_base_ones(spark):
     rows = [(1, "MIT License. All rights reserved. CC BY-NC 4.0"), (2, "nothing")]
     found = rows_of(summarize_licenses(documents(spark, rows)), "base_labels", "labels", "score")
