@@ -19,13 +19,14 @@ from rinkflow.llm.corpus import KEY, Spool, corpus_job, keyed, read_corpus
 from rinkflow.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 from rinkflow.llm.words import WITHOUT_PUNCTUATION, Words, gram_hashes, translated
 from rinkflow.operators.joins import join_summary
-from rinkflow.operators.reshape import aggregate
+from rinkflow.operators.reshape import aggregate, evaluate_once
 
 # A template gets shorter grams if it has fewer words, or if a match could break every gram.
 GRAM_WORDS = 3
 # The templates are broadcast, so their size is bounded.
 MAX_TEMPLATE_WORDS = 500_000
 
+_PLACE_BITS = MAX_TEMPLATE_WORDS.bit_length()
 _TEMPLATE = ["template", "label", "size", "drift", "least_votes"]
 _PAIRING = [*KEY, "doc_id", *_TEMPLATE]
 _SPAN = [*KEY, "doc_id", "template", "label", "start", "stop"]
@@ -117,20 +118,18 @@ def _bands(votes: DataFrame) -> DataFrame:
 
     Diagonals no further apart than a match can drift are one band, which needs enough votes.
     """
-    pairings = aggregate(votes, _PAIRING, votes="collect_set(struct(diagonal, place))")
-    votes = pairings.where("size(votes) >= least_votes").selectExpr(*_PAIRING, "inline(votes)")
-    in_order = f"OVER (PARTITION BY {', '.join(_PAIRING)} ORDER BY diagonal)"
-    opening = votes.selectExpr(
-        "*", f"IF(diagonal - lag(diagonal) {in_order} <= drift, 0, 1) AS opens"
-    )
-    bands = aggregate(
-        opening.selectExpr("*", f"sum(opens) {in_order} AS band"),
-        [*_PAIRING, "band"],
-        votes="count(*)",
-        start="bigint(greatest(min(diagonal - drift), 0))",
-        stop="bigint(max(diagonal + size + drift))",
-    )
-    return bands.where("votes >= least_votes").select(*_SPAN, "drift")
+    # With its place, a vote is told from that of a repeated row.
+    distinct = f"sort_array(collect_set(shiftleft(bigint(diagonal), {_PLACE_BITS}) + place))"
+    diagonals = f"transform({distinct}, vote -> shiftright(vote, {_PLACE_BITS}))"
+    cuts = """filter(sequence(0, size(diagonals)),
+        at -> coalesce(get(diagonals, at) - get(diagonals, at - 1) > drift, true))"""
+    bands = """transform(slice(cuts, 2, size(cuts)), (cut, at) -> struct(
+        cut - cuts[at] AS votes,
+        greatest(diagonals[cuts[at]] - drift, 0) AS start,
+        diagonals[cut - 1] + size + drift AS stop))"""
+    pairings = evaluate_once(aggregate(votes, _PAIRING, diagonals=diagonals), cuts=cuts)
+    elected = f"inline(filter({bands}, band -> band.votes >= least_votes))"
+    return pairings.selectExpr(*_PAIRING, elected).select(*_SPAN, "drift")
 
 
 def _verified(docs: DataFrame, bands: DataFrame, templates: Sequence[Template]) -> DataFrame:
