@@ -239,6 +239,16 @@ def _places(wording: Iterable[bytes]) -> dict[bytes, int]:
     return places
 
 
+def _word_counts(docs: DataFrame) -> DataFrame:
+    def count(batches: Batches) -> Batches:
+        for batch in small_slices(batches, "text"):
+            bounds = Words(batch["text"], WITHOUT_PUNCTUATION).bounds
+            yield extended(batch.drop_columns("text"), n_words=np.diff(bounds).astype(np.int64))
+
+    columns = "doc_key long, variant long, doc_id long, n_words long"
+    return keyed(docs).select(*KEY, "doc_id", "text").mapInArrow(count, columns)
+
+
 def summarize_licenses(docs: DataFrame) -> DataFrame:
     """For each row its `n_words`, its places that name a base licence, its labels and a score.
 
@@ -257,11 +267,7 @@ def summarize_licenses(docs: DataFrame) -> DataFrame:
         labels="collect_set(label)",
         score="max(similarity)",
     )
-    word = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
-    counted = keyed(docs).selectExpr(
-        *KEY, "doc_id", f"bigint(regexp_count(coalesce(text, ''), {word})) AS n_words"
-    )
-    return join_summary(counted, found, KEY, "left").selectExpr(
+    return join_summary(_word_counts(docs), found, KEY, "left").selectExpr(
         "doc_id",
         "n_words",
         "coalesce(n_base, 0) AS n_base",
