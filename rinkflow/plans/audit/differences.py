@@ -8,11 +8,11 @@ from rinkflow.operators.dedup import last_per_key
 from rinkflow.operators.reshape import aggregate, fan_out
 from rinkflow.plans.analytics.players import count_credits
 from rinkflow.plans.derived.boxscores import skater_lines
-from rinkflow.plans.ingest.games import stage_games
+from rinkflow.plans.ingest.games import SCHEDULE_LOADER
 from rinkflow.plans.ingest.plays import PLAY_LOADER
 from rinkflow.plans.ingest.work_list import of_games, of_games_in
 from rinkflow.session import job
-from rinkflow.sources.inputs import read_table, read_tables
+from rinkflow.sources.inputs import read_standing, read_table, read_tables
 from rinkflow.sources.responses import FETCH_ORDER, usable_documents
 from rinkflow.specs import PLAYS
 
@@ -120,19 +120,21 @@ def play_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A load never deletes, so this is the only place where a withdrawn play shows.
     """
-    return play_differences(*read_tables(spark, data_dir, "plays", "raw_plays"))
+    responses = read_standing(spark, data_dir, "raw_plays")
+    return play_differences(read_table(spark, data_dir, "plays"), responses)
 
 
 @job
 def stale_schedule_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored games whose date, time or venue has changed; a load never updates these."""
-    return schedule_differences(read_table(spark, data_dir, "games"), stage_games(spark, data_dir))
+    listed = SCHEDULE_LOADER.preview(read_standing(spark, data_dir, "raw_schedules"))
+    return schedule_differences(read_table(spark, data_dir, "games"), listed)
 
 
 @job
 def reconcile_boxscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check skaters' goals, assists, shots and hits in final boxscores against the stored plays."""
-    lines = skater_lines(read_table(spark, data_dir, "raw_boxscores"))
+    lines = skater_lines(read_standing(spark, data_dir, "raw_boxscores"))
     return boxscore_differences(lines, read_table(spark, data_dir, "plays"))
 
 

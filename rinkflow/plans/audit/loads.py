@@ -13,7 +13,7 @@ from rinkflow.plans.ingest.plays import PLAY_LOADER
 from rinkflow.plans.ingest.shifts import SHIFT_LOADER
 from rinkflow.plans.ingest.work_list import completed_games, of_games, of_games_in
 from rinkflow.session import job
-from rinkflow.sources.inputs import read_feed, read_tables
+from rinkflow.sources.inputs import read_feed, read_standing, read_standing_feed, read_table
 from rinkflow.sources.responses import decode
 from rinkflow.warehouse import Warehouse
 
@@ -90,7 +90,7 @@ def load_summary(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASO
     zeros = ({"table_name": f"'{loader.spec.name}'", "elements": "0L"} for loader in GAME_LOADERS)
     intake = fan_out(game_ids, *zeros)
     for loader in GAME_LOADERS:
-        responses = of_games(read_feed(spark, data_dir, loader.feed), game_ids)
+        responses = of_games(read_standing_feed(spark, data_dir, loader.feed), game_ids)
         intake = intake.unionByName(accepted_responses(loader, responses))
     counts = aggregate(
         intake,
@@ -110,7 +110,8 @@ def pending_games(spark: SparkSession, data_dir: str, season: int = CURRENT_SEAS
     game_ids = completed_games(spark, data_dir, season)
     reports = []
     for table, (raw_table, array) in ROW_ARRAYS.items():
-        stored, responses = read_tables(spark, data_dir, table, raw_table)
+        stored = read_table(spark, data_dir, table)
+        responses = read_standing(spark, data_dir, raw_table)
         reports.append(
             missing_games(game_ids, stored, responses, array).selectExpr(
                 "game_id", f"'{table}' AS table_name", "responses", "last_fetched_at", "next_step"

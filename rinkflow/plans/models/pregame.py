@@ -10,12 +10,12 @@ from rinkflow.functions.frames import EARLIER_ROWS
 from rinkflow.functions.hockey import ATTEMPT, DECIDED_GAME
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, named
-from rinkflow.plans.derived.betting import closing_lines
+from rinkflow.plans.derived.betting import ODDS_FEED, closing_quotes
 from rinkflow.plans.derived.goalie_tracking import goalie_figures
 from rinkflow.plans.derived.skater_tracking import skater_figures
 from rinkflow.plans.lookups.games import game_sides
 from rinkflow.session import job
-from rinkflow.sources.inputs import read_tables
+from rinkflow.sources.inputs import read_standing, read_standing_feed, read_tables
 from rinkflow.specs import Layout
 from rinkflow.warehouse import Warehouse
 
@@ -107,7 +107,9 @@ def build_pregame_features(
     That is the season's record and shot attempts so far, the skaters' top speed and the goalies'
     save rate as last tracked, and the bookmakers' closing chance. `won` is the label to learn.
     """
-    inputs = read_tables(spark, data_dir, "games", "clubs", "plays", "raw_tracking")
-    features = pregame_features(*inputs, closing_lines(spark, data_dir))
+    inputs = read_tables(spark, data_dir, "games", "clubs", "plays")
+    tracking = read_standing(spark, data_dir, "raw_tracking", output_dir)
+    odds = read_standing_feed(spark, data_dir, ODDS_FEED, output_dir)
+    features = pregame_features(*inputs, tracking, closing_quotes(odds))
     layout = Layout(sort_by=("game_id", "side"))
     return Warehouse(spark, output_dir).publish("pregame_features", features, layout)

@@ -6,7 +6,7 @@ from rinkflow.operators.clusters import Standardised, k_means, standardise
 from rinkflow.operators.neighbours import nearest_neighbours
 from rinkflow.operators.reshape import named
 from rinkflow.session import job
-from rinkflow.sources.inputs import read_feed
+from rinkflow.sources.inputs import read_standing_feed
 from rinkflow.sources.responses import latest_documents
 from rinkflow.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def skater_profiles(responses: DataFrame) -> Standardised:
 @job
 def similar_skaters(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Find each skater's closest comparables by tracking profile."""
-    profiles = skater_profiles(read_feed(spark, data_dir, "skater_detail"))
+    profiles = skater_profiles(read_standing_feed(spark, data_dir, "skater_detail"))
     neighbours = nearest_neighbours(profiles.points, count)
     return neighbours.toDF("player_id", "similar_rank", "similar_id", "distance")
 
@@ -45,7 +45,7 @@ def skater_style_clusters(
 
     The scaling and the centres, which place a new skater, are saved under `models/skater_styles`.
     """
-    profiles = skater_profiles(read_feed(spark, data_dir, "skater_detail"))
+    profiles = skater_profiles(read_standing_feed(spark, data_dir, "skater_detail"))
     assigned, centres = k_means(profiles, styles)
     Warehouse(spark, output_dir).models("skater_styles").record(
         {

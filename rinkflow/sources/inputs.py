@@ -15,6 +15,7 @@ from rinkflow.sources.feeds import FEEDS
 from rinkflow.sources.responses import delivered_once
 from rinkflow.specs import CORE_TABLES, Field, ddl
 from rinkflow.tables.keyed import KeyedTable
+from rinkflow.tables.retractions import RetractedResponses
 
 # What every landed response has, whatever its feed.
 ENVELOPE = (
@@ -49,6 +50,7 @@ SCHEMAS = {
 }
 
 LANDING = "landing"
+RETRACTED = "retracted"
 
 # The landed files that a stream merges at a time. They hold some fifteen times as much JSON.
 PORTION_BYTES = 8 << 30
@@ -149,6 +151,25 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return of_feed(read_table(spark, data_dir, FEEDS[feed].table), feed)
 
 
+def read_standing(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str | None = None
+) -> DataFrame:
+    """A response table without what is retracted in `output_dir`, or without one in `data_dir`."""
+    responses = read_table(spark, data_dir, name)
+    records = Folder(spark, output_dir or data_dir) / RETRACTED
+    for feed in records.names():
+        if FEEDS[feed].table == name:
+            responses = RetractedResponses(records / feed).without(responses)
+    return responses
+
+
+def read_standing_feed(
+    spark: SparkSession, data_dir: str, feed: str, output_dir: str | None = None
+) -> DataFrame:
+    """The responses of one feed, as in `read_feed`, without the retracted ones."""
+    return of_feed(read_standing(spark, data_dir, FEEDS[feed].table, output_dir), feed)
+
+
 def of_feed(responses: DataFrame, feed: str) -> DataFrame:
     """A feed's rows among those of the table that it lands in, which is added as `source_table`."""
     table = FEEDS[feed].table

@@ -119,13 +119,15 @@ class KeyedTable:
         """
         self.create_if_absent()
         spec, version, key = self.spec, self.version, list(self.spec.key)
+        column = spec.layout.ranges_of
+        bounded = column if column in key else key[0]
         with Scratch(self.files.spark, "recomputed") as scratch:
             keys, span = scratch.save_and_measure(
-                "keys", keys.distinct(), low=f"min({key[0]})", high=f"max({key[0]})"
+                "keys", keys.distinct(), low=f"min({bounded})", high=f"max({bounded})"
             )
 
             def save_own(name: str, rows: DataFrame) -> DataFrame:
-                nearby = rows.where(F.col(key[0]).between(span["low"], span["high"]))
+                nearby = rows.where(F.col(bounded).between(span["low"], span["high"]))
                 return scratch.save(name, nearby.join(keys, key, "semi"))
 
             stored, history = run_together(
@@ -141,7 +143,6 @@ class KeyedTable:
                 partial(scratch.save, "changed", found),
                 partial(self._check_known, stored, adopted, history),
             )
-            column = spec.layout.ranges_of
             places = f"explode(array_compact(array(old.{column}, new.{column}))) AS {column}"
             if touched := self.files.partitions_of(changed.selectExpr(places)):
                 kept = adopt(self.files.read(version, touched), spec).join(changed, key, "anti")

@@ -20,13 +20,14 @@ class RetractedResponses:
         retracted = self._latest().where("is_retracted")
         return responses.join(retracted, "response_id", "anti")[responses.columns]
 
-    def decide(self, responses: DataFrame, is_retracted: bool, correction: int) -> DataFrame:
+    def decide(self, responses: DataFrame, is_retracted: bool, correction: int) -> None:
         """Retract or reinstate some responses as part of a numbered correction.
 
-        Those that already stand so are passed over, which makes this safe to repeat. The result has
-        the `response_id` of all that the correction has changed, also before it was stopped.
+        Those that already stand so are passed over, which makes this safe to repeat.
         """
         named = responses.select("response_id", "fetched_at")
+        if named.isEmpty():
+            return
         known = named.join(self._latest(), "response_id", "left")
         entries = known.where(f"coalesce(is_retracted, false) != {is_retracted}").selectExpr(
             *named.columns,
@@ -34,10 +35,17 @@ class RetractedResponses:
             f"{is_retracted} AS is_retracted",
             f"{correction} AS correction",
         )
-        own = self._decisions.add(entries).where(f"correction = {correction}")
-        return own.select("response_id")
+        self._decisions.add(entries)
+
+    def decided_in(self, correction: int) -> DataFrame:
+        """The `response_id` of all that a correction has changed, also before it was stopped."""
+        return self._read().where(f"correction = {correction}").select("response_id")
 
     def _latest(self) -> DataFrame:
-        nothing = self._decisions.folder.spark.range(0)
-        shape = nothing.selectExpr("id AS response_id", "0 AS turn", "false AS is_retracted")
-        return last_per_key(self._decisions.read_like(shape), ["response_id"], ["turn"])
+        return last_per_key(self._read().drop("correction"), ["response_id"], ["turn"])
+
+    def _read(self) -> DataFrame:
+        shape = self._decisions.folder.spark.range(0).selectExpr(
+            "id AS response_id", "0 AS turn", "false AS is_retracted", "0 AS correction"
+        )
+        return self._decisions.read_like(shape)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.folders import Folder, new_shared_folder
 from rinkflow.session import run_together
-from rinkflow.sources.inputs import LANDING, table_path
+from rinkflow.sources.inputs import LANDING, RETRACTED, table_path
 from rinkflow.sources.retries import RetryQueue
 from rinkflow.specs import CORE_TABLES, Layout, TableSpec
 from rinkflow.tables.catalog import Namespace
@@ -38,7 +38,7 @@ class Warehouse:
         self.run_time = run_time or datetime.now(UTC)
         self.folder = Folder(spark, path) if path else new_shared_folder(spark, "warehouse")
         self.landing = self.folder / LANDING
-        self._initial_dir = initial_dir
+        self.initial_dir = initial_dir
 
     def table(self, name: str, layout: Layout = Layout()) -> VersionedTable:
         """A table that is written whole or partition by partition."""
@@ -59,7 +59,7 @@ class Warehouse:
 
     def retracted(self, feed: str) -> RetractedResponses:
         """The responses of a feed that were taken back, and that no load may bring in again."""
-        return RetractedResponses(self.folder / "retracted" / feed)
+        return RetractedResponses(self.folder / RETRACTED / feed)
 
     def models(self, name: str) -> ModelShelf:
         """The saved fits of a model."""
@@ -97,13 +97,13 @@ class Warehouse:
 
     def initial_rows(self, spec: TableSpec) -> DataFrame | None:
         """The rows that a table starts from, if any. A column that they lack takes its default."""
-        if self._initial_dir is None:
+        if self.initial_dir is None:
             return None
-        origin = Folder(self.spark, self._initial_dir)
+        origin = Folder(self.spark, self.initial_dir)
         written = KeyedTable(origin / spec.name, spec)
         if origin.address() != self.folder.address() and written.version:
             return written.read()
-        given = Folder(self.spark, table_path(self._initial_dir, spec.name))
+        given = Folder(self.spark, table_path(self.initial_dir, spec.name))
         if not given.exists():
             return None
         schema = schema_with_defaults(spec.fields_at(self.run_time))
