@@ -6,7 +6,12 @@ from rinkflow.llm.decontamination import contamination_report
 from rinkflow.llm.language import document_languages
 from rinkflow.llm.licenses import license_report
 from rinkflow.llm.line_dedup import common_lines_report
-from rinkflow.llm.manifest import compare_documents, verify_documents, write_manifest
+from rinkflow.llm.manifest import (
+    amend_manifest,
+    compare_documents,
+    verify_documents,
+    write_manifest,
+)
 from rinkflow.llm.near_duplicates import near_duplicate_report
 from rinkflow.llm.packing import packing_plan
 from rinkflow.llm.quality import quality_report
@@ -31,6 +36,7 @@ JOBS = {
         packing_plan,
         shard_assignments,
         write_manifest,
+        amend_manifest,
         verify_documents,
         compare_documents,
     )

@@ -33,6 +33,7 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 BLOCK_HEIGHT = 3
 PROOFS_PER_BATCH = 512
 
+_SOURCE = "string(source) AS source"
 _STEP = pa.struct({"left": pa.string(), "right": pa.string()})
 _EMPTY_PROOF = "cast(array() AS array<struct<left string, right string>>)"
 
@@ -40,13 +41,17 @@ _EMPTY_PROOF = "cast(array() AS array<struct<left string, right string>>)"
 class Manifest:
     """A manifest in a folder: the Parquet tables `leaves` and `blocks/tier=<n>`, and a summary.
 
-    All digests that it returns are SHA-256 in lower-case hex.
+    All digests that it returns are SHA-256 in lower-case hex. Whoever can change a dataset can
+    often write a manifest to match, so give a `trusted_root` that was published by another way:
+    a manifest with any other root is refused, and `verify` then rests on that root alone.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, trusted_root: str | None = None):
         summary = folder.read_note("manifest")
         if summary is None:
             raise FileNotFoundError(f"There is no manifest in {folder.path}")
+        if trusted_root is not None and trusted_root.lower() != summary["root"]:
+            raise ValueError(f"The manifest in {folder.path} does not have the root {trusted_root}")
         self.folder = folder
         self.root: str | None = summary["root"]
         self.rows: int = summary["rows"]
@@ -69,11 +74,34 @@ class Manifest:
         """
         if block_height < 1:
             raise ValueError("A block needs a height of 1 or more")
-        folder = folder or new_shared_folder(docs.sparkSession, "manifest")
         with Spool(docs.sparkSession, "leaves") as spool:
-            hashed = spool.save("hashed", _hashed(docs, fields, "string(source) AS source"))
-            leaves, rows, sources, largest = _placed(hashed)
-            leaves = write_table(leaves, folder / "leaves")
+            hashed = spool.save("hashed", _hashed(docs, fields, _SOURCE))
+            return Manifest._over(hashed, folder, fields, block_height)
+
+    def amended(
+        self, docs: DataFrame, removed: DataFrame | None = None, folder: Folder | None = None
+    ) -> Manifest:
+        """Write the manifest that `build` would give after a change, reading only the new texts.
+
+        `docs` are added, in place of all recorded rows with their ids. The recorded rows with a
+        `doc_id` of `removed` go too. Null is an id like any other, unknown ids are passed over,
+        and either table may be empty. This manifest stays as it is.
+        """
+        with Spool(docs.sparkSession, "leaves") as spool:
+            added = spool.save("hashed", _hashed(docs, self.fields, _SOURCE))
+            named = (rows for rows in (added, removed) if rows is not None)
+            gone = union_all(rows.selectExpr("bigint(doc_id) AS gone_id") for rows in named)
+            kept = self._read("leaves").join(gone, F.expr("doc_id <=> gone_id"), "anti")
+            hashed = added.union(kept[added.columns])
+            return Manifest._over(hashed, folder, self.fields, self._tiers.height)
+
+    @staticmethod
+    def _over(
+        hashed: DataFrame, folder: Folder | None, fields: Sequence[str], block_height: int
+    ) -> Manifest:
+        folder = folder or new_shared_folder(hashed.sparkSession, "manifest")
+        leaves, rows, sources, largest = _placed(hashed)
+        leaves = write_table(leaves, folder / "leaves")
         tiers = _Tiers.of(block_height, largest, sources)
         nodes = leaves.selectExpr("tree", "place", "size", "leaf AS digest")
         for tier in range(tiers.total):
@@ -339,16 +367,38 @@ def write_manifest(
 ) -> DataFrame:
     """Write the Merkle manifest of all documents, and list each source's subroot and the root."""
     folder = Folder(spark, manifest_dir) if manifest_dir else None
-    manifest = Manifest.build(read_corpus(spark, data_dir), folder)
-    return manifest.sources().withColumn("root", F.lit(manifest.root).cast("string"))
+    return _roots(Manifest.build(read_corpus(spark, data_dir), folder))
+
+
+@corpus_job
+def amend_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    manifest_dir: str | None = None,
+    output_dir: str | None = None,
+    removed_dir: str | None = None,
+) -> DataFrame:
+    """Write the next manifest of a corpus from its last one and the new or changed documents.
+
+    `data_dir` holds only those documents, and the Parquet table at `removed_dir` the `doc_id` of
+    any that are gone. The result lists each source's subroot and the root.
+    """
+    removed = spark.read.parquet(removed_dir) if removed_dir else None
+    folder = Folder(spark, output_dir) if output_dir else None
+    last = _opened(spark, data_dir, manifest_dir)
+    return _roots(last.amended(read_corpus(spark, data_dir), removed, folder))
 
 
 @corpus_job
 def verify_documents(
-    spark: SparkSession, data_dir: str, manifest_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    manifest_dir: str | None = None,
+    trusted_root: str | None = None,
 ) -> DataFrame:
     """Check every document against a manifest, by default that in the folder `manifest`."""
-    return _opened(spark, data_dir, manifest_dir).verify(read_corpus(spark, data_dir)).drop("proof")
+    manifest = _opened(spark, data_dir, manifest_dir, trusted_root)
+    return manifest.verify(read_corpus(spark, data_dir)).drop("proof")
 
 
 @corpus_job
@@ -359,6 +409,12 @@ def compare_documents(
     return _opened(spark, data_dir, manifest_dir).compare(read_corpus(spark, data_dir))
 
 
-def _opened(spark: SparkSession, data_dir: str, manifest_dir: str | None) -> Manifest:
+def _roots(manifest: Manifest) -> DataFrame:
+    return manifest.sources().withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def _opened(
+    spark: SparkSession, data_dir: str, manifest_dir: str | None, trusted_root: str | None = None
+) -> Manifest:
     folder = Folder(spark, manifest_dir) if manifest_dir else Folder(spark, data_dir) / "manifest"
-    return Manifest(folder)
+    return Manifest(folder, trusted_root)

@@ -7,6 +7,7 @@ from rinkflow.llm.hash_blocks import FAN_OUT, addresses
 from rinkflow.llm.manifest import (
     FIELDS,
     Manifest,
+    amend_manifest,
     compare_documents,
     verify_documents,
     write_manifest,
@@ -127,3 +128,31 @@ def test_comparison_moves_only_the_leaves_of_blocks_that_differ(spark):
     assert max(moved) <= 2 * FAN_OUT**2 + 1
     assert sorted(rows_of(changes, "doc_id", "change")) == [(0, "added"), (0, "changed")]
     assert rows_of(empty.changes_since(older), "change") == [("removed",)] * len(rows)
+
+
+def test_amended_manifest_matches_a_plain_tree_of_the_changed_rows(spark):
+    same = [*(document(n) for n in range(1, 20)), document(30, None, None)]
+    before = [*same, document(40), document(40), document(41, "gone"), document(None)]
+    added = [document(0), document(40, "moved", ""), document(42, None)]
+    removed = table(spark, "doc_id long", [(41,), (41,), (None,), (99,), (42,)])
+    newer = Manifest.build(corpus(spark, before)).amended(corpus(spark, added), removed)
+    expected = [(*entry, entry[3], True) for entry in manifest_entries(same + added)]
+    assert_same_rows(newer.verify(corpus(spark, same + added)).collect(), expected)
+
+
+def test_manifest_is_amended_from_and_to_nothing(spark, tiny_dir, output_dir):
+    nothing = corpus(spark, [])
+    roots = amend_manifest(spark, tiny_dir, Manifest.build(nothing).folder.path, output_dir)
+    entries = manifest_entries(read_rows(tiny_dir))
+    assert_same_rows(rows_of(roots, "subroot", "root"), {entry[2:4] for entry in entries})
+    everyone = table(spark, "doc_id long", [entry[:1] for entry in entries])
+    emptied = Manifest(Folder(spark, output_dir)).amended(nothing, everyone)
+    assert (emptied.root, emptied.rows) == (None, 0)
+
+
+def test_manifest_written_to_match_changed_rows_is_refused(spark, tiny_dir, output_dir):
+    changed = document(1, text="Other text.")
+    Manifest.build(corpus(spark, [changed]), Folder(spark, output_dir))
+    assert Manifest(Folder(spark, output_dir), leaf_of(changed).upper()).rows == 1
+    with pytest.raises(ValueError, match="does not have the root"):
+        verify_documents(spark, tiny_dir, output_dir, trusted_root=leaf_of(document(1)))
