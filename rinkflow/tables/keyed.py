@@ -1,6 +1,6 @@
 """Parquet tables with a primary key, kept current by upserts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -60,8 +60,20 @@ class KeyedTable:
 
     def read_ranges_of(self, ids: DataFrame) -> DataFrame:
         """The part of the table that can hold the given values of its layout's id column."""
-        rows = self.files.read(partitions=self.files.partitions_of(ids))
-        return adopt(rows, self.spec).selectExpr(*self.spec.columns)
+        return self._read_ranges(self.files.partitions_of(ids))
+
+    def split_at(self, version: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows of the ranges that have kept their files since a version, and so cannot differ;
+        and the rows of the other ranges, as they were then and as they are now."""
+        now = self.read()
+        if version == self.version:
+            return now, now.limit(0), now.limit(0)
+        if not version:
+            return now.limit(0), self.read(version), now
+        replaced = set(self.files.paths(version)) ^ set(self.files.paths())
+        rewritten = {int(path.rpartition("=")[2]) for path in replaced}
+        untouched = self._read_ranges(set(self.files.ranges().starts) - rewritten)
+        return untouched, self._read_ranges(rewritten, version), self._read_ranges(rewritten)
 
     def create_if_absent(self, ranges: IdRanges | None = None) -> None:
         """Write the initial rows, or an empty typed table, unless the table has been written.
@@ -112,6 +124,9 @@ class KeyedTable:
         self._on_change(self)
         self.journal.compact()
 
+    def _read_ranges(self, starts: Iterable[int], version: int | None = None) -> DataFrame:
+        return adopt(self.files.read(version, starts), self.spec).selectExpr(*self.spec.columns)
+
     def _recompute(self, keys: DataFrame) -> None:
         """Work some keys out again, from their adopted rows and their changes that still stand.
 
