@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.folders import Folder, Scratch
-from rinkflow.operators.dedup import last_per_key
+from rinkflow.operators.dedup import last_per_key, sift
 from rinkflow.operators.merge import adopt, as_adopted, differences, upsert
 from rinkflow.session import run_together
 from rinkflow.specs import TableSpec
@@ -15,6 +15,9 @@ from rinkflow.tables.journal import Journal
 from rinkflow.tables.ranges import IdRanges
 from rinkflow.tables.versioned import VersionedTable
 
+# Keys of one column are sifted in blocks of this many ids.
+BLOCK_IDS = 64
+
 
 class KeyedTable:
     """A versioned table that follows a `TableSpec`.
@@ -36,6 +39,10 @@ class KeyedTable:
         self.journal = Journal(folder / "journal", spec)
         self._initial = initial
         self._on_change = on_change
+        column = spec.layout.ranges_of
+        self._lead = column if column in spec.key else spec.key[0]
+        width = BLOCK_IDS if len(spec.key) == 1 else 1
+        self._block = f"try_cast({self._lead} AS bigint) div {width}"
 
     @property
     def version(self) -> int:
@@ -127,6 +134,26 @@ class KeyedTable:
     def _read_ranges(self, starts: Iterable[int], version: int | None = None) -> DataFrame:
         return adopt(self.files.read(version, starts), self.spec).selectExpr(*self.spec.columns)
 
+    def _sift(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that surely have none of the `keys`, and the others. No row is shuffled.
+
+        Keys are sifted by blocks, such as a game's plays, so even very many leave the sieve sparse.
+        """
+        return sift(rows, keys, [self._block])
+
+    def _join_keys(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        # Keys compress so well that, going by their files, Spark would broadcast many millions.
+        key = list(self.spec.key)
+        return rows.join(keys.select(key).hint("merge"), key, how)
+
+    def _with_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        _, near = self._sift(rows, keys)
+        return self._join_keys(near, keys, "semi")
+
+    def _without_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        clear, near = self._sift(rows, keys)
+        return clear.unionByName(self._join_keys(near, keys, "anti"))
+
     def _recompute(self, keys: DataFrame) -> None:
         """Work some keys out again, from their adopted rows and their changes that still stand.
 
@@ -134,8 +161,7 @@ class KeyedTable:
         """
         self.create_if_absent()
         spec, version, key = self.spec, self.version, list(self.spec.key)
-        column = spec.layout.ranges_of
-        bounded = column if column in key else key[0]
+        column, bounded = spec.layout.ranges_of, self._lead
         with Scratch(self.files.spark, "recomputed") as scratch:
             keys, span = scratch.save_and_measure(
                 "keys", keys.distinct(), low=f"min({bounded})", high=f"max({bounded})"
@@ -143,7 +169,7 @@ class KeyedTable:
 
             def save_own(name: str, rows: DataFrame) -> DataFrame:
                 nearby = rows.where(F.col(bounded).between(span["low"], span["high"]))
-                return scratch.save(name, nearby.join(keys, key, "semi"))
+                return scratch.save(name, self._with_keys(nearby, keys))
 
             stored, history = run_together(
                 self.files.spark,
@@ -160,7 +186,7 @@ class KeyedTable:
             )
             places = f"explode(array_compact(array(old.{column}, new.{column}))) AS {column}"
             if touched := self.files.partitions_of(changed.selectExpr(places)):
-                kept = adopt(self.files.read(version, touched), spec).join(changed, key, "anti")
+                kept = self._without_keys(adopt(self.files.read(version, touched), spec), changed)
                 new = changed.where("new IS NOT NULL").select("new.*")
                 self.files.replace_partitions(new.unionByName(kept), touched, version)
         self._on_change(self)
@@ -184,4 +210,4 @@ class KeyedTable:
             return changes
         low, high = changes.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
         nearby = self.files.read().where(F.col(key[0]).between(low, high))
-        return nearby.join(changes, key, "semi").select(column).union(changes.select(column))
+        return self._with_keys(nearby, changes).select(column).union(changes.select(column))

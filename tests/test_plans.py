@@ -18,6 +18,7 @@ from rinkflow.sources import inputs
 from rinkflow.sources.inputs import read_table
 from rinkflow.specs import PLAYS, SHIFTS
 from rinkflow.tables.keyed import KeyedTable
+from rinkflow.tables.versioned import VersionedTable
 from rinkflow.warehouse import Warehouse
 from tests.support.comparison import assert_same_rows
 from tests.support.metrics import executed_steps, metric, scanned
@@ -219,3 +220,38 @@ def test_crowded_slot_is_split_and_loses_no_member(easily_skewed):
     found = {(row.start_second, row.end_second): row.present for row in stretches.collect()}
     assert found == {(0, 10): list(range(0, 20_000, 2)), (10, 20): list(range(20_000))}
     assert "skew=true" in plan_of(stretches)
+
+
+def shift_changes(spark, first, last, response_id):
+    """What one response lists: the shifts from `first` to before `last`, 128 to a game."""
+    return spark.range(first, last).selectExpr(
+        "id AS shift_id",
+        "id div 128 AS game_id",
+        *(f"cast({response_id} AS {field.type}) AS {field.name}" for field in SHIFTS.fields[2:]),
+        f"TIMESTAMP_NTZ '2026-03-0{response_id}' AS fetched_at",
+        "0 AS request_rank",
+        f"{response_id}L AS response_id",
+        "int(id) AS element_index",
+    )
+
+
+def arguments_of(monkeypatch, owner, name, position):
+    """A list that gains one argument of each call of a method."""
+    method, seen = getattr(owner, name), []
+
+    def watched(*arguments):
+        seen.append(arguments[position])
+        return method(*arguments)
+
+    monkeypatch.setattr(owner, name, watched)
+    return seen
+
+
+def test_load_into_a_written_table_does_not_broadcast_its_keys(spark, warehouse, monkeypatch):
+    table = warehouse.keyed(SHIFTS)
+    table.load("shift_chart", shift_changes(spark, 0, 6400, 1))
+    placed = arguments_of(monkeypatch, VersionedTable, "partitions_of", 1)
+    table.load("shift_chart", shift_changes(spark, 0, 6400, 2))
+    broadcasts = executed_steps(placed[0], "BroadcastExchange")
+    assert sum(metric(step, "numOutputRows") for step in broadcasts) <= 100
+    assert values(table.read(), "player_id") == [2] * 6400
