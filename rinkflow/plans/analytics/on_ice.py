@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rinkflow.functions.documents import element_count
 from rinkflow.functions.hockey import ATTEMPT, FIVE_ON_FIVE
 from rinkflow.functions.times import clock_seconds
-from rinkflow.operators.intervals import join_covering, members_at
+from rinkflow.operators.intervals import join_covering, members_at, merge_intervals
 from rinkflow.operators.joins import join_summary
 from rinkflow.operators.reshape import aggregate, evaluate_once
 from rinkflow.plans.analytics.ice_time import PERIOD, id_list, team_shifts
@@ -43,7 +43,8 @@ def on_ice_attempts(plays: DataFrame, shifts: DataFrame) -> DataFrame:
     """Per player and team, the attempts and goals for and against while on the ice.
 
     Attempts are tallied per second first, so a shift meets at most as many rows as it has seconds,
-    however many plays its game has.
+    however many plays its game has. A player's overlapping shifts are merged first too, so each
+    second meets them once, and the pairs are summed as they come without being held.
     """
     tallies = aggregate(
         timed_attempts(plays),
@@ -58,8 +59,8 @@ def on_ice_attempts(plays: DataFrame, shifts: DataFrame) -> DataFrame:
         goals="sum(goals)",
         by_team="map_from_entries(collect_list((event_owner_team_id, struct(attempts, goals))))",
     )
-    witnessed = join_covering(moments, team_shifts(shifts), PERIOD).selectExpr(
-        *MOMENT,
+    spells = merge_intervals(team_shifts(shifts), [*PERIOD, "player_id", "team_id"])
+    witnessed = join_covering(moments, spells, PERIOD).selectExpr(
         "player_id",
         "team_id",
         "attempts",
@@ -68,7 +69,7 @@ def on_ice_attempts(plays: DataFrame, shifts: DataFrame) -> DataFrame:
         "coalesce(by_team[team_id].goals, 0) AS own_goals",
     )
     return aggregate(
-        witnessed.distinct(),
+        witnessed,
         ["player_id", "team_id"],
         attempts_for="sum(own_attempts)",
         attempts_against="sum(attempts - own_attempts)",

@@ -255,3 +255,9 @@ def test_load_into_a_written_table_does_not_broadcast_its_keys(spark, warehouse,
     broadcasts = executed_steps(placed[0], "BroadcastExchange")
     assert sum(metric(step, "numOutputRows") for step in broadcasts) <= 100
     assert values(table.read(), "player_id") == [2] * 6400
+
+
+def test_shot_share_holds_no_row_per_attempt_and_player(spark, tiny_dir):
+    groupings = re.findall(r"keys=\[(.*?)\]", plan_of(JOBS["on_ice_shot_share"](spark, tiny_dir)))
+    per_player = [keys for keys in groupings if "player_id#" in keys]
+    assert per_player and not any(re.search(r"\bsecond#", keys) for keys in per_player)
