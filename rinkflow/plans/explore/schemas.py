@@ -1,14 +1,20 @@
 """Every field of every feed: when it came and went, and what table it would make."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkflow.functions.documents import json_object
 from rinkflow.operators.json_paths import ROOT, describe_paths
 from rinkflow.operators.reshape import aggregate, evaluate_once
-from rinkflow.session import job
+from rinkflow.session import RECOMMENDED_SETTINGS, job
 from rinkflow.sources.inputs import read_responses
 from rinkflow.sources.responses import ANSWERED, delivered_once
 
+# These jobs hand whole bodies to Python, where each worker holds several copies of a batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_walking_job = partial(job, settings=RECOMMENDED_SETTINGS | _SMALL_BATCHES)
+
 # The narrowest type that holds all of a field's `kinds` of value.
 _COLUMN_TYPE = """CASE
     WHEN kinds = array('integer') THEN CASE
@@ -105,7 +111,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_sightings(read_responses(spark, data_dir))
 
 
-@job
+@_walking_job
 def draft_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose typed table definitions for each feed from all of its usable responses.
 

@@ -1,5 +1,7 @@
 """Profiles of the feeds and the tables drafted from them."""
 
+import pytest
+
 from rinkflow.plans.explore.profiles import profile_nested_shapes
 from rinkflow.plans.explore.schemas import draft_columns, draft_table_schemas, feed_schema_drift
 from rinkflow.sources.inputs import read_responses
@@ -61,3 +63,25 @@ def test_drafted_statements_are_valid_sql(spark, tiny_dir):
     assert "`details_x_coord` SMALLINT," in drafts["play_by_play_plays"]
     for statement in drafts.values():
         assert "CreateDataSourceTableCommand" in spark.sql(f"EXPLAIN {statement}").first()[0]
+
+
+@pytest.mark.parametrize("job", [draft_table_schemas])
+def test_python_holds_few_bodies_and_findings_at_once(spark, tables, monkeypatch, job):
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def in_one_watched_task(frame, describe, schema):
+        def watched(batches):
+            for batch in batches:
+                for found in describe([batch]):
+                    if batch.nbytes > 10 << 20 or found.num_rows > 500:
+                        raise MemoryError(f"{batch.nbytes} bytes, {found.num_rows} documents")
+                    yield found
+
+        return map_in_arrow(frame.coalesce(1), watched, schema)
+
+    large = [response({"text": "x" * 200_000}) for _ in range(100)]
+    data_dir = tables(raw_daily=large + [response({"id": n}) for n in range(1000)])
+    expected = sorted(job(spark.newSession(), data_dir).collect())
+    monkeypatch.setattr(frame_type, "mapInArrow", in_one_watched_task)
+    assert sorted(job(spark.newSession(), data_dir).collect()) == expected
