@@ -102,7 +102,7 @@ def draft_tables(columns: DataFrame) -> DataFrame:
     )
 
 
-@job
+@_walking_job
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field of every feed with its types and when it was first and last seen.
 

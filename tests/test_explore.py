@@ -65,7 +65,7 @@ def test_drafted_statements_are_valid_sql(spark, tiny_dir):
         assert "CreateDataSourceTableCommand" in spark.sql(f"EXPLAIN {statement}").first()[0]
 
 
-@pytest.mark.parametrize("job", [draft_table_schemas])
+@pytest.mark.parametrize("job", [draft_table_schemas, feed_schema_drift])
 def test_python_holds_few_bodies_and_findings_at_once(spark, tables, monkeypatch, job):
     frame_type = type(spark.range(0))
     map_in_arrow = frame_type.mapInArrow
