@@ -1,6 +1,7 @@
 """What the query plans must and must not contain for the jobs to scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -18,6 +19,7 @@ from rinkflow.sources import inputs
 from rinkflow.sources.inputs import read_table
 from rinkflow.specs import PLAYS, SHIFTS
 from rinkflow.tables.keyed import KeyedTable
+from rinkflow.tables.ranges import IdRanges
 from rinkflow.tables.versioned import VersionedTable
 from rinkflow.warehouse import Warehouse
 from tests.support.comparison import assert_same_rows
@@ -261,3 +263,25 @@ def test_shot_share_holds_no_row_per_attempt_and_player(spark, tiny_dir):
     groupings = re.findall(r"keys=\[(.*?)\]", plan_of(JOBS["on_ice_shot_share"](spark, tiny_dir)))
     per_player = [keys for keys in groupings if "player_id#" in keys]
     assert per_player and not any(re.search(r"\bsecond#", keys) for keys in per_player)
+
+
+def test_upsert_joins_only_the_stored_rows_near_its_keys(spark, warehouse, monkeypatch):
+    table = warehouse.keyed(SHIFTS)
+    table.upsert(shift_changes(spark, 0, 6400, 1))
+    written = arguments_of(monkeypatch, VersionedTable, "replace_partitions", 1)
+    table.upsert(shift_changes(spark, 0, 10, 2))
+    shuffles = executed_steps(written[0], "Exchange")
+    assert sum(metric(step, "shuffleRecordsWritten") for step in shuffles) < 200
+    assert values(table.read(), "player_id") == [1] * 6390 + [2] * 10
+
+
+def test_only_the_rows_near_withdrawn_keys_are_left_to_compare(spark, warehouse):
+    spec = replace(SHIFTS, layout=replace(SHIFTS.layout, range_rows=8))
+    table = KeyedTable(warehouse.folder / "shifts", spec, shift_changes(spark, 0, 6400, 1))
+    table.create_if_absent(IdRanges("game_id"))
+    spoiled = shift_changes(spark, 6390, 6410, 2)
+    table.load("shift_chart", spoiled)
+    table.load("shift_chart", spoiled.limit(0), withdrawn=spoiled)
+    assert [rows.count() for rows in table.split_at(2)] == [6336, 74, 64]
+    table.upsert(shift_changes(spark, 0, 1, 3))
+    assert [rows.count() for rows in table.split_at(2)] == [0, 6410, 6400]
