@@ -285,3 +285,16 @@ def test_only_the_rows_near_withdrawn_keys_are_left_to_compare(spark, warehouse)
     assert [rows.count() for rows in table.split_at(2)] == [6336, 74, 64]
     table.upsert(shift_changes(spark, 0, 1, 3))
     assert [rows.count() for rows in table.split_at(2)] == [0, 6410, 6400]
+
+
+def test_load_that_withdraws_a_response_works_out_only_its_keys_again(
+    spark, warehouse, monkeypatch
+):
+    table, spoiled = warehouse.keyed(SHIFTS), shift_changes(spark, 5, 20, 4)
+    table.load("shift_chart", shift_changes(spark, 0, 10, 1).union(spoiled))
+    recomputed = arguments_of(monkeypatch, KeyedTable, "_recompute", 1)
+    landed = shift_changes(spark, 15, 640, 2).union(shift_changes(spark, 0, 2, 3))
+    table.load("shift_chart", landed, withdrawn=spoiled)
+    assert values(recomputed[0], "shift_id") == list(range(5, 20))
+    expected = [(n, 3 if n < 2 else 1) for n in range(10)] + [(n, 2) for n in range(15, 640)]
+    assert (table.version, values(table.read(), "shift_id", "player_id")) == (2, expected)
